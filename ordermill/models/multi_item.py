@@ -1,0 +1,126 @@
+"""What the treatment does to the chance of a multi-item order, overall and for each user.
+
+`enrolled_orders` are as in `ordermill.experiments.readout`. The models learn from the completed
+ones that control and treatment users placed after an exposure.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ordermill.experiments.enrolment import CONTROL, TREATMENT, exposed
+from ordermill.functions.columns import flag, or_zero
+from ordermill.functions.times import Moment, wall_clock
+from ordermill.metrics.sales import completed
+from ordermill.models.logistic import Features, excess_rate, fit_logit, mean_of
+from ordermill.operators.concurrent import map_concurrently
+from ordermill.operators.joins import join_with_nulls, lookup
+from ordermill.operators.ordered import OrderedGroups, running_sum
+from ordermill.sources.scratch import materialize_table
+
+# Friday and Saturday, as `weekday` numbers them.
+WEEKEND = (4, 5)
+
+# The platforms whose users behave unlike those of the most common one.
+OTHER_PLATFORMS = ("ios", "web", "phone")
+
+_USER_CAUTION = 6
+_CHANNEL_CAUTION = 100
+
+
+def odds_ratios(enrolled_orders: DataFrame, all_orders: DataFrame) -> DataFrame:
+    """The odds ratio of each term of an unpenalised logistic model; null without any order.
+
+    Beside the treatment, the terms are platform, weekend and `history`: the logarithm of one plus
+    the number of the user's earlier orders of any status.
+    """
+    moment = ["user_id", "order_timestamp"]
+    moments = all_orders.dropna(subset=moment).groupBy(moment).count()
+    counted = OrderedGroups.of(moments, ["user_id"], ["order_timestamp"]).scan(
+        so_far=running_sum("count")
+    )
+    terms = {
+        "treatment": flag(F.col("exp_variant") == TREATMENT),
+        "ios": flag(F.col("platform") == "ios"),
+        "web": flag(F.col("platform") == "web"),
+        "weekend": flag(F.weekday("order_timestamp").isin(*WEEKEND)),
+        "history": F.log1p(F.col("so_far") - F.col("count")),
+    }
+    orders = _compared(enrolled_orders).join(counted.rows, moment)
+    model = fit_logit(orders, terms, F.col("is_multi_item"), ridge=0.0, tolerance=1e-9)
+    coefficients = {"intercept": model.intercept, **model.weights}
+    report = [
+        F.struct(
+            F.lit(term).alias("term"),
+            F.exp(F.lit(coefficient if model.rows_fitted else None)).alias("odds_ratio"),
+            F.lit(model.rows_fitted).cast("long").alias("order_count"),
+        )
+        for term, coefficient in coefficients.items()
+    ]
+    return orders.sparkSession.tvf.inline(F.array(report))
+
+
+def predict_uplift(
+    users: DataFrame, summary: DataFrame, enrolled_orders: DataFrame, learn_before: Moment
+) -> DataFrame:
+    """Each user's chance of a multi-item order under control and under treatment, and the gain.
+
+    One model per arm learns from the user's channel, platforms and habit of filling the basket.
+    The habit is read from orders in `summary` that the models do not learn from, so no order
+    predicts itself. Orders from `learn_before` on are not used at all.
+    """
+    is_past = F.col("order_timestamp") < wall_clock(learn_before)
+    examples = materialize_table(
+        _compared(enrolled_orders)
+        .where(is_past)
+        .select("order_id", "user_id", "exp_variant", "is_multi_item")
+    )
+    past = summary.where(is_past).join(examples.select("order_id", "exp_variant"), "order_id", "left")
+    profiles = materialize_table(_profiles(users, past))
+    usual_rate = profiles.agg(F.try_divide(F.sum("usual_multi"), F.sum("usual"))).first()[0] or 0.0
+    channels = profiles.groupBy("acquisition_channel").agg(
+        *(F.sum(name).alias(f"channel_{name}") for name in _counts(CONTROL) + _counts(TREATMENT))
+    )
+    profiles = join_with_nulls(profiles, channels, ["acquisition_channel"])
+
+    def chance(arm: str):
+        orders = examples.where(F.col("exp_variant") == arm)
+        features = _features(arm, usual_rate, mean_of(orders, F.col("is_multi_item")))
+        model = fit_logit(lookup(orders, profiles, "user_id"), features, F.col("is_multi_item"))
+        return model.probability(features).alias(f"p_{arm}")
+
+    chances = map_concurrently(users.sparkSession, chance, (CONTROL, TREATMENT))
+    uplift = F.col("p_treatment") - F.col("p_control")
+    return profiles.select("user_id", *chances).withColumn("uplift", uplift)
+
+
+def _compared(enrolled_orders: DataFrame) -> DataFrame:
+    return exposed(completed(enrolled_orders)).where(F.col("exp_variant").isin(CONTROL, TREATMENT))
+
+
+def _counts(group: str) -> list[str]:
+    return [f"{group}_multi", group]
+
+
+def _profiles(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per user: platform shares, and multi-item and all orders under each arm and outside both."""
+    variant = F.col("exp_variant")
+    groups = {"usual": variant.isNull(), CONTROL: variant == CONTROL, TREATMENT: variant == TREATMENT}
+    counts = [
+        F.count_if(condition).alias(name)
+        for group, belongs in groups.items()
+        for name, condition in zip(_counts(group), (belongs & F.col("is_multi_item"), belongs))
+    ]
+    shares = [F.avg(flag(F.col("platform") == name)).alias(name) for name in OTHER_PLATFORMS]
+    activity = orders.groupBy("user_id").agg(*counts, *shares)
+    return users.select("user_id", "acquisition_channel").join(activity, "user_id", "left")
+
+
+def _features(arm: str, usual_rate: float, arm_rate: float) -> Features:
+    channel_counts = [f"channel_{name}" for name in _counts(arm)]
+    return {
+        "habit": excess_rate(*_counts("usual"), usual_rate, _USER_CAUTION),
+        "channel": excess_rate(*channel_counts, arm_rate, _CHANNEL_CAUTION),
+        **{f"on_{name}": or_zero(name) for name in OTHER_PLATFORMS},
+    }

@@ -1,0 +1,24 @@
+"""The standard reports as functions of the stored fact, which needs no further join."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame
+
+from ordermill.experiments import readout
+from ordermill.experiments.enrolment import enrolled
+from ordermill.metrics import buyers, products, revenue
+from ordermill.metrics.sales import completed, summarise_fact
+
+FACT_REPORTS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
+    "daily_revenue": lambda fact: revenue.daily_revenue(summarise_fact(fact)),
+    "top_products": lambda fact: products.top_products(completed(fact)),
+    "cross_sell_rate": lambda fact: products.cross_sell_rate(summarise_fact(fact)),
+    "user_summary": lambda fact: buyers.user_summary(completed(fact)),
+    "assignment_split": lambda fact: readout.assignment_split(enrolled(fact)),
+    "exposure_rate": lambda fact: readout.exposure_rate(enrolled(fact)),
+    "treatment_effect": lambda fact: readout.treatment_effect(
+        readout.user_metrics(summarise_fact(enrolled(fact)))
+    ),
+}

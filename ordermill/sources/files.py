@@ -1,0 +1,51 @@
+"""Paths and durable progress records on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+from urllib.parse import quote, unquote
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path`, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+class Ledger:
+    """A durable set of names. Each is an empty file, so it is recorded either whole or not."""
+
+    _PREFIX = "entry-"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def __contains__(self, name: str) -> bool:
+        return exists(self._spark, self._path(name))
+
+    def record(self, name: str) -> None:
+        file_system, location = _locate(self._spark, self._path(name))
+        file_system.createNewFile(location)
+
+    def names(self) -> list[str]:
+        file_system, location = _locate(self._spark, self._folder)
+        if not file_system.exists(location):
+            return []
+        files = (status.getPath().getName() for status in file_system.listStatus(location))
+        entries = (file for file in files if file.startswith(self._PREFIX))
+        return sorted(unquote(entry.removeprefix(self._PREFIX)) for entry in entries)
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{self._PREFIX}{quote(name, safe='')}"

@@ -1,0 +1,65 @@
+"""Working space that survives the loss of an executor."""
+
+from __future__ import annotations
+
+import atexit
+import shutil
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ordermill.sources.files import qualified
+
+SETTING = "spark.checkpoint.dir"
+
+_choosing = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`.
+
+    A cluster must name one. Only a local session falls back on a temporary folder, which it
+    removes when the process ends.
+    """
+    context = spark.sparkContext
+    with _choosing:
+        named, in_use = spark.conf.get(SETTING, None), context.getCheckpointDir()
+        if named and not (in_use or "").startswith(qualified(spark, named) + "/"):
+            context.setCheckpointDir(named)
+        elif not in_use:
+            context.setCheckpointDir(_local_folder(context.master))
+        return context.getCheckpointDir()
+
+
+def _local_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach.")
+    folder = tempfile.mkdtemp(prefix="ordermill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def new_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a reliable checkpoint and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder.
+
+    A checkpoint keeps the size that Spark estimated for its plan, and the estimate compounds
+    from one pass of a loop to the next. A table has its real size, and its columns can be read
+    one by one.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
