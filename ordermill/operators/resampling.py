@@ -79,8 +79,8 @@ def resampled_totals(
         (F.array_position("layout.block", F.col("block")) - 1).alias("place"),
         F.col("layout.units").alias("block_units"),
         "draws",
-        "content.value",
-        "content.units",
+        F.col("content.value").alias("value"),
+        F.col("content.units").alias("units"),
     )
     # The blocks are few bytes but much work, so their tasks must not be coalesced by size.
     tasks = contents.join(layouts, list(keys)).repartition(
@@ -95,7 +95,7 @@ def _block_totals(task, split: Split, resamples: int) -> np.ndarray:
     draws = _block_draws(task, split, resamples)
     random = np.random.default_rng([task.seed, task.place, task.place + 1])
     totals = np.zeros(resamples, dtype=np.int64)
-    units_after = sum(task.units) - np.cumsum(task.units)
+    units_after = task.units.sum() - task.units.cumsum()
     for value, units, others in zip(task.value, task.units, units_after):
         taken = split(random, units, others, draws)
         totals += value * taken
@@ -109,7 +109,7 @@ def _block_draws(task, split: Split, resamples: int) -> np.ndarray:
     low, high = 0, len(task.block_units)
     while high - low > 1:
         middle = (low + high) // 2
-        halves = sum(task.block_units[low:middle]), sum(task.block_units[middle:high])
+        halves = task.block_units[low:middle].sum(), task.block_units[middle:high].sum()
         first_half = split(np.random.default_rng([task.seed, low, high]), *halves, draws)
         if task.place < middle:
             draws, high = first_half, middle

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.changes import latest_by_key
@@ -18,73 +18,47 @@ LOADED, REPEATED_KEY = "loaded", "repeated_key"
 REASON = "rejected_for"
 
 
-def conform(extract: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
-    """Split an extract into rows of the declared schema and rejected rows.
+def validate(extract: DataFrame, table: Table) -> DataFrame:
+    """The extract with `rejected_for`, which is null for the rows that fit the declared schema.
 
     Columns are matched by name. A row is rejected for its first column that is null although
-    required, or that does not convert to its type; it keeps the values it was delivered with.
+    required, or that does not convert to its type.
     """
     missing = [name for name in table.columns if name not in extract.columns]
     if missing:
         raise ValueError(f"The extract of {table.name} lacks {', '.join(missing)}")
-    typed = {name: F.col(name).try_cast(kind) for name, kind in table.columns.items()}
-    faults = [
-        F.when(value.isNull() & (F.col(name).isNotNull() | F.lit(name not in table.optional)), name)
-        for name, value in typed.items()
-    ]
-    judged = extract.withColumn(REASON, F.coalesce(*faults))
-    accepted = judged.where(F.col(REASON).isNull()).withColumns(typed).select(*typed)
-    return accepted, judged.where(F.col(REASON).isNotNull())
-
+    faults = []
+    for name, value in _typed(table).items():
+        is_needed = F.col(name).isNotNull() if name in table.optional else F.lit(True)
+        faults.append(F.when(value.isNull() & is_needed, name))
+    return extract.withColumn(REASON, F.coalesce(*faults))
 
-def land_table(warehouse: Warehouse, table: Table, extract: DataFrame) -> str:
-    """Replace a raw table and its quarantine by a full extract; returns the action taken.
 
-    An empty extract is far more often a failed export than an emptied table, so it is skipped:
-    stored rows stay, and a missing table is created empty.
-    """
-    accepted, rejected = conform(extract, table)
-    is_empty = extract.isEmpty()
-    if is_empty and warehouse.exists(RAW, table.name):
-        return SKIPPED
-    # Looking for repeats shuffles the key alone; whole rows are shuffled only if there are any.
-    if not accepted.groupBy(table.key).count().where(F.col("count") > 1).isEmpty():
-        kept = latest_by_key(accepted, [table.key], order_by=[])
-        surplus = accepted.exceptAll(kept).withColumn(REASON, F.lit(REPEATED_KEY))
-        accepted, rejected = kept, stack([rejected, surplus.to(rejected.schema)])
-    warehouse.replace(QUARANTINE, table.name, rejected)
-    warehouse.replace(RAW, table.name, accepted)
-    return SKIPPED if is_empty else REPLACED
+def conform(rows: DataFrame, table: Table) -> DataFrame:
+    """Valid rows with exactly the declared columns and types."""
+    return rows.select([value.alias(name) for name, value in _typed(table).items()])
 
 
 def land_tables(warehouse: Warehouse, extracts: Mapping[Table, DataFrame]) -> dict[Table, str]:
-    """Land several extracts side by side and name them `raw.<table>` in SQL.
+    """Replace raw tables and their quarantines by full extracts; returns the action on each.
 
-    Every extract is checked for its columns before any table is replaced.
+    Every extract is checked for its columns before any table is touched. An empty extract is far
+    more often a failed export than an emptied table, so it is skipped: stored rows stay, and a
+    missing table is created empty. Afterwards SQL knows the tables as `raw.<table>`.
     """
-    for table, extract in extracts.items():
-        conform(extract, table)
+    validated = {table: validate(extract, table) for table, extract in extracts.items()}
     actions = map_concurrently(
-        warehouse.spark, lambda table: land_table(warehouse, table, extracts[table]), extracts
+        warehouse.spark, lambda table: _land(warehouse, table, validated[table]), validated
     )
-    for table in extracts:
+    for table in validated:
         warehouse.register(RAW, table.name, table.schema)
-    return dict(zip(extracts, actions))
+    return dict(zip(validated, actions))
 
 
 def read_raw(warehouse: Warehouse, table: Table) -> DataFrame:
     return warehouse.read(RAW, table.name, table.schema)
 
 
-def key_extent(key: str) -> list:
-    """Aggregates that describe a set of rows: their number and their lowest and highest key."""
-    return [
-        F.count("*").alias("row_count"),
-        F.min(key).alias("min_key"),
-        F.max(key).alias("max_key"),
-    ]
-
-
 def load_outcomes(warehouse: Warehouse, tables: tuple[Table, ...]) -> DataFrame:
     """Per table, the stored rows ('loaded') and the quarantined rows by reason."""
     parts = []
@@ -93,7 +67,7 @@ def load_outcomes(warehouse: Warehouse, tables: tuple[Table, ...]) -> DataFrame:
         parts.append(read_raw(warehouse, table).select(name, F.lit(LOADED), key))
         parts.append(warehouse.read(QUARANTINE, table.name).select(name, REASON, key))
     keys = stack(part.toDF("table_name", "outcome", "key") for part in parts)
-    return keys.groupBy("table_name", "outcome").agg(*key_extent("key"))
+    return keys.groupBy("table_name", "outcome").agg(*_key_extent("key"))
 
 
 def load_report(warehouse: Warehouse, actions: Mapping[Table, str]) -> DataFrame:
@@ -102,7 +76,35 @@ def load_report(warehouse: Warehouse, actions: Mapping[Table, str]) -> DataFrame
         read_raw(warehouse, table).select(
             F.lit(table.name).alias("table_name"),
             F.lit(action).alias("load_action"),
-            *key_extent(table.key),
+            *_key_extent(table.key),
         )
         for table, action in actions.items()
     )
+
+
+def _land(warehouse: Warehouse, table: Table, rows: DataFrame) -> str:
+    is_empty = rows.isEmpty()
+    if is_empty and warehouse.exists(RAW, table.name):
+        return SKIPPED
+    accepted, rejected = rows.where(F.isnull(REASON)), rows.where(F.isnotnull(REASON))
+    # Looking for repeats shuffles the key alone; whole rows are shuffled only if there are any.
+    keyed = accepted.withColumn("_key", _typed(table)[table.key])
+    if not keyed.groupBy("_key").count().where("count > 1").isEmpty():
+        kept = latest_by_key(keyed, ["_key"], order_by=[]).drop("_key")
+        surplus = accepted.exceptAll(kept).withColumn(REASON, F.lit(REPEATED_KEY))
+        accepted, rejected = kept, rejected.unionByName(surplus)
+    warehouse.replace(QUARANTINE, table.name, rejected)
+    warehouse.replace(RAW, table.name, conform(accepted, table))
+    return SKIPPED if is_empty else REPLACED
+
+
+def _typed(table: Table) -> dict[str, Column]:
+    return {name: F.expr(f"try_cast({name} AS {kind})") for name, kind in table.columns.items()}
+
+
+def _key_extent(key: str) -> list[Column]:
+    return [
+        F.count("*").alias("row_count"),
+        F.min(key).alias("min_key"),
+        F.max(key).alias("max_key"),
+    ]
