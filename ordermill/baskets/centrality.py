@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from ordermill.baskets.contents import join_within_baskets
 from ordermill.functions.columns import or_zero
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, stack
 from ordermill.sources.scratch import materialize_table
 
+# Iterations within one plan reuse the same two shuffles of the baskets.
+ITERATIONS_PER_PLAN = 5
+
+_POT = ["basket_id", "is_refund"]
+
 # A set of products is kept as 64-bit masks: the id's high bits pick the word, its low six the bit.
 _WORD_BITS = 6
 
@@ -21,33 +26,34 @@ def product_centrality(baskets: DataFrame, iterations: int = 10, damping: float
     2n steps: every product pays its share into the basket, and takes out what the others paid.
     """
     members = baskets.where(F.col("size") > 1)
-    products = materialize_table(
-        members.groupBy("product_id").agg(
-            F.sum("copies").alias("orders"),
-            F.sum(F.col("copies") * (F.col("size") - 1)).alias("link_weight"),
-        )
-    )
-    even_share = 1 / max(products.count(), 1)
-    scores = products.withColumn("score", F.lit(even_share))
-    for _ in range(iterations):
-        score = (1 - damping) * even_share + damping * F.col("received")
-        updated = _pass_on(scores, members).withColumn("score", score)
-        scores = materialize_table(updated.select(scores.columns))
-    return _neighbour_counts(members).join(scores.select("product_id", "score"), "product_id")
+    stakes = materialize_table(_stakes(members))
+    scores = stakes.where("is_refund").select("product_id")
+    even_share = 1 / max(scores.count(), 1)
+    scores = scores.withColumn("score", F.lit(even_share))
+    pot = F.sum(F.col("score") * F.col("stake")).alias("pot")
+    score = ((1 - damping) * even_share + damping * F.sum("pot")).alias("score")
+    for iteration in range(1, iterations + 1):
+        pots = lookup(stakes, scores, "product_id", "inner").groupBy(_POT).agg(pot)
+        scores = lookup(stakes, pots, _POT, "inner").groupBy("product_id").agg(score)
+        if iteration % ITERATIONS_PER_PLAN == 0:
+            scores = materialize_table(scores)
+    return _neighbour_counts(members).join(scores, "product_id")
 
 
-def _pass_on(scores: DataFrame, members: DataFrame) -> DataFrame:
-    """`scores` with what each product has `received` from its neighbours."""
-    shares = scores.withColumn("share", F.col("score") / F.col("link_weight"))
-    pots = (
-        lookup(members, shares, "product_id", "inner")
-        .groupBy("basket_id")
-        .agg(F.sum(F.col("share") * F.col("copies")).alias("pot"))
+def _stakes(members: DataFrame) -> DataFrame:
+    """The part of its score that a product pays into each pot; it takes the whole of each pot.
+
+    A product also has a refund pot of its own, whose negative stake cancels its own payments.
+    """
+    products = members.groupBy("product_id").agg(
+        (-F.sum("copies")).alias("copies"),
+        F.sum(F.col("copies") * (F.col("size") - 1)).alias("link_weight"),
     )
-    takings = lookup(members, pots, "basket_id", "inner").groupBy("product_id")
-    own_payments = F.col("share") * F.col("orders")
-    return shares.join(takings.agg(F.sum("pot").alias("pots")), "product_id").withColumn(
-        "received", F.col("pots") - own_payments
+    shared = lookup(members, products.drop("copies"), "product_id", "inner")
+    pots = stack([shared, products.withColumn("basket_id", F.col("product_id"))])
+    stake = F.col("copies") / F.col("link_weight")
+    return pots.select(
+        "product_id", "basket_id", F.isnull("size").alias("is_refund"), stake.alias("stake")
     )
 
 

@@ -13,7 +13,7 @@ from ordermill.functions.money import rounded_ratio
 from ordermill.functions.times import month_key
 from ordermill.metrics.sales import completed, summarise_orders
 from ordermill.operators.changes import apply_changes
-from ordermill.operators.joins import lookup, stack
+from ordermill.operators.joins import having_key, lookup, stack
 from ordermill.sources.scratch import materialize_table
 
 # The bit that each dimension of the cube sets in `rollup_mask` when it is rolled up.
@@ -34,7 +34,7 @@ def restatement(
     History is totalled once. The correction comes from the orders that a change touches: their
     old contribution is taken out and their new one put in.
     """
-    former_orders = items.join(item_changes.select("item_id"), "item_id", "left_semi")
+    former_orders = having_key(items, item_changes, "item_id")
     order_ids = (rows.select("order_id") for rows in (order_changes, item_changes, former_orders))
     touched = materialize_table(stack(order_ids).distinct())
     old_orders = orders.join(touched, "order_id", "left_semi")

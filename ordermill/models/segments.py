@@ -40,7 +40,9 @@ def segment_buyers(purchases: DataFrame, segments: int = 5, restarts: int = 3) -
     )
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="weight", maxIter=60, tol=5e-3, seed=seed).fit(grid)
+        # The default block solver fails when there are fewer distinct points than segments.
+        k_means = KMeans(k=segments, weightCol="weight", solver="row", maxIter=60, tol=5e-3)
+        return k_means.setSeed(seed).fit(grid)
 
     fits = map_concurrently(purchases.sparkSession, fit, range(restarts))
     best = min(fits, key=lambda model: model.summary.trainingCost)

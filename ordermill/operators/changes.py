@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import lacking_key
+
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """For each key, the whole row that is greatest in `order_by`; other columns break ties.
@@ -36,7 +38,7 @@ def apply_changes(extract: DataFrame, changes: DataFrame, key: str) -> DataFrame
     while they are few.
     """
     newest = latest_by_key(changes.select("change_id", *extract.columns), [key], ["change_id"])
-    return newest.drop("change_id").unionByName(extract.join(changes, key, "left_anti"))
+    return newest.drop("change_id").unionByName(lacking_key(extract, changes, key))
 
 
 def diff_extracts(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

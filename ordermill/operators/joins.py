@@ -9,18 +9,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join `rows` to `table` on an integer id of which one value may hold most of `rows`.
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join `rows` to `table` on a key of which one value may hold most of `rows`.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle
     and nothing downstream relies on the join's partitioning. An aggregate on the same key before
-    or after the join would silently turn that off. Joining on the bitwise complement of the id
-    matches the same rows, but shares its partitioning with nothing, so the split always applies.
-    Spark still broadcasts `table` when it measures it to be small.
+    or after the join would silently turn that off. So the first column of `on`, an integer id, is
+    joined by its bitwise complement: that matches the same rows but shares its partitioning with
+    nothing, and the split always applies. Spark still broadcasts a `table` that it finds small.
     """
-    other = f"_{key}"
-    same = F.bitwise_not(key) == F.bitwise_not(other)
-    return rows.join(table.withColumnRenamed(key, other), same, how).drop(other)
+    key, *others = keys = [on] if isinstance(on, str) else on
+    renamed = {name: f"_right_{name}" for name in keys}
+    same = [f"~{key} = ~{renamed[key]}", *(f"{name} = {renamed[name]}" for name in others)]
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(same)), how)
+    return joined.drop(*renamed.values())
+
+
+def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose integer `key` occurs in `others`; it may be hot on both sides."""
+    return lookup(rows, others.select(key).distinct(), key, "left_semi")
+
+
+def lacking_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose integer `key` does not occur in `others`; it may be hot on both sides."""
+    return lookup(rows, others.select(key).distinct(), key, "left_anti")
 
 
 def join_with_nulls(
@@ -28,7 +42,7 @@ def join_with_nulls(
 ) -> DataFrame:
     """Join on `keys`, taking null as a value like any other. The keys come from `left`."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 

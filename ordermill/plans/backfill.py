@@ -11,15 +11,9 @@ from pyspark.sql import functions as F
 
 from ordermill.experiments.enrolment import MAIN_EXPERIMENT
 from ordermill.functions.columns import sum_or_zero
-from ordermill.plans.marts import (
-    FACT,
-    MONTH,
-    Month,
-    months_of,
-    orders_with_lines,
-    read_fact,
-    rebuild_months,
-)
+from ordermill.operators.joins import having_key
+from ordermill.plans import marts
+from ordermill.plans.marts import FACT, MONTH, Month
 from ordermill.sources.files import Ledger
 from ordermill.sources.schemas import ITEMS, ORDERS, Table
 from ordermill.sources.warehouse import MARTS, Warehouse
@@ -43,6 +37,7 @@ class FactBackfill:
     ):
         self._warehouse = warehouse
         self._tables = tables
+        self._orders = marts.with_month(tables[ORDERS])
         self._experiment = experiment
         self._months_per_step = months_per_step
         # Kept inside the table, so that a full rebuild clears it along with the months.
@@ -51,7 +46,7 @@ class FactBackfill:
     @cached_property
     def months(self) -> list[Month]:
         """All months that have lines, oldest first; undated lines come last."""
-        found = months_of(orders_with_lines(self._tables[ORDERS], self._tables[ITEMS]))
+        found = marts.months_of(having_key(self._orders, self._tables[ITEMS], "order_id"))
         return sorted(found, key=lambda month: (month is None, month))
 
     def finished(self) -> dict[Month, int]:
@@ -68,7 +63,9 @@ class FactBackfill:
         missing = [month for month in self.months[:until] if month not in finished]
         for start in range(0, len(missing), self._months_per_step):
             step = missing[start : start + self._months_per_step]
-            rebuild_months(self._warehouse, self._tables, step, self._experiment)
+            tables = {**self._tables, ORDERS: self._orders.where(marts.in_months(step))}
+            fact = marts.build_fact(tables, self._experiment)
+            marts.replace_months(self._warehouse, marts.in_storage_order(fact))
             for month in step:
                 self._ledger.record(json.dumps([month, run_no]))
 
@@ -76,7 +73,7 @@ class FactBackfill:
         """Per stored month, the run that wrote it and its lines, orders, users and revenue."""
         runs = [F.when(F.col(MONTH).eqNullSafe(m), run) for m, run in self.finished().items()]
         orders = (
-            read_fact(self._warehouse)
+            marts.read_fact(self._warehouse)
             .groupBy(MONTH, "user_id", "order_id")
             .agg(F.count("*").alias("lines"), F.sum("item_revenue").alias("item_revenue"))
         )

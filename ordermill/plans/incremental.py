@@ -10,18 +10,9 @@ from pyspark.sql import functions as F
 
 from ordermill.experiments.enrolment import MAIN_EXPERIMENT
 from ordermill.operators.changes import apply_changes
-from ordermill.operators.joins import lookup, stack
-from ordermill.plans.marts import (
-    FACT,
-    Month,
-    build_fact,
-    clear_month,
-    months_of,
-    orders_with_lines,
-    rebuild_months,
-    write_fact,
-)
-from ordermill.plans.staging import stg_users
+from ordermill.operators.joins import having_key, lookup, stack
+from ordermill.plans import marts
+from ordermill.plans.marts import FACT, Month
 from ordermill.sources.files import Ledger
 from ordermill.sources.schemas import ITEMS, ORDERS, USERS, Table
 from ordermill.sources.scratch import materialize_table
@@ -31,20 +22,13 @@ Tables = Mapping[Table, DataFrame]
 
 _INITIAL_BUILD = "initial build"
 
-# The part of each changing table that shows in the fact.
-_VISIBLE = {
-    ORDERS: lambda orders: orders.drop("basket_size"),
-    ITEMS: lambda items: items,
-    USERS: lambda users: stg_users(users).drop("signup_date"),
-}
-
 
 class IncrementalFact:
     """The fact table of `extracts` plus the loads of order, line and user changes applied so far.
 
-    Affected months are rebuilt from current source rows, so the table always equals a full
-    rebuild. The changes and records of progress are kept inside the table's folder, where a full
-    refresh from newer extracts clears them.
+    A load joins up only the orders that it touches, from current source rows, so the table always
+    equals a full rebuild. The changes and the records of progress are kept inside the table's
+    folder, where a full refresh from newer extracts clears them.
     """
 
     def __init__(self, warehouse: Warehouse, extracts: Tables, experiment: str = MAIN_EXPERIMENT):
@@ -56,43 +40,72 @@ class IncrementalFact:
     def build(self) -> None:
         """Write the fact from the extracts, unless that has been done."""
         if _INITIAL_BUILD not in self._applied:
-            write_fact(self._warehouse, build_fact(self._extracts, self._experiment))
+            marts.write_fact(self._warehouse, marts.build_fact(self._extracts, self._experiment))
             self._applied.record(_INITIAL_BUILD)
 
     def apply(self, name: str, changes: Tables) -> set[Month]:
         """Apply a load, given as change rows by table, once; returns the months it rewrote.
 
-        The months are recorded before anything else is written, so a load that stops midway is
-        completed by the next one.
+        Changes and months are recorded before the fact is touched. If a load stops, the next one
+        takes over its changes and rebuilds its months whole, in whatever state they were left.
         """
         self.build()
         if name in self._applied:
             return set()
-        stale = self._ledger(f"_stale/{len(self._applied.names())}")
-        for month in _affected_months(self._current(), self._current(changes), changes):
-            stale.record(json.dumps(month))
+        load_no = len(self._applied.names())
         for table, rows in changes.items():
-            self._warehouse.append(MARTS, _log_name(table), rows.select(_log_columns(table)))
-        months = set(map(json.loads, stale.names()))
+            logged = rows.select(F.lit(load_no).alias("load_no"), "change_id", *table.columns)
+            self._warehouse.append(MARTS, _log_name(table), logged)
+        begun = self._ledger(f"_months/{load_no}")
+        interrupted = set(map(json.loads, begun.names()))
+
+        stored = marts.read_fact(self._warehouse)
+        order_ids = materialize_table(self._touched_orders(stored, load_no, interrupted))
+        rebuilt = materialize_table(self._current_lines(order_ids))
+        outdated = lookup(stored, order_ids, "order_id", "left_semi")
+        months = interrupted | marts.months_of(_in_only_one(outdated, rebuilt))
+        for month in months:
+            begun.record(json.dumps(month))
         if months:
-            current = self._current()
-            rebuild_months(self._warehouse, current, months, self._experiment)
-            for month in months - months_of(orders_with_lines(current[ORDERS], current[ITEMS])):
-                clear_month(self._warehouse, month)
+            self._rewrite(months, lookup(stored, order_ids, "order_id", "left_anti"), rebuilt)
         self._applied.record(name)
         return months
 
-    def _current(self, incoming: Tables | None = None) -> dict[Table, DataFrame]:
-        """The source tables with the stored changes applied, and the `incoming` ones."""
-        tables = dict(self._extracts)
-        for table in _VISIBLE:
-            logs = [incoming[table]] if table in (incoming or {}) else []
-            if self._warehouse.exists(MARTS, _log_name(table)):
-                schema = f"change_id bigint, {table.schema}"
-                logs.append(self._warehouse.read(MARTS, _log_name(table), schema))
-            if logs:
-                tables[table] = apply_changes(tables[table], stack(logs), table.key)
-        return tables
+    def _touched_orders(self, stored: DataFrame, load_no: int, months: set[Month]) -> DataFrame:
+        """The ids of the orders whose fact rows a load may change, and of all orders of `months`."""
+        orders, lines, users = (
+            self._log(table).where(F.col("load_no") == load_no) for table in (ORDERS, ITEMS, USERS)
+        )
+        touched = [orders, lines]
+        for changes, key in ((lines, "item_id"), (users, "user_id")):
+            if not changes.isEmpty():
+                touched.append(having_key(stored, changes, key))
+        if months:
+            touched.append(marts.with_month(self._current(ORDERS)).where(marts.in_months(months)))
+        return stack(rows.select("order_id") for rows in touched).distinct()
+
+    def _current_lines(self, order_ids: DataFrame) -> DataFrame:
+        """The fact rows that the orders should have now."""
+        tables = {**self._extracts, USERS: self._current(USERS)}
+        for table in (ORDERS, ITEMS):
+            tables[table] = lookup(self._current(table), order_ids, "order_id", "left_semi")
+        return marts.with_month(marts.build_fact(tables, self._experiment))
+
+    def _rewrite(self, months: set[Month], kept: DataFrame, rebuilt: DataFrame) -> None:
+        """Replace `months`. The kept lines pass from file to file without being sorted by range."""
+        kept, rebuilt = (lines.where(marts.in_months(months)) for lines in (kept, rebuilt))
+        emptied = months - marts.months_of(rebuilt)
+        emptied -= marts.months_of(kept.where(marts.in_months(emptied)))
+        marts.replace_months(self._warehouse, kept.unionByName(marts.in_storage_order(rebuilt)))
+        for month in emptied:
+            marts.clear_month(self._warehouse, month)
+
+    def _current(self, table: Table) -> DataFrame:
+        return apply_changes(self._extracts[table], self._log(table), table.key)
+
+    def _log(self, table: Table) -> DataFrame:
+        schema = f"load_no int, change_id bigint, {table.schema}"
+        return self._warehouse.read_or_empty(MARTS, _log_name(table), schema)
 
     def _ledger(self, folder: str) -> Ledger:
         return Ledger(self._warehouse.spark, self._warehouse.path(MARTS, f"{FACT.name}/{folder}"))
@@ -102,30 +115,6 @@ def _log_name(table: Table) -> str:
     return f"{FACT.name}/_changes/{table.name}"
 
 
-def _log_columns(table: Table) -> list[str]:
-    return ["change_id", *table.columns]
-
-
-def _affected_months(before: Tables, after: Tables, changes: Tables) -> set[Month]:
-    """The months in which an order that the changes really touch had lines, or has them now."""
-    touched = []
-    for table, rows in changes.items():
-        differing = _differing_rows(before[table], after[table], rows, table)
-        if table == USERS:
-            differing = lookup(after[ORDERS], differing.select("user_id"), "user_id", "left_semi")
-        touched.append(differing.select("order_id"))
-    order_ids = materialize_table(stack(touched).distinct())
-    in_fact = [
-        orders_with_lines(
-            state[ORDERS].join(order_ids, "order_id", "left_semi"),
-            lookup(state[ITEMS], order_ids, "order_id", "left_semi"),
-        )
-        for state in (before, after)
-    ]
-    return months_of(stack(in_fact))
-
-
-def _differing_rows(old: DataFrame, new: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
-    """The old and new rows of those changed keys whose visible part is not what it was."""
-    versions = _VISIBLE[table](stack([old, new]).join(changes, table.key, "left_semi"))
-    return versions.groupBy(versions.columns).count().where(F.col("count") == 1)
+def _in_only_one(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows that the two sides, each without repeats, do not have in common."""
+    return left.unionByName(right).groupBy(left.columns).count().where("count = 1")

@@ -127,10 +127,14 @@ def fact_range_scan(
 ) -> DataFrame:
     """Read the completed lines of a time range from the fact's months that overlap it.
 
-    A warehouse that has no fact yet gets one from `source` first.
+    If the warehouse has no fact, the lines of `source` are first stored by month, without lookups.
     """
-    lines = marts.read_fact(_with_fact(spark, source, warehouse), start, end)
-    return lines.where(is_completed()).select(
+    tables, store = Extracts(spark, source), Warehouse(spark, warehouse)
+    lines = marts.read_fact(store)
+    if lines.isEmpty():
+        lines = marts.write_order_lines(store, tables[ORDERS], tables[ITEMS])
+    sold = marts.within(lines, start, end).where(is_completed())
+    return sold.select(
         "item_id", "order_id", "product_id", "user_id", "order_timestamp", "item_revenue"
     )
 
@@ -148,7 +152,10 @@ def fact_report(
 
     A warehouse that has no fact yet gets one from `source` first.
     """
-    return FACT_REPORTS[report](marts.read_fact(_with_fact(spark, source, warehouse), start, end))
+    store = Warehouse(spark, warehouse)
+    if marts.read_fact(store).isEmpty():
+        marts.write_fact(store, marts.build_fact(Extracts(spark, source).operational()))
+    return FACT_REPORTS[report](marts.read_fact(store, start, end))
 
 
 @job
@@ -235,10 +242,3 @@ def custom_model_run(
     refresh.load_raw_layer(store, source)
     sql_models.apply_models(store, models)
     return sql_models.modelled_relations(store)
-
-
-def _with_fact(spark: SparkSession, source: str, warehouse: str | None) -> Warehouse:
-    store = Warehouse(spark, warehouse)
-    if marts.read_fact(store).isEmpty():
-        marts.write_fact(store, marts.build_fact(Extracts(spark, source).operational()))
-    return store

@@ -63,6 +63,7 @@ FACT = Table(
 )
 MONTH = "order_month"
 STORED_FACT_SCHEMA = f"{FACT.schema}, {MONTH} int"
+_STORAGE_ORDER = (MONTH, "status", "order_timestamp", "user_id", "order_id", "item_id")
 
 # A month such as 202403, or None for the lines whose order has no timestamp.
 Month = int | None
@@ -115,71 +116,77 @@ def write_dim_users(
 
 def write_fact(warehouse: Warehouse, fact: DataFrame) -> None:
     """Replace the whole fact table; months that `fact` lacks disappear."""
-    warehouse.replace(MARTS, FACT.name, _in_storage_order(fact), partition_by=MONTH)
-    warehouse.register(MARTS, FACT.name, STORED_FACT_SCHEMA, partition_by=MONTH)
+    warehouse.replace(MARTS, FACT.name, in_storage_order(fact), partition_by=MONTH)
+    _register_fact(warehouse)
 
 
-def rebuild_months(
-    warehouse: Warehouse,
-    tables: Mapping[Table, DataFrame],
-    months: Collection[Month],
-    experiment: str = MAIN_EXPERIMENT,
-) -> None:
-    """Replace those of `months` that have lines in `tables`; other months' files stay as is."""
-    orders = tables[ORDERS].where(_falls_in(months))
-    fact = _in_storage_order(build_fact({**tables, ORDERS: orders}, experiment))
-    fact.write.option("partitionOverwriteMode", "dynamic").parquet(
+def write_order_lines(warehouse: Warehouse, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Store the fact's lines without its lookups, laid out like the fact, and read them back."""
+    lines = lookup(stg_order_items(items), stg_orders(orders), "order_id", "inner")
+    lines = lines.select([name for name in FACT.columns if name in lines.columns])
+    return warehouse.replace(MARTS, "order_lines", in_storage_order(lines), partition_by=MONTH)
+
+
+def replace_months(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Replace the fact's months that `lines` has rows for; the files of all others stay."""
+    sorted_files = lines.sortWithinPartitions(*_STORAGE_ORDER)
+    sorted_files.write.option("partitionOverwriteMode", "dynamic").parquet(
         warehouse.path(MARTS, FACT.name), mode="overwrite", partitionBy=MONTH
     )
-    warehouse.register(MARTS, FACT.name, STORED_FACT_SCHEMA, partition_by=MONTH)
+    _register_fact(warehouse)
 
 
 def clear_month(warehouse: Warehouse, month: Month) -> None:
-    """Take all lines of a stored month out of the fact."""
+    """Replace a stored month of the fact by nothing."""
     folder = f"{FACT.name}/{MONTH}={'__HIVE_DEFAULT_PARTITION__' if month is None else month}"
     if warehouse.exists(MARTS, folder):
         warehouse.replace(MARTS, folder, no_rows(warehouse.spark, STORED_FACT_SCHEMA), MONTH)
-        warehouse.register(MARTS, FACT.name, STORED_FACT_SCHEMA, partition_by=MONTH)
-
-
-def orders_with_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The orders that appear in the fact."""
-    return orders.join(items.select("order_id").distinct(), "order_id", "left_semi")
-
-
-def months_of(orders: DataFrame) -> set[Month]:
-    return {row[0] for row in orders.select(month_key("order_timestamp")).distinct().collect()}
+        _register_fact(warehouse)
 
 
 def read_fact(
     warehouse: Warehouse, start: Moment | None = None, end: Moment | None = None
 ) -> DataFrame:
-    """The stored lines from `start`, inclusive, to `end`, exclusive; either may be left open.
+    """The stored fact, or its part `within` a range of time."""
+    return within(warehouse.read_or_empty(MARTS, FACT.name, STORED_FACT_SCHEMA), start, end)
+
+
+def within(lines: DataFrame, start: Moment | None, end: Moment | None) -> DataFrame:
+    """The stored `lines` from `start`, inclusive, to `end`, exclusive; either may be left open.
 
     Only the months that overlap the range are read.
     """
-    fact = warehouse.read_or_empty(MARTS, FACT.name, STORED_FACT_SCHEMA)
     placed_at, month = F.col("order_timestamp"), F.col(MONTH)
     if start is not None:
         first = wall_clock(start)
-        fact = fact.where((placed_at >= first) & (month >= month_key(first)))
+        lines = lines.where((placed_at >= first) & (month >= month_key(first)))
     if end is not None:
         last = wall_clock(end) - F.expr("INTERVAL 1 MICROSECOND")
-        fact = fact.where((placed_at <= last) & (month <= month_key(last)))
-    return fact
+        lines = lines.where((placed_at <= last) & (month <= month_key(last)))
+    return lines
+
+
+def with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(MONTH, month_key("order_timestamp"))
+
 
+def in_months(months: Collection[Month]) -> Column:
+    listed = F.col(MONTH).isin([month for month in months if month is not None])
+    return listed | F.isnull(MONTH) if None in months else listed
 
-def _falls_in(months: Collection[Month]) -> Column:
-    month = month_key("order_timestamp")
-    listed = month.isin([known for known in months if known is not None])
-    return listed | month.isNull() if None in months else listed
 
+def months_of(rows: DataFrame) -> set[Month]:
+    return {row[MONTH] for row in rows.select(MONTH).distinct().collect()}
 
-def _in_storage_order(fact: DataFrame) -> DataFrame:
-    """Sort so that files can be skipped by status and time.
+
+def in_storage_order(lines: DataFrame) -> DataFrame:
+    """The lines with their month, sorted so that files can be skipped by status and time.
 
     Ranges spread a large month over many tasks, and `item_id` does the same for a large order.
     """
-    order = [MONTH, "status", "order_timestamp", "user_id", "order_id", "item_id"]
-    dated = fact.withColumn(MONTH, month_key("order_timestamp"))
-    return dated.repartitionByRange(*order).sortWithinPartitions(*order)
+    spread = with_month(lines).repartitionByRange(*_STORAGE_ORDER)
+    return spread.sortWithinPartitions(*_STORAGE_ORDER)
+
+
+def _register_fact(warehouse: Warehouse) -> None:
+    warehouse.register(MARTS, FACT.name, STORED_FACT_SCHEMA, partition_by=MONTH)

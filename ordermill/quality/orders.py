@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.columns import sum_or_zero
 from ordermill.functions.stats import exact_mean
 from ordermill.functions.times import seconds, seconds_between
-from ordermill.operators.joins import stack
+from ordermill.operators.joins import having_key, stack
 from ordermill.operators.ordered import OrderedGroups, last_seen, previous, row_number
 
 _SAME_ORDER = ["user_id", "restaurant_id", "total"]
@@ -47,7 +47,7 @@ def status_transitions(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """
     delay = seconds_between("order_timestamp", "changed_at").alias("delay")
     changed = changes.select("order_id", "change_id", "status", "total", delay).distinct()
-    extracted = orders.join(changed, "order_id", "left_semi").select("order_id", "status")
+    extracted = having_key(orders, changes, "order_id").select("order_id", "status")
     # The extract's row has no change_id, so it sorts first.
     states = OrderedGroups.of(stack([extracted, changed]), ["order_id"], ["change_id"])
     moves = states.scan(before=previous(F.struct("status"))).rows.where(

@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from urllib.parse import quote, unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its scheme."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
@@ -36,11 +38,11 @@ class Ledger:
         return exists(self._spark, self._path(name))
 
     def record(self, name: str) -> None:
-        file_system, location = _locate(self._spark, self._path(name))
+        file_system, location = locate(self._spark, self._path(name))
         file_system.createNewFile(location)
 
     def names(self) -> list[str]:
-        file_system, location = _locate(self._spark, self._folder)
+        file_system, location = locate(self._spark, self._folder)
         if not file_system.exists(location):
             return []
         files = (status.getPath().getName() for status in file_system.listStatus(location))

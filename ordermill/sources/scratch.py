@@ -7,14 +7,17 @@ import shutil
 import tempfile
 import threading
 import uuid
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.sources.files import qualified
+from ordermill.sources.files import locate, qualified
 
 SETTING = "spark.checkpoint.dir"
 
 _choosing = threading.Lock()
+_own_folders = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,8 +45,17 @@ def _local_folder(master: str) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is written there is removed when the process ends."""
+    path = f"{shared_folder(spark)}/ordermill-{uuid.uuid4().hex}"
+    _own_folders.append(locate(spark, path))
+    return path
+
+
+@atexit.register
+def _remove_own_folders() -> None:
+    with suppress(Py4JError, ConnectionError):
+        for file_system, folder in _own_folders:
+            file_system.delete(folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.operators.changes import latest_by_key
+from ordermill.operators.joins import lookup
 from ordermill.sources.files import Ledger
 from ordermill.sources.warehouse import no_rows
 
@@ -59,7 +60,7 @@ class VersionedTable:
         return self._present(newest).unionByName(unchanged)
 
     def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with some row of `wanted` in all of its columns.
+        """The rows that agree with some row of `wanted` in its columns, the first an integer id.
 
         Up to `BROADCAST_KEYS` wanted rows filter the scan in place, so that a small batch does
         not shuffle a large table.
@@ -67,7 +68,7 @@ class VersionedTable:
         if not any(self._folders(before)):
             return no_rows(self.spark, self.schema)
         wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted.distinct()
-        return self.read(before).join(wanted, wanted.columns, "left_semi")
+        return lookup(self.read(before), wanted, wanted.columns, "left_semi")
 
     def replace(self, rows: DataFrame, version: int) -> None:
         self._store(rows.select(self._typed_columns()), version, _SNAPSHOT)

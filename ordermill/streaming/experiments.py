@@ -49,7 +49,7 @@ class ExposureMonitor(LiveTable):
 
     def update(self, batch: DataFrame, version: int) -> None:
         views = _views(batch).withColumn("exposure_date", F.to_date("exposed_at"))
-        known = self._viewer_days.matching(views.select(PARTICIPANT), before=version)
+        known = self._viewer_days.matching(_viewers(views), before=version)
         all_days = (
             stack([views, known.withColumn("known_day", F.col("exposure_date"))])
             .groupBy(self._VIEWER_DAY)
@@ -142,7 +142,7 @@ class ExposureVisits(LiveTable):
             F.count("*").alias("view_count"),
             F.lit(True).alias("is_new"),
         )
-        stored = self._visits.matching(views.select(PARTICIPANT), before=version)
+        stored = self._visits.matching(_viewers(views), before=version)
         parts = self._merge(stack([bursts, stored.withColumn("is_new", F.lit(False))]))
         opens, is_new = F.col("opens_visit"), F.col("is_new")
         rewritten = parts.where(F.col("has_news") & (opens | ~is_new))
@@ -172,3 +172,7 @@ class ExposureVisits(LiveTable):
 
 def _views(exposures: DataFrame) -> DataFrame:
     return records_of(exposures, None).where(F.col("exposed_at").isNotNull())
+
+
+def _viewers(views: DataFrame) -> DataFrame:
+    return views.select("user_id", "experiment_name")

@@ -74,8 +74,8 @@ def test_a_backfill_keeps_finished_months_and_replaces_a_half_written_one(wareho
     sources = tables.operational()
     FactBackfill(warehouse, sources, months_per_step=1).run(until=2)
     finished = files_by_month(warehouse)
-    doubled = {**sources, ITEMS: sources[ITEMS].union(sources[ITEMS])}
-    marts.rebuild_months(warehouse, doubled, [202403])
+    march = marts.with_month(marts.build_fact(sources)).where(marts.in_months([202403]))
+    marts.replace_months(warehouse, march.union(march))
 
     resumed = FactBackfill(warehouse, sources)
     resumed.run()
@@ -100,16 +100,21 @@ def test_a_load_rewrites_only_the_months_that_it_changes(warehouse, tables):
     assert_equals_full_rebuild(warehouse, with_changes(tables, {**sales, **users}))
 
 
-def test_a_load_that_stops_midway_is_completed_by_the_next(warehouse, tables, monkeypatch):
-    def stop(*_):
+def test_a_load_that_stops_while_replacing_a_month_is_completed_by_the_next(
+    warehouse, tables, monkeypatch
+):
+    def lose_february_and_stop(*_):
+        marts.clear_month(warehouse, 202402)
         raise InterruptedError
 
-    changes = {ORDERS: tables[ORDER_CHANGES]}
+    deliver(tables.folder, ORDERS, [order(8, user=8, at="2024-02-20")])
+    deliver(tables.folder, ITEMS, [(8, 8, 1, 1, 10)])
+    orders, users = {ORDERS: tables[ORDER_CHANGES]}, {USERS: tables[USER_CHANGES]}
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(incremental, "rebuild_months", stop)
-        incremental.IncrementalFact(warehouse, tables.operational()).apply("orders", changes)
-    incremental.IncrementalFact(warehouse, tables.operational()).apply("orders", changes)
-    assert_equals_full_rebuild(warehouse, with_changes(tables, changes))
+        patch.setattr(marts, "replace_months", lose_february_and_stop)
+        incremental.IncrementalFact(warehouse, tables.operational()).apply("orders", orders)
+    incremental.IncrementalFact(warehouse, tables.operational()).apply("users", users)
+    assert_equals_full_rebuild(warehouse, with_changes(tables, {**orders, **users}))
 
 
 def test_a_restart_applies_only_the_loads_that_are_new(spark, tables, tmp_path):
