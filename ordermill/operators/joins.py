@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -15,14 +16,16 @@ def lookup(
     """Join `rows` to `table` on a key of which one value may hold most of `rows`.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle
-    and nothing downstream relies on the join's partitioning. An aggregate on the same key before
-    or after the join would silently turn that off. So the first column of `on`, an integer id, is
-    joined by its bitwise complement: that matches the same rows but shares its partitioning with
-    nothing, and the split always applies. Spark still broadcasts a `table` that it finds small.
+    and nothing downstream relies on the join's partitioning. An aggregate or another join on the
+    same key would silently turn that off. So the first column of `on`, an integer id, is salted on
+    both sides with a constant for this `table`: that matches the same rows, but gives the join a
+    partitioning of its own, and the split applies. Spark still broadcasts a `table` it finds small.
     """
     key, *others = keys = [on] if isinstance(on, str) else on
     renamed = {name: f"_right_{name}" for name in keys}
-    same = [f"~{key} = ~{renamed[key]}", *(f"{name} = {renamed[name]}" for name in others)]
+    salt = zlib.crc32(" ".join(table.columns).encode())
+    same = [f"{key} ^ {salt} = {renamed[key]} ^ {salt}"]
+    same += [f"{name} = {renamed[name]}" for name in others]
     joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(same)), how)
     return joined.drop(*renamed.values())
 
