@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.baskets.contents import join_within_baskets
 from ordermill.functions.columns import or_zero
 from ordermill.operators.joins import lookup, stack
-from ordermill.sources.scratch import materialize_table
+from ordermill.scratch import materialize_table
 
 # Iterations within one plan reuse the same two shuffles of the baskets.
 ITERATIONS_PER_PLAN = 5
@@ -19,7 +19,9 @@ _POT = ["basket_id", "is_refund"]
 _WORD_BITS = 6
 
 
-def product_centrality(baskets: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def product_centrality(
+    baskets: DataFrame, iterations: int = 10, damping: float = 0.85
+) -> DataFrame:
     """Score each product that shares a basket with another; links weigh their shared orders.
 
     A basket of n products stands for n * (n - 1) links, but passing scores along them takes only
@@ -64,8 +66,8 @@ def _neighbour_counts(members: DataFrame) -> DataFrame:
     united as bit masks, and add the products that the largest lacks.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("product_id", 2**_WORD_BITS))
-    words = members.groupBy("basket_id", "size", F.shiftright("product_id", _WORD_BITS).alias("word"))
-    words = words.agg(F.bit_or(bit).alias("mask"))
+    word = F.shiftright("product_id", _WORD_BITS).alias("word")
+    words = members.groupBy("basket_id", "size", word).agg(F.bit_or(bit).alias("mask"))
     largest = (
         members.groupBy("product_id")
         .agg(F.max(F.struct("size", "basket_id")).alias("largest"))
@@ -75,7 +77,7 @@ def _neighbour_counts(members: DataFrame) -> DataFrame:
         F.col("basket_id") != F.col("largest.basket_id")
     )
     reached = (
-        join_within_baskets(in_smaller, words, ["basket_id", "size"])
+        join_within_baskets(in_smaller, words, ["basket_id", "size"], "word")
         .groupBy("product_id", F.col("largest.basket_id").alias("basket_id"), "word")
         .agg(F.bit_or("mask").alias("reached"))
     )

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import not_null
 from ordermill.operators.joins import lookup
-from ordermill.sources.scratch import materialize_table
+from ordermill.scratch import materialize_table
 
 # The products of one basket that a task of a join within baskets takes on.
 TILE = 256
@@ -21,7 +22,7 @@ def distinct_baskets(lines: DataFrame) -> DataFrame:
     fingerprint that is summed up product by product, so none is ever gathered in one place.
     """
     held = lines.select(F.col("order_id").alias("basket_id"), "product_id")
-    held = materialize_table(held.dropna().distinct())
+    held = materialize_table(held.where(not_null("product_id")).distinct())
     halves = [F.bit_xor(F.xxhash64(F.lit(salt), "product_id")) for salt in (1, 2)]
     kinds = (
         held.groupBy("basket_id")
@@ -32,12 +33,16 @@ def distinct_baskets(lines: DataFrame) -> DataFrame:
     return materialize_table(lookup(held, kinds.drop("low", "high"), "basket_id", "inner"))
 
 
-def join_within_baskets(members: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_within_baskets(
+    members: DataFrame, others: DataFrame, keys: Sequence[str], dealt_by: str
+) -> DataFrame:
     """Join on `keys`, which include the basket and its size, spreading a large basket over tasks.
 
-    The products of `members` are dealt into tiles, and `others` are sent to every tile.
+    A basket's `others` are dealt into tiles by the column `dealt_by`, and each of its `members` is
+    sent to every tile.
     """
     tiles = F.ceil(F.col("size") / TILE)
-    dealt = members.withColumn("tile", F.pmod(F.xxhash64("product_id"), tiles))
-    copied = others.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    return dealt.join(copied, [*keys, "tile"]).drop("tile")
+    copied = members.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    dealt = others.withColumn("tile", F.pmod(F.xxhash64(dealt_by), tiles))
+    # A broadcast would leave a large basket in the task that happens to read it.
+    return copied.join(dealt.hint("merge"), [*keys, "tile"]).drop("tile")

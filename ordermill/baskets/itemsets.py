@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.baskets.contents import join_within_baskets
 from ordermill.operators.joins import lookup, stack
-from ordermill.sources.scratch import materialize_table
+from ordermill.scratch import materialize_table
 
 LARGE_BASKET = 64
 
@@ -27,10 +27,10 @@ def pair_affinity(
     supports = baskets.groupBy("product_id").agg(F.sum("copies").alias("product_orders"))
     all_orders = baskets.select(_BASKET).distinct().agg(F.sum("copies")).scalar()
     holders = _grow(_frequent_products(baskets, min_orders), min_orders, large_basket)
-    ends = F.col("stem")[0], F.col("product_id")
-    directions = [F.struct(a.alias("product_id"), b.alias("addon_id")) for a, b in (ends, ends[::-1])]
+    low, high = F.col("stem")[0], F.col("product_id")
+    directions = F.explode(F.create_map(low, high, high, low)).alias("product_id", "addon_id")
     pairs = _frequent(holders, min_orders).select(
-        F.inline(F.array(directions)), F.col("order_count").alias("pair_orders")
+        directions, F.col("order_count").alias("pair_orders")
     )
     pairs = lookup(pairs, supports, "product_id", "inner")
     pairs = lookup(pairs, supports.toDF("addon_id", "addon_orders"), "addon_id", "inner")
@@ -112,7 +112,7 @@ def _set_aside(holders: DataFrame, min_orders: int, large_basket: int) -> DataFr
 
 
 def _combine(holders: DataFrame) -> DataFrame:
-    joined = join_within_baskets(holders, _as_addon(holders), [*_BASKET, "stem"])
+    joined = join_within_baskets(holders, _as_addon(holders), [*_BASKET, "stem"], "addon_id")
     return joined.where(F.col("product_id") < F.col("addon_id"))
 
 

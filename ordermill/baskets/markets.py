@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import not_null
 from ordermill.operators.components import connected_components
 from ordermill.operators.joins import lookup
 from ordermill.operators.ordered import OrderedGroups, previous
-from ordermill.sources.scratch import materialize_table
+from ordermill.scratch import materialize_table
 
 
 def restaurant_markets(
@@ -20,7 +21,7 @@ def restaurant_markets(
     linked by `min_switches` switches that make up `min_share_pct` percent of those of either, so a
     chain that everyone uses does not tie all towns together. A market is all that links connect.
     """
-    visits = purchases.dropna(subset="restaurant_id").select(
+    visits = purchases.where(not_null("restaurant_id")).select(
         "user_id", "order_timestamp", "order_id", "restaurant_id"
     )
     histories = OrderedGroups.of(visits, ["user_id"], ["order_timestamp", "order_id"])

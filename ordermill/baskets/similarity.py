@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import not_null
 from ordermill.operators.joins import lookup, stack
 from ordermill.operators.ordered import OrderedGroups, row_number
-from ordermill.sources.scratch import materialize_table
+from ordermill.scratch import materialize_table
 
 BLOCK = 64
 SPLITS_PER_DOUBLING = 2
@@ -34,7 +35,8 @@ def similar_buyers(
 
     The similarity is the pair's exact Jaccard index: shared products over the products of either.
     """
-    bought = materialize_table(lines.select("user_id", "product_id").dropna().distinct())
+    known = lines.where(not_null("user_id", "product_id"))
+    bought = materialize_table(known.select("user_id", "product_id").distinct())
     sizes = bought.groupBy("user_id").agg(F.count("*").alias("size"))
     tastes = lookup(bought, sizes.where(F.col("size") >= min_products), "user_id", "inner")
     listings = materialize_table(_listings(tastes, min_similarity, large_taste))

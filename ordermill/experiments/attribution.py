@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import flag
+from ordermill.functions.columns import flag, not_null
 from ordermill.functions.times import seconds
 from ordermill.operators.ordered import OrderedGroups, last_seen, running_sum
 
@@ -24,7 +24,7 @@ def attribute_to_views(purchases: DataFrame, views: DataFrame, minutes: int = 60
         F.lit(_PERIOD_OPENS), placed - seconds(60 * minutes), F.lit(_PURCHASE), placed
     )
     marks = purchases.select("user_id", F.explode(ends), "order_id")
-    seen = views.where(F.col("exposed_at").isNotNull()).select(
+    seen = views.where(not_null("exposed_at")).select(
         "user_id", F.lit(_VIEW), "exposed_at", "exposure_id"
     )
     events = marks.union(seen).toDF("user_id", "kind", "at", "id")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.experiments.enrolment import exposed, of_control
-from ordermill.functions.columns import sum_or_zero
+from ordermill.functions.columns import not_null, sum_or_zero
 from ordermill.functions.money import ratio
 from ordermill.functions.times import days
 from ordermill.metrics.sales import completed
@@ -80,7 +80,7 @@ def cumulative_by_day(orders: DataFrame) -> DataFrame:
 
 def by_value_percentile(orders: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Each arm's exact percentiles of order value, without interpolation, against control's."""
-    valued = _counted(orders).where(F.col("total").isNotNull())
+    valued = _counted(orders).where(not_null("total"))
     return (
         value_ranks(valued, ["exp_variant"], "total")
         .withColumn("percentile", F.explode(F.lit(list(percentiles))))

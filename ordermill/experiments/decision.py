@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from ordermill.experiments.health import sample_ratio_check
 from ordermill.experiments.readout import lift
 from ordermill.experiments.significance import multi_item_ztest
-from ordermill.sources.scratch import materialize
+from ordermill.scratch import materialize
 
 
-def launch_recommendation(users: DataFrame, enrolments: DataFrame, level: float = 0.05) -> DataFrame:
+def launch_recommendation(
+    users: DataFrame, enrolments: DataFrame, level: float = 0.05
+) -> DataFrame:
     """Per variant of one experiment: the figures that a launch is argued from, and the advice.
 
     It is 'investigate' if the variant's size shows that randomisation is broken, 'ship' if the

@@ -1,53 +1,32 @@
-"""Who is in which variant, and which orders were placed after seeing the page under test.
-
-Names compare exactly, so a stray spelling is an experiment or a variant of its own. An
-`experiment` of None stands for all experiments.
-"""
+"""Who is in which variant, and which of their orders came after seeing the page under test."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import ColumnOrName, as_column, flag, or_zero
+from ordermill.functions.columns import ColumnOrName, as_column, flag, not_null, or_zero
 from ordermill.functions.orders import CANCELLED, has_status, is_completed
 from ordermill.operators.joins import lookup
+from ordermill.plans.experiment_logs import (
+    PARTICIPANT,
+    first_assignments,
+    first_exposures,
+    is_exposed,
+)
 
-MAIN_EXPERIMENT = "exp_main"
 CONTROL = "control"
 TREATMENT = "treatment"
 
-PARTICIPANT = ["experiment_name", "user_id"]
-
-
-def first_assignments(assignments: DataFrame, experiment: str | None) -> DataFrame:
-    """The `variant` and `assigned_at` of each user's earliest assignment.
-
-    Assignments without a time come last, and ties go to the lowest id.
-    """
-    earliest = F.min(F.struct(F.isnull("assigned_at"), "assigned_at", "assignment_id", "variant"))
-    firsts = records_of(assignments, experiment).groupBy(PARTICIPANT).agg(earliest.alias("first"))
-    return firsts.select(*PARTICIPANT, "first.variant", "first.assigned_at")
-
-
-def first_exposures(exposures: DataFrame, experiment: str | None) -> DataFrame:
-    """Each user's earliest `exposed_at`, whether or not they are assigned."""
-    viewers = records_of(exposures, experiment).groupBy(PARTICIPANT)
-    return viewers.agg(F.min("exposed_at").alias("exposed_at"))
-
-
-def records_of(log: DataFrame, experiment: str | None) -> DataFrame:
-    """The assignments or exposures that name a user and the experiment."""
-    known = log.where(F.col("experiment_name").isNotNull() & F.col("user_id").isNotNull())
-    return known if experiment is None else known.where(F.col("experiment_name") == experiment)
-
 
-def enrolments(assignments: DataFrame, experiment: str | None) -> DataFrame:
-    """The enrolled users: those whose earliest assignment has a variant."""
-    return first_assignments(assignments, experiment).where(F.col("variant").isNotNull())
+def enrolments(assignments: DataFrame, experiment: str | None = None) -> DataFrame:
+    """The users whose earliest assignment has a variant, in one experiment or in each."""
+    return first_assignments(assignments, experiment).where(not_null("variant"))
 
 
-def participants(assignments: DataFrame, exposures: DataFrame, experiment: str | None) -> DataFrame:
+def participants(
+    assignments: DataFrame, exposures: DataFrame, experiment: str | None = None
+) -> DataFrame:
     """Enrolled users with their first exposure, if they had one."""
     exposed = first_exposures(exposures, experiment)
     return enrolments(assignments, experiment).join(exposed, PARTICIPANT, "left")
@@ -66,20 +45,22 @@ def enrolled_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 def enrolled(fact: DataFrame) -> DataFrame:
     """The fact lines of enrolled users."""
-    return fact.where(F.col("exp_variant").isNotNull())
+    return fact.where(not_null("exp_variant"))
 
 
 def exposed(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("is_exp_exposed") == 1)
 
 
-def user_outcomes(orders: DataFrame, assignments: DataFrame, experiment: str | None) -> DataFrame:
+def user_outcomes(
+    orders: DataFrame, assignments: DataFrame, experiment: str | None = None
+) -> DataFrame:
     """What each enrolled user with a dated assignment did before it, and spent from then on.
 
     `spend`, `prior_spend`, `prior_orders` and `prior_cancellations` are 0 for users who did not
     order; exposures play no part.
     """
-    users = enrolments(assignments, experiment).where(F.col("assigned_at").isNotNull())
+    users = enrolments(assignments, experiment).where(not_null("assigned_at"))
     is_prior = F.col("order_timestamp") < F.col("assigned_at")
     measures = {
         "spend": F.sum(F.when(~is_prior & is_completed(), F.col("total"))),

@@ -5,17 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.experiments.enrolment import (
-    CONTROL,
-    PARTICIPANT,
-    TREATMENT,
-    exposed,
-    of_control,
-    records_of,
-)
+from ordermill.experiments.enrolment import CONTROL, TREATMENT, exposed, of_control
 from ordermill.functions.columns import or_zero, sum_or_zero
 from ordermill.functions.orders import CANCELLED, REFUNDED, has_status, is_failed
 from ordermill.functions.stats import exact_mean, sample_variance
+from ordermill.plans.experiment_logs import PARTICIPANT, records_of
 
 # The chi-square value, at one degree of freedom, that chance exceeds once in 1,000 times.
 MISMATCH_CHI_SQUARE = 10.828
@@ -38,8 +32,8 @@ def sample_ratio_check(enrolments: DataFrame) -> DataFrame:
 
 def audit_logs(assignments: DataFrame, exposures: DataFrame) -> DataFrame:
     """One row for each experiment, user and fault in that user's assignments and exposures."""
-    assigned = records_of(assignments, None).groupBy(PARTICIPANT)
-    viewed = records_of(exposures, None).groupBy(PARTICIPANT)
+    assigned = records_of(assignments).groupBy(PARTICIPANT)
+    viewed = records_of(exposures).groupBy(PARTICIPANT)
     users = assigned.agg(
         F.count("*").alias("assignment_count"),
         (F.min("variant") != F.max("variant")).alias("variants_differ"),
@@ -89,10 +83,12 @@ def overlap(enrolments: DataFrame) -> DataFrame:
     entries are paired once for each distinct profile and never per user.
     """
     entries = F.sort_array(F.collect_list(F.struct("experiment_name", "variant")))
-    profiles = enrolments.groupBy("user_id").agg(entries.alias("profile")).groupBy("profile").count()
+    profiles = enrolments.groupBy("user_id").agg(entries.alias("profile"))
     later_entries = F.slice("profile", F.col("place") + 2, F.size("profile"))
     cells = (
-        profiles.select("*", F.posexplode("profile").alias("place", "a"))
+        profiles.groupBy("profile")
+        .count()
+        .select("*", F.posexplode("profile").alias("place", "a"))
         .withColumn("b", F.explode(later_entries))
         .groupBy(
             *(F.col(f"{side}.experiment_name").alias(f"experiment_{side}") for side in "ab"),
@@ -111,7 +107,7 @@ def overlap(enrolments: DataFrame) -> DataFrame:
 
 
 def guardrails(orders: DataFrame) -> DataFrame:
-    """Per experiment and variant, how many exposed orders fail, and how many more than control's."""
+    """Per experiment and variant, the share of exposed orders that fail, against control's."""
 
     def share(condition: Column) -> Column:
         return F.count_if(condition) / F.count("*")

@@ -17,10 +17,10 @@ from ordermill.experiments import (
     resampled,
     significance,
 )
-from ordermill.experiments.enrolment import MAIN_EXPERIMENT
 from ordermill.functions.times import Moment
 from ordermill.job import job
 from ordermill.metrics.sales import purchases, summarise_orders
+from ordermill.plans.experiment_logs import MAIN_EXPERIMENT, records_of
 from ordermill.sources.extracts import Extracts
 from ordermill.sources.schemas import ASSIGNMENTS, EXPOSURES, ITEMS, ORDERS, RESTAURANTS, USERS
 from ordermill.sources.warehouse import MARTS, Warehouse
@@ -116,7 +116,7 @@ def experiment_scorecard(
     """Store the funnel from assignment to revenue for every experiment and variant."""
     tables = Extracts(spark, source)
     summary = summarise_orders(tables[ORDERS], tables[ITEMS])
-    scorecard = readout.scorecard(summary, _participants(tables, None))
+    scorecard = readout.scorecard(summary, _participants(tables))
     return Warehouse(spark, warehouse).replace(MARTS, "experiment_scorecard", scorecard)
 
 
@@ -134,7 +134,7 @@ def launch_recommendation(
 def sample_ratio_check(spark: SparkSession, source: str) -> DataFrame:
     """Flag the variants, in any experiment, whose size is too far from control's to be chance."""
     assignments = Extracts(spark, source)[ASSIGNMENTS]
-    return health.sample_ratio_check(enrolment.enrolments(assignments, None))
+    return health.sample_ratio_check(enrolment.enrolments(assignments))
 
 
 @job
@@ -155,14 +155,14 @@ def covariate_balance(
 @job
 def experiment_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Show whether experiments that share users assign them independently."""
-    return health.overlap(enrolment.enrolments(Extracts(spark, source)[ASSIGNMENTS], None))
+    return health.overlap(enrolment.enrolments(Extracts(spark, source)[ASSIGNMENTS]))
 
 
 @job
 def experiment_guardrails(spark: SparkSession, source: str) -> DataFrame:
     """Compare cancellations and refunds of exposed orders with control's, in every experiment."""
     tables = Extracts(spark, source)
-    return health.guardrails(enrolment.enrolled_orders(tables[ORDERS], _participants(tables, None)))
+    return health.guardrails(enrolment.enrolled_orders(tables[ORDERS], _participants(tables)))
 
 
 @job
@@ -184,7 +184,7 @@ def multi_item_clustered_test(
 @job
 def intent_to_treat_test(spark: SparkSession, source: str) -> DataFrame:
     """Test spend per assigned user in every experiment, unexposed users and non-buyers included."""
-    return significance.intent_to_treat(_outcomes(Extracts(spark, source), None))
+    return significance.intent_to_treat(_outcomes(Extracts(spark, source)))
 
 
 @job
@@ -219,7 +219,7 @@ def permutation_spend_test(
     spark: SparkSession, source: str, permutations: int = resampled.PERMUTATIONS
 ) -> DataFrame:
     """Test spend per assigned user in every experiment by dealing out the variants again."""
-    return resampled.permutation_test(_outcomes(Extracts(spark, source), None), permutations)
+    return resampled.permutation_test(_outcomes(Extracts(spark, source)), permutations)
 
 
 @job
@@ -266,7 +266,7 @@ def exposure_attribution(
 ) -> DataFrame:
     """Find for each purchase the user's views of the page under test shortly before it."""
     tables = Extracts(spark, source)
-    views = enrolment.records_of(tables[EXPOSURES], experiment)
+    views = records_of(tables[EXPOSURES], experiment)
     return attribution.attribute_to_views(purchases(tables[ORDERS]), views, minutes)
 
 
@@ -276,7 +276,7 @@ def experiment_orders(tables: Extracts, experiment: str) -> DataFrame:
     return enrolment.enrolled_orders(summary, _participants(tables, experiment))
 
 
-def _participants(tables: Extracts, experiment: str | None) -> DataFrame:
+def _participants(tables: Extracts, experiment: str | None = None) -> DataFrame:
     return enrolment.participants(tables[ASSIGNMENTS], tables[EXPOSURES], experiment)
 
 
@@ -284,5 +284,5 @@ def _user_metrics(tables: Extracts, experiment: str) -> DataFrame:
     return readout.user_metrics(experiment_orders(tables, experiment))
 
 
-def _outcomes(tables: Extracts, experiment: str | None) -> DataFrame:
+def _outcomes(tables: Extracts, experiment: str | None = None) -> DataFrame:
     return enrolment.user_outcomes(tables[ORDERS], tables[ASSIGNMENTS], experiment)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.experiments.enrolment import CONTROL, enrolled_orders, exposed, of_control
-from ordermill.functions.columns import or_zero, sum_or_zero
+from ordermill.functions.columns import not_null, or_zero, sum_or_zero
 from ordermill.functions.money import percentage, ratio, rounded_ratio, wide
 from ordermill.metrics.sales import completed
 
@@ -98,7 +98,7 @@ def lift(users: DataFrame) -> DataFrame:
         arm_totals(exposed(users))
         .select("exp_variant", F.inline(F.array(quotients)))
         .withColumn("control", of_control(F.struct("top", "bottom"), "metric"))
-        .where((F.col("exp_variant") != CONTROL) & F.col("control").isNotNull())
+        .where((F.col("exp_variant") != CONTROL) & not_null("control"))
     )
     control, variant = ratio("control.top", "control.bottom"), ratio("top", "bottom")
     # Over a common denominator, the lift is a quotient of exact numbers.

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.experiments.enrolment import CONTROL, TREATMENT, exposed
-from ordermill.functions.columns import sum_or_zero
+from ordermill.functions.columns import not_null, sum_or_zero
 from ordermill.functions.money import ratio, wide
 from ordermill.operators.resampling import resampled_totals, with_replacement, without_replacement
-from ordermill.sources.scratch import materialize
+from ordermill.scratch import materialize
 
 BOOTSTRAP_RESAMPLES = 8_000
 PERMUTATIONS = 2_000
@@ -49,7 +49,7 @@ def bootstrap_lift(
 
     def lift(of_totals: Column) -> Column:
         of_means = of_totals * ratio("control_users", "treatment_users")
-        return F.when(F.col("spend_ratio").isNotNull(), 100 * (of_means - 1))
+        return F.when(not_null("spend_ratio"), 100 * (of_means - 1))
 
     return observed.withColumn("ends", ends.scalar()).select(
         "control_users",

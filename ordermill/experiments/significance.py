@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.experiments.enrolment import CONTROL, TREATMENT, exposed, of_control
 from ordermill.experiments.readout import arm_totals
-from ordermill.functions.columns import sum_or_zero
+from ordermill.functions.columns import not_null, sum_or_zero
 from ordermill.functions.money import ratio, wide
 from ordermill.functions.stats import exact_mean, pooled_z, sample_variance, two_sided_p
 from ordermill.operators.ordered import OrderedGroups, running_sum
@@ -28,7 +28,7 @@ def multi_item_ztest(users: DataFrame, size: Literal["users", "orders"] = "users
         "exp_variant", F.col(size).alias("size"), ratio("multi_item_orders", "orders").alias("rate")
     )
     pairs = arms.withColumn("control", of_control(F.struct("rate", "size"))).where(
-        (F.col("exp_variant") != CONTROL) & F.col("control").isNotNull()
+        (F.col("exp_variant") != CONTROL) & not_null("control")
     )
     z = pooled_z(*map(F.col, ("rate", "size", "control.rate", "control.size")))
     tested = pairs.select(
@@ -43,7 +43,7 @@ def multi_item_ztest(users: DataFrame, size: Literal["users", "orders"] = "users
 
 
 def clustered_rate_test(users: DataFrame) -> DataFrame:
-    """The multi-item rate of exposed orders, with a standard error that takes users as the units."""
+    """The multi-item rate of exposed orders, with a standard error clustered by user."""
     orders, multi, count = F.col("completed_orders"), F.col("multi_item_orders"), F.col("count")
     # Users with equal figures are merged. N orders leave at most about 2 * N^(2/3) such rows.
     kinds = exposed(users).groupBy("exp_variant", orders, multi).count()
@@ -75,7 +75,7 @@ def intent_to_treat(outcomes: DataFrame) -> DataFrame:
     )
     control = of_control(F.struct("users", "mean", "noise"), "experiment_name", variant="variant")
     pairs = arms.withColumn("control", control).where(
-        (F.col("variant") != CONTROL) & F.col("control").isNotNull()
+        (F.col("variant") != CONTROL) & not_null("control")
     )
     std_error = F.sqrt(F.col("noise") + F.col("control.noise"))
     return pairs.select(

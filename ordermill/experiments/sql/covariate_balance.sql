@@ -2,7 +2,8 @@
 WITH names(covariate) AS (VALUES ('prior_orders'), ('prior_spend'), ('prior_cancellations')),
 measured AS (
     SELECT covariate, if(variant = 'control', x, NULL) AS c, if(variant = 'treatment', x, NULL) AS t
-    FROM ${user_outcomes} UNPIVOT (x FOR covariate IN (prior_orders, prior_spend, prior_cancellations))
+    FROM ${user_outcomes}
+    UNPIVOT (x FOR covariate IN (prior_orders, prior_spend, prior_cancellations))
     WHERE experiment_name = 'exp_main'
 )
 SELECT covariate, avg(c) AS control_mean, avg(t) AS treatment_mean,

@@ -4,7 +4,8 @@ WITH users AS (
            count(assignment_id) AS assignment_count, count(exposure_id) AS exposure_count,
            count(assignment_id) >= 2 AS repeated_assignment,
            count(DISTINCT variant) >= 2 AS conflicting_variants,
-           least(count(variant), count(assigned_at)) < count(assignment_id) AS incomplete_assignment,
+           least(count(variant), count(assigned_at)) < count(assignment_id)
+               AS incomplete_assignment,
            count(assignment_id) = 0 AS exposed_unassigned,
            min(exposed_at) < min(assigned_at) AS exposed_early
     FROM (FROM experiment_assignments UNION ALL BY NAME FROM experiment_exposures)

@@ -1,6 +1,7 @@
 -- Welch's t for each arm's spend per assigned user.
 WITH arms AS (
-    SELECT experiment_name, variant, count(*) AS users, avg(spend) AS mean, var_samp(spend) AS spread
+    SELECT experiment_name, variant, count(*) AS users, avg(spend) AS mean,
+           var_samp(spend) AS spread
     FROM ${user_outcomes}
     GROUP BY ALL
 )

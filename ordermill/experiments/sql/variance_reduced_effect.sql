@@ -1,8 +1,8 @@
 -- Each arm's spend, and its spend adjusted for that before assignment.
 WITH users AS (
     SELECT variant, spend,
-           coalesce(covar_pop(prior_spend, spend) OVER () / nullif(var_pop(prior_spend) OVER (), 0), 0)
-               AS theta,
+           coalesce(covar_pop(prior_spend, spend) OVER ()
+               / nullif(var_pop(prior_spend) OVER (), 0), 0) AS theta,
            spend - theta * (prior_spend - avg(prior_spend) OVER ()) AS adjusted
     FROM ${user_outcomes}
     WHERE experiment_name = 'exp_main'

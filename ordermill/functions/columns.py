@@ -12,6 +12,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def not_null(*names: str) -> Column:
+    """Whether all of these columns have a value. Unlike `dropna`, this reaches the Parquet scan."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
+
+
 def flag(condition: Column) -> Column:
     """1 where `condition` holds, and 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

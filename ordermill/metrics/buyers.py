@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import or_zero, sum_or_zero
+from ordermill.functions.columns import not_null, or_zero, sum_or_zero
 from ordermill.functions.money import ratio
 from ordermill.functions.times import (
     Moment,
@@ -24,7 +24,7 @@ from ordermill.operators.ordered import (
     running_sum,
     value_ranks,
 )
-from ordermill.sources.scratch import materialize
+from ordermill.scratch import materialize
 
 RFM_GRADES = 5
 ACTIVE_PERIODS = (1, 7, 28)
@@ -189,7 +189,7 @@ def order_sequence(purchases: DataFrame) -> DataFrame:
         running_spend=running_sum("total"),
     )
     pause = F.floor(seconds_between("previous_at", "order_timestamp")).cast("long")
-    is_new = F.when(F.col("restaurant_id").isNotNull(), F.col("is_first_visit").isNotNull())
+    is_new = F.when(not_null("restaurant_id"), not_null("is_first_visit"))
     return numbered.rows.join(first_visits, "order_id", "left").select(
         "order_id",
         "user_id",

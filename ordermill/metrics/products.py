@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import sum_or_zero
+from ordermill.functions.columns import not_null, sum_or_zero
 from ordermill.functions.money import percentage, ratio
 from ordermill.functions.times import month_key
 from ordermill.metrics.sales import completed
@@ -37,7 +37,7 @@ def top_products_by_category(
     """The `n` best-earning products for each month and category of the order's restaurant."""
     categories = restaurants.select("restaurant_id", F.col("category").alias("restaurant_category"))
     group = ["order_month", "restaurant_category"]
-    dated = lines.dropna(subset=["product_id", "order_timestamp"]).withColumn(
+    dated = lines.where(not_null("product_id", "order_timestamp")).withColumn(
         "order_month", month_key("order_timestamp")
     )
     revenue = (
@@ -55,7 +55,7 @@ def top_products_by_category(
 def revenue_classes(lines: DataFrame) -> DataFrame:
     """Every product with positive revenue, ranked, and classed as head, middle or long tail."""
     earners = (
-        lines.dropna(subset="product_id")
+        lines.where(not_null("product_id"))
         .groupBy("product_id")
         .agg(F.sum("item_revenue").alias("total_revenue"))
         .where(F.col("total_revenue") > 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import or_zero, sum_or_zero
+from ordermill.functions.columns import not_null, or_zero, sum_or_zero
 from ordermill.functions.money import ratio
 from ordermill.functions.orders import is_completed, is_failed
 from ordermill.metrics.sales import completed, summarise_orders
@@ -19,7 +19,7 @@ def restaurant_scorecard(restaurants: DataFrame, orders: DataFrame, items: DataF
 
     An order is sold when it is completed and has lines.
     """
-    is_sold = is_completed() & F.col("item_count").isNotNull()
+    is_sold = is_completed() & not_null("item_count")
     per_customer = (
         summarise_orders(orders, items, "left")
         .groupBy("restaurant_id", "user_id")
@@ -47,7 +47,7 @@ def restaurant_scorecard(restaurants: DataFrame, orders: DataFrame, items: DataF
 
 def daily_orders(orders: DataFrame) -> DataFrame:
     """Completed orders per restaurant and day, for the days that have any."""
-    known = completed(orders).dropna(subset=["restaurant_id", "order_timestamp"])
+    known = completed(orders).where(not_null("restaurant_id", "order_timestamp"))
     days = known.groupBy("restaurant_id", F.to_date("order_timestamp").alias("order_date"))
     return days.agg(F.count("*").alias("order_count"))
 
@@ -56,7 +56,7 @@ def order_anomalies(orders: DataFrame, min_baseline: float = 3, factor: float =
     """Days on which a restaurant has over `factor` times its usual orders, or under that share.
 
     The usual level is the median of the same weekday in the four weeks before. Each day's count
-    is sent ahead to the days that it is a baseline for, so a day without any order is judged too
+    is sent ahead to the days that it is a baseline for, so a day without any order is checked too
     and no calendar is needed.
     """
     counts = daily_orders(orders)
@@ -73,5 +73,5 @@ def order_anomalies(orders: DataFrame, min_baseline: float = 3, factor: float =
     )
     count, baseline = F.col("order_count"), F.col("baseline")
     direction = F.when(count > baseline * factor, "spike").when(count * factor < baseline, "drop")
-    judged = days.where((F.col("order_date") <= last_day) & (baseline >= min_baseline))
-    return judged.withColumn("direction", direction).dropna(subset="direction")
+    checked = days.where((F.col("order_date") <= last_day) & (baseline >= min_baseline))
+    return checked.withColumn("direction", direction).where(not_null("direction"))

@@ -14,7 +14,7 @@ from ordermill.functions.times import month_key
 from ordermill.metrics.sales import completed, summarise_orders
 from ordermill.operators.changes import apply_changes
 from ordermill.operators.joins import having_key, lookup, stack
-from ordermill.sources.scratch import materialize_table
+from ordermill.scratch import materialize_table
 
 # The bit that each dimension of the cube sets in `rollup_mask` when it is rolled up.
 CUBE_BITS = {"order_month": 8, "restaurant_category": 4, "platform": 2, "acquisition_channel": 1}

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import sum_or_zero
+from ordermill.functions.columns import not_null, sum_or_zero
 from ordermill.functions.orders import is_completed
 from ordermill.operators.joins import lookup
 from ordermill.plans.staging import stg_order_items
@@ -24,8 +24,7 @@ def completed(rows: DataFrame) -> DataFrame:
 
 def purchases(orders: DataFrame) -> DataFrame:
     """Completed orders of a known user at a known time, with or without lines."""
-    known = F.col("user_id").isNotNull() & F.col("order_timestamp").isNotNull()
-    return completed(orders).where(known)
+    return completed(orders).where(not_null("user_id", "order_timestamp"))
 
 
 def sold_lines(orders: DataFrame, items: DataFrame) -> DataFrame:

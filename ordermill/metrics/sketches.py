@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import not_null
 from ordermill.functions.times import month_key
 from ordermill.metrics.sales import completed
 from ordermill.operators.joins import lookup
@@ -49,7 +50,7 @@ def active_buyers(sketches: DataFrame) -> DataFrame:
 
 def order_value_quantiles(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Estimated median and tail totals of completed orders, per month and restaurant category."""
-    valued = completed(orders).dropna(subset=["total", "order_timestamp"])
+    valued = completed(orders).where(not_null("total", "order_timestamp"))
     estimates = F.percentile_approx("total", list(QUANTILES.values()), QUANTILE_ACCURACY)
     groups = lookup(valued, restaurants, "restaurant_id").groupBy(
         month_key("order_timestamp").alias("order_month"),
@@ -75,7 +76,7 @@ def best_sellers(lines: DataFrame, min_share: float = 0.005) -> DataFrame:
         "approx_top_k", F.col("product_id"), F.lit(most_that_qualify), F.lit(TRACKED_PRODUCTS)
     )
     months = (
-        lines.dropna(subset=["product_id", "order_timestamp"])
+        lines.where(not_null("product_id", "order_timestamp"))
         .groupBy(month_key("order_timestamp").alias("order_month"))
         .agg(F.count("*").alias("month_lines"), frequent.alias("frequent"))
     )

@@ -6,8 +6,8 @@ WITH earners AS (
     GROUP BY ALL
 )
 SELECT order_month, category AS restaurant_category,
-       (row_number() OVER (PARTITION BY order_month, category ORDER BY earned DESC, product_id))::INT
-           AS revenue_rank,
+       (row_number() OVER best_first)::INT AS revenue_rank,
        product_id, name AS product_name, earned::DOUBLE AS total_revenue
 FROM earners LEFT JOIN products USING (product_id)
+WINDOW best_first AS (PARTITION BY order_month, category ORDER BY earned DESC, product_id)
 QUALIFY revenue_rank <= 10

@@ -2,51 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+from statistics import median
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import or_zero
+from ordermill.functions.money import ratio
 from ordermill.functions.times import Moment, wall_clock
 from ordermill.metrics.restaurants import daily_orders
-from ordermill.sources.scratch import materialize_table
-
-HALF_LIFE_DAYS = 21
+from ordermill.operators.joins import lookup
+from ordermill.scratch import materialize_table
 
-# Orders by which each weekday's total is padded, so that little data gives a flat week.
-_WEEKDAY_CAUTION = 10
+SHARE_HALF_LIFE_DAYS = 28
+RECENT_WEEKS = 4
 
 
 def forecast_demand(orders: DataFrame, start: Moment, horizon_days: int = 14) -> DataFrame:
     """Forecast and actual orders per day from `start`, for restaurants with an order before it.
 
-    A forecast is the restaurant's level times the weekday's factor. The level is its mean orders
-    per day since it first sold, empty days included, with recent days weighing most. Most
-    restaurants have too few orders for a weekly pattern of their own, so all share one.
+    Most restaurants have too few orders to show a weekly pattern or a trend of their own. So the
+    whole market is forecast, and each restaurant gets the share of it that it has lately had.
     """
     first_day = F.to_date(wall_clock(start))
-    counts = materialize_table(daily_orders(orders))
-    history = counts.where(F.col("order_date") < first_day)
-    weekday_factor = _weekday_factors(history)[F.weekday("order_date")]
-    decay, age = 0.5 ** (1 / HALF_LIFE_DAYS), F.datediff(first_day, "order_date") - 1
-    weight_of_all_days = (1 - F.pow(decay, F.max(age) + 1)) / (1 - decay)
-    weighted_orders = F.sum(F.col("order_count") / weekday_factor * F.pow(decay, age))
-    coming_days = F.sequence(first_day, F.date_add(first_day, horizon_days - 1))
-    return (
-        history.groupBy("restaurant_id")
-        .agg((weighted_orders / weight_of_all_days).alias("level"))
-        .withColumn("order_date", F.explode(coming_days))
-        .join(counts.where(F.col("order_date") >= first_day), ["restaurant_id", "order_date"], "left")
-        .select(
-            "restaurant_id",
-            "order_date",
-            or_zero("order_count").alias("actual_orders"),
-            (F.col("level") * weekday_factor).alias("forecast_orders"),
-        )
+    counts = materialize_table(
+        daily_orders(orders).withColumn("day", F.datediff("order_date", first_day))
+    )
+    history = counts.where(F.col("day") < 0)
+    market = F.posexplode(F.lit(_market_forecast(history, horizon_days))).alias("day", "market")
+    forecasts = _market_shares(history).select("*", market)
+    return forecasts.join(counts.where(F.col("day") >= 0), ["restaurant_id", "day"], "left").select(
+        "restaurant_id",
+        F.date_add(first_day, "day").alias("order_date"),
+        or_zero("order_count").alias("actual_orders"),
+        (F.col("share") * F.col("market")).alias("forecast_orders"),
     )
 
 
-def _weekday_factors(history: DataFrame) -> Column:
-    """An array of each weekday's orders, Monday first, relative to those of an average day."""
-    totals = dict(history.groupBy(F.weekday("order_date")).sum("order_count").collect())
-    padded = [totals.get(weekday, 0) + _WEEKDAY_CAUTION for weekday in range(7)]
-    return F.lit([7 * total / sum(padded) for total in padded])
+def _market_forecast(history: DataFrame, horizon_days: int) -> list[float]:
+    """All restaurants' orders on days 0, 1, ...: that weekday's recent ones, grown at the trend.
+
+    Both are medians, so that a holiday or an outage does not carry over into the forecast.
+    """
+    span = 7 * RECENT_WEEKS
+    recent = history.where(F.col("day") >= -2 * span).groupBy("day").sum("order_count")
+    totals = Counter(dict(recent.collect()))
+    gains = [totals[day] / totals[day - span] for day in range(-span, 0) if totals[day - span]]
+    daily_growth = median(gains or [1]) ** (1 / span)
+
+    def forecast(day: int) -> float:
+        same_weekday = range(day % 7 - span, 0, 7)
+        return median(totals[past] * daily_growth ** (day - past) for past in same_weekday)
+
+    return [forecast(day) for day in range(horizon_days)]
+
+
+def _market_shares(history: DataFrame) -> DataFrame:
+    """Each restaurant's `share` of all orders since its first, with recent days weighing most."""
+    weighted = F.sum(F.col("order_count") * F.pow(2, F.col("day") / SHARE_HALF_LIFE_DAYS))
+    restaurants = history.groupBy("restaurant_id").agg(
+        F.min("day").alias("day"), weighted.alias("own")
+    )
+    # The window runs over one row per calendar day.
+    since = F.sum(weighted).over(Window.orderBy(F.desc("day")))
+    market = history.groupBy("day").agg(since.alias("all_since"))
+    share = or_zero(ratio("own", "all_since"))
+    return lookup(restaurants, market, "day").select("restaurant_id", share.alias("share"))

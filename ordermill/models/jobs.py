@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.experiments.enrolment import MAIN_EXPERIMENT
 from ordermill.experiments.jobs import experiment_orders
 from ordermill.functions.times import Moment, wall_clock
 from ordermill.job import job
@@ -16,6 +15,7 @@ from ordermill.models.order_failure import FailureModel, at_checkout, settled
 from ordermill.models.recommendations import recommend
 from ordermill.models.repeat_orders import predict_repeat_orders
 from ordermill.models.segments import segment_buyers
+from ordermill.plans.experiment_logs import MAIN_EXPERIMENT
 from ordermill.sources.extracts import Extracts
 from ordermill.sources.schemas import ITEMS, ORDERS, RESTAURANTS, USERS
 from ordermill.sources.warehouse import MARTS, Warehouse
@@ -41,7 +41,7 @@ def carousel_recommendations(
 def multi_item_odds_model(
     spark: SparkSession, source: str, experiment: str = MAIN_EXPERIMENT
 ) -> DataFrame:
-    """Estimate how treatment, platform, weekend and history shift the odds of a multi-item order."""
+    """Estimate how treatment, platform, weekend and history shift the odds of several items."""
     tables = Extracts(spark, source)
     return odds_ratios(experiment_orders(tables, experiment), tables[ORDERS])
 
@@ -85,8 +85,9 @@ def order_failure_model(
     tables, store = Extracts(spark, source), Warehouse(spark, warehouse)
     orders = at_checkout(settled(tables[ORDERS]), tables[USERS], tables[RESTAURANTS])
     is_past = F.col("order_timestamp") < wall_clock(learn_before)
-    model = FailureModel.train(store, orders.where(is_past)) if retrain else FailureModel.load(store)
-    return model.score(orders.where(~is_past)).select("order_id", "failed", "probability")
+    past, later = orders.where(is_past), orders.where(~is_past)
+    model = FailureModel.train(store, past) if retrain else FailureModel.load(store)
+    return model.score(later).select("order_id", "failed", "probability")
 
 
 @job

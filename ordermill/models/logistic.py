@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import ColumnOrName, or_zero
-from ordermill.sources.scratch import materialize
+from ordermill.scratch import materialize
 
 Features = Mapping[str, Column]
 
@@ -48,7 +48,8 @@ def fit_logit(
 
     Rows with equal features are merged first. Without any rows, the model gives even odds.
     """
-    cells = rows.groupBy([value.cast("double").alias(name) for name, value in features.items()]).agg(
+    values = [value.cast("double").alias(name) for name, value in features.items()]
+    cells = rows.groupBy(values).agg(
         F.avg(label.cast("int")).alias("label"), F.count("*").alias("weight")
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")

@@ -6,18 +6,18 @@ ones that control and treatment users placed after an exposure.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.experiments.enrolment import CONTROL, TREATMENT, exposed
-from ordermill.functions.columns import flag, or_zero
+from ordermill.functions.columns import flag, not_null, or_zero
 from ordermill.functions.times import Moment, wall_clock
 from ordermill.metrics.sales import completed
 from ordermill.models.logistic import Features, excess_rate, fit_logit, mean_of
 from ordermill.operators.concurrent import map_concurrently
 from ordermill.operators.joins import join_with_nulls, lookup
 from ordermill.operators.ordered import OrderedGroups, running_sum
-from ordermill.sources.scratch import materialize_table
+from ordermill.scratch import materialize_table
 
 # Friday and Saturday, as `weekday` numbers them.
 WEEKEND = (4, 5)
@@ -36,7 +36,7 @@ def odds_ratios(enrolled_orders: DataFrame, all_orders: DataFrame) -> DataFrame:
     the number of the user's earlier orders of any status.
     """
     moment = ["user_id", "order_timestamp"]
-    moments = all_orders.dropna(subset=moment).groupBy(moment).count()
+    moments = all_orders.where(not_null(*moment)).groupBy(moment).count()
     counted = OrderedGroups.of(moments, ["user_id"], ["order_timestamp"]).scan(
         so_far=running_sum("count")
     )
@@ -76,7 +76,8 @@ def predict_uplift(
         .where(is_past)
         .select("order_id", "user_id", "exp_variant", "is_multi_item")
     )
-    past = summary.where(is_past).join(examples.select("order_id", "exp_variant"), "order_id", "left")
+    arms = examples.select("order_id", "exp_variant")
+    past = summary.where(is_past).join(arms, "order_id", "left")
     profiles = materialize_table(_profiles(users, past))
     usual_rate = profiles.agg(F.try_divide(F.sum("usual_multi"), F.sum("usual"))).first()[0] or 0.0
     channels = profiles.groupBy("acquisition_channel").agg(
@@ -84,7 +85,7 @@ def predict_uplift(
     )
     profiles = join_with_nulls(profiles, channels, ["acquisition_channel"])
 
-    def chance(arm: str):
+    def chance(arm: str) -> Column:
         orders = examples.where(F.col("exp_variant") == arm)
         features = _features(arm, usual_rate, mean_of(orders, F.col("is_multi_item")))
         model = fit_logit(lookup(orders, profiles, "user_id"), features, F.col("is_multi_item"))
@@ -106,7 +107,7 @@ def _counts(group: str) -> list[str]:
 def _profiles(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Per user: platform shares, and multi-item and all orders under each arm and outside both."""
     variant = F.col("exp_variant")
-    groups = {"usual": variant.isNull(), CONTROL: variant == CONTROL, TREATMENT: variant == TREATMENT}
+    groups = {"usual": variant.isNull(), **{arm: variant == arm for arm in (CONTROL, TREATMENT)}}
     counts = [
         F.count_if(condition).alias(name)
         for group, belongs in groups.items()

@@ -1,18 +1,17 @@
-"""Which orders will be cancelled or refunded, judged by what is known at checkout."""
+"""Which orders will be cancelled or refunded, from what is known at checkout."""
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import flag
+from ordermill.functions.columns import flag, not_null
 from ordermill.functions.orders import is_completed, is_failed
 from ordermill.models.logistic import Features, Logit, excess_rate, fit_logit, mean_of
 from ordermill.operators.joins import lookup
-from ordermill.sources.scratch import materialize_table
+from ordermill.scratch import materialize_table
 from ordermill.sources.warehouse import MODELS, Warehouse
 
 # What an order's risk is read from. Amounts are banded, about four bands to a doubling.
@@ -32,7 +31,7 @@ _RATES_SCHEMA = "level bigint, orders bigint, failures bigint, factor string"
 
 def settled(orders: DataFrame) -> DataFrame:
     """The dated orders whose outcome is known, with `failed` 1 if cancelled or refunded."""
-    known = orders.where(F.col("order_timestamp").isNotNull() & (is_completed() | is_failed()))
+    known = orders.where(not_null("order_timestamp") & (is_completed() | is_failed()))
     return known.withColumn("failed", flag(is_failed()))
 
 
@@ -68,16 +67,22 @@ class FailureModel:
         # Each order is taken out of its own rates, or a user's only order would predict itself.
         features = _features(base_rate, own_orders=F.lit(1), own_failures=F.col("failed"))
         logit = fit_logit(_with_rates(orders, rates), features, F.col("failed"))
-        saved = json.dumps({"base_rate": base_rate, "logit": asdict(logit)})
-        one_row = warehouse.spark.range(1, numPartitions=1)
-        warehouse.replace(MODELS, _COEFFICIENTS, one_row.select(F.lit(saved).alias("model")))
+        coefficients = warehouse.spark.range(1, numPartitions=1).select(
+            F.lit(base_rate).alias("base_rate"),
+            F.lit(logit.intercept).alias("intercept"),
+            F.lit(logit.rows_fitted).alias("rows_fitted"),
+            *(F.lit(weight).alias(name) for name, weight in logit.weights.items()),
+        )
+        warehouse.replace(MODELS, _COEFFICIENTS, coefficients)
         return cls(rates, base_rate, logit)
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> FailureModel:
-        saved = json.loads(warehouse.read(MODELS, _COEFFICIENTS, "model string").first().model)
+        """The model that was last trained in this warehouse."""
+        saved = warehouse.read(MODELS, _COEFFICIENTS).first()
+        weights = {_risk(name): saved[_risk(name)] for name in FACTORS}
         rates = warehouse.read(MODELS, _RATES, _RATES_SCHEMA)
-        return cls(rates, saved["base_rate"], Logit(**saved["logit"]))
+        return cls(rates, saved.base_rate, Logit(saved.intercept, weights, saved.rows_fitted))
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add the `probability` of failure to `at_checkout` orders; unseen levels are average."""
@@ -101,5 +106,9 @@ def _features(base_rate: float, own_orders: Column, own_failures: Column) -> Fea
     for name in FACTORS:
         failures = F.col(f"{name}_failures") - own_failures
         excess = excess_rate(failures, F.col(f"{name}_orders") - own_orders, base_rate, _CAUTION)
-        features[f"{name}_risk"] = F.log1p(excess / (base_rate or 1))
+        features[_risk(name)] = F.log1p(excess / (base_rate or 1))
     return features
+
+
+def _risk(factor: str) -> str:
+    return f"{factor}_risk"

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import not_null
 from ordermill.functions.times import Moment, seconds_between, wall_clock
 from ordermill.operators.joins import lookup, stack
 from ordermill.operators.ordered import OrderedGroups, group_sum, row_number
-from ordermill.sources.scratch import materialize_table
+from ordermill.scratch import materialize_table
 
 HALF_LIFE_DAYS = 120
 
@@ -30,7 +31,7 @@ def recommend(lines: DataFrame, learn_before: Moment, slots: int = 5) -> DataFra
     cutoff = wall_clock(learn_before)
     age_days = seconds_between("order_timestamp", cutoff).cast("double") / 86_400
     history = materialize_table(
-        lines.dropna(subset=["user_id", "product_id"])
+        lines.where(not_null("user_id", "product_id"))
         .where(F.col("order_timestamp") < cutoff)
         .groupBy("user_id", "product_id", "restaurant_id")
         .agg(F.sum(F.pow(0.5, age_days / HALF_LIFE_DAYS).cast("decimal(8,6)")).alias("weight"))
@@ -72,8 +73,8 @@ def _ranked(placements: DataFrame) -> DataFrame:
 
 
 def _places_to_look(history: DataFrame, placements: DataFrame, slots: int) -> DataFrame:
-    """For each user and shelf, its `weight` and the top ranks that hold `slots` untried products."""
-    restaurants = history.dropna(subset="restaurant_id").select(
+    """Per user and shelf, its `weight` and the top ranks that hold `slots` untried products."""
+    restaurants = history.where(not_null("restaurant_id")).select(
         "user_id", F.col("restaurant_id").cast("string").alias("shelf"), "weight"
     )
     tried = lookup(history.select("user_id", "product_id"), placements, "product_id", "inner")
@@ -82,7 +83,7 @@ def _places_to_look(history: DataFrame, placements: DataFrame, slots: int) -> Da
         stack([restaurants, tried])
         .groupBy("user_id", "shelf")
         .agg(weight.alias("weight"), (F.count("product_id") + slots).alias("depth"))
-        .where(F.col("weight").isNotNull())
+        .where(not_null("weight"))
     )
     # A shared account has tried much of the catalogue, so ranks are listed a page per row.
     pages = shelves.withColumn("top", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PAGE))))

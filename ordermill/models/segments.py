@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ordermill.functions.stats import sample_variance
 from ordermill.metrics.buyers import recency_frequency_spend
 from ordermill.operators.concurrent import map_concurrently
-from ordermill.sources.scratch import materialize
+from ordermill.scratch import materialize
+
+MEASURES = ("recency_days", "order_count", "spend")
 
 # Buyers within this many standard deviations of each other train as one weighted point.
 GRID_STEP = 0.05
@@ -24,7 +26,7 @@ def segment_buyers(purchases: DataFrame, segments: int = 5, restarts: int = 3) -
     are numbered by their centre's spend, lowest first.
     """
     buyers = recency_frequency_spend(purchases)
-    logs = [F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "order_count", "spend")]
+    logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
     moments = buyers.agg(*(F.struct(F.avg(log), sample_variance(log)) for log in logs)).first()
     axes = [
         (log - mean) / variance**0.5 if variance else F.lit(0.0)
@@ -41,7 +43,7 @@ def segment_buyers(purchases: DataFrame, segments: int = 5, restarts: int = 3) -
 
     def fit(seed: int) -> KMeansModel:
         # The default block solver fails when there are fewer distinct points than segments.
-        k_means = KMeans(k=segments, weightCol="weight", solver="row", maxIter=60, tol=5e-3)
+        k_means = KMeans(k=segments, weightCol="weight", solver="row", maxIter=60, tol=0.01)
         return k_means.setSeed(seed).fit(grid)
 
     fits = map_concurrently(purchases.sparkSession, fit, range(restarts))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
-from ordermill.sources.scratch import materialize_table
+from ordermill.scratch import materialize_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

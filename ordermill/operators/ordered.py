@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import ColumnOrName, as_column, or_zero
 from ordermill.operators.joins import join_with_nulls
-from ordermill.sources.scratch import materialize
+from ordermill.scratch import materialize
 
 _POSITION, _SLICE = "_position", "_slice"
 

@@ -9,12 +9,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.experiments.enrolment import MAIN_EXPERIMENT
+from ordermill.files import Ledger
 from ordermill.functions.columns import sum_or_zero
 from ordermill.operators.joins import having_key
 from ordermill.plans import marts
+from ordermill.plans.experiment_logs import MAIN_EXPERIMENT
 from ordermill.plans.marts import FACT, MONTH, Month
-from ordermill.sources.files import Ledger
 from ordermill.sources.schemas import ITEMS, ORDERS, Table
 from ordermill.sources.warehouse import MARTS, Warehouse
 

@@ -8,14 +8,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.experiments.enrolment import MAIN_EXPERIMENT
+from ordermill.files import Ledger
 from ordermill.operators.changes import apply_changes
 from ordermill.operators.joins import having_key, lookup, stack
 from ordermill.plans import marts
+from ordermill.plans.experiment_logs import MAIN_EXPERIMENT
 from ordermill.plans.marts import FACT, Month
-from ordermill.sources.files import Ledger
+from ordermill.scratch import materialize_table
 from ordermill.sources.schemas import ITEMS, ORDERS, USERS, Table
-from ordermill.sources.scratch import materialize_table
 from ordermill.sources.warehouse import MARTS, Warehouse
 
 Tables = Mapping[Table, DataFrame]
@@ -72,7 +72,7 @@ class IncrementalFact:
         return months
 
     def _touched_orders(self, stored: DataFrame, load_no: int, months: set[Month]) -> DataFrame:
-        """The ids of the orders whose fact rows a load may change, and of all orders of `months`."""
+        """The ids of the orders that a load may change, and of all orders of `months`."""
         orders, lines, users = (
             self._log(table).where(F.col("load_no") == load_no) for table in (ORDERS, ITEMS, USERS)
         )

@@ -7,7 +7,6 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.experiments.enrolment import MAIN_EXPERIMENT
 from ordermill.functions.cities import CITY_ALIASES
 from ordermill.functions.orders import is_completed
 from ordermill.functions.times import Moment
@@ -15,9 +14,9 @@ from ordermill.job import job
 from ordermill.operators.changes import compact_log
 from ordermill.plans import loads, marts, raw, refresh, sql_models, staging
 from ordermill.plans.backfill import MONTHS_PER_STEP, FactBackfill
+from ordermill.plans.experiment_logs import MAIN_EXPERIMENT
 from ordermill.plans.history import user_history
 from ordermill.plans.incremental import IncrementalFact
-from ordermill.plans.reports import FACT_REPORTS
 from ordermill.sources.extracts import Extracts
 from ordermill.sources.schemas import (
     ITEM_CHANGES,
@@ -139,25 +138,6 @@ def fact_range_scan(
     )
 
 
-@job
-def fact_report(
-    spark: SparkSession,
-    source: str,
-    warehouse: str | None = None,
-    report: str = "treatment_effect",
-    start: Moment | None = None,
-    end: Moment | None = None,
-) -> DataFrame:
-    """Run one of the seven standard reports on the stored fact, with no join to the sources.
-
-    A warehouse that has no fact yet gets one from `source` first.
-    """
-    store = Warehouse(spark, warehouse)
-    if marts.read_fact(store).isEmpty():
-        marts.write_fact(store, marts.build_fact(Extracts(spark, source).operational()))
-    return FACT_REPORTS[report](marts.read_fact(store, start, end))
-
-
 @job
 def fact_backfill(
     spark: SparkSession,

@@ -8,8 +8,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.files import Ledger
 from ordermill.functions.times import Moment, wall_clock
-from ordermill.sources.files import Ledger
 from ordermill.sources.schemas import Table
 from ordermill.sources.versioned import VersionedTable
 

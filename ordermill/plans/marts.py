@@ -7,15 +7,15 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.experiments.enrolment import (
+from ordermill.functions.cities import CITY_ALIASES
+from ordermill.functions.times import Moment, month_key, wall_clock
+from ordermill.operators.joins import lookup
+from ordermill.plans.experiment_logs import (
     MAIN_EXPERIMENT,
     first_assignments,
     first_exposures,
     is_exposed,
 )
-from ordermill.functions.cities import CITY_ALIASES
-from ordermill.functions.times import Moment, month_key, wall_clock
-from ordermill.operators.joins import lookup
 from ordermill.plans.staging import stg_order_items, stg_orders, stg_users
 from ordermill.sources.schemas import (
     ASSIGNMENTS,
@@ -137,11 +137,10 @@ def replace_months(warehouse: Warehouse, lines: DataFrame) -> None:
 
 
 def clear_month(warehouse: Warehouse, month: Month) -> None:
-    """Replace a stored month of the fact by nothing."""
+    """Remove a month from the fact by overwriting its partition with no files at all."""
     folder = f"{FACT.name}/{MONTH}={'__HIVE_DEFAULT_PARTITION__' if month is None else month}"
-    if warehouse.exists(MARTS, folder):
-        warehouse.replace(MARTS, folder, no_rows(warehouse.spark, STORED_FACT_SCHEMA), MONTH)
-        _register_fact(warehouse)
+    warehouse.replace(MARTS, folder, no_rows(warehouse.spark, STORED_FACT_SCHEMA), MONTH)
+    _register_fact(warehouse)
 
 
 def read_fact(

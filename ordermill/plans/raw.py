@@ -83,14 +83,16 @@ def load_report(warehouse: Warehouse, actions: Mapping[Table, str]) -> DataFrame
 
 
 def _land(warehouse: Warehouse, table: Table, rows: DataFrame) -> str:
-    is_empty = rows.isEmpty()
-    if is_empty and warehouse.exists(RAW, table.name):
-        return SKIPPED
     accepted, rejected = rows.where(F.isnull(REASON)), rows.where(F.isnotnull(REASON))
+    key = _typed(table)[table.key].alias("_key")
     # Looking for repeats shuffles the key alone; whole rows are shuffled only if there are any.
-    keyed = accepted.withColumn("_key", _typed(table)[table.key])
-    if not keyed.groupBy("_key").count().where("count > 1").isEmpty():
-        kept = latest_by_key(keyed, ["_key"], order_by=[]).drop("_key")
+    copies = rows.groupBy(key).agg(F.count_if(F.isnull(REASON)).alias("copies"))
+    most_copies = copies.agg(F.max("copies")).first()[0]
+    is_empty = most_copies is None
+    if is_empty and warehouse.exists(RAW, table.name):
+        return SKIPPED
+    if not is_empty and most_copies > 1:
+        kept = latest_by_key(accepted.select("*", key), ["_key"], order_by=[]).drop("_key")
         surplus = accepted.exceptAll(kept).withColumn(REASON, F.lit(REPEATED_KEY))
         accepted, rejected = kept, rejected.unionByName(surplus)
     warehouse.replace(QUARANTINE, table.name, rejected)

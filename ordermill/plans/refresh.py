@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.experiments.enrolment import MAIN_EXPERIMENT
 from ordermill.functions.cities import CITY_ALIASES
 from ordermill.functions.columns import sum_or_zero
 from ordermill.operators.joins import stack
+from ordermill.plans.experiment_logs import MAIN_EXPERIMENT
 from ordermill.plans.marts import DIM_USERS, FACT, build_fact, write_dim_users, write_fact
 from ordermill.plans.raw import land_tables, read_raw
 from ordermill.plans.staging import create_warehouse_views

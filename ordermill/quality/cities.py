@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.cities import CITY_ALIASES, UNKNOWN_CITY, city_spelling, clean_city
-from ordermill.functions.columns import or_zero
+from ordermill.functions.columns import not_null, or_zero
 from ordermill.metrics.sales import completed
 from ordermill.operators.joins import lookup
 
@@ -48,7 +48,7 @@ def infer_cities(
     unknown = users.where(clean_city(aliases) == UNKNOWN_CITY).select("user_id")
     their_orders = lookup(completed(orders), unknown, "user_id", "left_semi")
     votes = (
-        lookup(their_orders, restaurants.dropna(subset="city"), "restaurant_id", "inner")
+        lookup(their_orders, restaurants.where(not_null("city")), "restaurant_id", "inner")
         .groupBy("user_id", "city")
         .agg(F.count("*").alias("votes"))
     )

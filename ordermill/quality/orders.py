@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import sum_or_zero
+from ordermill.functions.columns import not_null, sum_or_zero
 from ordermill.functions.stats import exact_mean
 from ordermill.functions.times import seconds, seconds_between
 from ordermill.operators.joins import having_key, stack
@@ -21,7 +21,7 @@ def duplicate_orders(orders: DataFrame, max_gap_seconds: int = 120) -> DataFrame
     repeat names the run's `first_order_id` and is numbered from 1.
     """
     placed = F.col("order_timestamp")
-    comparable = orders.dropna(subset=[*_SAME_ORDER, "order_timestamp"]).select(
+    comparable = orders.where(not_null(*_SAME_ORDER, "order_timestamp")).select(
         *_SAME_ORDER, placed, "order_id", "status"
     )
     is_repeat = F.coalesce(placed <= F.col("previous_at") + seconds(max_gap_seconds), F.lit(False))
@@ -51,7 +51,7 @@ def status_transitions(orders: DataFrame, changes: DataFrame) -> DataFrame:
     # The extract's row has no change_id, so it sorts first.
     states = OrderedGroups.of(stack([extracted, changed]), ["order_id"], ["change_id"])
     moves = states.scan(before=previous(F.struct("status"))).rows.where(
-        F.col("before").isNotNull() & ~F.col("status").eqNullSafe(F.col("before.status"))
+        not_null("before") & ~F.col("status").eqNullSafe(F.col("before.status"))
     )
     pairs = moves.groupBy(
         F.col("before.status").alias("from_status"), F.col("status").alias("to_status")

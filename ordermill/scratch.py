@@ -12,7 +12,7 @@ from contextlib import suppress
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.sources.files import locate, qualified
+from ordermill.files import locate, qualified
 
 SETTING = "spark.checkpoint.dir"
 
@@ -45,7 +45,7 @@ def _local_folder(master: str) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder. What is written there is removed when the process ends."""
+    """An unused path in the shared folder, which is removed again when the process ends."""
     path = f"{shared_folder(spark)}/ordermill-{uuid.uuid4().hex}"
     _own_folders.append(locate(spark, path))
     return path

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill.files import Ledger
+from ordermill.functions.columns import not_null
 from ordermill.operators.changes import latest_by_key
 from ordermill.operators.joins import lookup
-from ordermill.sources.files import Ledger
 from ordermill.sources.warehouse import no_rows
 
 BROADCAST_KEYS = 2_000_000
@@ -62,13 +63,18 @@ class VersionedTable:
     def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that agree with some row of `wanted` in its columns, the first an integer id.
 
-        Up to `BROADCAST_KEYS` wanted rows filter the scan in place, so that a small batch does
-        not shuffle a large table.
+        Files outside the range of the wanted values are skipped, and up to `BROADCAST_KEYS` wanted
+        rows filter the scan in place, so that a small batch does not shuffle a large table.
         """
         if not any(self._folders(before)):
             return no_rows(self.spark, self.schema)
-        wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted.distinct()
-        return lookup(self.read(before), wanted, wanted.columns, "left_semi")
+        ends = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in wanted.columns]
+        count, *ranges = wanted.agg(F.count("*"), *ends).first()
+        rows = self.read(before)
+        for (name, kind), (low, high) in zip(wanted.dtypes, ranges):
+            rows = rows.where(F.col(name).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+        wanted = F.broadcast(wanted) if count <= BROADCAST_KEYS else wanted.distinct()
+        return lookup(rows, wanted, wanted.columns, "left_semi")
 
     def replace(self, rows: DataFrame, version: int) -> None:
         self._store(rows.select(self._typed_columns()), version, _SNAPSHOT)
@@ -82,12 +88,13 @@ class VersionedTable:
         )
         folder = self._store(marked, version, _CHANGES)
         if len(self._folders(version + 1)[1]) >= self._snapshot_every:
-            self.replace(self.read(version + 1).hint("rebalance"), version)
+            by_key = self.read(version + 1).repartitionByRange(*self.keys)
+            self.replace(by_key.sortWithinPartitions(*self.keys), version)
         return self._present(self._load([folder], self._changes_schema))
 
     def merge_changes(self, changes: DataFrame, version: int) -> DataFrame:
         """Upsert each key's newest change, unless the stored `last_change_id` is as new."""
-        stored = self.matching(changes.select(self.keys), version).dropna(subset="last_change_id")
+        stored = self.matching(changes.select(self.keys), version).where(not_null("last_change_id"))
         seen = stored.select(*self.keys, F.col("last_change_id").alias("seen"))
         rows = changes.withColumnRenamed("change_id", "last_change_id").select(self.schema.names)
         newest = latest_by_key(rows, self.keys, ["last_change_id"])

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill import files
 from ordermill.functions.columns import sql_text
-from ordermill.sources import files
-from ordermill.sources.scratch import new_folder
+from ordermill.scratch import new_folder
 
 EXTRACTS = "extracts"
 RAW = "raw"

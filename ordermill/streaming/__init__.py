@@ -1 +1 @@
-"""Tables that Structured Streaming keeps up to date, exactly once and with no row dropped as late."""
+"""Tables that Structured Streaming keeps up to date, counting every row once, however late."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.cities import CITY_ALIASES, clean_city
+from ordermill.functions.columns import not_null
 from ordermill.operators.joins import lookup, stack
 from ordermill.plans.loads import seed, tracked_table
 from ordermill.plans.marts import DIM_USERS, FACT
@@ -95,7 +96,7 @@ class FactLines(LiveTable):
         return stack([order_changes, item_changes])
 
     def update(self, batch: DataFrame, version: int) -> None:
-        is_line = F.col("item_id").isNotNull()
+        is_line = not_null("item_id")
         orders = self._orders.merge_changes(batch.where(~is_line), version)
         lines = self._lines.merge_changes(batch.where(is_line), version)
         held = self._lines.matching(orders.select("order_id"), before=version)

@@ -7,18 +7,13 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.experiments.enrolment import (
-    PARTICIPANT,
-    enrolled_orders,
-    first_assignments,
-    participants,
-    records_of,
-)
-from ordermill.functions.columns import flag
+from ordermill.experiments.enrolment import enrolled_orders, participants
+from ordermill.functions.columns import flag, not_null
 from ordermill.functions.times import seconds
 from ordermill.metrics.sales import completed
 from ordermill.operators.joins import stack
-from ordermill.sources.scratch import materialize_table
+from ordermill.plans.experiment_logs import PARTICIPANT, first_assignments, records_of
+from ordermill.scratch import materialize_table
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.live import LiveTable, cached, summed
 
@@ -34,7 +29,7 @@ class ExposureMonitor(LiveTable):
 
     def __init__(self, warehouse: Warehouse, assignments: DataFrame):
         super().__init__(warehouse, "exposure_monitor")
-        self._variants = materialize_table(first_assignments(assignments, None))
+        self._variants = materialize_table(first_assignments(assignments))
         self._viewer_days = self.table(
             "viewer_days",
             "experiment_name string, user_id bigint, exposure_date date",
@@ -171,7 +166,7 @@ class ExposureVisits(LiveTable):
 
 
 def _views(exposures: DataFrame) -> DataFrame:
-    return records_of(exposures, None).where(F.col("exposed_at").isNotNull())
+    return records_of(exposures).where(not_null("exposed_at"))
 
 
 def _viewers(views: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.experiments.enrolment import MAIN_EXPERIMENT
 from ordermill.job import job
+from ordermill.plans.experiment_logs import MAIN_EXPERIMENT
 from ordermill.sources.extracts import Extracts
 from ordermill.sources.schemas import (
     ASSIGNMENTS,

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import flag
+from ordermill.functions.columns import flag, not_null
 from ordermill.functions.money import rounded_ratio
 from ordermill.functions.orders import CANCELLED, has_status, is_completed
 from ordermill.metrics.sales import completed
 from ordermill.plans.loads import seed, tracked_table
 from ordermill.sources.schemas import ORDERS
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.live import LiveTable, cached, summed
+from ordermill.streaming.live import LiveTable, summed
 
 
 class DailyRevenue(LiveTable):
@@ -54,7 +54,8 @@ class RestaurantDemand(LiveTable):
         "restaurant_id bigint, window_start timestamp_ntz, order_count bigint, "
         "cancelled_orders bigint, revenue decimal(28,2)"
     )
-    _KEYS = ["restaurant_id", "window_start"]
+    # Time comes first, so that snapshots are stored by it and a batch reads only its own period.
+    _KEYS = ["window_start", "restaurant_id"]
 
     def __init__(
         self,
@@ -69,14 +70,15 @@ class RestaurantDemand(LiveTable):
         self._rushes = self.table("rushes", self._SCHEMA, self._KEYS)
 
     def update(self, batch: DataFrame, version: int) -> None:
-        orders = batch.dropna(subset=["restaurant_id", "order_timestamp"]).select(
+        orders = batch.where(not_null("restaurant_id", "order_timestamp")).select(
             "restaurant_id",
             F.window("order_timestamp", self._length, self._step)["start"].alias("window_start"),
             F.lit(1).alias("order_count"),
             flag(has_status(CANCELLED)).alias("cancelled_orders"),
             F.when(is_completed(), F.col("total")).alias("revenue"),
         )
-        earlier = self._windows.matching(orders.select(self._KEYS), before=version)
+        touched = orders.select("restaurant_id", "window_start")
+        earlier = self._windows.matching(touched, before=version)
         windows = self._windows.upsert(summed(self._windows, earlier, orders), version)
         self._rushes.upsert(windows.where(F.col("order_count") >= self._min_orders), version)
 

@@ -11,6 +11,9 @@ from ordermill.session import build_session
 from ordermill.sources.warehouse import Warehouse
 from tests.made_up import awkward_tables, write_extracts
 
+# Hundreds of tiny queries gain nothing from the JVM's slow, optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +21,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Hundreds of tiny queries gain nothing from the JVM's slow, optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.maxPlanStringLength": "100000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "8",

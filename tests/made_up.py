@@ -104,8 +104,13 @@ def awkward_tables(seed: int) -> dict[Table, list[tuple]]:
         signed_up = moment() - timedelta(days=chance.choice((0, 30, 90)))
         return user_id, signed_up, one_of(*cities), one_of("direct", "Direct", "", "promo_code")
 
+    def restaurant(key):
+        name, city = one_of("Chain", "Café"), one_of("Cairo", "Giza", "Éden")
+        return key, name, city, one_of("Grill", "grill")
+
     def placed_order(order_id):
-        statuses = ["completed"] * 8 + ["cancelled", "refunded", "Completed", "completed ", "pending"]
+        others = ["cancelled", "refunded", "Completed", "completed ", "pending"]
+        statuses = ["completed"] * 8 + others
         platform = one_of("ios", "web", "android", "iOS")
         header = skewed_id(60), skewed_id(8), one_of(moment()), one_of(*statuses)
         return order_id, *header, amount(), platform, one_of(0, 1, 2, 3)
@@ -127,10 +132,7 @@ def awkward_tables(seed: int) -> dict[Table, list[tuple]]:
     variants = ["control", "treatment"] * 4 + ["Treatment", ""]
     return {
         USERS: [user(user_id) for user_id in range(60)],
-        RESTAURANTS: [
-            (key, one_of("Chain", "Café"), one_of("Cairo", "Giza", "Éden"), one_of("Grill", "grill"))
-            for key in range(8)
-        ],
+        RESTAURANTS: [restaurant(key) for key in range(8)],
         PRODUCTS: [(key, skewed_id(8), one_of("Fries", "فول"), amount()) for key in range(25)],
         ORDERS: [order(1, at="2024-05-03"), *map(placed_order, range(2, 900))],
         ITEMS: [line(item_id) for item_id in range(2_600)],

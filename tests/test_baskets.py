@@ -44,7 +44,8 @@ def test_setting_large_baskets_aside_keeps_counts_exact(spark, tmp_path):
 
 def test_two_orders_of_a_whole_catalogue_are_not_expanded(spark, tmp_path):
     baskets = [range(100_000), range(1, 100_000), [7, 99_999], [0, 7]]
-    pairs = jobs.product_pair_affinity(spark, write_extracts(tmp_path, tables_with_baskets(baskets)))
+    source = write_extracts(tmp_path, tables_with_baskets(baskets))
+    pairs = jobs.product_pair_affinity(spark, source)
     assert_same_rows(pairs.collect(), [(7, 99_999, 3, 0.75, 1.0), (99_999, 7, 3, 1.0, 1.0)])
 
 

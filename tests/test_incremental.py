@@ -66,8 +66,10 @@ def assert_equals_full_rebuild(warehouse, sources) -> None:
 
 
 def with_changes(tables: Extracts, changes) -> dict:
-    updated = {table: apply_changes(tables[table], log, table.key) for table, log in changes.items()}
-    return {**tables.operational(), **updated}
+    sources = tables.operational()
+    for table, log in changes.items():
+        sources[table] = apply_changes(sources[table], log, table.key)
+    return sources
 
 
 def test_a_backfill_keeps_finished_months_and_replaces_a_half_written_one(warehouse, tables):

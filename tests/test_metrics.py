@@ -97,7 +97,8 @@ def test_estimated_quantiles_are_values_near_the_right_place(spark, source):
         assert row.order_count == len(totals)
         for name, quantile in sketches.QUANTILES.items():
             places = [place for place, total in enumerate(totals, 1) if total == row[name]]
-            assert min(abs(place - quantile * len(totals)) for place in places) <= len(totals) / 500 + 1
+            miss = min(abs(place - quantile * len(totals)) for place in places)
+            assert miss <= len(totals) / 500 + 1
 
 
 def test_best_sellers_are_all_found(spark, source):

@@ -1,4 +1,4 @@
-"""Models are judged on held-out orders, which must not influence them."""
+"""Models are measured on held-out orders, which must not influence them."""
 
 from __future__ import annotations
 
@@ -63,7 +63,8 @@ def test_odds_ratios_are_those_of_newtons_method(spark, request, tables):
     source = request.getfixturevalue(tables)
     statement = """
         SELECT multi_item, 1, exp_variant = 'treatment', platform IS NOT DISTINCT FROM 'ios',
-               platform IS NOT DISTINCT FROM 'web', dayname(order_timestamp) IN ('Friday', 'Saturday'),
+               platform IS NOT DISTINCT FROM 'web',
+               dayname(order_timestamp) IN ('Friday', 'Saturday'),
                (SELECT ln(1 + count(*)) FROM food_orders o
                 WHERE o.user_id = s.user_id AND o.order_timestamp < s.order_timestamp)
         FROM ${exposed_sales} s
@@ -169,7 +170,8 @@ def other_future(tmp_path_factory) -> str:
     flipped = {"completed": "refunded", "refunded": "completed", "cancelled": "completed"}
     late = {row[0] for row in tables[ORDERS] if row[3] and str(row[3]) >= "2024-06-17"}
     tables[ORDERS] = [
-        (*row[:4], flipped.get(row[4]), *row[5:]) if row[0] in late else row for row in tables[ORDERS]
+        (*row[:4], flipped.get(row[4]), *row[5:]) if row[0] in late else row
+        for row in tables[ORDERS]
     ]
     tables[ITEMS] += [(-key, key, 3, 1, 1) for key in late]
     return write_extracts(tmp_path_factory.mktemp("other_future"), tables)

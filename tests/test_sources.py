@@ -9,7 +9,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.sources import jobs, scratch
+from ordermill import scratch
+from ordermill.sources import jobs
 from ordermill.sources.jdbc import Database
 from ordermill.sources.schemas import ORDERS
 from ordermill.sources.versioned import VersionedTable

@@ -7,8 +7,8 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ordermill.files import Ledger
 from ordermill.sources.extracts import Extracts
-from ordermill.sources.files import Ledger
 from ordermill.sources.schemas import EXPOSURES, ITEM_CHANGES, ORDER_CHANGES, ORDERS, USER_CHANGES
 from ordermill.sources.warehouse import Warehouse
 from ordermill.sql_definitions import definition

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import amounts_as_double
 from ordermill.plans import marts, raw, refresh
-from ordermill.plans.reports import FACT_REPORTS
 from ordermill.plans.sql_models import EXAMPLE_MODELS, ModelError, apply_models, modelled_relations
+from ordermill.reports.standard import FACT_REPORTS
 from ordermill.sources.extracts import Extracts
 from ordermill.sources.schemas import ORDERS, PRODUCTS, USERS
 from ordermill.sources.warehouse import MARTS, QUARANTINE, RAW, Warehouse, no_rows
@@ -35,7 +35,8 @@ def delivered_products(spark, *rows):
 
 def test_bad_and_repeated_rows_are_quarantined_whole(spark, warehouse):
     good = ("Fries", "4.00", 1, 1)
-    extract = delivered_products(spark, good, good, ("", "-1", 9, 2), (None, "x", 1, 3), ("Tea", "x", 1, 4))
+    others = [("", "-1", 9, 2), (None, "x", 1, 3), ("Tea", "x", 1, 4)]
+    extract = delivered_products(spark, good, good, *others)
     for _ in range(2):
         assert raw.land_tables(warehouse, {PRODUCTS: extract}) == {PRODUCTS: "replaced"}
     assert warehouse.read(RAW, PRODUCTS.name).dtypes == list(PRODUCTS.columns.items())
@@ -129,7 +130,8 @@ def test_a_range_scan_opens_no_file_of_another_month(warehouse, with_fact):
         if "order_month=202405" not in file:
             Path(urlparse(file).path).write_text("made unreadable for the test")
     may = marts.read_fact(with_fact).where("order_month = 202405")
-    assert_same_rows(marts.read_fact(warehouse, "2024-05-01", "2024-06-01").collect(), may.collect())
+    scanned = marts.read_fact(warehouse, "2024-05-01", "2024-06-01")
+    assert_same_rows(scanned.collect(), may.collect())
 
 
 @pytest.mark.parametrize("name", FACT_REPORTS)
