@@ -156,10 +156,10 @@ def within(lines: DataFrame, start: Moment | None, end: Moment | None) -> DataFr
     Only the months that overlap the range are read.
     """
     placed_at, month = F.col("order_timestamp"), F.col(MONTH)
-    if start is not None:
+    if start:
         first = wall_clock(start)
         lines = lines.where((placed_at >= first) & (month >= month_key(first)))
-    if end is not None:
+    if end:
         last = wall_clock(end) - F.expr("INTERVAL 1 MICROSECOND")
         lines = lines.where((placed_at <= last) & (month <= month_key(last)))
     return lines

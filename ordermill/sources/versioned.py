@@ -16,7 +16,7 @@ from ordermill.sources.warehouse import no_rows
 
 BROADCAST_KEYS = 2_000_000
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_KINDS = _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
 class VersionedTable:
@@ -25,8 +25,8 @@ class VersionedTable:
     A folder counts once it is in the ledger, so a write that stops midway leaves the previous
     table readable. Writing a recorded version again does nothing, and `before` reads the table
     as that version found it; together they make a replayed load or micro-batch harmless. Every
-    `snapshot_every` versions the changes are folded into a new snapshot. Keys are never null,
-    and a table has one writer at a time.
+    `snapshot_every` versions the changes are folded into a new snapshot. Versions are numbered
+    without gaps, upserted keys are never null, and a table has one writer at a time.
     """
 
     def __init__(
@@ -44,10 +44,11 @@ class VersionedTable:
         self._changes_schema = f"{schema}, _version bigint, _removed boolean"
         self._snapshot_every = snapshot_every
         self._ledger = Ledger(spark, f"{path}/_versions")
+        self._names: list[str] = []
 
     @property
     def next_version(self) -> int:
-        return max(map(_version_of, self._ledger.names()), default=-1) + 1
+        return max(map(_version_of, self._recorded()), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before version `before` was written."""
@@ -104,12 +105,25 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """Folders that neither readers nor a replay of the last version need any more."""
         snapshot, _ = self._folders(self.next_version - 1)
-        return [f"{self.path}/{name}" for name in self._ledger.names() if name < (snapshot or "")]
+        return [f"{self.path}/{name}" for name in self._recorded() if name < (snapshot or "")]
+
+    def _recorded(self) -> list[str]:
+        """All recorded folders in order. The ledger is listed once, and then only probed."""
+        names = list(self._names) or self._ledger.names()
+        while names:
+            version = _version_of(names[-1])
+            successors = [_folder(version + step, kind) for step in (0, 1) for kind in _KINDS]
+            found = [name for name in successors if name > names[-1] and name in self._ledger]
+            if not found:
+                break
+            names.append(found[0])
+        self._names = names
+        return names
 
     def _folders(self, before: int | None) -> tuple[str | None, list[str]]:
         """The last snapshot and the changes that follow it."""
         snapshot, changes = None, []
-        for name in self._ledger.names():
+        for name in self._recorded():
             if before is not None and _version_of(name) >= before:
                 break
             if name.endswith(_SNAPSHOT):
@@ -119,7 +133,7 @@ class VersionedTable:
         return snapshot, changes
 
     def _store(self, rows: DataFrame, version: int, kind: str) -> str:
-        name = f"{version:012d}-{kind}"
+        name = _folder(version, kind)
         if name not in self._ledger:
             rows.write.parquet(f"{self.path}/{name}", mode="overwrite")
             self._ledger.record(name)
@@ -135,5 +149,9 @@ class VersionedTable:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]
 
 
+def _folder(version: int, kind: str) -> str:
+    return f"{version:012d}-{kind}"
+
+
 def _version_of(folder: str) -> int:
     return int(folder.partition("-")[0])

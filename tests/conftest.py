@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_START,
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.maxPlanStringLength": "100000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
