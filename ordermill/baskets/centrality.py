@@ -10,11 +10,6 @@ from ordermill.functions.columns import or_zero
 from ordermill.operators.joins import lookup, stack
 from ordermill.scratch import materialize_table
 
-# Iterations within one plan reuse the same two shuffles of the baskets.
-ITERATIONS_PER_PLAN = 5
-
-_POT = ["basket_id", "is_refund"]
-
 # A set of products is kept as 64-bit masks: the id's high bits pick the word, its low six the bit.
 _WORD_BITS = 6
 
@@ -28,35 +23,30 @@ def product_centrality(
     2n steps: every product pays its share into the basket, and takes out what the others paid.
     """
     members = baskets.where(F.col("size") > 1)
-    stakes = materialize_table(_stakes(members))
-    scores = stakes.where("is_refund").select("product_id")
-    even_share = 1 / max(scores.count(), 1)
-    scores = scores.withColumn("score", F.lit(even_share))
-    pot = F.sum(F.col("score") * F.col("stake")).alias("pot")
-    score = ((1 - damping) * even_share + damping * F.sum("pot")).alias("score")
-    for iteration in range(1, iterations + 1):
-        pots = lookup(stakes, scores, "product_id", "inner").groupBy(_POT).agg(pot)
-        scores = lookup(stakes, pots, _POT, "inner").groupBy("product_id").agg(score)
-        if iteration % ITERATIONS_PER_PLAN == 0:
-            scores = materialize_table(scores)
-    return _neighbour_counts(members).join(scores, "product_id")
-
+    products = materialize_table(
+        members.groupBy("product_id").agg(
+            F.sum("copies").alias("orders"),
+            F.sum(F.col("copies") * (F.col("size") - 1)).alias("link_weight"),
+        )
+    )
+    even_share = 1 / max(products.count(), 1)
+    scores = products.withColumn("score", F.lit(even_share))
+    score = ((1 - damping) * even_share + damping * F.col("received")).alias("score")
+    for _ in range(iterations):
+        scores = materialize_table(_pass_on(scores, members).select(*products.columns, score))
+    return _neighbour_counts(members).join(scores.select("product_id", "score"), "product_id")
 
-def _stakes(members: DataFrame) -> DataFrame:
-    """The part of its score that a product pays into each pot; it takes the whole of each pot.
 
-    A product also has a refund pot of its own, whose negative stake cancels its own payments.
-    """
-    products = members.groupBy("product_id").agg(
-        (-F.sum("copies")).alias("copies"),
-        F.sum(F.col("copies") * (F.col("size") - 1)).alias("link_weight"),
-    )
-    shared = lookup(members, products.drop("copies"), "product_id", "inner")
-    pots = stack([shared, products.withColumn("basket_id", F.col("product_id"))])
-    stake = F.col("copies") / F.col("link_weight")
-    return pots.select(
-        "product_id", "basket_id", F.isnull("size").alias("is_refund"), stake.alias("stake")
-    )
+def _pass_on(scores: DataFrame, members: DataFrame) -> DataFrame:
+    """What each product has `received`: the pots of its baskets, less its own payments."""
+    shares = scores.withColumn("share", F.expr("score / link_weight"))
+    payments = lookup(members, shares, "product_id", "inner")
+    pots = payments.groupBy("basket_id").agg(F.expr("sum(share * copies) AS amount"))
+    takings = lookup(members, pots, "basket_id", "inner")
+    own_payments = shares.withColumn("amount", F.expr("-share * orders"))
+    unchanged = [F.max(name).alias(name) for name in ("orders", "link_weight")]
+    accounts = stack([takings, own_payments]).groupBy("product_id")
+    return accounts.agg(*unchanged, F.sum("amount").alias("received"))
 
 
 def _neighbour_counts(members: DataFrame) -> DataFrame:

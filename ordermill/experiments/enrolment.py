@@ -52,6 +52,11 @@ def exposed(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("is_exp_exposed") == 1)
 
 
+def two_arm_sales(orders: DataFrame) -> DataFrame:
+    """The completed `enrolled_orders` that control and treatment users placed after an exposure."""
+    return exposed(orders).where(is_completed() & F.col("exp_variant").isin(CONTROL, TREATMENT))
+
+
 def user_outcomes(
     orders: DataFrame, assignments: DataFrame, experiment: str | None = None
 ) -> DataFrame:

@@ -23,7 +23,8 @@ CUBE_BITS = {"order_month": 8, "restaurant_category": 4, "platform": 2, "acquisi
 def daily_revenue(summary: DataFrame) -> DataFrame:
     """Per calendar day: completed orders, the revenue of their lines and its average per order."""
     average = rounded_ratio("total_revenue", "completed_orders")
-    return _daily_totals(summary).withColumn("avg_order_value", average).orderBy("order_date")
+    days = _daily_totals(summary).withColumn("avg_order_value", average)
+    return days.orderBy(F.asc_nulls_last("order_date"))
 
 
 def restatement(

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.experiments.enrolment import two_arm_sales
 from ordermill.experiments.jobs import experiment_orders
 from ordermill.functions.times import Moment, wall_clock
 from ordermill.job import job
 from ordermill.metrics.sales import purchases, sold_lines, summarise_orders
 from ordermill.models.forecast import forecast_demand
-from ordermill.models.multi_item import odds_ratios, predict_uplift
+from ordermill.models.odds import odds_ratios
 from ordermill.models.order_failure import FailureModel, at_checkout, settled
 from ordermill.models.recommendations import recommend
 from ordermill.models.repeat_orders import predict_repeat_orders
 from ordermill.models.segments import segment_buyers
+from ordermill.models.uplift import predict_uplift
 from ordermill.plans.experiment_logs import MAIN_EXPERIMENT
 from ordermill.sources.extracts import Extracts
 from ordermill.sources.schemas import ITEMS, ORDERS, RESTAURANTS, USERS
@@ -43,7 +45,7 @@ def multi_item_odds_model(
 ) -> DataFrame:
     """Estimate how treatment, platform, weekend and history shift the odds of several items."""
     tables = Extracts(spark, source)
-    return odds_ratios(experiment_orders(tables, experiment), tables[ORDERS])
+    return odds_ratios(two_arm_sales(experiment_orders(tables, experiment)), tables[ORDERS])
 
 
 @job
@@ -56,8 +58,8 @@ def carousel_uplift_model(
     """Predict how much the treatment would add to each user's chance of a multi-item order."""
     tables = Extracts(spark, source)
     summary = summarise_orders(tables[ORDERS], tables[ITEMS])
-    enrolled = experiment_orders(tables, experiment)
-    return predict_uplift(tables[USERS], summary, enrolled, learn_before)
+    sales = two_arm_sales(experiment_orders(tables, experiment))
+    return predict_uplift(tables[USERS], summary, sales, learn_before)
 
 
 @job

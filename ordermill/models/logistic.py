@@ -1,4 +1,4 @@
-"""Logistic regression on column expressions, and rates of categories to use as its features."""
+"""Logistic regression on column expressions, and tallies that turn categories into features."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import ColumnOrName, or_zero
+from ordermill.functions.columns import ColumnOrName, as_column, or_zero
 from ordermill.scratch import materialize
 
 Features = Mapping[str, Column]
@@ -64,14 +64,29 @@ def fit_logit(
     return Logit(model.intercept, weights, rows_fitted)
 
 
-def excess_rate(hits: ColumnOrName, trials: ColumnOrName, base: float, caution: float) -> Column:
-    """How far a rate lies above `base`, as if `caution` more trials had come out at `base`.
+def tally(outcome: ColumnOrName) -> Column:
+    """An aggregate: the `hits` among the `trials` of a yes-or-no outcome; null is no trial."""
+    hits = F.count_if(as_column(outcome).cast("boolean"))
+    return make_tally(hits, F.count(outcome))
 
-    A category with few trials, or none, thus stays near 0.
-    """
-    return (or_zero(hits) - base * or_zero(trials)) / (or_zero(trials) + caution)
+
+def make_tally(hits: Column, trials: Column) -> Column:
+    return F.struct(hits.alias("hits"), trials.alias("trials"))
+
+
+def sum_tallies(name: str) -> Column:
+    return make_tally(F.sum(f"{name}.hits"), F.sum(f"{name}.trials"))
 
 
-def mean_of(rows: DataFrame, condition: Column) -> float:
-    """The share of `rows` that meet `condition`, 0 without rows."""
-    return rows.agg(F.avg(condition.cast("int"))).first()[0] or 0.0
+def overall_rate(name: str) -> Column:
+    """An aggregate: the rate of hits over all tallies, 0 without trials."""
+    return or_zero(F.try_divide(F.sum(f"{name}.hits"), F.sum(f"{name}.trials")))
+
+
+def excess_rate(counts: ColumnOrName, base: float, caution: float) -> Column:
+    """How far a tally's rate lies above `base`, as if `caution` more trials had come out at `base`.
+
+    A category with few trials, or with no tally at all, thus stays near 0.
+    """
+    hits, trials = (or_zero(as_column(counts)[name]) for name in ("hits", "trials"))
+    return (hits - base * trials) / (trials + caution)

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import flag, not_null
 from ordermill.functions.orders import is_completed, is_failed
-from ordermill.models.logistic import Features, Logit, excess_rate, fit_logit, mean_of
+from ordermill.models.logistic import (
+    Features,
+    Logit,
+    excess_rate,
+    fit_logit,
+    make_tally,
+    overall_rate,
+    tally,
+)
 from ordermill.operators.joins import lookup
 from ordermill.scratch import materialize_table
 from ordermill.sources.warehouse import MODELS, Warehouse
@@ -26,7 +34,7 @@ FACTORS = {
 
 _CAUTION = 25
 _RATES, _COEFFICIENTS = "order_failure/rates", "order_failure/coefficients"
-_RATES_SCHEMA = "level bigint, orders bigint, failures bigint, factor string"
+_RATES_SCHEMA = "level bigint, failures struct<hits: bigint, trials: bigint>, factor string"
 
 
 def settled(orders: DataFrame) -> DataFrame:
@@ -60,10 +68,10 @@ class FailureModel:
             orders.withColumns(level_columns)
             .unpivot("failed", list(FACTORS), "factor", "level")
             .groupBy("factor", "level")
-            .agg(F.count("*").alias("orders"), F.sum("failed").alias("failures"))
+            .agg(tally("failed").alias("failures"))
         )
         rates = warehouse.replace(MODELS, _RATES, rates, partition_by="factor")
-        base_rate = mean_of(orders, F.col("failed"))
+        base_rate = rates.select(overall_rate("failures")).first()[0]
         # Each order is taken out of its own rates, or a user's only order would predict itself.
         features = _features(base_rate, own_orders=F.lit(1), own_failures=F.col("failed"))
         logit = fit_logit(_with_rates(orders, rates), features, F.col("failed"))
@@ -93,10 +101,9 @@ class FailureModel:
 
 def _with_rates(orders: DataFrame, rates: DataFrame) -> DataFrame:
     for name in FACTORS:
-        of_factor = rates.where(F.col("factor") == name).select(
-            [F.col(column).alias(f"{name}_{column}") for column in ("level", "orders", "failures")]
-        )
-        orders = lookup(orders, of_factor, f"{name}_level")
+        of_factor = rates.where(F.col("factor") == name).select("level", "failures")
+        level = f"{name}_level"
+        orders = lookup(orders, of_factor.toDF(level, f"{name}_failures"), level)
     return orders
 
 
@@ -104,8 +111,9 @@ def _features(base_rate: float, own_orders: Column, own_failures: Column) -> Fea
     """Each factor's rate as a logarithm of its ratio to the base rate, which suits log odds."""
     features = {}
     for name in FACTORS:
-        failures = F.col(f"{name}_failures") - own_failures
-        excess = excess_rate(failures, F.col(f"{name}_orders") - own_orders, base_rate, _CAUTION)
+        failures = F.col(f"{name}_failures")
+        of_others = make_tally(failures["hits"] - own_failures, failures["trials"] - own_orders)
+        excess = excess_rate(of_others, base_rate, _CAUTION)
         features[_risk(name)] = F.log1p(excess / (base_rate or 1))
     return features
 

@@ -17,14 +17,14 @@ def lookup(
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle
     and nothing downstream relies on the join's partitioning. An aggregate or another join on the
-    same key would silently turn that off. So the first column of `on`, an integer id, is salted on
+    same key would silently turn that off. So the first column of `on`, an integer id, is XORed on
     both sides with a constant for this `table`: that matches the same rows, but gives the join a
     partitioning of its own, and the split applies. Spark still broadcasts a `table` it finds small.
     """
     key, *others = keys = [on] if isinstance(on, str) else on
     renamed = {name: f"_right_{name}" for name in keys}
-    salt = zlib.crc32(" ".join(table.columns).encode())
-    same = [f"{key} ^ {salt} = {renamed[key]} ^ {salt}"]
+    mask = zlib.crc32(" ".join(table.columns).encode())
+    same = [f"{key} ^ {mask} = {renamed[key]} ^ {mask}"]
     same += [f"{name} = {renamed[name]}" for name in others]
     joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(same)), how)
     return joined.drop(*renamed.values())

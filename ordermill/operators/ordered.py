@@ -9,7 +9,7 @@ a summary of their other slices.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -82,9 +82,10 @@ def last_seen(value: ColumnOrName) -> Scan:
 class OrderedGroups:
     """Rows sorted within groups and cut into slices. Create it with `OrderedGroups.of`."""
 
-    _rows: DataFrame
     _keys: tuple[str, ...]
-    _keys_at_cuts: DataFrame
+    _rows: DataFrame
+    # The same rows, but only of the groups that may cross a cut.
+    _rows_at_cuts: DataFrame
 
     @classmethod
     def of(
@@ -102,36 +103,40 @@ class OrderedGroups:
             .withColumn(_POSITION, F.monotonically_increasing_id())
         )
         sliced = numbered.withColumn(_SLICE, F.shiftright(_POSITION, _ROW_BITS))
-        opens_slice = F.col(_POSITION) == F.shiftleft(_SLICE, _ROW_BITS)
-        return cls(sliced, tuple(keys), sliced.where(opens_slice).select(*keys))
+        if not keys:
+            return cls((), sliced, sliced)
+        # A group that crosses a cut opens some slice, so there is at most one for each slice.
+        openers = sliced.where(F.col(_POSITION) == F.shiftleft(_SLICE, _ROW_BITS)).select(*keys)
+        at_cuts = join_with_nulls(sliced, F.broadcast(openers), keys, "left_semi")
+        return cls(tuple(keys), sliced, at_cuts)
 
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop(_POSITION, _SLICE)
 
     def where(self, condition: Column) -> OrderedGroups:
-        return replace(self, _rows=self._rows.where(condition))
+        return self._transform(lambda rows: rows.where(condition))
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column for each scan."""
-        in_slice = Window.partitionBy(_SLICE, *self._keys).orderBy(_POSITION)
-        local = self._rows.withColumns(
-            {name: scan.within_slice(in_slice) for name, scan in scans.items()}
-        )
+        part = [_SLICE, *self._keys]
+        in_slice = Window.partitionBy(part).orderBy(_POSITION)
+        local = {name: scan.within_slice(in_slice) for name, scan in scans.items()}
+        whole = {
+            name: scan.combine(F.col(name), F.col(_carry(name))) for name, scan in scans.items()
+        }
         # At most two rows per slice: those of its first and its last group.
         carried = F.broadcast(self._carried(scans))
-        rows = join_with_nulls(local, carried, [_SLICE, *self._keys], "left").withColumns(
-            {name: scan.combine(F.col(name), F.col(_carry(name))) for name, scan in scans.items()}
-        )
-        return replace(self, _rows=rows.drop(*map(_carry, scans)))
+
+        def add_columns(rows: DataFrame) -> DataFrame:
+            joined = join_with_nulls(rows.withColumns(local), carried, part, "left")
+            return joined.withColumns(whole).drop(*map(_carry, scans))
+
+        return self._transform(add_columns)
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """What the other slices contribute to each slice of a group that may cross a cut."""
-        rows = self._rows
-        if self._keys:
-            # Such a group opens some slice, so there is at most one for each slice.
-            rows = join_with_nulls(rows, F.broadcast(self._keys_at_cuts), self._keys, "left_semi")
-        summaries = rows.groupBy(_SLICE, *self._keys).agg(
+        summaries = self._rows_at_cuts.groupBy(_SLICE, *self._keys).agg(
             *(scan.slice_summary.alias(_carry(name)) for name, scan in scans.items())
         )
         slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
@@ -142,6 +147,9 @@ class OrderedGroups:
             }
         )
 
+    def _transform(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        return OrderedGroups(self._keys, step(self._rows), step(self._rows_at_cuts))
+
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact distribution of a non-null `value` in each group: one row per distinct value.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill.files import Ledger
 from ordermill.operators.changes import apply_changes
-from ordermill.operators.joins import having_key, lookup, stack
+from ordermill.operators.joins import having_key, lacking_key, lookup, stack
 from ordermill.plans import marts
 from ordermill.plans.experiment_logs import MAIN_EXPERIMENT
 from ordermill.plans.marts import FACT, Month
@@ -54,7 +54,8 @@ class IncrementalFact:
             return set()
         load_no = len(self._applied.names())
         for table, rows in changes.items():
-            logged = rows.select(F.lit(load_no).alias("load_no"), "change_id", *table.columns)
+            unseen = lacking_key(rows, self._log(table), "change_id")
+            logged = unseen.select(F.lit(load_no).alias("load_no"), "change_id", *table.columns)
             self._warehouse.append(MARTS, _log_name(table), logged)
         begun = self._ledger(f"_months/{load_no}")
         interrupted = set(map(json.loads, begun.names()))

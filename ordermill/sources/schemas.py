@@ -77,6 +77,13 @@ EXPOSURES = Table(
 OPERATIONAL_TABLES = (USERS, RESTAURANTS, PRODUCTS, ORDERS, ITEMS, ASSIGNMENTS, EXPOSURES)
 
 
+def operational_table(name: str) -> Table:
+    tables = {table.name: table for table in OPERATIONAL_TABLES}
+    if name not in tables:
+        raise ValueError(f"The operational tables are {', '.join(tables)}")
+    return tables[name]
+
+
 def _change_log(name: str, table: Table) -> Table:
     """A log of inserts and updates. For one key, the higher `change_id` is the newer row."""
     return Table(name, {"change_id": ID, "changed_at": TIME, "received_at": TIME, **table.columns})

@@ -15,7 +15,7 @@ from ordermill.plans.marts import DIM_USERS, FACT
 from ordermill.plans.staging import stg_order_items, stg_users
 from ordermill.sources.schemas import ITEMS, ORDERS, Table
 from ordermill.sources.warehouse import LIVE, Warehouse
-from ordermill.streaming.live import LiveTable, cached
+from ordermill.streaming.live import LiveTable
 
 
 class ChangeLog(LiveTable):
@@ -100,11 +100,12 @@ class FactLines(LiveTable):
         orders = self._orders.merge_changes(batch.where(~is_line), version)
         lines = self._lines.merge_changes(batch.where(is_line), version)
         held = self._lines.matching(orders.select("order_id"), before=version)
-        with cached(lines.unionByName(held.join(lines, "item_id", "left_anti"))) as touched:
-            headers = self._orders.matching(touched.select("order_id"), before=version + 1)
-            named = lookup(stg_order_items(touched), self._names, "product_id")
-            rows = lookup(named, headers.withColumn("has_order", F.lit(True)), "order_id")
-            self._facts.upsert(rows, version, removed=F.isnull("has_order"))
+        touched = lines.unionByName(held.join(lines, "item_id", "left_anti"))
+        order_ids = stack([orders, lines]).select("order_id")
+        headers = self._orders.matching(order_ids, before=version + 1)
+        named = lookup(stg_order_items(touched), self._names, "product_id")
+        rows = lookup(named, headers.withColumn("has_order", F.lit(True)), "order_id")
+        self._facts.upsert(rows, version, removed=F.isnull("has_order"))
 
     def read(self) -> DataFrame:
         return self._facts.read()

@@ -15,53 +15,50 @@ from ordermill.operators.joins import stack
 from ordermill.plans.experiment_logs import PARTICIPANT, first_assignments, records_of
 from ordermill.scratch import materialize_table
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.live import LiveTable, cached, summed
+from ordermill.streaming.live import LiveTable, revised, summed
 
 
 class ExposureMonitor(LiveTable):
     """Views, viewers and first-time viewers per experiment, variant and day.
 
-    The days on which each user viewed are kept. They tell whether a view is by a new viewer of
-    its day, and whether a late view moves the user's first day back.
+    The same figures are kept for every user. A batch works them out anew for its viewers, which
+    also lets a late view move a user's first day back, and the monitor takes the difference.
+    The assignments must not change between runs.
     """
 
     _VIEWER_DAY = [*PARTICIPANT, "exposure_date"]
+    _FIGURES = "exposure_date date, view_count bigint, viewers bigint, new_viewers bigint"
 
     def __init__(self, warehouse: Warehouse, assignments: DataFrame):
         super().__init__(warehouse, "exposure_monitor")
         self._variants = materialize_table(first_assignments(assignments))
         self._viewer_days = self.table(
             "viewer_days",
-            "experiment_name string, user_id bigint, exposure_date date",
+            f"experiment_name string, user_id bigint, {self._FIGURES}",
             self._VIEWER_DAY,
         )
         self._monitor = self.table(
             "monitor",
-            "experiment_name string, variant string, exposure_date date, "
-            "view_count bigint, viewers bigint, new_viewers bigint",
+            f"experiment_name string, variant string, {self._FIGURES}",
             ["experiment_name", "variant", "exposure_date"],
         )
 
     def update(self, batch: DataFrame, version: int) -> None:
-        views = _views(batch).withColumn("exposure_date", F.to_date("exposed_at"))
-        known = self._viewer_days.matching(_viewers(views), before=version)
-        all_days = (
-            stack([views, known.withColumn("known_day", F.col("exposure_date"))])
-            .groupBy(self._VIEWER_DAY)
-            .agg(F.count("exposed_at").alias("view_count"), F.min("known_day").alias("known_day"))
+        views = _views(batch).select(
+            *PARTICIPANT,
+            F.to_date("exposed_at").alias("exposure_date"),
+            F.lit(1).alias("view_count"),
         )
+        known = self._viewer_days.matching(_viewers(views), before=version)
         # A viewer has at most one row per calendar day here.
-        viewer, day = Window.partitionBy(PARTICIPANT), F.col("exposure_date")
-        is_first, was_first = (day == F.min(days).over(viewer) for days in (day, "known_day"))
-        gains = {
-            "viewers": flag(F.isnull("known_day")),
-            "new_viewers": flag(is_first) - flag(was_first),
-        }
-        with cached(all_days.withColumns(gains)) as gained:
-            self._viewer_days.upsert(gained.where(F.isnull("known_day")), version)
-            by_variant = gained.join(self._variants, PARTICIPANT, "left")
-            monitor = summed(self._monitor, self._monitor.read(before=version), by_variant)
-            self._monitor.replace(monitor, version)
+        day_no = F.row_number().over(Window.partitionBy(PARTICIPANT).orderBy("exposure_date"))
+        current = summed(self._viewer_days, known, views).withColumns(
+            {"viewers": F.lit(1), "new_viewers": flag(day_no == 1)}
+        )
+        new = self._viewer_days.upsert(current.join(known, known.columns, "left_anti"), version)
+        old = known.join(new, self._VIEWER_DAY, "left_semi")
+        old, new = (rows.join(self._variants, PARTICIPANT, "left") for rows in (old, new))
+        self._monitor.replace(revised(self._monitor, version, old, new), version)
 
     def read(self) -> DataFrame:
         return self._monitor.read()
@@ -71,39 +68,37 @@ class TreatmentEffect(LiveTable):
     """Buyers, completed orders and spend per variant and exposure, from a stream of new orders.
 
     An order's own basket size and total stand in for its lines, which have not arrived yet. The
-    buyers seen so far are kept, so that each is counted once.
+    totals of every buyer are kept, so that each is counted once however often they order. The
+    assignments and exposures must not change between runs.
     """
 
-    _BUYER = ["user_id", "is_exp_exposed"]
+    _CELL = ["exp_variant", "is_exp_exposed"]
+    _FIGURES = (
+        "exp_variant string, is_exp_exposed int, sample_size bigint, completed_orders bigint, "
+        "multi_item_orders bigint, total_spend decimal(28,2)"
+    )
 
     def __init__(
         self, warehouse: Warehouse, assignments: DataFrame, exposures: DataFrame, experiment: str
     ):
         super().__init__(warehouse, f"treatment_effect/{quote(experiment, safe='')}")
         self._participants = materialize_table(participants(assignments, exposures, experiment))
-        self._buyers = self.table("buyers", "user_id bigint, is_exp_exposed int", self._BUYER)
-        self._readout = self.table(
-            "readout",
-            "exp_variant string, is_exp_exposed int, sample_size bigint, completed_orders bigint, "
-            "multi_item_orders bigint, total_spend decimal(28,2)",
-            ["exp_variant", "is_exp_exposed"],
+        self._buyers = self.table(
+            "buyers", f"user_id bigint, {self._FIGURES}", ["user_id", *self._CELL]
         )
+        self._readout = self.table("readout", self._FIGURES, self._CELL)
 
     def update(self, batch: DataFrame, version: int) -> None:
-        orders = enrolled_orders(completed(batch), self._participants)
-        per_buyer = orders.groupBy("exp_variant", *self._BUYER).agg(
-            F.count("*").alias("completed_orders"),
-            F.count_if(F.col("basket_size") >= 2).alias("multi_item_orders"),
-            F.sum("total").alias("total_spend"),
+        orders = enrolled_orders(completed(batch), self._participants).select(
+            *self._buyers.keys,
+            F.lit(1).alias("completed_orders"),
+            flag(F.col("basket_size") >= 2).alias("multi_item_orders"),
+            F.col("total").alias("total_spend"),
         )
-        with cached(per_buyer) as buyers:
-            known = self._buyers.matching(buyers.select(self._BUYER), before=version)
-            newcomers = buyers.join(known, self._BUYER, "left_anti").select(
-                "exp_variant", *self._BUYER, F.lit(1).alias("sample_size")
-            )
-            self._buyers.upsert(newcomers, version)
-            readout = summed(self._readout, self._readout.read(before=version), buyers, newcomers)
-            self._readout.replace(readout, version)
+        old = self._buyers.matching(completed(batch).select("user_id"), before=version)
+        buyers = summed(self._buyers, old, orders).withColumn("sample_size", F.lit(1))
+        new = self._buyers.upsert(buyers, version)
+        self._readout.replace(revised(self._readout, version, old, new), version)
 
     def read(self) -> DataFrame:
         return self._readout.read()

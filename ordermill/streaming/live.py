@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,15 +59,15 @@ class LiveTable(ABC):
 
 def summed(table: VersionedTable, *parts: DataFrame) -> DataFrame:
     """The rows of `parts` added up per key of `table`; a missing or null measure adds nothing."""
-    measures = [name for name in table.schema.names if name not in table.keys]
-    sums = [sum_or_zero(F.col(name)).alias(name) for name in measures]
+    sums = [sum_or_zero(name).alias(name) for name in _measures(table)]
     return stack(parts).groupBy(table.keys).agg(*sums)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a batch uses several times. Their lineage stays, to recompute lost blocks."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def revised(totals: VersionedTable, version: int, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The `totals` as `version` found them, with the `old` rows taken out and the `new` put in."""
+    taken_out = old.withColumns({name: -F.col(name) for name in _measures(totals)})
+    return summed(totals, totals.read(before=version), taken_out, new)
+
+
+def _measures(table: VersionedTable) -> list[str]:
+    return [name for name in table.schema.names if name not in table.keys]

@@ -12,7 +12,7 @@ from ordermill.metrics.sales import completed
 from ordermill.plans.loads import seed, tracked_table
 from ordermill.sources.schemas import ORDERS
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.live import LiveTable, summed
+from ordermill.streaming.live import LiveTable, revised, summed
 
 
 class DailyRevenue(LiveTable):
@@ -30,13 +30,13 @@ class DailyRevenue(LiveTable):
         schema = "order_date date, completed_orders bigint, total_revenue decimal(28,2)"
         self._days = self.table("days", schema, ["order_date"])
         seed(self._orders, orders)
-        self._days.replace(summed(self._days, _contributions(self._orders.read(before=1), 1)), 0)
+        self._days.replace(summed(self._days, _contributions(self._orders.read())), version=0)
 
     def update(self, batch: DataFrame, version: int) -> None:
         new = self._orders.merge_changes(batch, version)
         old = self._orders.matching(new.select("order_id"), before=version)
-        parts = self._days.read(before=version), _contributions(old, -1), _contributions(new, 1)
-        self._days.replace(summed(self._days, *parts).where(F.col("completed_orders") > 0), version)
+        days = revised(self._days, version, _contributions(old), _contributions(new))
+        self._days.replace(days.where(F.col("completed_orders") > 0), version)
 
     def read(self) -> DataFrame:
         average = rounded_ratio("total_revenue", "completed_orders")
@@ -86,9 +86,9 @@ class RestaurantDemand(LiveTable):
         return self._rushes.read()
 
 
-def _contributions(orders: DataFrame, sign: int) -> DataFrame:
+def _contributions(orders: DataFrame) -> DataFrame:
     return completed(orders).select(
         F.to_date("order_timestamp").alias("order_date"),
-        F.lit(sign).alias("completed_orders"),
-        (F.col("total") * sign).alias("total_revenue"),
+        F.lit(1).alias("completed_orders"),
+        F.col("total").alias("total_revenue"),
     )

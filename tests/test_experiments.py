@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from ordermill.experiments import jobs
-from ordermill.sources.schemas import ASSIGNMENTS, EXPOSURES, ORDERS, USERS
+from ordermill.sources.schemas import ASSIGNMENTS, EXPOSURES, ITEMS, ORDERS, USERS
 from tests.comparison import assert_same_rows, sql_rows
 from tests.made_up import deliver, order, tables_with_baskets, write_extracts
 
@@ -63,6 +63,53 @@ def test_a_cohort_is_the_lowest_buckets(spark, medium, user_ids, fraction, bucke
     assert_same_rows(picked, [row for row in everyone if row[1] < buckets])
 
 
+def test_a_readout_that_can_be_checked_by_hand(spark, tmp_path):
+    tables = experiment_of(["control", "treatment", "control", "treatment", "control", None])
+    tables[ASSIGNMENTS].append((9, 1, "exp_main", "control", "2024-01-02"))
+    tables[EXPOSURES] = [
+        (1, 1, "exp_main", "2024-02-01 12:00"),
+        (2, 2, "exp_main", "2024-01-20"),
+        (3, 2, "exp_main", "2024-01-25"),
+        (4, 3, "exp_other", "2024-01-20"),
+    ]
+    tables[ORDERS] = [
+        order(1, user=1, at="2024-02-01 11:59:59", total=4),
+        order(2, user=1, at="2024-02-01 12:00", total=18.25),
+        order(3, user=2, total=12),
+        order(4, user=3, total=12),
+        order(5, user=4, status="cancelled"),
+        order(6, user=5),
+        order(7, user=0),
+    ]
+    tables[ITEMS] = [(key, of, 1, 1, 4) for key, of in enumerate([1, 2, 2, 3, 4, 4, 5, 6])]
+    source = write_extracts(tmp_path, tables)
+    assert_same_rows(
+        jobs.assignment_split(spark, source).collect(), [("control", 2, 0.5), ("treatment", 2, 0.5)]
+    )
+    assert_same_rows(
+        jobs.exposure_rate(spark, source).collect(),
+        [("control", 2, 1, 50.0), ("treatment", 2, 1, 50.0)],
+    )
+    assert jobs.treatment_effect(spark, source).collect() == [
+        ("control", 1, 1, 1.0, 0.0, 12.0),
+        ("treatment", 0, 2, 1.0, 50.0, 8.0),
+        ("treatment", 1, 1, 1.0, 100.0, 18.25),
+    ]
+
+
+def test_lift_is_relative_to_control_and_null_where_that_is_zero(spark, tmp_path):
+    tables = {**experiment_of(["control", "treatment"]), **tables_with_baskets([[1], [1, 1]])}
+    tables[ORDERS] = [order(0, user=0, total="64.17"), order(1, user=1, total="115.33")]
+    assert_same_rows(
+        jobs.experiment_lift(spark, write_extracts(tmp_path, tables)).collect(),
+        [
+            ("treatment", "avg_orders_per_user", 1.0, 1.0, 0.0, 0.0),
+            ("treatment", "multi_item_order_pct", 0.0, 100.0, 100.0, None),
+            ("treatment", "avg_revenue_per_user", 64.17, 115.33, 51.16, 79.73),
+        ],
+    )
+
+
 def test_each_kind_of_launch_advice(spark, tmp_path):
     arms = {"control": (50, 50), "better": (20, 80), "worse": (80, 20), "alike": (49, 51)}
     arms["rare"] = (0, 20)

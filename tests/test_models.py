@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from ordermill.models import jobs
-from ordermill.sources.schemas import ITEMS, ORDERS
+from ordermill.sources.schemas import ASSIGNMENTS, EXPOSURES, ITEMS, ORDERS, USERS
 from tests.comparison import assert_same_rows, sql_rows
 from tests.made_up import awkward_tables, order, tables_with_baskets, write_extracts
 
@@ -200,13 +200,22 @@ def test_held_out_orders_do_not_influence_predictions(spark, awkward, other_futu
     ("run", "rows"),
     [
         (jobs.multi_item_odds_model, 6),
+        (jobs.carousel_uplift_model, 1),
         (jobs.repeat_order_model, 2),
         (jobs.order_failure_model, 1),
         (jobs.buyer_segments, 2),
+        (jobs.demand_forecast, 14),
     ],
 )
 def test_models_cope_with_next_to_nothing_to_learn_from(spark, tmp_path, run, rows):
-    orders = [order(1, user=1), order(2, user=2, total=-5), order(3, at="2024-06-02", total=None)]
-    result = frame(run(spark, write_extracts(tmp_path, {ORDERS: orders})))
-    assert len(result) == rows
-    assert "probability" not in result or result.probability.between(0, 1, "neither").all()
+    tables = {
+        USERS: [(1, "2024-01-01", None, None)],
+        ORDERS: [order(1), order(2, user=2, total=-5), order(3, at="2024-06-02", total=None)],
+        ITEMS: [(1, 1, None, None, None)],
+        ASSIGNMENTS: [(1, 1, "exp_main", "treatment", None)],
+        EXPOSURES: [(1, 1, "exp_main", "2024-01-01")],
+    }
+    result = frame(run(spark, write_extracts(tmp_path, tables)))
+    assert len(result) == rows and result.notna().all(axis=None)
+    chances = result.filter(["probability", "p_control", "p_treatment"])
+    assert ((chances > 0) & (chances < 1)).all(axis=None)
