@@ -50,8 +50,8 @@ def resampled_totals(
 ) -> DataFrame:
     """For each group, the `total` of the values drawn in each of `resamples` random samples.
 
-    `histogram` has one row per group and whole-number `value`: the `units` that have the value,
-    and `draws`, which add up to the size of the group's samples. It is read more than once.
+    `histogram` counts, per group, the `units` that have each whole-number `value`; its `draws`
+    add up to the size of the group's samples. It is read more than once.
 
     Work grows with distinct values, not with units. The values are hashed into blocks, one task
     each. Every block derives its share of each sample from seeds that the group's blocks have in

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -18,6 +19,8 @@ from ordermill.plans.marts import FACT, MONTH, Month
 from ordermill.sources.schemas import ITEMS, ORDERS, Table
 from ordermill.sources.warehouse import MARTS, Warehouse
 
+logger = logging.getLogger(__name__)
+
 MONTHS_PER_STEP = 6
 
 
@@ -68,6 +71,7 @@ class FactBackfill:
             marts.replace_months(self._warehouse, marts.in_storage_order(fact))
             for month in step:
                 self._ledger.record(json.dumps([month, run_no]))
+            logger.info("Run %d finished the months %s", run_no, step)
 
     def report(self) -> DataFrame:
         """Per stored month, the run that wrote it and its lines, orders, users and revenue."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from ordermill.scratch import materialize_table
 from ordermill.sources.schemas import ITEMS, ORDERS, USERS, Table
 from ordermill.sources.warehouse import MARTS, Warehouse
 
+logger = logging.getLogger(__name__)
+
 Tables = Mapping[Table, DataFrame]
 
 _INITIAL_BUILD = "initial build"
@@ -70,6 +73,7 @@ class IncrementalFact:
         if months:
             self._rewrite(months, lookup(stored, order_ids, "order_id", "left_anti"), rebuilt)
         self._applied.record(name)
+        logger.info("Load '%s' rewrote %d months", name, len(months))
         return months
 
     def _touched_orders(self, stored: DataFrame, load_no: int, months: set[Month]) -> DataFrame:

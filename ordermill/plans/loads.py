@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
@@ -13,6 +14,8 @@ from ordermill.functions.times import Moment, wall_clock
 from ordermill.sources.schemas import Table
 from ordermill.sources.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 
 def tracked_table(spark: SparkSession, path: str, table: Table) -> VersionedTable:
     """A stored `table` whose rows remember, as `last_change_id`, the change that they came from."""
@@ -53,4 +56,5 @@ def apply_loads(stored: VersionedTable, loads: Mapping[str, DataFrame]) -> list[
     for name in pending:
         stored.merge_changes(loads[name], stored.next_version)
         applied.record(name)
+        logger.info("Applied the load '%s' to %s", name, stored.path)
     return pending

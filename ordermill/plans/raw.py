@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from ordermill.operators.joins import stack
 from ordermill.sources.schemas import Table
 from ordermill.sources.warehouse import QUARANTINE, RAW, Warehouse
 
+logger = logging.getLogger(__name__)
+
 REPLACED, SKIPPED = "replaced", "skipped"
 LOADED, REPEATED_KEY = "loaded", "repeated_key"
 REASON = "rejected_for"
@@ -90,6 +93,7 @@ def _land(warehouse: Warehouse, table: Table, rows: DataFrame) -> str:
     most_copies = copies.agg(F.max("copies")).first()[0]
     is_empty = most_copies is None
     if is_empty and warehouse.exists(RAW, table.name):
+        logger.warning("The extract of %s is empty; its stored rows are kept", table.name)
         return SKIPPED
     if not is_empty and most_copies > 1:
         kept = latest_by_key(accepted.select("*", key), ["_key"], order_by=[]).drop("_key")

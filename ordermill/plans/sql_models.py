@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from pathlib import Path
 
 from pyspark.errors import ParseException
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from ordermill.operators.joins import stack
 from ordermill.sources.warehouse import MARTS, RAW, STAGING, Warehouse, no_rows
 
+logger = logging.getLogger(__name__)
+
 EXAMPLE_MODELS = Path(__file__).parent / "example_models"
 
 
@@ -41,6 +44,7 @@ def apply_models(warehouse: Warehouse, folder: str | Path) -> list[str]:
             _run_script(warehouse.spark, statements)
         except Exception as error:
             raise ModelError(file, error) from error
+        logger.info("Applied the model %s", file.name)
     return [file.name for file in files]
 
 

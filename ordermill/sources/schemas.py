@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 ID = "bigint"
 MONEY = "decimal(10,2)"
 TIME = "timestamp_ntz"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table's columns and their types, key first. Only `optional` ones may land as null."""
 
     name: str
-    columns: Mapping[str, str] = field(compare=False)
+    columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
 
     @property
