@@ -14,6 +14,7 @@ from ordermill.models import jobs
 from ordermill.sources.schemas import ASSIGNMENTS, EXPOSURES, ITEMS, ORDERS, USERS
 from tests.comparison import assert_same_rows, sql_rows
 from tests.made_up import awkward_tables, order, tables_with_baskets, write_extracts
+from tests.side_by_side import side_by_side
 
 JUNE = datetime(2024, 6, 1)
 
@@ -177,37 +178,33 @@ def other_future(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("other_future"), tables)
 
 
-@pytest.mark.parametrize(
-    "run",
-    [
-        jobs.carousel_recommendations,
-        jobs.carousel_uplift_model,
-        jobs.repeat_order_model,
-        jobs.order_failure_model,
-        jobs.demand_forecast,
-    ],
-)
-def test_held_out_orders_do_not_influence_predictions(spark, awkward, other_future, run):
-    predictions = [
-        run(spark, source).drop("ordered_again", "failed", "actual_orders").collect()
-        for source in (awkward, other_future)
-    ]
-    assert predictions[0] and all(None not in row for row in predictions[0])
-    assert_same_rows(*predictions)
+@pytest.fixture(scope="module")
+def predictions_of_both_futures(spark, request, awkward, other_future):
+    def predict(name: str):
+        results = (getattr(jobs, name)(spark, source) for source in (awkward, other_future))
+        return [rows.drop("ordered_again", "failed", "actual_orders").collect() for rows in results]
+
+    return side_by_side(request, predict)
 
 
 @pytest.mark.parametrize(
-    ("run", "rows"),
+    "name",
     [
-        (jobs.multi_item_odds_model, 6),
-        (jobs.carousel_uplift_model, 1),
-        (jobs.repeat_order_model, 2),
-        (jobs.order_failure_model, 1),
-        (jobs.buyer_segments, 2),
-        (jobs.demand_forecast, 14),
+        "carousel_recommendations",
+        "carousel_uplift_model",
+        "repeat_order_model",
+        "order_failure_model",
+        "demand_forecast",
     ],
 )
-def test_models_cope_with_next_to_nothing_to_learn_from(spark, tmp_path, run, rows):
+def test_held_out_orders_do_not_influence_predictions(predictions_of_both_futures, name):
+    first, second = predictions_of_both_futures[name].result()
+    assert first and all(None not in row for row in first)
+    assert_same_rows(first, second)
+
+
+@pytest.fixture(scope="module")
+def results_on_three_orders(spark, request, tmp_path_factory):
     tables = {
         USERS: [(1, "2024-01-01", None, None)],
         ORDERS: [order(1), order(2, user=2, total=-5), order(3, at="2024-06-02", total=None)],
@@ -215,7 +212,23 @@ def test_models_cope_with_next_to_nothing_to_learn_from(spark, tmp_path, run, ro
         ASSIGNMENTS: [(1, 1, "exp_main", "treatment", None)],
         EXPOSURES: [(1, 1, "exp_main", "2024-01-01")],
     }
-    result = frame(run(spark, write_extracts(tmp_path, tables)))
+    source = write_extracts(tmp_path_factory.mktemp("three_orders"), tables)
+    return side_by_side(request, lambda name: frame(getattr(jobs, name)(spark, source)))
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("multi_item_odds_model", 6),
+        ("carousel_uplift_model", 1),
+        ("repeat_order_model", 2),
+        ("order_failure_model", 1),
+        ("buyer_segments", 2),
+        ("demand_forecast", 14),
+    ],
+)
+def test_models_cope_with_next_to_nothing_to_learn_from(results_on_three_orders, name, rows):
+    result = results_on_three_orders[name].result()
     assert len(result) == rows and result.notna().all(axis=None)
     chances = result.filter(["probability", "p_control", "p_treatment"])
     assert ((chances > 0) & (chances < 1)).all(axis=None)

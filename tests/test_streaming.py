@@ -16,48 +16,70 @@ from ordermill.streaming import jobs
 from ordermill.streaming.experiments import ExposureVisits
 from tests.comparison import assert_matches_sql
 from tests.made_up import awkward_tables, change, deliver, order, write_extracts
+from tests.side_by_side import side_by_side
 
 FEEDS = {
-    jobs.stream_change_landing: [ITEM_CHANGES],
-    jobs.stream_dim_users_upsert: [USER_CHANGES],
-    jobs.stream_fact_lines: [ORDER_CHANGES, ITEM_CHANGES],
-    jobs.stream_daily_revenue: [ORDER_CHANGES],
-    jobs.stream_restaurant_demand: [ORDERS],
-    jobs.stream_exposure_monitor: [EXPOSURES],
-    jobs.stream_treatment_effect: [ORDERS],
-    jobs.stream_exposure_sessions: [EXPOSURES],
+    "stream_change_landing": [ITEM_CHANGES],
+    "stream_dim_users_upsert": [USER_CHANGES],
+    "stream_fact_lines": [ORDER_CHANGES, ITEM_CHANGES],
+    "stream_daily_revenue": [ORDER_CHANGES],
+    "stream_restaurant_demand": [ORDERS],
+    "stream_exposure_monitor": [EXPOSURES],
+    "stream_treatment_effect": [ORDERS],
+    "stream_exposure_sessions": [EXPOSURES],
 }
 
 
-def stopping_after(write):
-    def write_and_stop(*args, **kwargs):
-        write(*args, **kwargs)
-        raise InterruptedError("stopped for the test")
+@pytest.fixture(scope="module")
+def stopping_warehouses():
+    """A run on one of the warehouses in this set is stopped as soon as it has written a table."""
+    roots = set()
 
-    return write_and_stop
+    def stopping_after(write):
+        def write_and_stop(target, *args, **kwargs):
+            write(target, *args, **kwargs)
+            if any(root in str(vars(target)) for root in list(roots)):
+                raise InterruptedError("stopped for the test")
 
+        return write_and_stop
 
-@pytest.mark.parametrize("run", FEEDS, ids=lambda run: run.__name__)
-def test_shuffled_batches_and_a_stop_after_the_first_write(spark, tmp_path, monkeypatch, run):
-    rows = awkward_tables(seed=2)
-    feeds = {table: rows.pop(table) for table in FEEDS[run]}
-    source, root = write_extracts(tmp_path / "extracts", rows), str(tmp_path / "warehouse")
-    for feed in feeds.values():
-        random.Random(0).shuffle(feed)
-
-    def deliver_third(number: int) -> None:
-        for table, feed in feeds.items():
-            deliver(source, table, feed[number::3])
-
-    deliver_third(0)
-    run(spark, source, root)
-    deliver_third(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Ledger, "record", stopping_after(Ledger.record))
         patch.setattr(Warehouse, "append", stopping_after(Warehouse.append))
-        run(spark, source, root)
-    deliver_third(2)
-    assert_matches_sql(run(spark, source, root), source, definition(run.__name__))
+        yield roots
+
+
+@pytest.fixture(scope="module")
+def resumed_runs(spark, request, tmp_path_factory, stopping_warehouses):
+    """Per job, its source and result after three shuffled deliveries, the second one stopped."""
+
+    def run_in_three_parts(name: str):
+        run, folder = getattr(jobs, name), tmp_path_factory.mktemp(name)
+        rows = awkward_tables(seed=2)
+        feeds = {table: rows.pop(table) for table in FEEDS[name]}
+        source, root = write_extracts(folder / "extracts", rows), str(folder / "warehouse")
+        for feed in feeds.values():
+            random.Random(0).shuffle(feed)
+
+        def deliver_and_run(part: int):
+            for table, feed in feeds.items():
+                deliver(source, table, feed[part::3])
+            return run(spark, source, root)
+
+        deliver_and_run(0)
+        stopping_warehouses.add(root)
+        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+            deliver_and_run(1)
+        stopping_warehouses.remove(root)
+        return source, deliver_and_run(2)
+
+    return side_by_side(request, run_in_three_parts)
+
+
+@pytest.mark.parametrize("name", FEEDS)
+def test_batches_and_a_stop_between_writes_change_nothing(resumed_runs, name):
+    source, result = resumed_runs[name].result()
+    assert_matches_sql(result, source, definition(name))
 
 
 def test_a_line_waits_for_its_order_and_leaves_with_it(spark, tmp_path):
