@@ -23,6 +23,8 @@ SPLITS_PER_DOUBLING = 2
 # Larger tastes are never gathered in an array; they are compared product by product.
 LARGE_TASTE = 256
 
+_ENTRY = ["entry", "product_id", "size", "rest_size", "rest"]
+
 
 def similar_buyers(
     lines: DataFrame,
@@ -35,13 +37,10 @@ def similar_buyers(
 
     The similarity is the pair's exact Jaccard index: shared products over the products of either.
     """
-    known = lines.where(not_null("user_id", "product_id"))
-    bought = materialize_table(known.select("user_id", "product_id").distinct())
-    sizes = bought.groupBy("user_id").agg(F.count("*").alias("size"))
-    tastes = lookup(bought, sizes.where(F.col("size") >= min_products), "user_id", "inner")
+    tastes = materialize_table(_tastes(lines, min_products))
     listings = materialize_table(_listings(tastes, min_similarity, large_taste))
     matches = _best_matches(_blocks(listings, block), min_similarity)
-    measured = _measure(_candidates(listings, matches), bought)
+    measured = _measure(_candidates(listings, matches), tastes.select("user_id", "product_id"))
     best = F.max(F.struct("similarity", "neighbour_id")).alias("best")
     return (
         measured.where(F.col("similarity") >= min_similarity)
@@ -51,32 +50,50 @@ def similar_buyers(
     )
 
 
+def _tastes(lines: DataFrame, min_products: int) -> DataFrame:
+    """Each product of each regular buyer, with the `size` and `fingerprint` of their taste."""
+    bought = lines.where(not_null("user_id", "product_id")).select("user_id", "product_id")
+    bought = materialize_table(bought.distinct())
+    buyers = bought.groupBy("user_id").agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("product_id")).alias("fingerprint")
+    )
+    return lookup(bought, buyers.where(F.col("size") >= min_products), "user_id", "inner")
+
+
 def _listings(tastes: DataFrame, min_similarity: float, large_taste: int) -> DataFrame:
     """Each user under every product that could be the rarest one they share with a neighbour.
 
     In that list only the `rest` can be shared: the product and the user's more popular ones.
-    Users with the same rest and size are interchangeable there, and have the same `entry`.
+    Users with the same rest and size are interchangeable there, and have the same `entry`. Of a
+    large taste's rest only the size is kept.
     """
-    is_small = F.col("size") <= large_taste
     popularity = tastes.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    rated = lookup(tastes, materialize_table(popularity), "product_id", "inner")
+    is_small = F.col("size") <= large_taste
     popular_first = F.sort_array(F.collect_list(F.struct("buyers", "product_id")), asc=False)
     small = (
-        lookup(tastes.where(is_small), popularity, "product_id", "inner")
+        rated.where(is_small)
         .groupBy("user_id", "size")
         .agg(popular_first["product_id"].alias("taste"))
         .select("*", F.posexplode("taste").alias("place", "product_id"))
-        .where((F.col("place") + 1) / F.col("size") >= min_similarity)
-        .withColumn("rest", F.slice("taste", 1, F.col("place") + 1))
-        .select("user_id", "size", "product_id", "rest", F.xxhash64("size", "rest").alias("entry"))
+        .withColumn("rest_size", F.col("place") + 1)
+        .withColumn("rest", F.slice("taste", 1, F.col("rest_size")))
+        .withColumn("entry", F.xxhash64("size", "rest"))
+    )
+    in_order = [F.desc("buyers"), F.desc("product_id")]
+    large = (
+        OrderedGroups.of(rated.where(~is_small), ["user_id"], in_order)
+        .scan(rest_size=row_number())
+        .rows.withColumn("entry", F.xxhash64("fingerprint", "product_id"))
     )
-    large = tastes.where(~is_small).withColumn("entry", F.xxhash64("user_id", "product_id"))
-    return stack([small, large])
+    can_match = F.col("rest_size") / F.col("size") >= min_similarity
+    return stack([small, large]).where(can_match).select("user_id", *_ENTRY)
 
 
 def _blocks(listings: DataFrame, block: int) -> DataFrame:
     """The entries of each list, numbered by `split` and `block` into groups of at most `block`."""
     entries = materialize_table(
-        listings.groupBy("entry", "product_id", "size", "rest").agg(
+        listings.groupBy(_ENTRY).agg(
             F.min("user_id").alias("first_user"), F.max("user_id").alias("last_user")
         )
     )
@@ -102,7 +119,7 @@ def _best_matches(blocks: DataFrame, min_similarity: float) -> DataFrame:
     block = ["product_id", "split", "block"]
     others = blocks.select(*block, F.struct(*blocks.drop(*block).columns).alias("other"))
     both_sizes = F.col("size") + F.col("other.size")
-    most_shared = F.least(F.array_size("rest"), F.array_size("other.rest"), "size", "other.size")
+    most_shared = F.least("rest_size", "other.rest_size")
     shared = F.array_size(F.array_intersect("rest", "other.rest"))
     is_someone_else = (F.col("entry") != F.col("other.entry")) | (
         F.col("first_user") != F.col("last_user")

@@ -16,20 +16,12 @@ from ordermill.functions.columns import not_null, sum_or_zero
 from ordermill.functions.money import ratio
 from ordermill.functions.times import days
 from ordermill.metrics.sales import completed
-from ordermill.operators.joins import lookup
 from ordermill.operators.ordered import holds_quantile, value_ranks
 
 DIMENSIONS = ["platform", "acquisition_channel", "restaurant_category"]
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
 
-def with_dimensions(orders: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Add the `DIMENSIONS` that orders lack unless they come from the fact."""
-    channels = users.select("user_id", "acquisition_channel")
-    categories = restaurants.select("restaurant_id", F.col("category").alias("restaurant_category"))
-    return lookup(lookup(orders, channels, "user_id"), categories, "restaurant_id")
-
-
 def by_segment(orders: DataFrame) -> DataFrame:
     """Each arm's multi-item rate and revenue per user in every segment of the `DIMENSIONS`."""
     kept = ["exp_variant", "user_id", "is_multi_item", "total"]

@@ -19,7 +19,7 @@ from ordermill.experiments import (
 )
 from ordermill.functions.times import Moment
 from ordermill.job import job
-from ordermill.metrics.sales import purchases, summarise_orders
+from ordermill.metrics.sales import purchases, summarise_orders, with_category, with_channel
 from ordermill.plans.experiment_logs import MAIN_EXPERIMENT, records_of
 from ordermill.sources.extracts import Extracts
 from ordermill.sources.schemas import ASSIGNMENTS, EXPOSURES, ITEMS, ORDERS, RESTAURANTS, USERS
@@ -228,10 +228,8 @@ def effect_by_segment(
 ) -> DataFrame:
     """Report the effect for each platform, acquisition channel and restaurant category."""
     tables = Extracts(spark, source)
-    orders = experiment_orders(tables, experiment)
-    return breakdowns.by_segment(
-        breakdowns.with_dimensions(orders, tables[USERS], tables[RESTAURANTS])
-    )
+    orders = with_channel(experiment_orders(tables, experiment), tables[USERS])
+    return breakdowns.by_segment(with_category(orders, tables[RESTAURANTS]))
 
 
 @job

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.columns import not_null, sum_or_zero
 from ordermill.functions.money import percentage, ratio
 from ordermill.functions.times import month_key
-from ordermill.metrics.sales import completed
-from ordermill.operators.joins import lookup
+from ordermill.metrics.sales import completed, with_category
 from ordermill.operators.ordered import OrderedGroups, group_sum, row_number, running_sum
 
 # A product is in the first class whose share of revenue better products have not yet filled.
@@ -35,13 +34,12 @@ def top_products_by_category(
     lines: DataFrame, restaurants: DataFrame, products: DataFrame, n: int = 10
 ) -> DataFrame:
     """The `n` best-earning products for each month and category of the order's restaurant."""
-    categories = restaurants.select("restaurant_id", F.col("category").alias("restaurant_category"))
     group = ["order_month", "restaurant_category"]
     dated = lines.where(not_null("product_id", "order_timestamp")).withColumn(
         "order_month", month_key("order_timestamp")
     )
     revenue = (
-        lookup(dated, categories, "restaurant_id")
+        with_category(dated, restaurants)
         .groupBy(*group, "product_id")
         .agg(sum_or_zero("item_revenue").alias("total_revenue"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.columns import or_zero, sum_or_zero
 from ordermill.functions.money import rounded_ratio
 from ordermill.functions.times import month_key
-from ordermill.metrics.sales import completed, summarise_orders
+from ordermill.metrics.sales import completed, summarise_orders, with_category
 from ordermill.operators.changes import apply_changes
 from ordermill.operators.joins import having_key, lookup, stack
 from ordermill.scratch import materialize_table
@@ -72,9 +72,8 @@ def revenue_cube(summary: DataFrame, restaurants: DataFrame, users: DataFrame) -
     first summed per month, category and platform and brought together once; each task then counts
     its own users, and such counts add up. A user has one channel, so they add up over channels too.
     """
-    categories = restaurants.select("restaurant_id", F.col("category").alias("restaurant_category"))
     user_cells = (
-        lookup(completed(summary), categories, "restaurant_id")
+        with_category(completed(summary), restaurants)
         .withColumn("order_month", month_key("order_timestamp"))
         .groupBy("user_id", "order_month", "restaurant_category", "platform")
         .agg(F.count("*").alias("completed_orders"), F.sum("item_revenue").alias("total_revenue"))

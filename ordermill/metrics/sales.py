@@ -47,6 +47,17 @@ def summarise_fact(fact: DataFrame) -> DataFrame:
     return fact.groupBy(of_order).agg(*_line_totals()).withColumnRenamed("order_revenue", "total")
 
 
+def with_category(rows: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Add `restaurant_category` to orders or lines; it is null for an unknown restaurant."""
+    categories = restaurants.select("restaurant_id", F.col("category").alias("restaurant_category"))
+    return lookup(rows, categories, "restaurant_id")
+
+
+def with_channel(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Add `acquisition_channel` to orders or lines; it is null for an unknown user."""
+    return lookup(rows, users.select("user_id", "acquisition_channel"), "user_id")
+
+
 def _line_totals() -> list[Column]:
     """Multi-item means two or more lines, even of one product; a cross-sell needs two products."""
     return [

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import not_null
 from ordermill.functions.times import month_key
-from ordermill.metrics.sales import completed
-from ordermill.operators.joins import lookup
+from ordermill.metrics.sales import completed, with_category
 
 # 2^15 HyperLogLog registers: at most 32 KB a day, for a standard error of 0.6%.
 BUYER_SKETCH_BITS = 15
@@ -52,9 +51,8 @@ def order_value_quantiles(orders: DataFrame, restaurants: DataFrame) -> DataFram
     """Estimated median and tail totals of completed orders, per month and restaurant category."""
     valued = completed(orders).where(not_null("total", "order_timestamp"))
     estimates = F.percentile_approx("total", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    groups = lookup(valued, restaurants, "restaurant_id").groupBy(
-        month_key("order_timestamp").alias("order_month"),
-        F.col("category").alias("restaurant_category"),
+    groups = with_category(valued, restaurants).groupBy(
+        month_key("order_timestamp").alias("order_month"), "restaurant_category"
     )
     return groups.agg(
         F.count("*").alias("order_count"),

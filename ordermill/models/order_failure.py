@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import flag, not_null
 from ordermill.functions.orders import is_completed, is_failed
+from ordermill.metrics.sales import with_category, with_channel
 from ordermill.models.logistic import (
     Features,
     Logit,
@@ -29,7 +30,7 @@ FACTORS = {
     "platform": "platform",
     "hour": "hour(order_timestamp)",
     "amount": "floor(4 * log2(greatest(total, 1)))",
-    "audience": "struct(acquisition_channel, category)",
+    "audience": "struct(acquisition_channel, restaurant_category)",
 }
 
 _CAUTION = 25
@@ -45,8 +46,7 @@ def settled(orders: DataFrame) -> DataFrame:
 
 def at_checkout(orders: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:
     """`orders` with the level of each of the `FACTORS`, hashed so that null is a level too."""
-    rows = lookup(orders, users.select("user_id", "acquisition_channel"), "user_id")
-    rows = lookup(rows, restaurants.select("restaurant_id", "category"), "restaurant_id")
+    rows = with_category(with_channel(orders, users), restaurants)
     levels = [F.xxhash64(F.expr(value)).alias(f"{name}_level") for name, value in FACTORS.items()]
     return rows.select(*orders.columns, *levels)
 

@@ -40,7 +40,6 @@ class FactBackfill:
     ):
         self._warehouse = warehouse
         self._tables = tables
-        self._orders = marts.with_month(tables[ORDERS])
         self._experiment = experiment
         self._months_per_step = months_per_step
         # Kept inside the table, so that a full rebuild clears it along with the months.
@@ -49,7 +48,8 @@ class FactBackfill:
     @cached_property
     def months(self) -> list[Month]:
         """All months that have lines, oldest first; undated lines come last."""
-        found = marts.months_of(having_key(self._orders, self._tables[ITEMS], "order_id"))
+        with_lines = having_key(self._tables[ORDERS], self._tables[ITEMS], "order_id")
+        found = marts.months_of(marts.with_month(with_lines))
         return sorted(found, key=lambda month: (month is None, month))
 
     def finished(self) -> dict[Month, int]:
@@ -66,7 +66,7 @@ class FactBackfill:
         missing = [month for month in self.months[:until] if month not in finished]
         for start in range(0, len(missing), self._months_per_step):
             step = missing[start : start + self._months_per_step]
-            tables = {**self._tables, ORDERS: self._orders.where(marts.in_months(step))}
+            tables = {**self._tables, ORDERS: self._tables[ORDERS].where(marts.placed_in(step))}
             fact = marts.build_fact(tables, self._experiment)
             marts.replace_months(self._warehouse, marts.in_storage_order(fact))
             for month in step:

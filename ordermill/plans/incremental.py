@@ -86,7 +86,7 @@ class IncrementalFact:
             if not changes.isEmpty():
                 touched.append(having_key(stored, changes, key))
         if months:
-            touched.append(marts.with_month(self._current(ORDERS)).where(marts.in_months(months)))
+            touched.append(self._current(ORDERS).where(marts.placed_in(months)))
         return stack(rows.select("order_id") for rows in touched).distinct()
 
     def _current_lines(self, order_ids: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -169,7 +170,20 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH, month_key("order_timestamp"))
 
 
+def placed_in(months: Collection[Month]) -> Column:
+    """Whether an order is of one of `months`, as ranges of time that reach the Parquet scan."""
+    placed_at, condition = F.col("order_timestamp"), F.lit(False)
+    for month in months:
+        if month is None:
+            condition |= placed_at.isNull()
+        else:
+            start = wall_clock(date(*divmod(month, 100), 1))
+            condition |= (placed_at >= start) & (placed_at < start + F.expr("INTERVAL 1 MONTH"))
+    return condition
+
+
 def in_months(months: Collection[Month]) -> Column:
+    """Whether a stored line lies in the partition of one of `months`."""
     listed = F.col(MONTH).isin([month for month in months if month is not None])
     return listed | F.isnull(MONTH) if None in months else listed
 

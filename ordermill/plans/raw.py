@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import not_null
 from ordermill.operators.changes import latest_by_key
 from ordermill.operators.concurrent import map_concurrently
 from ordermill.operators.joins import stack
@@ -21,20 +24,22 @@ LOADED, REPEATED_KEY = "loaded", "repeated_key"
 REASON = "rejected_for"
 
 
-def validate(extract: DataFrame, table: Table) -> DataFrame:
-    """The extract with `rejected_for`, which is null for the rows that fit the declared schema.
+def validate(extract: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """Split an extract into the rows that fit the declared schema and the rejected ones.
 
     Columns are matched by name. A row is rejected for its first column that is null although
-    required, or that does not convert to its type.
+    required, or that does not convert to its type. Both parts keep the values as delivered.
     """
     missing = [name for name in table.columns if name not in extract.columns]
     if missing:
         raise ValueError(f"The extract of {table.name} lacks {', '.join(missing)}")
-    faults = []
-    for name, value in _typed(table).items():
-        is_needed = F.col(name).isNotNull() if name in table.optional else F.lit(True)
-        faults.append(F.when(value.isNull() & is_needed, name))
-    return extract.withColumn(REASON, F.coalesce(*faults))
+    faults = {
+        name: value.isNull() & not_null(name) if name in table.optional else value.isNull()
+        for name, value in _typed(table).items()
+    }
+    is_faulty = reduce(or_, faults.values())
+    reason = F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
+    return extract.where(~is_faulty), extract.where(is_faulty).withColumn(REASON, reason)
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
@@ -50,9 +55,21 @@ def land_tables(warehouse: Warehouse, extracts: Mapping[Table, DataFrame]) -> di
     missing table is created empty. Afterwards SQL knows the tables as `raw.<table>`.
     """
     validated = {table: validate(extract, table) for table, extract in extracts.items()}
-    actions = map_concurrently(
-        warehouse.spark, lambda table: _land(warehouse, table, validated[table]), validated
-    )
+
+    def land(table: Table) -> str:
+        is_empty, repeats_keys = _inspect(extracts[table], table)
+        if is_empty and warehouse.exists(RAW, table.name):
+            logger.warning("The extract of %s is empty; its stored rows are kept", table.name)
+            return SKIPPED
+        accepted, rejected = validated[table]
+        if repeats_keys:
+            accepted, surplus = _one_per_key(accepted, table)
+            rejected = rejected.unionByName(surplus)
+        warehouse.replace(QUARANTINE, table.name, rejected)
+        warehouse.replace(RAW, table.name, conform(accepted, table))
+        return SKIPPED if is_empty else REPLACED
+
+    actions = map_concurrently(warehouse.spark, land, validated)
     for table in validated:
         warehouse.register(RAW, table.name, table.schema)
     return dict(zip(validated, actions))
@@ -85,23 +102,22 @@ def load_report(warehouse: Warehouse, actions: Mapping[Table, str]) -> DataFrame
     )
 
 
-def _land(warehouse: Warehouse, table: Table, rows: DataFrame) -> str:
-    accepted, rejected = rows.where(F.isnull(REASON)), rows.where(F.isnotnull(REASON))
-    key = _typed(table)[table.key].alias("_key")
-    # Looking for repeats shuffles the key alone; whole rows are shuffled only if there are any.
-    copies = rows.groupBy(key).agg(F.count_if(F.isnull(REASON)).alias("copies"))
+def _inspect(extract: DataFrame, table: Table) -> tuple[bool, bool]:
+    """Whether the extract is empty, and whether it repeats a key.
+
+    This reads and shuffles the key alone, and mostly spares a shuffle of the whole rows.
+    """
+    key = _typed(table)[table.key]
+    copies = extract.groupBy(key).agg(F.count(key).alias("copies"))
     most_copies = copies.agg(F.max("copies")).first()[0]
-    is_empty = most_copies is None
-    if is_empty and warehouse.exists(RAW, table.name):
-        logger.warning("The extract of %s is empty; its stored rows are kept", table.name)
-        return SKIPPED
-    if not is_empty and most_copies > 1:
-        kept = latest_by_key(accepted.select("*", key), ["_key"], order_by=[]).drop("_key")
-        surplus = accepted.exceptAll(kept).withColumn(REASON, F.lit(REPEATED_KEY))
-        accepted, rejected = kept, rejected.unionByName(surplus)
-    warehouse.replace(QUARANTINE, table.name, rejected)
-    warehouse.replace(RAW, table.name, conform(accepted, table))
-    return SKIPPED if is_empty else REPLACED
+    return most_copies is None, (most_copies or 0) > 1
+
+
+def _one_per_key(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """One row of each key, the same on every run, and all others as rejected rows."""
+    keyed = rows.withColumn("_key", _typed(table)[table.key])
+    kept = latest_by_key(keyed, ["_key"], order_by=[]).drop("_key")
+    return kept, rows.exceptAll(kept).withColumn(REASON, F.lit(REPEATED_KEY))
 
 
 def _typed(table: Table) -> dict[str, Column]:

@@ -99,3 +99,10 @@ def test_splitting_the_lists_of_best_sellers_loses_few_neighbours(spark, tmp_pat
     source = write_extracts(tmp_path, tables_with_baskets(tastes + [range(6)] * 700))
     rows = jobs.similar_buyers(spark, source).collect()
     assert share_found(rows, exact_similarities(source), within=0.1) >= 0.97
+
+
+def test_copies_of_a_large_taste_find_each_other(spark, tmp_path):
+    tastes = [range(300)] * 150 + [range(100, 300), range(1_000, 1_300)]
+    source = write_extracts(tmp_path, tables_with_baskets(tastes))
+    rows = jobs.similar_buyers(spark, source).collect()
+    assert share_found(rows, exact_similarities(source), within=0) == 1
