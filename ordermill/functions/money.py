@@ -22,16 +22,15 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 2) -> Column:
     """The exact quotient of two amounts or counts, rounded half to even; null when dividing by 0.
 
-    Ties such as an odd number of cents over two orders are common, and floating point would
-    settle them by accident. The remainder of a whole division settles them here.
+    Ties such as an odd number of cents over two orders are common, and a quotient of doubles would
+    settle them by accident. So both sides are made whole numbers and the even part of the quotient
+    is divided out. What remains is below 2, where a double holds every tie exactly.
     """
     scale = 10**places
-    top, bottom = wide(numerator) * scale, F.nullif(wide(denominator), F.lit(0))
-    whole = F.call_function("div", F.abs(top), F.abs(bottom))
-    past_half = 2 * F.abs(top % bottom) - F.abs(bottom)
-    goes_up = (past_half > 0) | ((past_half == 0) & (whole % 2 == 1))
-    sign = F.when((top < 0) == (bottom < 0), 1).otherwise(-1)
-    return sign * (whole + goes_up.cast("long")) / scale
+    top, bottom = wide(numerator) * (100 * scale), wide(denominator) * 100
+    even_part = 2 * F.call_function("div", top, 2 * bottom)
+    remainder = (top % (2 * bottom)).cast("double") / bottom
+    return F.when(bottom != 0, (even_part + F.rint(remainder)) / scale)
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
