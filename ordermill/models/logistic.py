@@ -67,15 +67,11 @@ def fit_logit(
 def tally(outcome: ColumnOrName) -> Column:
     """An aggregate: the `hits` among the `trials` of a yes-or-no outcome; null is no trial."""
     hits = F.count_if(as_column(outcome).cast("boolean"))
-    return make_tally(hits, F.count(outcome))
-
-
-def make_tally(hits: Column, trials: Column) -> Column:
-    return F.struct(hits.alias("hits"), trials.alias("trials"))
+    return F.struct(hits.alias("hits"), F.count(outcome).alias("trials"))
 
 
 def sum_tallies(name: str) -> Column:
-    return make_tally(F.sum(f"{name}.hits"), F.sum(f"{name}.trials"))
+    return F.struct([F.sum(f"{name}.{part}").alias(part) for part in ("hits", "trials")])
 
 
 def overall_rate(name: str) -> Column:

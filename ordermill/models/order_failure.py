@@ -10,15 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.columns import flag, not_null
 from ordermill.functions.orders import is_completed, is_failed
 from ordermill.metrics.sales import with_category, with_channel
-from ordermill.models.logistic import (
-    Features,
-    Logit,
-    excess_rate,
-    fit_logit,
-    make_tally,
-    overall_rate,
-    tally,
-)
+from ordermill.models.logistic import Features, Logit, excess_rate, fit_logit, tally
 from ordermill.operators.joins import lookup
 from ordermill.scratch import materialize_table
 from ordermill.sources.warehouse import MODELS, Warehouse
@@ -34,8 +26,13 @@ FACTORS = {
 }
 
 _CAUTION = 25
+
+# An order must not be described by rates that include its own outcome. So orders are dealt into
+# folds, and a level has one tally that leaves out each fold, and a last one that leaves out none.
+_FOLDS = 5
+
 _RATES, _COEFFICIENTS = "order_failure/rates", "order_failure/coefficients"
-_RATES_SCHEMA = "level bigint, failures struct<hits: bigint, trials: bigint>, factor string"
+_RATES_SCHEMA = "level bigint, failures array<struct<hits: bigint, trials: bigint>>, factor string"
 
 
 def settled(orders: DataFrame) -> DataFrame:
@@ -63,18 +60,22 @@ class FailureModel:
     def train(cls, warehouse: Warehouse, orders: DataFrame) -> FailureModel:
         """Learn from settled `at_checkout` orders, and save the model in place of the last one."""
         level_columns = {name: F.col(f"{name}_level") for name in FACTORS}
-        orders = materialize_table(orders.select("failed", *level_columns.values()))
+        fold = F.pmod(F.hash("order_id"), F.lit(_FOLDS)).alias("fold")
+        orders = materialize_table(orders.select("failed", fold, *level_columns.values()))
+        tallies = [
+            tally(F.when(F.col("fold") != left_out, F.col("failed")))
+            for left_out in range(_FOLDS + 1)
+        ]
         rates = (
             orders.withColumns(level_columns)
-            .unpivot("failed", list(FACTORS), "factor", "level")
+            .unpivot(["failed", "fold"], list(FACTORS), "factor", "level")
             .groupBy("factor", "level")
-            .agg(tally("failed").alias("failures"))
+            .agg(F.array(tallies).alias("failures"))
         )
         rates = warehouse.replace(MODELS, _RATES, rates, partition_by="factor")
-        base_rate = rates.select(overall_rate("failures")).first()[0]
-        # Each order is taken out of its own rates, or a user's only order would predict itself.
-        features = _features(base_rate, own_orders=F.lit(1), own_failures=F.col("failed"))
-        logit = fit_logit(_with_rates(orders, rates), features, F.col("failed"))
+        base_rate = orders.agg(F.avg("failed")).first()[0] or 0.0
+        examples = _with_rates(orders, rates, left_out=F.col("fold"))
+        logit = fit_logit(examples, _features(base_rate), F.col("failed"))
         coefficients = warehouse.spark.range(1, numPartitions=1).select(
             F.lit(base_rate).alias("base_rate"),
             F.lit(logit.intercept).alias("intercept"),
@@ -94,28 +95,25 @@ class FailureModel:
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add the `probability` of failure to `at_checkout` orders; unseen levels are average."""
-        features = _features(self.base_rate, own_orders=F.lit(0), own_failures=F.lit(0))
-        probability = self.logit.probability(features).alias("probability")
-        return _with_rates(orders, self.rates).select(*orders.columns, probability)
+        rated = _with_rates(orders, self.rates, left_out=F.lit(_FOLDS))
+        probability = self.logit.probability(_features(self.base_rate))
+        return rated.select(*orders.columns, probability.alias("probability"))
 
 
-def _with_rates(orders: DataFrame, rates: DataFrame) -> DataFrame:
+def _with_rates(orders: DataFrame, rates: DataFrame, left_out: Column) -> DataFrame:
+    """Add the tally of each of an order's levels, without the fold `left_out`."""
     for name in FACTORS:
+        level, failures = f"{name}_level", f"{name}_failures"
         of_factor = rates.where(F.col("factor") == name).select("level", "failures")
-        level = f"{name}_level"
-        orders = lookup(orders, of_factor.toDF(level, f"{name}_failures"), level)
+        orders = lookup(orders, of_factor.toDF(level, failures), level)
+        orders = orders.withColumn(failures, F.col(failures)[left_out])
     return orders
 
 
-def _features(base_rate: float, own_orders: Column, own_failures: Column) -> Features:
+def _features(base_rate: float) -> Features:
     """Each factor's rate as a logarithm of its ratio to the base rate, which suits log odds."""
-    features = {}
-    for name in FACTORS:
-        failures = F.col(f"{name}_failures")
-        of_others = make_tally(failures["hits"] - own_failures, failures["trials"] - own_orders)
-        excess = excess_rate(of_others, base_rate, _CAUTION)
-        features[_risk(name)] = F.log1p(excess / (base_rate or 1))
-    return features
+    excess = {name: excess_rate(f"{name}_failures", base_rate, _CAUTION) for name in FACTORS}
+    return {_risk(name): F.log1p(rate / (base_rate or 1)) for name, rate in excess.items()}
 
 
 def _risk(factor: str) -> str:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from datetime import datetime
+from math import comb
 
 import numpy as np
 import pytest
@@ -176,6 +177,40 @@ def test_permutation_p_values_agree_with_plain_shuffling(spark, medium):
         assert p_value == pytest.approx(np.mean(abs(differences) >= abs(mean_diff)), abs=0.045)
 
 
+@pytest.fixture(scope="module")
+def two_amounts(tmp_path_factory) -> str:
+    """60 buyers per arm who spent 0.10 or nothing; 30 in control and 38 in treatment spent it."""
+    variants = ["control"] * 60 + ["treatment"] * 60 + [None, ""]
+    spenders = {*range(30), *range(60, 98), 120, 121}
+    tables = {**experiment_of(variants), **tables_with_baskets([[None]] * 123)}
+    tables[ORDERS] = [
+        order(user, user=user, total="0.10" if user in spenders else None) for user in range(122)
+    ]
+    tables[ORDERS].append(order(122, user=0, at=None, total=1_000))
+    return write_extracts(tmp_path_factory.mktemp("two_amounts"), tables)
+
+
+def test_the_p_value_is_that_of_all_possible_deals(spark, two_amounts):
+    as_extreme = sum(comb(68, k) * comb(52, 60 - k) for k in range(61) if abs(k - 34) >= 4)
+    (row,) = jobs.permutation_spend_test(spark, two_amounts).collect()
+    assert row.p_value == pytest.approx(as_extreme / comb(120, 60), abs=0.03)
+
+
+def test_the_interval_is_that_of_all_possible_resamples(spark, two_amounts):
+    def chance(spenders: int, share: float) -> float:
+        return comb(60, spenders) * share**spenders * (1 - share) ** (60 - spenders)
+
+    outcomes = [(control, treatment) for control in range(1, 61) for treatment in range(61)]
+    low, high = np.percentile(
+        [100 * (treatment / control - 1) for control, treatment in outcomes],
+        [2.5, 97.5],
+        weights=[chance(control, 0.5) * chance(other, 38 / 60) for control, other in outcomes],
+        method="inverted_cdf",
+    )
+    (row,) = jobs.bootstrap_lift_interval(spark, two_amounts).collect()
+    assert (row.ci_low, row.ci_high) == pytest.approx((low, high), abs=0.05 * (high - low))
+
+
 def test_deals_that_tie_count_as_extreme(spark, tmp_path):
     variants = ["control", "treatment"] * 20 + ["too_few"] * 19
     tables = {**experiment_of(variants), ORDERS: [order(1, user=1, total="0.10")]}

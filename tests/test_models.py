@@ -53,6 +53,40 @@ def test_recommendations_are_untried_and_beat_the_best_sellers(spark, medium):
     assert hits > 1.1 * best_seller_hits
 
 
+def test_recommendations_equal_scoring_the_whole_catalogue(spark, awkward):
+    statement = """
+        WITH history AS (
+            SELECT user_id, product_id, restaurant_id,
+                   sum(pow(0.5, epoch(TIMESTAMP '2024-06-01' - order_timestamp) / 86400 / 120))
+                       AS weight
+            FROM ${sold_lines}
+            WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND order_timestamp < '2024-06-01'
+            GROUP BY ALL
+        ), homes AS (
+            SELECT product_id, restaurant_id, sum(count(*)) OVER (PARTITION BY product_id) AS buyers
+            FROM history
+            GROUP BY product_id, restaurant_id
+            QUALIFY row_number() OVER (
+                PARTITION BY product_id ORDER BY count(*) DESC, restaurant_id DESC
+            ) = 1
+        ), shares AS (
+            SELECT *, buyers / sum(buyers) OVER (PARTITION BY restaurant_id) AS at_home,
+                   buyers / sum(buyers) OVER () AS overall
+            FROM homes
+        ), visits AS (
+            SELECT user_id, restaurant_id, sum(weight) AS weight FROM history GROUP BY ALL
+        )
+        SELECT (user_id, product_id), greatest(weight * at_home, 0.1 * overall) AS score
+        FROM (SELECT DISTINCT user_id FROM history) CROSS JOIN shares
+        LEFT JOIN visits USING (user_id, restaurant_id)
+        ANTI JOIN history USING (user_id, product_id)
+        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) <= 5
+    """
+    offers = jobs.carousel_recommendations(spark, awkward).collect()
+    scores = {(offer.user_id, offer.product_id): offer.score for offer in offers}
+    assert scores == pytest.approx(dict(sql_rows(awkward, statement)), rel=1e-5)
+
+
 def test_a_user_who_has_tried_nearly_everything_gets_what_is_left(spark, tmp_path):
     source = write_extracts(tmp_path, tables_with_baskets([range(2_500), [0, 9_001, 9_002]]))
     offers = jobs.carousel_recommendations(spark, source).select("user_id", "product_id")

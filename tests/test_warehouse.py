@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import amounts_as_double
 from ordermill.plans import marts, raw, refresh
+from ordermill.plans.jobs import custom_model_run
 from ordermill.plans.sql_models import EXAMPLE_MODELS, ModelError, apply_models, modelled_relations
 from ordermill.reports.standard import FACT_REPORTS
 from ordermill.sources.extracts import Extracts
@@ -140,10 +141,10 @@ def test_reports_on_the_fact_equal_those_on_the_sources(with_fact, awkward, name
     assert_matches_sql(amounts_as_double(report), awkward, definition(name))
 
 
-def test_the_example_models_can_be_applied_again(spark, warehouse, small):
-    refresh.load_raw_layer(warehouse, small)
-    for _ in range(2):
-        apply_models(warehouse, EXAMPLE_MODELS)
+def test_the_example_models_can_be_applied_again(spark, tmp_path, awkward):
+    relations = custom_model_run(spark, awkward, str(tmp_path)).collect()
+    assert {row.relation_name for row in relations} >= {"priced_lines", "monthly_discounts"}
+    apply_models(Warehouse(spark, str(tmp_path)), EXAMPLE_MODELS)
     expected = """
         SELECT p.restaurant_id, date_trunc('month', order_timestamp)::DATE,
                sum(quantity * i.price), sum(quantity * (p.price - i.price))
@@ -153,8 +154,7 @@ def test_the_example_models_can_be_applied_again(spark, warehouse, small):
         WHERE status = 'completed'
         GROUP BY ALL
     """
-    discounts = spark.table(warehouse.sql_name(MARTS, "monthly_discounts"))
-    assert_same_rows(discounts.collect(), sql_rows(small, expected))
+    assert_same_rows(spark.table("marts.monthly_discounts").collect(), sql_rows(awkward, expected))
 
 
 def test_models_run_in_name_order_up_to_the_first_error(spark, warehouse, tmp_path):
