@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.files import Ledger
+from ordermill.functions.cities import CITY_ALIASES
 from ordermill.functions.columns import sum_or_zero
 from ordermill.operators.joins import having_key
 from ordermill.plans import marts
@@ -36,11 +37,12 @@ class FactBackfill:
         warehouse: Warehouse,
         tables: Mapping[Table, DataFrame],
         experiment: str = MAIN_EXPERIMENT,
+        aliases: Mapping[str, str] = CITY_ALIASES,
         months_per_step: int = MONTHS_PER_STEP,
     ):
         self._warehouse = warehouse
         self._tables = tables
-        self._experiment = experiment
+        self._build_fact = partial(marts.build_fact, experiment=experiment, aliases=aliases)
         self._months_per_step = months_per_step
         # Kept inside the table, so that a full rebuild clears it along with the months.
         self._ledger = Ledger(warehouse.spark, warehouse.path(MARTS, f"{FACT.name}/_backfill"))
@@ -67,8 +69,7 @@ class FactBackfill:
         for start in range(0, len(missing), self._months_per_step):
             step = missing[start : start + self._months_per_step]
             tables = {**self._tables, ORDERS: self._tables[ORDERS].where(marts.placed_in(step))}
-            fact = marts.build_fact(tables, self._experiment)
-            marts.replace_months(self._warehouse, marts.in_storage_order(fact))
+            marts.replace_months(self._warehouse, marts.in_storage_order(self._build_fact(tables)))
             for month in step:
                 self._ledger.record(json.dumps([month, run_no]))
             logger.info("Run %d finished the months %s", run_no, step)

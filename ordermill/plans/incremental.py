@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.files import Ledger
+from ordermill.functions.cities import CITY_ALIASES
 from ordermill.operators.changes import apply_changes
 from ordermill.operators.joins import having_key, lacking_key, lookup, stack
 from ordermill.plans import marts
@@ -34,16 +36,22 @@ class IncrementalFact:
     folder, where a full refresh from newer extracts clears them.
     """
 
-    def __init__(self, warehouse: Warehouse, extracts: Tables, experiment: str = MAIN_EXPERIMENT):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        extracts: Tables,
+        experiment: str = MAIN_EXPERIMENT,
+        aliases: Mapping[str, str] = CITY_ALIASES,
+    ):
         self._warehouse = warehouse
         self._extracts = extracts
-        self._experiment = experiment
+        self._build_fact = partial(marts.build_fact, experiment=experiment, aliases=aliases)
         self._applied = self._ledger("_loads")
 
     def build(self) -> None:
         """Write the fact from the extracts, unless that has been done."""
         if _INITIAL_BUILD not in self._applied:
-            marts.write_fact(self._warehouse, marts.build_fact(self._extracts, self._experiment))
+            marts.write_fact(self._warehouse, self._build_fact(self._extracts))
             self._applied.record(_INITIAL_BUILD)
 
     def apply(self, name: str, changes: Tables) -> set[Month]:
@@ -94,7 +102,7 @@ class IncrementalFact:
         tables = {**self._extracts, USERS: self._current(USERS)}
         for table in (ORDERS, ITEMS):
             tables[table] = lookup(self._current(table), order_ids, "order_id", "left_semi")
-        return marts.with_month(marts.build_fact(tables, self._experiment))
+        return marts.with_month(self._build_fact(tables))
 
     def _rewrite(self, months: set[Month], kept: DataFrame, rebuilt: DataFrame) -> None:
         """Replace `months`. The kept lines pass from file to file without being sorted by range."""

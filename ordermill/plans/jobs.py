@@ -96,10 +96,15 @@ def dim_users(
 
 
 @job
-def dim_users_history(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def dim_users_history(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    aliases: Mapping[str, str] = CITY_ALIASES,
+) -> DataFrame:
     """Rebuild the user dimension with one dated version for each change of city or channel."""
     tables = Extracts(spark, source)
-    history = user_history(tables[USERS], tables[USER_CHANGES])
+    history = user_history(tables[USERS], tables[USER_CHANGES], aliases)
     return Warehouse(spark, warehouse).replace(MARTS, "dim_users_history", history)
 
 
@@ -109,10 +114,11 @@ def fct_order_items(
     source: str,
     warehouse: str | None = None,
     experiment: str = MAIN_EXPERIMENT,
+    aliases: Mapping[str, str] = CITY_ALIASES,
 ) -> DataFrame:
     """Rebuild the wide order-line fact, stored by month."""
-    store = Warehouse(spark, warehouse)
-    marts.write_fact(store, marts.build_fact(Extracts(spark, source).operational(), experiment))
+    tables, store = Extracts(spark, source), Warehouse(spark, warehouse)
+    marts.write_fact(store, marts.build_fact(tables.operational(), experiment, aliases))
     return marts.read_fact(store).drop(marts.MONTH)
 
 
@@ -144,12 +150,17 @@ def fact_backfill(
     source: str,
     warehouse: str | None = None,
     experiment: str = MAIN_EXPERIMENT,
+    aliases: Mapping[str, str] = CITY_ALIASES,
     runs: int = 2,
     months_per_step: int = MONTHS_PER_STEP,
 ) -> DataFrame:
-    """Fill the fact's history, oldest month first, in `runs` runs that each resume the last."""
-    tables = Extracts(spark, source).operational()
-    backfill = FactBackfill(Warehouse(spark, warehouse), tables, experiment, months_per_step)
+    """Fill the fact's history, oldest month first, without ever redoing a finished month.
+
+    The months are shared among `runs` runs. Each stops after its part and the next finds out from
+    the stored record where to go on, as it would after a failure.
+    """
+    tables, store = Extracts(spark, source), Warehouse(spark, warehouse)
+    backfill = FactBackfill(store, tables.operational(), experiment, aliases, months_per_step)
     for run_no in range(1, runs + 1):
         backfill.run(run_no, until=len(backfill.months) * run_no // runs)
     return backfill.report()
@@ -161,10 +172,15 @@ def fact_incremental_refresh(
     source: str,
     warehouse: str | None = None,
     experiment: str = MAIN_EXPERIMENT,
+    aliases: Mapping[str, str] = CITY_ALIASES,
 ) -> DataFrame:
-    """Update the stored fact from the order and line logs, then from the user log."""
+    """Update the stored fact from the order and line logs, then from the user log.
+
+    The first run builds the fact from the extracts; later runs expect the same extracts and longer
+    logs. Rebuild the fact once new extracts arrive.
+    """
     tables, store = Extracts(spark, source), Warehouse(spark, warehouse)
-    fact = IncrementalFact(store, tables.operational(), experiment)
+    fact = IncrementalFact(store, tables.operational(), experiment, aliases)
     for logs in ({ORDERS: ORDER_CHANGES, ITEMS: ITEM_CHANGES}, {USERS: USER_CHANGES}):
         changes = {table: tables[log] for table, log in logs.items()}
         # Logs only grow, so their sizes tell a new load from one that was applied.

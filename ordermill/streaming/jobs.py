@@ -6,8 +6,11 @@ Run again on the same warehouse, each continues from its checkpoint. To keep one
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.functions.cities import CITY_ALIASES
 from ordermill.job import job
 from ordermill.plans.experiment_logs import MAIN_EXPERIMENT
 from ordermill.sources.extracts import Extracts
@@ -38,11 +41,14 @@ def stream_change_landing(
 
 @job
 def stream_dim_users_upsert(
-    spark: SparkSession, source: str, warehouse: str | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    aliases: Mapping[str, str] = CITY_ALIASES,
 ) -> DataFrame:
     """Clean user changes as they arrive and upsert them into the user dimension."""
     tables = Extracts(spark, source)
-    dimension = UserDimension(Warehouse(spark, warehouse), tables[USERS])
+    dimension = UserDimension(Warehouse(spark, warehouse), tables[USERS], aliases)
     return dimension.catch_up(tables.stream(USER_CHANGES))
 
 

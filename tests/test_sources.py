@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill import scratch
-from ordermill.sources import jobs
+from ordermill.plans.raw import load_outcomes
+from ordermill.plans.refresh import load_raw_layer
+from ordermill.sources import jobs, versioned
 from ordermill.sources.jdbc import Database
-from ordermill.sources.schemas import ORDERS
+from ordermill.sources.schemas import OPERATIONAL_TABLES, ORDERS
 from ordermill.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows
 
@@ -51,6 +53,21 @@ def test_a_database_extract_changes_no_value(spark, database, warehouse, monkeyp
     assert jobs.database_extract(spark, warehouse=warehouse.root).collect() == []
 
 
+def test_the_raw_layer_can_be_loaded_straight_from_the_database(database, warehouse):
+    for table in set(OPERATIONAL_TABLES) - {ORDERS}:
+        columns = table.schema.replace("string", "varchar(50)").replace("_ntz", "")
+        database.execute(f"CREATE TABLE {table.name} ({columns})")
+    database.execute(
+        "INSERT INTO app_users VALUES "
+        "(1, '2024-01-01 00:00:00', NULL, 'direct'), (2, '2024-01-01 00:00:00', 'Giza', NULL)"
+    )
+    load_raw_layer(warehouse, database.url)
+    assert_same_rows(
+        load_outcomes(warehouse, OPERATIONAL_TABLES).collect(),
+        [("app_users", "loaded", 1, 1, 1), ("app_users", "acquisition_channel", 1, 2, 2)],
+    )
+
+
 @pytest.mark.parametrize("readers", [1, 4, 7])
 def test_readers_share_the_rows_evenly_despite_gaps_in_the_keys(spark, database, readers):
     keys = [-(2**63), *range(400), *range(10**12, 10**12 + 600, 3), 2**63 - 1]
@@ -100,6 +117,16 @@ def test_upserts_and_removals_survive_snapshots(spark, table):
     ]
 
 
+@pytest.mark.parametrize("most_keys", [0, 100])
+def test_rows_are_matched_with_or_without_a_broadcast(spark, table, monkeypatch, most_keys):
+    monkeypatch.setattr(versioned, "BROADCAST_KEYS", most_keys)
+    table.replace(rows_of(spark, range(9), 0), version=0)
+    table.upsert(rows_of(spark, range(4, 9), 1), version=1)
+    wanted = spark.range(2, 20, 5).toDF("key")
+    assert sorted(table.matching(wanted.union(wanted)).collect()) == [(2, 0), (7, 1)]
+    assert sorted(table.matching(wanted, before=1).collect()) == [(2, 0), (7, 0)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was_and_a_replay_adds_nothing(spark, table):
     table.replace(rows_of(spark, range(2), 0), version=0)
     with pytest.raises(Exception, match="lost"):

@@ -85,7 +85,7 @@ def test_a_second_refresh_completes_one_that_stopped(spark, warehouse, small, aw
     assert_matches_sql(totals, awkward, definition("warehouse_refresh"))
 
 
-def test_someone_elses_table_is_never_dropped(spark, warehouse):
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
     warehouse.create_database(RAW)
     spark.range(3).write.saveAsTable(warehouse.sql_name(RAW, "theirs"))
     with pytest.raises(ValueError, match="already exists"):
