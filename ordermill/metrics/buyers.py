@@ -179,7 +179,7 @@ def order_sequence(purchases: DataFrame) -> DataFrame:
     rows = purchases.select("order_id", "user_id", "restaurant_id", "order_timestamp", "total")
     history = OrderedGroups.of(rows, ["user_id"], ["order_timestamp", "order_id"])
     first_visits = (
-        history.rows.groupBy("user_id", "restaurant_id")
+        rows.groupBy("user_id", "restaurant_id")
         .agg(F.min(F.struct("order_timestamp", "order_id")).alias("first"))
         .select("first.order_id", F.lit(True).alias("is_first_visit"))
     )

@@ -102,13 +102,15 @@ class OrderedGroups:
             .sortWithinPartitions(*ordering)
             .withColumn(_POSITION, F.monotonically_increasing_id())
         )
-        sliced = numbered.withColumn(_SLICE, F.shiftright(_POSITION, _ROW_BITS))
+        sliced = numbered.withColumn(_SLICE, F.shiftright(_POSITION, _ROW_BITS).cast("int"))
+        # Each slice moves as one sorted block to a task of its own; hashing would mix them again.
+        apart = sliced.repartitionById(max(numbered.rdd.getNumPartitions(), 1), _SLICE)
         if not keys:
-            return cls((), sliced, sliced)
+            return cls((), apart, sliced)
         # A group that crosses a cut opens some slice, so there is at most one for each slice.
-        openers = sliced.where(F.col(_POSITION) == F.shiftleft(_SLICE, _ROW_BITS)).select(*keys)
+        openers = sliced.where(F.col(_POSITION).bitwiseAND(2**_ROW_BITS - 1) == 0).select(*keys)
         at_cuts = join_with_nulls(sliced, F.broadcast(openers), keys, "left_semi")
-        return cls(tuple(keys), sliced, at_cuts)
+        return cls(tuple(keys), apart, at_cuts)
 
     @property
     def rows(self) -> DataFrame:

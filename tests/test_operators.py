@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -58,10 +59,19 @@ def test_a_filter_may_empty_whole_slices(skewed, many_tasks):
     assert_same_rows(groups.scan(before=ordered.previous("id")).rows.collect(), expected.collect())
 
 
-def test_a_hot_group_is_scanned_by_several_tasks(skewed, many_tasks):
+def test_a_hot_group_is_scanned_by_several_tasks_of_like_size(skewed, many_tasks):
     rows = ordered.OrderedGroups.of(skewed, ["key"], ["id"]).scan(n=ordered.row_number()).rows
     tasks = rows.select("key", "n", F.spark_partition_id().alias("task")).collect()
-    assert len({row.task for row in tasks if row.key == 1}) > 1
+    assert len({row.task for row in tasks if row.key == 1}) >= 4
+    assert max(Counter(row.task for row in tasks).values()) < len(tasks) / 5
+
+
+def test_a_scan_comes_out_the_same_after_its_shuffles_are_lost(spark, skewed, many_tasks):
+    rows = ordered.OrderedGroups.of(skewed, ["key"], ["id"]).scan(n=ordered.row_number()).rows
+    before = rows.collect()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows(rows.collect(), before)
 
 
 def test_a_hot_key_is_split_although_aggregates_on_it_surround_the_join(spark, settings):
