@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import ColumnOrName, as_column, flag, not_null, or_zero
+from ordermill.functions.columns import ColumnOrName, as_column, not_null, or_zero
 from ordermill.functions.orders import CANCELLED, has_status, is_completed
 from ordermill.operators.joins import lookup
 from ordermill.plans.experiment_logs import (
@@ -28,13 +28,8 @@ def participants(
     assignments: DataFrame, exposures: DataFrame, experiment: str | None = None
 ) -> DataFrame:
     """Enrolled users with their first exposure, if they had one."""
-    exposed = first_exposures(exposures, experiment)
-    return enrolments(assignments, experiment).join(exposed, PARTICIPANT, "left")
-
-
-def is_exposed() -> Column:
-    """1 for an order placed at or after its user's first exposure, in any variant; else 0."""
-    return flag(F.col("exposed_at") <= F.col("order_timestamp"))
+    viewers = first_exposures(exposures, experiment)
+    return enrolments(assignments, experiment).join(viewers, PARTICIPANT, "left")
 
 
 def enrolled_orders(orders: DataFrame, users: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ FACTORS = {
     "audience": "struct(acquisition_channel, restaurant_category)",
 }
 
+# The orders that it takes for a level's own rate to count as much as the base rate.
 _CAUTION = 25
 
 # An order must not be described by rates that include its own outcome. So orders are dealt into

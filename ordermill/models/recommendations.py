@@ -88,6 +88,6 @@ def _places_to_look(history: DataFrame, placements: DataFrame, slots: int) -> Da
     # A shared account has tried much of the catalogue, so ranks are listed a page per row.
     pages = shelves.withColumn("top", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PAGE))))
     ranks = F.sequence("top", F.least(F.col("top") + _PAGE - 1, "depth"))
-    return pages.repartition("user_id", "top").select(
+    return pages.repartition("user_id", "shelf", "top").select(
         "user_id", "shelf", "weight", F.explode(ranks).alias("rank")
     )

@@ -18,6 +18,7 @@ ARMS = (CONTROL, TREATMENT)
 # The platforms that are told apart from the most common one.
 OTHER_PLATFORMS = ("ios", "web", "phone")
 
+# The orders that it takes for a user's or a channel's own rate to count as much as the average.
 _USER_CAUTION = 6
 _CHANNEL_CAUTION = 100
 
