@@ -5,41 +5,113 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.chat import ChatTemplate, format_conversations
+from ordermill.llm.decontamination import find_items, flag_contaminated
+from ordermill.llm.embeddings import similar_vector_groups
 from ordermill.llm.language import fit_languages
+from ordermill.llm.language_model import fit_language_model
+from ordermill.llm.near_duplicates import near_duplicate_groups
 from ordermill.llm.packing import cut_pieces, pack
 from ordermill.llm.sampling import in_fold
 from ordermill.llm.tokens import Vocabulary, count_tokens
+from ordermill.llm.toxicity import fit_toxicity
+from ordermill.llm.warc import index_pages, read_archives, write_archives
+from ordermill.scratch import new_folder
+
+PACKING_TOKENIZER, SEQUENCE_TOKENS = "word_bpe_49k.json", 2048
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{table}.parquet")
 
 
-def token_counts(
-    spark: SparkSession, source: str, tokenizer: str = "byte_bpe_50k.json", limit: int = 1024
-) -> DataFrame:
-    """Count the bytes and tokens of every document, and flag those over a limit."""
-    return count_tokens(read_table(spark, source, "documents"), Vocabulary.load(tokenizer), limit)
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity, having learned from four fifths of the labels."""
+    docs, held_out = read_table(spark, source, "documents"), in_fold(5, 0)
+    model = fit_toxicity(docs, read_table(spark, source, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Say for every document whether it holds benchmark items, and how many."""
+    docs = read_table(spark, source, "documents")
+    return flag_contaminated(docs, find_items(docs, read_table(spark, source, "benchmark")))
 
 
 def packed_sequences(
-    spark: SparkSession, source: str, tokenizer: str = "word_bpe_49k.json", capacity: int = 2048
+    spark: SparkSession,
+    source: str,
+    tokenizer: str = PACKING_TOKENIZER,
+    capacity: int = SEQUENCE_TOKENS,
 ) -> DataFrame:
     """Give every piece of every document its place in a training sequence."""
     return packing_manifest(read_table(spark, source, "documents"), tokenizer, capacity)
 
 
 def packing_manifest(
-    docs: DataFrame, tokenizer: str = "word_bpe_49k.json", capacity: int = 2048
+    docs: DataFrame, tokenizer: str = PACKING_TOKENIZER, capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:
     """The packed pieces of `docs`, with a checksum in place of their token ids."""
     pieces = cut_pieces(docs, Vocabulary.load(tokenizer), capacity, end_id=0)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def archived_pages(spark: SparkSession, source: str, archive: str | None = None) -> DataFrame:
+    """Store the pages as web archives in a new folder, and list what can be read back from it."""
+    archive = archive or new_folder(spark)
+    write_archives(read_table(spark, source, "pages"), archive)
+    return index_pages(read_archives(spark, archive))
+
+
+def token_counts(
+    spark: SparkSession, source: str, tokenizer: str = "byte_bpe_50k.json", limit: int = 1024
+) -> DataFrame:
+    """Count the bytes and tokens of every document, and flag those over a limit."""
+    return count_tokens(read_table(spark, source, "documents"), Vocabulary.load(tokenizer), limit)
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Predict every document's language, having learned from four fifths of the documents."""
     docs, held_out = read_table(spark, source, "documents"), in_fold(5, 0)
     model = fit_languages(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), model.predict("text").alias("found"))
     return found.select("doc_id", "held_out", "found.*").withColumnRenamed("lang", "lang_pred")
+
+
+def duplicate_documents(
+    spark: SparkSession, source: str, shingle_words: int = 3, threshold: float = 0.85
+) -> DataFrame:
+    """Group the documents that are copies or near copies, and pick the one to keep of each."""
+    return near_duplicate_groups(read_table(spark, source, "documents"), shingle_words, threshold)
+
+
+def chat_transcripts(spark: SparkSession, source: str) -> DataFrame:
+    """Format every conversation for training, with its loss mask and any turn out of order."""
+    return format_conversations(read_table(spark, source, "conversations"), ChatTemplate())
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document under a language model learned from six sevenths of the documents."""
+    docs, held_out = read_table(spark, source, "documents"), in_fold(7, 2)
+    scores = fit_language_model(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def duplicate_embeddings(spark: SparkSession, source: str, min_cosine: float = 0.98) -> DataFrame:
+    """Group the embeddings of each label that point the same way, and pick the one to keep."""
+    return similar_vector_groups(read_table(spark, source, "embeddings"), min_cosine)
+
+
+JOBS = (
+    toxicity_scores,
+    benchmark_contamination,
+    packed_sequences,
+    archived_pages,
+    token_counts,
+    document_languages,
+    duplicate_documents,
+    chat_transcripts,
+    language_model_scores,
+    duplicate_embeddings,
+)
