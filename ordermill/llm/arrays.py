@@ -73,15 +73,17 @@ def column_sums(
     return np.array(sums, float)
 
 
-def row_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of each row in ascending order, and their offsets."""
+def row_sets(
+    values: np.ndarray, offsets: np.ndarray, repeats: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
+    """The values of each row in ascending order, each at most `repeats` times, and their offsets."""
     values = values.copy()
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         values[start:end].sort()
-    is_new = np.ones(len(values) + 1, bool)
-    is_new[1:-1] = values[1:] != values[:-1]
-    is_new[offsets] = True
-    kept = np.flatnonzero(is_new[:-1])
+    is_kept = np.ones(len(values), bool)
+    is_kept[repeats:] = values[repeats:] != values[:-repeats]
+    is_kept[ranges(offsets[:-1], np.minimum(np.diff(offsets), repeats))] = True
+    kept = np.flatnonzero(is_kept)
     return values[kept], np.searchsorted(kept, offsets)
 
 

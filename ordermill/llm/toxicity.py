@@ -1,6 +1,6 @@
 """Toxicity scores from a factorization machine over hashed terms (Rendle, 2010).
 
-A text's logit is a bias, plus a weight for each distinct term in it, plus the dot product of the
+A text's logit is a bias, plus a weight for each term in it, plus the dot product of the
 factors of each pair of them. The pairs catch what no sum of weights can, such as a word that is
 an insult only beside the mention of a group. They are divided by the root of the number of terms,
 because two terms that merely share a long text have little to do with each other.
@@ -21,12 +21,15 @@ from ordermill.llm.tasks import map_texts
 from ordermill.llm.words import hashes, letter_words
 
 # A word's first letters are terms too, which carries what was learned over to its other forms.
-_STEM_LENGTHS = (4, 5)
+_STEM_LENGTHS = (3, 5, 7)
+# How often one text can count a term, which keeps common words from outweighing the rest.
+_REPEATS = 3
 
-_STEPS = 300
+_SMOOTHING = 20
+_STEPS = 200
 _TERMS_PER_STEP = 100_000
-_WEIGHT_RATE, _FACTOR_RATE = 0.5, 0.05
-_SPARSITY, _FACTOR_DECAY = 2e-4, 2e-3
+_WEIGHT_RATE, _FACTOR_RATE = 0.1, 0.05
+_SPARSITY, _FACTOR_DECAY = 5e-4, 2e-3
 
 
 @dataclass
@@ -85,14 +88,15 @@ def fit_toxicity(
 
 
 def _terms(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct buckets of each text's words and stems."""
+    """The buckets of each text's words and stems."""
     words = letter_words(texts)
     forms = [hashes(words.vocabulary)]
     for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
         forms.append(arrays.mix(hashes(stems.dictionary) + length)[stems.indices.to_numpy()])
     by_word = (np.column_stack(forms) % buckets).astype(np.int32)
-    return arrays.row_sets(by_word.take(words.codes, axis=0).ravel(), words.offsets * len(forms))
+    terms = by_word.take(words.codes, axis=0).ravel()
+    return arrays.row_sets(terms, words.offsets * len(forms), _REPEATS)
 
 
 def _pair_scale(offsets: np.ndarray) -> np.ndarray:
@@ -104,13 +108,15 @@ def _descend(
 ) -> ToxicityModel:
     """Minimise the log loss by AdaGrad on mini-batches.
 
-    Weights follow regularised dual averaging (Xiao, 2010), which leaves harmless terms at exactly
-    zero. Otherwise their small errors would add up over a long text.
+    Weights follow regularised dual averaging (Xiao, 2010), with a higher penalty for terms that
+    both classes use alike. That leaves harmless terms at exactly zero; otherwise their small errors
+    would add up over a long text.
     """
     random = np.random.default_rng(0)
     model = ToxicityModel(-1.0, np.zeros(size), random.normal(0, 0.01, (rank, size)).astype("f4"))
     total, energy, factor_energy = np.zeros(size), np.full(size, 1e-4), np.full(size, 1e-4)
     batch_size = min(len(is_toxic), max(64, _TERMS_PER_STEP * len(is_toxic) // (len(terms) + 1)))
+    leaning = _leaning(terms, offsets, is_toxic, size)
     for step in range(1, _STEPS + 1):
         rows = random.choice(len(is_toxic), batch_size, replace=False)
         batch, starts = arrays.take_rows(terms, offsets, rows)
@@ -121,7 +127,7 @@ def _descend(
         slope, own, *pulls = arrays.column_sums(batch, starts, by_text, size)
 
         model.bias -= _WEIGHT_RATE * errors.sum()
-        total += slope
+        total += leaning * slope
         energy += slope**2
         excess = total - np.clip(total, -_SPARSITY * step, _SPARSITY * step)
         model.weights = -_WEIGHT_RATE * excess / np.sqrt(energy)
@@ -131,3 +137,11 @@ def _descend(
         rates = (_FACTOR_RATE / np.sqrt(factor_energy)).astype("f4")
         model.factors = (model.factors - rates * slopes) / (1 + rates * _FACTOR_DECAY)
     return model
+
+
+def _leaning(terms: np.ndarray, offsets: np.ndarray, is_toxic: np.ndarray, size: int) -> np.ndarray:
+    """How unevenly each term is used by the two classes, as the size of a smoothed log ratio."""
+    uses = arrays.column_sums(terms, offsets, np.array([is_toxic, ~is_toxic]), size)
+    shares = (uses.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
+    toxic, harmless = np.log(uses / shares + _SMOOTHING)
+    return np.abs(toxic - harmless)
