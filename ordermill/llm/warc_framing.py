@@ -30,7 +30,7 @@ def split_records(content: bytes) -> Iterator[tuple[str, bytes | None]]:
     """
     stream = io.BytesIO(content)
     if content.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     lines: list[bytes] = []
     try:
         for line in stream:

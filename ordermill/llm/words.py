@@ -31,7 +31,7 @@ def letter_words(texts: pa.Array) -> Words:
     spaced = spaced_words(texts)
     inner = _split(
         pc.utf8_lower(spaced.vocabulary),
-        lambda words: pc.split_pattern_regex(words, r"[^\pL\pM]+"),
+        lambda words: pc.split_pattern_regex(words, r"(?:^\pM|[^\pL\pM])\PL*"),
     )
     codes, offsets = take_rows(inner.codes, inner.offsets, spaced.codes)
     return Words(inner.vocabulary, codes, offsets[spaced.offsets])
