@@ -24,10 +24,9 @@ ALL_TABLES = (
 def run_sql(source: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement, which may include `${definitions}`."""
     connection = duckdb.connect()
-    for table in ALL_TABLES:
-        path = Path(source) / f"{table.name}.parquet"
+    for path in Path(source).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     result = connection.sql(expand(statement))
     return list(result.columns), result.fetchall()
 
