@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import quote, unquote
 
 from py4j.java_gateway import JavaObject
@@ -25,6 +28,29 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def any_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one data file in `folder`, or None."""
+    file_system, location = locate(spark, folder)
+    if file_system.exists(location):
+        listing = file_system.listStatus(location)
+        for path in (status.getPath() for status in listing):
+            if not path.getName().startswith(("_", ".")):
+                return path.toString()
+    return None
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 class Ledger:
     """A durable set of names. Each is an empty file, so it is recorded either whole or not."""
 
@@ -51,3 +77,35 @@ class Ledger:
 
     def _path(self, name: str) -> str:
         return f"{self._folder}/{self._PREFIX}{quote(name, safe='')}"
+
+
+class Progress:
+    """Which kinds of work have been begun and not ended, as recorded by any process."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        # The marks of one kind are numbered; they alternate between its beginning and its end.
+        self._marks = Ledger(spark, folder)
+
+    def unfinished(self) -> set[str]:
+        return {work for work, marks in self._counts().items() if marks % 2}
+
+    def was_begun(self, work: str) -> bool:
+        return f"{work} 0" in self._marks
+
+    def begin(self, work: str) -> None:
+        self._marks.record(f"{work} {self._counts()[work] // 2 * 2}")
+
+    def end(self, *kinds: str) -> None:
+        for work, marks in self._counts().items():
+            if work in kinds and marks % 2:
+                self._marks.record(f"{work} {marks}")
+
+    @contextmanager
+    def during(self, work: str) -> Iterator[None]:
+        """If the block fails, `work` stays unfinished."""
+        self.begin(work)
+        yield
+        self.end(work)
+
+    def _counts(self) -> Counter:
+        return Counter(name.rpartition(" ")[0] for name in self._marks.names())
