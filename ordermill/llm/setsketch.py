@@ -70,10 +70,11 @@ class Comparison:
         return (counts * np.log(chances)).sum(axis=0)
 
     def may_reach(self, threshold: float, miss: float) -> np.ndarray:
-        """False where `threshold` is above the estimate and less than `miss` times as likely."""
+        """False where sizes forbid `threshold`, or a lower index is 1 / `miss` times as likely."""
+        sizes_allow = np.minimum(self._u / self._v, self._v / self._u) >= threshold - 1e-9
         estimate = self.estimate()
         ratio = self.log_likelihood(threshold) - self.log_likelihood(estimate)
-        return (estimate >= threshold) | (ratio >= np.log(miss))
+        return sizes_allow & ((estimate >= threshold) | (ratio >= np.log(miss)))
 
 
 def _lower(least: np.ndarray, elements: np.ndarray, sets: np.ndarray) -> None:

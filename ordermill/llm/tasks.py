@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.files import locate
+from ordermill.files import write_bytes
 from ordermill.llm.arrays import balanced_slices
 from ordermill.scratch import new_folder
 
@@ -37,12 +37,7 @@ def ship_package(spark: SparkSession) -> None:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         path = f"{new_folder(spark)}/{package.name}-modules.zip"
-        file_system, location = locate(spark, path)
-        stream = file_system.create(location)
-        try:
-            stream.write(content.getvalue())
-        finally:
-            stream.close()
+        write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _supplied_applications.add(context.applicationId)
 

@@ -54,8 +54,8 @@ def test_counts_and_base_scores_of_odd_long_and_repeated_rows(model, documents):
 
 def test_probabilities_add_up_to_one_after_any_history(model):
     predictor = model.predictor
-    history = predictor.events(np.arange(30), np.array([0, 30]))
-    for place in (0, 1, 29):
+    history = predictor.events(np.arange(20), np.array([0, 20]))
+    for place in (0, 1, 19):
         every_outcome = Events(history.rows[:, [place] * OUTCOMES], np.arange(OUTCOMES))
         chances = np.exp(predictor.maxent.log_probabilities(every_outcome))
         assert chances[predictor.mass > 0].sum() == pytest.approx(1, abs=1e-5)
