@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.baskets.contents import join_within_baskets
 from ordermill.functions.columns import or_zero
 from ordermill.operators.joins import lookup, stack
+from ordermill.operators.ordered import OrderedGroups, row_number
 from ordermill.scratch import materialize_table
 
-# A set of products is kept as 64-bit masks: the id's high bits pick the word, its low six the bit.
+# Products are numbered without gaps, and a set of them is kept as 64-bit masks: a number's high
+# bits pick the word, its low six the bit.
 _WORD_BITS = 6
+_ROWS_PER_SALT = 256
 
 
 def product_centrality(
@@ -23,28 +29,61 @@ def product_centrality(
     2n steps: every product pays its share into the basket, and takes out what the others paid.
     """
     members = baskets.where(F.col("size") > 1)
-    products = materialize_table(
-        members.groupBy("product_id").agg(
-            F.sum("copies").alias("orders"),
-            F.sum(F.col("copies") * (F.col("size") - 1)).alias("link_weight"),
-        )
+    totals = members.groupBy("product_id").agg(
+        F.sum("copies").alias("orders"),
+        F.sum(F.col("copies") * (F.col("size") - 1)).alias("link_weight"),
+        _salts(F.count("*")).alias("salts"),
     )
+    products = OrderedGroups.of(totals, [], ["product_id"]).scan(number=row_number()).rows
+    products = materialize_table(products)
+    members = materialize_table(lookup(members, products.drop("orders", "link_weight"), "product_id"))
     even_share = 1 / max(products.count(), 1)
     scores = products.withColumn("score", F.lit(even_share))
-    score = ((1 - damping) * even_share + damping * F.col("received")).alias("score")
-    for _ in range(iterations):
-        scores = materialize_table(_pass_on(scores, members).select(*products.columns, score))
+    score = (1 - damping) * even_share + damping * F.col("received")
+    with (
+        _laid_out(members, "product_id", F.col("salts")) as by_product,
+        _laid_out(members, "basket_id", _salts(F.col("size"))) as by_basket,
+    ):
+        for _ in range(iterations):
+            scores = _pass_on(scores, by_product, by_basket).withColumn("score", score)
+            scores = materialize_table(scores)
     return _neighbour_counts(members).join(scores.select("product_id", "score"), "product_id")
 
 
-def _pass_on(scores: DataFrame, members: DataFrame) -> DataFrame:
+def _salts(rows: Column) -> Column:
+    return F.ceil(rows / _ROWS_PER_SALT)
+
+
+@contextmanager
+def _laid_out(members: DataFrame, key: str, salts: Column) -> Iterator[DataFrame]:
+    """`members` shuffled once by `key` and `salt`, so that joins on those move only the other side.
+
+    They are cached with their lineage, from which Spark restores what a lost executor held.
+    """
+    salt = F.pmod(F.xxhash64("basket_id", "product_id"), salts).alias("salt")
+    salted = members.select("basket_id", "product_id", "size", "copies", salt)
+    rows = salted.repartition(key, "salt").sortWithinPartitions(key, "salt").persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _pass_on(scores: DataFrame, by_product: DataFrame, by_basket: DataFrame) -> DataFrame:
     """What each product has `received`: the pots of its baskets, less its own payments."""
+
+    def for_each_salt(rows: DataFrame, salts: Column) -> DataFrame:
+        return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
     shares = scores.withColumn("share", F.expr("score / link_weight"))
-    payments = lookup(members, shares, "product_id", "inner")
-    pots = payments.groupBy("basket_id").agg(F.expr("sum(share * copies) AS amount"))
-    takings = lookup(members, pots, "basket_id", "inner")
+    payments = by_product.join(for_each_salt(shares, F.col("salts")), ["product_id", "salt"])
+    pots = payments.groupBy("basket_id", "size").agg(F.expr("sum(share * copies) AS amount"))
+    takings = by_basket.drop("size").join(
+        for_each_salt(pots, _salts(F.col("size"))), ["basket_id", "salt"]
+    )
     own_payments = shares.withColumn("amount", F.expr("-share * orders"))
-    unchanged = [F.max(name).alias(name) for name in ("orders", "link_weight")]
+    unchanged = [F.max(name).alias(name) for name in ("orders", "link_weight", "salts")]
     accounts = stack([takings, own_payments]).groupBy("product_id")
     return accounts.agg(*unchanged, F.sum("amount").alias("received"))
 
@@ -55,8 +94,8 @@ def _neighbour_counts(members: DataFrame) -> DataFrame:
     A product's largest basket counts by its size and is never expanded. Its other baskets are
     united as bit masks, and add the products that the largest lacks.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("product_id", 2**_WORD_BITS))
-    word = F.shiftright("product_id", _WORD_BITS).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("number", 2**_WORD_BITS))
+    word = F.shiftright("number", _WORD_BITS).alias("word")
     words = members.groupBy("basket_id", "size", word).agg(F.bit_or(bit).alias("mask"))
     largest = (
         members.groupBy("product_id")

@@ -1,10 +1,10 @@
 """Buyers with nearly the same taste, which is the set of products that they have bought.
 
-Two similar tastes share one of their rarer products (Chaudhuri et al., "A Primitive Operator for
-Similarity Joins in Data Cleaning", 2006). So a taste is listed under each of its rarer products
-and compared only within those lists. That is exact while a list fits in one block. The list of a
-best seller is split into blocks of alike tastes instead, several times over by different MinHash
-orders, which finds nearly all neighbours in n log n comparisons.
+Every taste, however large, gets a MinHash signature, and tastes that agree on a band of it are
+candidates (Leskovec, Rajaraman and Ullman, "Mining of Massive Datasets", chapter 3). No bucket is
+cut short: a crowded one is spread over tasks. To keep crowds small, equal tastes count once, and
+the search starts with long bands, which only close tastes share. Just the buyers who found no
+close neighbour go on to shorter ones.
 """
 
 from __future__ import annotations
@@ -12,152 +12,102 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.baskets.contents import join_within_baskets
 from ordermill.functions.columns import not_null
-from ordermill.operators.joins import lookup, stack
-from ordermill.operators.ordered import OrderedGroups, row_number
+from ordermill.operators.joins import lacking_key, lookup
 from ordermill.scratch import materialize_table
 
-BLOCK = 64
-SPLITS_PER_DOUBLING = 2
+HASHES = 96
 
-# Larger tastes are never gathered in an array; they are compared product by product.
-LARGE_TASTE = 256
-
-_ENTRY = ["entry", "product_id", "size", "rest_size", "rest"]
+# The chance that a pair shares a band, if it is just as similar as the search asks.
+_RECALL = 0.98
+# The similarity that the first search asks for, and how far below its best a neighbour may be.
+_CLOSE, _GOOD_ENOUGH = 0.8, 0.05
+# Four standard errors of a similarity that is estimated from signatures.
+_MARGIN = 2 / HASHES**0.5
 
 
 def similar_buyers(
-    lines: DataFrame,
-    min_products: int = 5,
-    min_similarity: float = 0.5,
-    block: int = BLOCK,
-    large_taste: int = LARGE_TASTE,
+    lines: DataFrame, min_products: int = 5, min_similarity: float = 0.5
 ) -> DataFrame:
     """For buyers of `min_products` products, the most similar one found at `min_similarity`.
 
     The similarity is the pair's exact Jaccard index: shared products over the products of either.
     """
-    tastes = materialize_table(_tastes(lines, min_products))
-    listings = materialize_table(_listings(tastes, min_similarity, large_taste))
-    matches = _best_matches(_blocks(listings, block), min_similarity)
-    measured = _measure(_candidates(listings, matches), tastes.select("user_id", "product_id"))
-    best = F.max(F.struct("similarity", "neighbour_id")).alias("best")
-    return (
-        measured.where(F.col("similarity") >= min_similarity)
-        .groupBy("user_id")
-        .agg(best)
-        .select("user_id", "best.neighbour_id", "best.similarity")
-    )
-
-
-def _tastes(lines: DataFrame, min_products: int) -> DataFrame:
-    """Each product of each regular buyer, with the `size` and `fingerprint` of their taste."""
     bought = lines.where(not_null("user_id", "product_id")).select("user_id", "product_id")
     bought = materialize_table(bought.distinct())
-    buyers = bought.groupBy("user_id").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("product_id")).alias("fingerprint")
+    buyers = materialize_table(_signatures(bought).where(F.col("products") >= min_products))
+    tastes = materialize_table(
+        buyers.groupBy("taste", "products", "signature").agg(
+            F.min("user_id").alias("user_id"), F.max("user_id").alias("last_user")
+        )
     )
-    return lookup(bought, buyers.where(F.col("size") >= min_products), "user_id", "inner")
-
+    found = _twins(buyers, tastes)
+    for level in sorted({max(_CLOSE, min_similarity), min_similarity}, reverse=True):
+        content = found.where(F.col("similarity") >= _CLOSE - _GOOD_ENOUGH)
+        pairs = _candidates(lacking_key(tastes, content, "user_id"), tastes, level)
+        measured = _measure(_contenders(pairs, tastes, level), bought)
+        found = found.union(materialize_table(measured.where(f"similarity >= {min_similarity}D")))
+    best = F.max(F.struct("similarity", "neighbour_id")).alias("best")
+    return found.groupBy("user_id").agg(best).select("user_id", "best.neighbour_id", "best.similarity")
 
-def _listings(tastes: DataFrame, min_similarity: float, large_taste: int) -> DataFrame:
-    """Each user under every product that could be the rarest one they share with a neighbour.
 
-    In that list only the `rest` can be shared: the product and the user's more popular ones.
-    Users with the same rest and size are interchangeable there, and have the same `entry`. Of a
-    large taste's rest only the size is kept.
-    """
-    popularity = tastes.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    rated = lookup(tastes, materialize_table(popularity), "product_id", "inner")
-    is_small = F.col("size") <= large_taste
-    popular_first = F.sort_array(F.collect_list(F.struct("buyers", "product_id")), asc=False)
-    small = (
-        rated.where(is_small)
-        .groupBy("user_id", "size")
-        .agg(popular_first["product_id"].alias("taste"))
-        .select("*", F.posexplode("taste").alias("place", "product_id"))
-        .withColumn("rest_size", F.col("place") + 1)
-        .withColumn("rest", F.slice("taste", 1, F.col("rest_size")))
-        .withColumn("entry", F.xxhash64("size", "rest"))
-    )
-    in_order = [F.desc("buyers"), F.desc("product_id")]
-    large = (
-        OrderedGroups.of(rated.where(~is_small), ["user_id"], in_order)
-        .scan(rest_size=row_number())
-        .rows.withColumn("entry", F.xxhash64("fingerprint", "product_id"))
+def _signatures(bought: DataFrame) -> DataFrame:
+    """Each buyer's number of `products`, a hash of their `taste`, and its `signature`."""
+    least = ", ".join(f"min(hash({seed}, product_id))" for seed in range(HASHES))
+    return bought.groupBy("user_id").agg(
+        F.count("*").alias("products"),
+        F.bit_xor(F.xxhash64("product_id")).alias("taste"),
+        F.expr(f"array({least})").alias("signature"),
     )
-    can_match = F.col("rest_size") / F.col("size") >= min_similarity
-    return stack([small, large]).where(can_match).select("user_id", *_ENTRY)
 
 
-def _blocks(listings: DataFrame, block: int) -> DataFrame:
-    """The entries of each list, numbered by `split` and `block` into groups of at most `block`."""
-    entries = materialize_table(
-        listings.groupBy(_ENTRY).agg(
-            F.min("user_id").alias("first_user"), F.max("user_id").alias("last_user")
-        )
-    )
-    lengths = entries.groupBy("product_id").agg(F.count("*").alias("length"))
-    long_lists = lengths.where(F.col("length") > block)
-    splits = F.ceil(SPLITS_PER_DOUBLING * F.log2(F.ceil(F.col("length") / block)))
-    min_hashes = F.array_sort(F.transform("rest", lambda product: F.hash("split", product)))
-    shuffled = (
-        lookup(entries, long_lists, "product_id", "inner")
-        .withColumn("split", F.explode(F.sequence(F.lit(0), splits)))
-        .withColumn("signature", F.coalesce(min_hashes, F.array(F.hash("split", "entry"))))
-    )
-    in_order = OrderedGroups.of(shuffled, ["product_id", "split"], ["signature", "size", "entry"])
-    split_lists = in_order.scan(place=row_number()).rows.select(
-        *entries.columns, "split", F.ceil(F.col("place") / block).alias("block")
-    )
-    whole_lists = lookup(entries, long_lists, "product_id", "left_anti")
-    return split_lists.unionByName(whole_lists.withColumns({"split": F.lit(0), "block": F.lit(1)}))
-
-
-def _best_matches(blocks: DataFrame, min_similarity: float) -> DataFrame:
-    """Each entry's best `match` in its blocks, and all matches whose `overlap` is still unknown."""
-    block = ["product_id", "split", "block"]
-    others = blocks.select(*block, F.struct(*blocks.drop(*block).columns).alias("other"))
-    both_sizes = F.col("size") + F.col("other.size")
-    most_shared = F.least("rest_size", "other.rest_size")
-    shared = F.array_size(F.array_intersect("rest", "other.rest"))
-    is_someone_else = (F.col("entry") != F.col("other.entry")) | (
-        F.col("first_user") != F.col("last_user")
-    )
-    match = F.struct("overlap", "other.size", "other.first_user", "other.last_user")
-    return (
-        blocks.join(others, block)
-        .where(is_someone_else & (most_shared / (both_sizes - most_shared) >= min_similarity))
-        .withColumn("overlap", shared / (both_sizes - shared))
-        .groupBy("entry", F.when(F.isnull("overlap"), F.col("other.entry")).alias("unmeasured"))
-        .agg(F.max(match).alias("match"))
-        .where(F.isnull("match.overlap") | (F.col("match.overlap") >= min_similarity))
-        .select("entry", "match")
+def _twins(buyers: DataFrame, tastes: DataFrame) -> DataFrame:
+    """A neighbour of similarity 1 for each buyer whose taste is not theirs alone."""
+    shared = tastes.where("user_id < last_user").withColumnRenamed("user_id", "first_user")
+    return lookup(buyers, shared, ["taste", "products", "signature"], "inner").selectExpr(
+        "user_id", "if(user_id = first_user, last_user, first_user) neighbour_id", "1D similarity"
     )
 
 
-def _candidates(listings: DataFrame, matches: DataFrame) -> DataFrame:
-    """For each user, the best match over all of their lists, and every unmeasured one."""
-    first, last = F.col("match.first_user"), F.col("match.last_user")
-    neighbour = F.when(first == F.col("user_id"), last).otherwise(first)
-    candidate = F.struct(
-        "match.overlap",
-        neighbour.alias("neighbour_id"),
-        (F.col("size") + F.col("match.size")).alias("both_sizes"),
-    )
-    return (
-        lookup(listings, matches, "entry", "inner")
-        .groupBy("user_id", F.when(F.isnull("match.overlap"), neighbour).alias("unmeasured"))
-        .agg(F.max(candidate).alias("candidate"))
-        .select("user_id", "candidate.neighbour_id", "candidate.both_sizes")
+def _candidates(seeking: DataFrame, tastes: DataFrame, level: float) -> DataFrame:
+    """The pairs that share a band, at the longest band that reaches `_RECALL` at `level`."""
+    reaching = (n for n in range(1, HASHES) if (1 - level**n) ** (HASHES // n) <= 1 - _RECALL)
+    length = max(reaching, default=1)
+
+    def banded(rows: DataFrame) -> DataFrame:
+        starts = F.explode(F.lit(list(range(1, HASHES - length + 2, length))))
+        bucket = F.xxhash64(F.slice("signature", F.col("start"), length)).alias("bucket")
+        return rows.withColumn("start", starts).select("user_id", bucket)
+
+    crowds = banded(tastes).groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    seekers, others = (lookup(banded(rows), crowds, "bucket", "inner") for rows in (seeking, tastes))
+    others = others.withColumnRenamed("user_id", "neighbour_id")
+    pairs = join_within_baskets(seekers, others, ["bucket", "size"], "neighbour_id")
+    return pairs.where("user_id != neighbour_id").select("user_id", "neighbour_id").distinct()
+
+
+def _contenders(pairs: DataFrame, tastes: DataFrame, level: float) -> DataFrame:
+    """The pairs whose signatures leave open that they reach `level` and are their user's best."""
+    own = tastes.select("user_id", "products", "signature")
+    other = own.toDF("neighbour_id", "other_products", "other_signature")
+    estimated = lookup(lookup(pairs, own, "user_id"), other, "neighbour_id").selectExpr(
+        "user_id",
+        "neighbour_id",
+        "products + other_products AS both_sizes",
+        f"size(array_intersect(signature, other_signature)) / {HASHES} AS estimate",
     )
+    estimated = materialize_table(estimated.where(F.col("estimate") >= level - _MARGIN))
+    highest = estimated.groupBy("user_id").agg(F.max("estimate").alias("highest"))
+    ranked = lookup(estimated, highest, "user_id")
+    return ranked.where(F.col("estimate") >= F.col("highest") - _MARGIN)
 
 
-def _measure(candidates: DataFrame, bought: DataFrame) -> DataFrame:
-    """The exact `similarity` of each candidate pair, from a count of the products they share."""
+def _measure(pairs: DataFrame, bought: DataFrame) -> DataFrame:
+    """The exact `similarity` of each pair, from a count of the products they share."""
     neighbours_bought = bought.withColumnRenamed("user_id", "neighbour_id")
-    shared = lookup(bought, candidates, "user_id", "inner").join(
+    shared = lookup(bought, pairs, "user_id", "inner").join(
         neighbours_bought, ["neighbour_id", "product_id"], "left_semi"
     )
-    similarity = F.count("*") / (F.col("both_sizes") - F.count("*"))
-    return shared.groupBy(candidates.columns).agg(similarity.alias("similarity"))
+    similarity = F.count("*") / (F.max("both_sizes") - F.count("*"))
+    return shared.groupBy("user_id", "neighbour_id").agg(similarity.alias("similarity"))

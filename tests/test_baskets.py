@@ -56,6 +56,14 @@ def test_centrality_with_baskets_that_span_several_tasks(spark, tmp_path):
     assert_matches_sql(result, source, definition("product_centrality"))
 
 
+def test_centrality_of_large_baskets_with_sparse_ids(spark, tmp_path):
+    ids = [n * 2**48 for n in range(-3_000, 3_000)]
+    source = write_extracts(tmp_path, tables_with_baskets([ids[:4_000], ids[2_000:]]))
+    rows = sorted(jobs.product_centrality(spark, source, iterations=2).collect())
+    assert [row.neighbour_count for row in rows] == [3_999] * 2_000 + [5_999] * 2_000 + [3_999] * 2_000
+    assert sum(row.score for row in rows) == pytest.approx(1)
+
+
 def exact_similarities(source: str) -> dict[tuple[int, int], float]:
     statement = """
         WITH tastes AS (
@@ -82,9 +90,8 @@ def share_found(rows, exact: dict[tuple[int, int], float], within: float) -> flo
     return sum(found.get(user, 0) >= value - within for user, value in best.items()) / len(best)
 
 
-@pytest.mark.parametrize("large_taste", [similarity.LARGE_TASTE, 7])
-def test_short_lists_give_everyone_their_best_neighbour(spark, awkward, large_taste):
-    rows = similarity.similar_buyers(lines_of(spark, awkward), large_taste=large_taste).collect()
+def test_short_lists_give_everyone_their_best_neighbour(spark, awkward):
+    rows = similarity.similar_buyers(lines_of(spark, awkward)).collect()
     assert share_found(rows, exact_similarities(awkward), within=0) == 1
 
 
@@ -93,7 +100,7 @@ def test_neighbours_on_the_sample_tables(spark, medium):
     assert share_found(rows, exact_similarities(medium), within=0.1) >= 0.98
 
 
-def test_splitting_the_lists_of_best_sellers_loses_few_neighbours(spark, tmp_path):
+def test_crowds_around_best_sellers_lose_few_neighbours(spark, tmp_path):
     chance = random.Random(0)
     tastes = [chance.sample(range(22), chance.randint(4, 9)) for _ in range(1_400)]
     source = write_extracts(tmp_path, tables_with_baskets(tastes + [range(6)] * 700))
@@ -106,3 +113,11 @@ def test_copies_of_a_large_taste_find_each_other(spark, tmp_path):
     source = write_extracts(tmp_path, tables_with_baskets(tastes))
     rows = jobs.similar_buyers(spark, source).collect()
     assert share_found(rows, exact_similarities(source), within=0) == 1
+
+
+def test_large_tastes_find_their_neighbour_in_a_crowd(spark, tmp_path):
+    chance = random.Random(0)
+    larger = [chance.sample(range(1_200), 260) for _ in range(200)]
+    source = write_extracts(tmp_path, tables_with_baskets(larger + [t[:250] for t in larger]))
+    rows = jobs.similar_buyers(spark, source).collect()
+    assert_same_rows(rows, [(user, (user + 200) % 400, 250 / 260) for user in range(400)])
