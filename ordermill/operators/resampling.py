@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+from numpy.typing import ArrayLike
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,34 +16,41 @@ from pyspark.sql import functions as F
 VALUES_PER_BLOCK = 256
 MAX_BLOCKS = 1024
 
-# NumPy's hypergeometric sampler takes fewer units than this on either side.
-_EXACT_LIMIT = 10**9
-
-# Given `draws` from two sets of units, how many fall on the first: one count for each resample.
-Split = Callable[[np.random.Generator, int, int, np.ndarray], np.ndarray]
+# Given `draws` from two sets of units, how many fall on the first. The arguments broadcast.
+Split = Callable[[np.random.Generator, ArrayLike, ArrayLike, np.ndarray], np.ndarray]
 
 # Tasks carry these functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def with_replacement(
-    random: np.random.Generator, units: int, others: int, draws: np.ndarray
+    random: np.random.Generator, units: ArrayLike, others: ArrayLike, draws: np.ndarray
 ) -> np.ndarray:
-    return random.binomial(draws, units / (units + others))
+    return random.binomial(draws, units / np.maximum(units + others, 1))
 
 
 def without_replacement(
-    random: np.random.Generator, units: int, others: int, draws: np.ndarray
+    random: np.random.Generator, units: ArrayLike, others: ArrayLike, draws: np.ndarray
 ) -> np.ndarray:
-    if max(units, others) < _EXACT_LIMIT:
-        return random.hypergeometric(units, others, draws)
-    if units > others:
-        return draws - without_replacement(random, others, units, draws)
-    # Among billions of units, a binomial narrowed to the same variance is indistinguishable.
-    chance = draws / (units + others)
-    deviation = random.binomial(units, chance) - units * chance
-    taken = np.rint(units * chance + deviation * math.sqrt(others / (units + others)))
-    return np.clip(taken.astype(np.int64), np.maximum(draws - others, 0), np.minimum(draws, units))
+    """Exact hypergeometric counts for any number of units, in a few rounds.
+
+    Every unit is picked with the same chance. If that yields too few, they are taken and the rest
+    is drawn from the others; if too many, the draw is repeated among them.
+    """
+    shape = draws.shape
+    units, others, draws = (part.ravel() for part in np.broadcast_arrays(units, others, draws))
+    taken, places = np.zeros(len(draws), np.int64), np.arange(len(draws))
+    while len(places):
+        chance = draws / np.maximum(units + others, 1)
+        picked, others_picked = random.binomial(units, chance), random.binomial(others, chance)
+        too_few = picked + others_picked <= draws
+        draws = draws - too_few * (picked + others_picked)
+        units = np.where(too_few, units - picked, picked)
+        others = np.where(too_few, others - others_picked, others_picked)
+        taken[places] += too_few * picked + (others == 0) * draws
+        goes_on = np.flatnonzero((draws > 0) & (units > 0) & (others > 0))
+        units, others, draws, places = (part[goes_on] for part in (units, others, draws, places))
+    return taken.reshape(shape)
 
 
 def resampled_totals(
@@ -91,16 +99,16 @@ def resampled_totals(
 
 
 def _block_totals(task, split: Split, resamples: int) -> np.ndarray:
-    """What one block's values add to each sample."""
-    draws = _block_draws(task, split, resamples)
+    """What one block's values add to each sample. Its draws are halved down to single values."""
+    draws = _block_draws(task, split, resamples)[None]
     random = np.random.default_rng([task.seed, task.place, task.place + 1])
-    totals = np.zeros(resamples, dtype=np.int64)
-    units_after = task.units.sum() - task.units.cumsum()
-    for value, units, others in zip(task.value, task.units, units_after):
-        taken = split(random, units, others, draws)
-        totals += value * taken
-        draws -= taken
-    return totals
+    units = np.zeros(1 << (len(task.units) - 1).bit_length(), np.int64)
+    units[: len(task.units)] = task.units
+    while len(draws) < len(units):
+        halves = units.reshape(len(draws), 2, -1).sum(axis=2)
+        first_half = split(random, halves[:, :1], halves[:, 1:], draws)
+        draws = np.stack([first_half, draws - first_half], axis=1).reshape(-1, resamples)
+    return task.value @ draws[: len(task.value)]
 
 
 def _block_draws(task, split: Split, resamples: int) -> np.ndarray:

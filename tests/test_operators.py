@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from math import comb
 
 import numpy as np
 import pytest
@@ -168,3 +169,9 @@ def test_billions_of_units_can_be_split_without_replacement():
     taken = without_replacement(np.random.default_rng(0), 3 * 10**9, 10**9, draws)
     assert taken.mean() == pytest.approx(1.5e9, abs=500)
     assert taken.var() == pytest.approx(2e9 * 0.75 * 0.25 * 0.5, rel=0.05)
+
+
+def test_a_split_without_replacement_is_exactly_hypergeometric():
+    taken = without_replacement(np.random.default_rng(0), 4, 7, np.full(200_000, 5))
+    chances = [comb(4, n) * comb(7, 5 - n) / comb(11, 5) for n in range(5)]
+    assert np.bincount(taken) / len(taken) == pytest.approx(chances, abs=0.004)
