@@ -67,6 +67,10 @@ def _fields_as_text(payload: Column) -> Column:
 
 def _text_of(name: str) -> Column:
     text = F.col("fields")[name]
+    if ORDERS.columns[name] == "string":
+        # An object or array keeps its numbers unquoted, so it is read from the untouched payload.
+        untouched = F.from_json("payload", f"{name} string", _STRICT_JSON)[name]
+        return F.when(text.rlike(r"\A[\[{]"), untouched).otherwise(text)
     return F.coalesce(text, F.col("fields")[RENAMED_KEYS[name]]) if name in RENAMED_KEYS else text
 
 
