@@ -2,39 +2,71 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.experiments.health import sample_ratio_check
+from ordermill.experiments.enrolment import of_control
+from ordermill.experiments.health import guardrails, sample_ratio_check
 from ordermill.experiments.readout import lift
-from ordermill.experiments.significance import multi_item_ztest
+from ordermill.experiments.significance import intent_to_treat, multi_item_ztest
 from ordermill.scratch import materialize
 
 
 def launch_recommendation(
-    users: DataFrame, enrolments: DataFrame, level: float = 0.05
+    users: DataFrame,
+    enrolments: DataFrame,
+    orders: DataFrame,
+    outcomes: DataFrame,
+    level: float = 0.05,
 ) -> DataFrame:
-    """Per variant of one experiment: the figures that a launch is argued from, and the advice.
+    """Per enrolled variant of one experiment: what a launch is argued from, and the advice.
+
+    `users` counts completed orders only, so a variant that drives buyers away can look good there.
+    The enrolled `orders` of any status and the `outcomes` of all assigned users guard against it.
+    The first of these that applies is the advice:
 
-    It is 'investigate' if the variant's size shows that randomisation is broken, 'ship' if the
-    multi-item rate is significantly higher and revenue per user no lower, 'stop' if the rate is
-    significantly lower, and otherwise 'keep_testing'.
+    - 'investigate' if the variant's size shows that randomisation is broken;
+    - 'stop' if, significantly, more orders fail, assigned users spend less, or the multi-item rate
+      is lower;
+    - 'ship' if that rate is significantly higher, and neither buyers nor assigned users spend less;
+    - 'keep_testing'.
     """
     users = materialize(users)
-    revenue_lift = (
-        lift(users)
-        .where(F.col("metric") == "avg_revenue_per_user")
-        .select("exp_variant", F.col("lift_pct").alias("revenue_lift_pct"))
+    revenue_lift = lift(users).where(F.col("metric") == "avg_revenue_per_user")
+    spend = intent_to_treat(outcomes).selectExpr(
+        "variant AS exp_variant",
+        "variant_mean - control_mean AS spend_diff",
+        "std_error AS spend_std_error",
+    )
+    figures = sample_ratio_check(enrolments).selectExpr("variant AS exp_variant", "is_mismatch")
+    for part in (
+        multi_item_ztest(users),
+        revenue_lift.selectExpr("exp_variant", "lift_pct AS revenue_lift_pct"),
+        spend,
+        _failures(orders),
+    ):
+        figures = figures.join(part, "exp_variant", "left")
+
+    errors, is_significant = NormalDist().inv_cdf(1 - level / 2), F.col("p_value") < level
+    does_harm = (
+        (F.col("failure_rate_diff") > errors * F.col("failure_std_error"))
+        | (F.col("spend_diff") < -errors * F.col("spend_std_error"))
+        | (is_significant & (F.col("z") < 0))
     )
-    sizes = sample_ratio_check(enrolments).select(
-        F.col("variant").alias("exp_variant"), "is_mismatch"
+    does_good = is_significant & F.expr("z > 0 AND revenue_lift_pct >= 0 AND spend_diff >= 0")
+    advice = F.when(F.col("is_mismatch"), "investigate").when(does_harm, "stop")
+    return figures.withColumn(
+        "recommendation", advice.when(does_good, "ship").otherwise("keep_testing")
     )
-    is_significant = F.col("p_value") < level
-    advice = (
-        F.when(F.col("is_mismatch"), "investigate")
-        .when(is_significant & (F.col("z") > 0) & (F.col("revenue_lift_pct") >= 0), "ship")
-        .when(is_significant & (F.col("z") < 0), "stop")
-        .otherwise("keep_testing")
+
+
+def _failures(orders: DataFrame) -> DataFrame:
+    arms = guardrails(orders).withColumn("rate", F.expr("least(cancel_rate + refund_rate, 1)"))
+    noise = F.expr("rate * (1 - rate) / order_count")
+    return arms.select(
+        F.col("variant").alias("exp_variant"),
+        "failure_rate_diff",
+        F.sqrt(noise + of_control(noise, variant="variant")).alias("failure_std_error"),
     )
-    figures = multi_item_ztest(users).join(revenue_lift, "exp_variant").join(sizes, "exp_variant")
-    return figures.withColumn("recommendation", advice)

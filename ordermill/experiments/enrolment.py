@@ -11,7 +11,7 @@ from ordermill.operators.joins import lookup
 from ordermill.plans.experiment_logs import (
     PARTICIPANT,
     first_assignments,
-    first_exposures,
+    first_records,
     is_exposed,
 )
 
@@ -28,8 +28,7 @@ def participants(
     assignments: DataFrame, exposures: DataFrame, experiment: str | None = None
 ) -> DataFrame:
     """Enrolled users with their first exposure, if they had one."""
-    viewers = first_exposures(exposures, experiment)
-    return enrolments(assignments, experiment).join(viewers, PARTICIPANT, "left")
+    return first_records(assignments, exposures, experiment).where(not_null("variant"))
 
 
 def enrolled_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
@@ -38,6 +37,12 @@ def enrolled_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
     return joined.withColumn("is_exp_exposed", is_exposed())
 
 
+def latest_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """The enrolled `users` of one experiment who ordered, with the time of their latest order."""
+    latest = orders.groupBy("user_id").agg(F.max("order_timestamp").alias("order_timestamp"))
+    return latest.join(users.withColumnRenamed("variant", "exp_variant"), "user_id")
+
+
 def enrolled(fact: DataFrame) -> DataFrame:
     """The fact lines of enrolled users."""
     return fact.where(not_null("exp_variant"))

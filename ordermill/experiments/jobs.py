@@ -20,7 +20,7 @@ from ordermill.experiments import (
 from ordermill.functions.times import Moment
 from ordermill.job import job
 from ordermill.metrics.sales import purchases, summarise_orders, with_category, with_channel
-from ordermill.plans.experiment_logs import MAIN_EXPERIMENT, records_of
+from ordermill.plans.experiment_logs import MAIN_EXPERIMENT, is_exposed, records_of
 from ordermill.sources.extracts import Extracts
 from ordermill.sources.schemas import ASSIGNMENTS, EXPOSURES, ITEMS, ORDERS, RESTAURANTS, USERS
 from ordermill.sources.warehouse import MARTS, Warehouse
@@ -68,13 +68,17 @@ def assignment_split(
     spark: SparkSession, source: str, experiment: str = MAIN_EXPERIMENT
 ) -> DataFrame:
     """Report how the users who ordered divide among the variants."""
-    return readout.assignment_split(experiment_orders(Extracts(spark, source), experiment))
+    tables = Extracts(spark, source)
+    users = enrolment.enrolments(tables[ASSIGNMENTS], experiment)
+    return readout.assignment_split(_latest_orders(tables, users))
 
 
 @job
 def exposure_rate(spark: SparkSession, source: str, experiment: str = MAIN_EXPERIMENT) -> DataFrame:
     """Report the share of each variant's ordering users who ordered after an exposure."""
-    return readout.exposure_rate(experiment_orders(Extracts(spark, source), experiment))
+    tables = Extracts(spark, source)
+    orders = _latest_orders(tables, _participants(tables, experiment))
+    return readout.exposure_rate(orders.withColumn("is_exp_exposed", is_exposed()))
 
 
 @job
@@ -126,8 +130,13 @@ def launch_recommendation(
 ) -> DataFrame:
     """Advise for each variant whether to ship it, stop it, keep testing or investigate."""
     tables = Extracts(spark, source)
-    enrolments = enrolment.enrolments(tables[ASSIGNMENTS], experiment)
-    return decision.launch_recommendation(_user_metrics(tables, experiment), enrolments, level)
+    return decision.launch_recommendation(
+        _user_metrics(tables, experiment),
+        enrolment.enrolments(tables[ASSIGNMENTS], experiment),
+        enrolment.enrolled_orders(tables[ORDERS], _participants(tables, experiment)),
+        _outcomes(tables, experiment),
+        level,
+    )
 
 
 @job
@@ -274,6 +283,10 @@ def experiment_orders(tables: Extracts, experiment: str) -> DataFrame:
     return enrolment.enrolled_orders(summary, _participants(tables, experiment))
 
 
+def _latest_orders(tables: Extracts, users: DataFrame) -> DataFrame:
+    return enrolment.latest_orders(summarise_orders(tables[ORDERS], tables[ITEMS]), users)
+
+
 def _participants(tables: Extracts, experiment: str | None = None) -> DataFrame:
     return enrolment.participants(tables[ASSIGNMENTS], tables[EXPOSURES], experiment)
 

@@ -79,7 +79,7 @@ def product_revenue_classes(spark: SparkSession, source: str) -> DataFrame:
 def order_breadth(spark: SparkSession, source: str) -> DataFrame:
     """Count the different products in each completed order."""
     tables = Extracts(spark, source)
-    return products.order_breadth(sold_lines(tables[ORDERS], tables[ITEMS]))
+    return products.order_breadth(tables[ORDERS], tables[ITEMS])
 
 
 @job
@@ -88,7 +88,7 @@ def cross_sell_rate(spark: SparkSession, source: str, min_products: int = 2) ->
     tables = Extracts(spark, source)
     if min_products == 2:
         return products.cross_sell_rate(summarise_orders(tables[ORDERS], tables[ITEMS]))
-    return products.broad_order_rate(sold_lines(tables[ORDERS], tables[ITEMS]), min_products)
+    return products.broad_order_rate(tables[ORDERS], tables[ITEMS], min_products)
 
 
 @job

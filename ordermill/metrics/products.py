@@ -77,9 +77,10 @@ def revenue_classes(lines: DataFrame) -> DataFrame:
     )
 
 
-def order_breadth(lines: DataFrame) -> DataFrame:
-    """The number of different products in each order."""
-    return lines.groupBy("order_id").agg(F.count_distinct("product_id").alias("distinct_products"))
+def order_breadth(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The number of different products in each completed order, counted before the join."""
+    breadth = items.groupBy("order_id").agg(F.count_distinct("product_id").alias("distinct_products"))
+    return breadth.join(completed(orders), "order_id", "left_semi")
 
 
 def cross_sell_rate(summary: DataFrame) -> DataFrame:
@@ -88,10 +89,10 @@ def cross_sell_rate(summary: DataFrame) -> DataFrame:
     return completed(summary).agg(rate.alias("cross_sell_rate_pct"))
 
 
-def broad_order_rate(lines: DataFrame, min_products: int) -> DataFrame:
+def broad_order_rate(orders: DataFrame, items: DataFrame, min_products: int) -> DataFrame:
     """`cross_sell_rate` for any number of products, at the price of counting them exactly."""
     rate = percentage(F.count_if(F.col("distinct_products") >= min_products), F.count("*"))
-    return order_breadth(lines).agg(rate.alias("cross_sell_rate_pct"))
+    return order_breadth(orders, items).agg(rate.alias("cross_sell_rate_pct"))
 
 
 def _with_names(rows: DataFrame, products: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ Names compare exactly, so a stray spelling is an experiment or a variant of its
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import flag, not_null
+from ordermill.operators.joins import stack
 
 MAIN_EXPERIMENT = "exp_main"
 
@@ -27,17 +28,37 @@ def first_assignments(assignments: DataFrame, experiment: str | None = None) ->
 
     Assignments without a time come last, and ties go to the lowest id.
     """
-    earliest = F.min(F.struct(F.isnull("assigned_at"), "assigned_at", "assignment_id", "variant"))
-    firsts = records_of(assignments, experiment).groupBy(PARTICIPANT).agg(earliest.alias("first"))
+    firsts = _per_participant(records_of(assignments, experiment), experiment)
+    firsts = firsts.agg(F.min(_by_time()).alias("first"))
     return firsts.select(*PARTICIPANT, "first.variant", "first.assigned_at")
 
 
 def first_exposures(exposures: DataFrame, experiment: str | None = None) -> DataFrame:
     """Each user's earliest `exposed_at`, whether or not they are assigned."""
-    viewers = records_of(exposures, experiment).groupBy(PARTICIPANT)
+    viewers = _per_participant(records_of(exposures, experiment), experiment)
     return viewers.agg(F.min("exposed_at").alias("exposed_at"))
 
 
+def first_records(
+    assignments: DataFrame, exposures: DataFrame, experiment: str | None = None
+) -> DataFrame:
+    """`first_assignments` and `first_exposures` of the users who have either, in one shuffle."""
+    assigned = records_of(assignments, experiment).select(*PARTICIPANT, _by_time().alias("first"))
+    records = _per_participant(stack([assigned, records_of(exposures, experiment)]), experiment)
+    firsts = records.agg(F.min("first").alias("first"), F.min("exposed_at").alias("exposed_at"))
+    return firsts.select(*PARTICIPANT, "first.variant", "first.assigned_at", "exposed_at")
+
+
 def is_exposed() -> Column:
     """1 for an order placed at or after its user's first exposure, in any variant; else 0."""
     return flag(F.col("exposed_at") <= F.col("order_timestamp"))
+
+
+def _per_participant(records: DataFrame, experiment: str | None) -> GroupedData:
+    """Within one experiment, rows are shuffled by user alone, which a join on users can reuse."""
+    name = F.col("experiment_name") if experiment is None else F.lit(experiment)
+    return records.groupBy(name.alias("experiment_name"), "user_id")
+
+
+def _by_time() -> Column:
+    return F.struct(F.isnull("assigned_at"), "assigned_at", "assignment_id", "variant")

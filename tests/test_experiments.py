@@ -131,6 +131,19 @@ def test_each_kind_of_launch_advice(spark, tmp_path):
     }
 
 
+def test_a_variant_whose_orders_are_cancelled_is_never_shipped_or_left_out(spark, tmp_path):
+    variants = ["control"] * 100 + ["most_fail"] * 100 + ["all_fail"] * 100 + ["few_users"] * 20
+    tables = tables_with_baskets([[1]] * 100 + [[1, 2]] * 220)
+    tables[ORDERS][110:] = [order(key, user=key, status="cancelled") for key in range(110, 320)]
+    source = write_extracts(tmp_path, {**experiment_of(variants), **tables})
+    advice = jobs.launch_recommendation(spark, source).select("exp_variant", "recommendation")
+    assert dict(advice.collect()) == {
+        "most_fail": "stop",
+        "all_fail": "stop",
+        "few_users": "investigate",
+    }
+
+
 def test_arms_can_be_sized_by_their_orders(spark, small):
     orders = dict(sql_rows(small, "SELECT exp_variant, count(*) FROM ${exposed_sales} GROUP BY 1"))
     result = jobs.multi_item_ztest(spark, small, size="orders")
