@@ -11,7 +11,7 @@ from ordermill.functions.columns import flag, not_null
 from ordermill.functions.orders import is_completed, is_failed
 from ordermill.metrics.sales import with_category, with_channel
 from ordermill.models.logistic import Features, Logit, excess_rate, fit_logit, tally
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, stack
 from ordermill.scratch import materialize_table
 from ordermill.sources.warehouse import MODELS, Warehouse
 
@@ -32,8 +32,8 @@ _CAUTION = 25
 # folds, and a level has one tally that leaves out each fold, and a last one that leaves out none.
 _FOLDS = 5
 
-_RATES, _COEFFICIENTS = "order_failure/rates", "order_failure/coefficients"
-_RATES_SCHEMA = "level bigint, failures array<struct<hits: bigint, trials: bigint>>, factor string"
+# One table holds the rates and a row of coefficients, so that both are replaced in one switch.
+_SAVED = "order_failure"
 
 
 def settled(orders: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ class FailureModel:
             .groupBy("factor", "level")
             .agg(F.array(tallies).alias("failures"))
         )
-        rates = warehouse.replace(MODELS, _RATES, rates, partition_by="factor")
+        rates = materialize_table(rates, partition_by="factor")
         base_rate = orders.agg(F.avg("failed")).first()[0] or 0.0
         examples = _with_rates(orders, rates, left_out=F.col("fold"))
         logit = fit_logit(examples, _features(base_rate), F.col("failed"))
@@ -83,15 +83,16 @@ class FailureModel:
             F.lit(logit.rows_fitted).alias("rows_fitted"),
             *(F.lit(weight).alias(name) for name, weight in logit.weights.items()),
         )
-        warehouse.replace(MODELS, _COEFFICIENTS, coefficients)
+        warehouse.replace(MODELS, _SAVED, stack([rates, coefficients]))
         return cls(rates, base_rate, logit)
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> FailureModel:
         """The model that was last trained in this warehouse."""
-        saved = warehouse.read(MODELS, _COEFFICIENTS).first()
+        stored = warehouse.read(MODELS, _SAVED)
+        saved = stored.where(F.isnull("factor")).first()
         weights = {_risk(name): saved[_risk(name)] for name in FACTORS}
-        rates = warehouse.read(MODELS, _RATES, _RATES_SCHEMA)
+        rates = stored.where(not_null("factor")).select("level", "failures", "factor")
         return cls(rates, saved.base_rate, Logit(saved.intercept, weights, saved.rows_fitted))
 
     def score(self, orders: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Mapping
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from ordermill.files import Ledger
 from ordermill.functions.cities import CITY_ALIASES
 from ordermill.functions.columns import sum_or_zero
-from ordermill.operators.joins import having_key
+from ordermill.operators.joins import having_key, lookup
 from ordermill.plans import marts
 from ordermill.plans.experiment_logs import MAIN_EXPERIMENT
 from ordermill.plans.marts import FACT, MONTH, Month
+from ordermill.plans.staging import stg_orders
+from ordermill.scratch import materialize_table
 from ordermill.sources.schemas import ITEMS, ORDERS, Table
 from ordermill.sources.warehouse import MARTS, Warehouse
 
@@ -28,8 +30,9 @@ MONTHS_PER_STEP = 6
 class FactBackfill:
     """Writes the fact's months oldest first, and records each one once it is stored.
 
-    Lines carry no time, so every step has to scan all of them. `months_per_step` weighs the
-    number of scans against the work that a stop can lose.
+    Lines carry no time. So those of the missing months are first joined to their orders and put
+    aside by month, once. A step then reads only its own months, and `months_per_step` just says how
+    much work a stop can lose. Until the last month is stored, the fact is refused to readers.
     """
 
     def __init__(
@@ -42,7 +45,7 @@ class FactBackfill:
     ):
         self._warehouse = warehouse
         self._tables = tables
-        self._build_fact = partial(marts.build_fact, experiment=experiment, aliases=aliases)
+        self._experiment, self._aliases = experiment, aliases
         self._months_per_step = months_per_step
         # Kept inside the table, so that a full rebuild clears it along with the months.
         self._ledger = Ledger(warehouse.spark, warehouse.path(MARTS, f"{FACT.name}/_backfill"))
@@ -66,19 +69,33 @@ class FactBackfill:
         finished = self.finished()
         run_no = run_no or max(finished.values(), default=0) + 1
         missing = [month for month in self.months[:until] if month not in finished]
+        if set(self.months) - set(finished):
+            marts.withdraw_fact(self._warehouse, marts.BACKFILL)
         for start in range(0, len(missing), self._months_per_step):
             step = missing[start : start + self._months_per_step]
-            tables = {**self._tables, ORDERS: self._tables[ORDERS].where(marts.placed_in(step))}
-            marts.replace_months(self._warehouse, marts.in_storage_order(self._build_fact(tables)))
+            lines = lookup(self._lines.where(marts.in_months(step)), self._profiles, "user_id")
+            marts.replace_months(self._warehouse, marts.in_storage_order(marts.as_fact(lines)))
             for month in step:
                 self._ledger.record(json.dumps([month, run_no]))
             logger.info("Run %d finished the months %s", run_no, step)
+        if set(self.months) <= {*finished, *missing}:
+            marts.publish_fact(self._warehouse, marts.BACKFILL, marts.BUILD)
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        missing = self._tables[ORDERS].where(marts.placed_in(set(self.months) - set(self.finished())))
+        lines = marts.with_month(marts.described_lines(self._tables, stg_orders(missing)))
+        return materialize_table(lines, partition_by=MONTH)
+
+    @cached_property
+    def _profiles(self) -> DataFrame:
+        return materialize_table(marts.user_profiles(self._tables, self._experiment, self._aliases))
 
     def report(self) -> DataFrame:
         """Per stored month, the run that wrote it and its lines, orders, users and revenue."""
         runs = [F.when(F.col(MONTH).eqNullSafe(m), run) for m, run in self.finished().items()]
         orders = (
-            marts.read_fact(self._warehouse)
+            marts.stored_lines(self._warehouse)
             .groupBy(MONTH, "user_id", "order_id")
             .agg(F.count("*").alias("lines"), F.sum("item_revenue").alias("item_revenue"))
         )

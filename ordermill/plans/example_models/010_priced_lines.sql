@@ -1,10 +1,15 @@
--- The lines of completed orders, with their day and the amount charged.
+-- What each completed order holds of each product, with its day and the amount charged.
+-- Lines are summed before the join, so that it meets a huge order once per product.
 CREATE OR REPLACE VIEW ${staging}.priced_lines AS
-SELECT line.item_id,
+SELECT order_id,
        line.product_id,
        CAST(purchase.order_timestamp AS DATE) AS order_date,
        line.quantity,
-       line.quantity * line.price AS charged
-FROM ${raw}.order_items AS line
-JOIN ${raw}.food_orders AS purchase USING (order_id)
+       line.charged
+FROM (
+    SELECT order_id, product_id, sum(quantity) AS quantity, sum(item_revenue) AS charged
+    FROM ${staging}.stg_order_items
+    GROUP BY order_id, product_id
+) AS line
+JOIN ${staging}.stg_orders AS purchase USING (order_id)
 WHERE purchase.status = 'completed';

@@ -5,20 +5,28 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.files import Ledger
-from ordermill.functions.cities import CITY_ALIASES
-from ordermill.operators.changes import apply_changes
-from ordermill.operators.joins import having_key, lacking_key, lookup, stack
-from ordermill.plans import marts
-from ordermill.plans.experiment_logs import MAIN_EXPERIMENT
-from ordermill.plans.marts import FACT, Month
+from ordermill.operators.joins import stack
+from ordermill.operators.keys import KeySet
+from ordermill.plans import marts, raw
+from ordermill.plans.blueprint import Blueprint
+from ordermill.plans.marts import FACT, MONTH, Month
 from ordermill.scratch import materialize_table
-from ordermill.sources.schemas import ITEMS, ORDERS, USERS, Table
+from ordermill.sources.logged import LoggedTable
+from ordermill.sources.schemas import (
+    ASSIGNMENTS,
+    CHANGE_LOGS,
+    EXPOSURES,
+    ITEMS,
+    OPERATIONAL_TABLES,
+    ORDERS,
+    USERS,
+    Table,
+)
 from ordermill.sources.warehouse import MARTS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -32,20 +40,15 @@ class IncrementalFact:
     """The fact table of `extracts` plus the loads of order, line and user changes applied so far.
 
     A load joins up only the orders that it touches, from current source rows, so the table always
-    equals a full rebuild. The changes and the records of progress are kept inside the table's
+    equals a full rebuild. It scans the stored fact's keys once, and reads whole rows only in the
+    months of those orders. The changes and the records of progress are kept inside the table's
     folder, where a full refresh from newer extracts clears them.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        extracts: Tables,
-        experiment: str = MAIN_EXPERIMENT,
-        aliases: Mapping[str, str] = CITY_ALIASES,
-    ):
+    def __init__(self, warehouse: Warehouse, extracts: Tables, blueprint: Blueprint | None = None):
         self._warehouse = warehouse
         self._extracts = extracts
-        self._build_fact = partial(marts.build_fact, experiment=experiment, aliases=aliases)
+        self._blueprint = blueprint or Blueprint()
         self._applied = self._ledger("_loads")
 
     def build(self) -> None:
@@ -54,58 +57,79 @@ class IncrementalFact:
             marts.write_fact(self._warehouse, self._build_fact(self._extracts))
             self._applied.record(_INITIAL_BUILD)
 
-    def apply(self, name: str, changes: Tables) -> set[Month]:
+    def has_applied(self, name: str) -> bool:
+        return name in self._applied and marts.LOAD not in self._warehouse.progress.unfinished()
+
+    def apply(self, name: str, changes: Tables, other_users: DataFrame | None = None) -> set[Month]:
         """Apply a load, given as change rows by table, once; returns the months it rewrote.
 
+        The lines of `other_users`, whose rows were changed without a log, are renewed too.
+
         Changes and months are recorded before the fact is touched. If a load stops, the next one
         takes over its changes and rebuilds its months whole, in whatever state they were left.
         """
         self.build()
-        if name in self._applied:
+        if self.has_applied(name):
             return set()
         load_no = len(self._applied.names())
-        for table, rows in changes.items():
-            unseen = lacking_key(rows, self._log(table), "change_id")
-            logged = unseen.select(F.lit(load_no).alias("load_no"), "change_id", *table.columns)
-            self._warehouse.append(MARTS, _log_name(table), logged)
-        begun = self._ledger(f"_months/{load_no}")
-        interrupted = set(map(json.loads, begun.names()))
-
-        stored = marts.read_fact(self._warehouse)
-        order_ids = materialize_table(self._touched_orders(stored, load_no, interrupted))
-        rebuilt = materialize_table(self._current_lines(order_ids))
-        outdated = lookup(stored, order_ids, "order_id", "left_semi")
-        months = interrupted | marts.months_of(_in_only_one(outdated, rebuilt))
-        for month in months:
-            begun.record(json.dumps(month))
-        if months:
-            self._rewrite(months, lookup(stored, order_ids, "order_id", "left_anti"), rebuilt)
-        self._applied.record(name)
+        with marts.changing_fact(self._warehouse, marts.LOAD):
+            for table, rows in changes.items():
+                self._logged(table).append(rows, load_no)
+            begun = self._ledger(f"_months/{load_no}")
+            interrupted = set(map(json.loads, begun.names()))
+
+            stored = marts.stored_lines(self._warehouse)
+            touched = materialize_table(self._touched(stored, load_no, interrupted, other_users))
+            orders = KeySet(touched.select("order_id"))
+            rebuilt = materialize_table(self._current_lines(orders))
+            outdated = orders.select(
+                stored.where(marts.in_months(marts.months_of(touched.where("is_stored"))))
+            )
+            months = interrupted | marts.months_of(_in_only_one(outdated, rebuilt))
+            for month in months:
+                begun.record(json.dumps(month))
+            if months:
+                self._rewrite(months, orders.reject(stored), rebuilt)
+            self._applied.record(name if name not in self._applied else f"{name}, load {load_no}")
         logger.info("Load '%s' rewrote %d months", name, len(months))
         return months
 
-    def _touched_orders(self, stored: DataFrame, load_no: int, months: set[Month]) -> DataFrame:
-        """The ids of the orders that a load may change, and of all orders of `months`."""
-        orders, lines, users = (
-            self._log(table).where(F.col("load_no") == load_no) for table in (ORDERS, ITEMS, USERS)
-        )
-        touched = [orders, lines]
-        for changes, key in ((lines, "item_id"), (users, "user_id")):
-            if not changes.isEmpty():
-                touched.append(having_key(stored, changes, key))
+    def _touched(
+        self, stored: DataFrame, load_no: int, months: set[Month], other_users: DataFrame | None
+    ) -> DataFrame:
+        """The orders that a load may change and all those of `months`, with their stored month."""
+        changed = {
+            table.key: self._logged(table).log().where(F.col("load_no") == load_no)
+            for table in CHANGE_LOGS
+        }
+        named = [changed["order_id"], changed["item_id"]]
         if months:
-            touched.append(self._current(ORDERS).where(marts.placed_in(months)))
-        return stack(rows.select("order_id") for rows in touched).distinct()
+            all_orders = self._declared(ORDERS, self._logged(ORDERS).current())
+            named.append(all_orders.where(marts.placed_in(months)))
+        changed["order_id"] = stack(rows.select("order_id") for rows in named)
+        if other_users is not None:
+            changed["user_id"] = stack([changed["user_id"], other_users])
+        keys = stored.select(*changed, MONTH)
+        for key, rows in changed.items():
+            keys = KeySet(rows.select(key)).mark(keys, f"by_{key}")
+        found = keys.select(
+            "order_id", MONTH, F.coalesce(*(f"by_{key}" for key in changed)).alias("is_stored")
+        )
+        return stack([found.where("is_stored"), changed["order_id"]]).distinct()
 
-    def _current_lines(self, order_ids: DataFrame) -> DataFrame:
+    def _current_lines(self, orders: KeySet) -> DataFrame:
         """The fact rows that the orders should have now."""
-        tables = {**self._extracts, USERS: self._current(USERS)}
-        for table in (ORDERS, ITEMS):
-            tables[table] = lookup(self._current(table), order_ids, "order_id", "left_semi")
+        tables = dict(self._extracts)
+        tables[ORDERS] = materialize_table(self._logged(ORDERS).current_of(orders))
+        tables[ITEMS] = self._logged(ITEMS).current_of(orders)
+        users = KeySet(tables[ORDERS].select("user_id"))
+        tables[USERS] = self._logged(USERS).current_of(users)
+        for log in (ASSIGNMENTS, EXPOSURES):
+            tables[log] = users.select(tables[log])
         return marts.with_month(self._build_fact(tables))
 
     def _rewrite(self, months: set[Month], kept: DataFrame, rebuilt: DataFrame) -> None:
-        """Replace `months`. The kept lines pass from file to file without being sorted by range."""
+        """Replace `months`. The kept lines pass from file to file without a shuffle."""
         kept, rebuilt = (lines.where(marts.in_months(months)) for lines in (kept, rebuilt))
         emptied = months - marts.months_of(rebuilt)
         emptied -= marts.months_of(kept.where(marts.in_months(emptied)))
@@ -113,19 +137,36 @@ class IncrementalFact:
         for month in emptied:
             marts.clear_month(self._warehouse, month)
 
-    def _current(self, table: Table) -> DataFrame:
-        return apply_changes(self._extracts[table], self._log(table), table.key)
+    def _build_fact(self, tables: Tables) -> DataFrame:
+        declared = {table: self._declared(table, rows) for table, rows in tables.items()}
+        return marts.build_fact(declared, self._blueprint.experiment, self._blueprint.aliases)
 
-    def _log(self, table: Table) -> DataFrame:
-        schema = f"load_no int, change_id bigint, {table.schema}"
-        return self._warehouse.read_or_empty(MARTS, _log_name(table), schema)
+    def _declared(self, table: Table, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(self._blueprint.restored(table))
+
+    def _logged(self, table: Table) -> LoggedTable:
+        log_name = f"{FACT.name}/_changes/{table.name}"
+        return LoggedTable(table, self._extracts[table], self._warehouse, MARTS, log_name)
 
     def _ledger(self, folder: str) -> Ledger:
         return Ledger(self._warehouse.spark, self._warehouse.path(MARTS, f"{FACT.name}/{folder}"))
 
 
-def _log_name(table: Table) -> str:
-    return f"{FACT.name}/_changes/{table.name}"
+class RefreshedFact(IncrementalFact):
+    """The fact that a refresh left. Its sources are the raw tables, and changes go into those."""
+
+    def __init__(self, warehouse: Warehouse, blueprint: Blueprint):
+        loaded = {
+            table: raw.stored_table(warehouse, blueprint.delivered(table)).loaded
+            for table in OPERATIONAL_TABLES
+        }
+        super().__init__(warehouse, loaded, blueprint)
+
+    def build(self) -> None:
+        self._warehouse.require_finished(marts.BUILD, marts.BACKFILL)
+
+    def _logged(self, table: Table) -> LoggedTable:
+        return raw.stored_table(self._warehouse, self._blueprint.delivered(table))
 
 
 def _in_only_one(left: DataFrame, right: DataFrame) -> DataFrame:

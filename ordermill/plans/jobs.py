@@ -6,26 +6,33 @@ from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.functions.cities import CITY_ALIASES
 from ordermill.functions.orders import is_completed
 from ordermill.functions.times import Moment
 from ordermill.job import job
 from ordermill.operators.changes import compact_log
-from ordermill.plans import loads, marts, raw, refresh, sql_models, staging
+from ordermill.operators.joins import stack
+from ordermill.plans import loads, marts, raw, reconciliation, refresh, sql_models, staging, upkeep
 from ordermill.plans.backfill import MONTHS_PER_STEP, FactBackfill
+from ordermill.plans.blueprint import Blueprint
 from ordermill.plans.experiment_logs import MAIN_EXPERIMENT
 from ordermill.plans.history import user_history
 from ordermill.plans.incremental import IncrementalFact
+from ordermill.scratch import materialize_table
 from ordermill.sources.extracts import Extracts
+from ordermill.sources.jdbc import READERS
+from ordermill.sources.layouts import Layout
 from ordermill.sources.schemas import (
-    ITEM_CHANGES,
+    CHANGE_LOGS,
     ITEMS,
     OPERATIONAL_TABLES,
     ORDER_CHANGES,
     ORDERS,
     USER_CHANGES,
     USERS,
+    operational_table,
 )
 from ordermill.sources.warehouse import MARTS, RAW, Warehouse
 
@@ -35,23 +42,107 @@ def warehouse_refresh(
     spark: SparkSession,
     source: str,
     warehouse: str | None = None,
-    experiment: str = MAIN_EXPERIMENT,
-    aliases: Mapping[str, str] = CITY_ALIASES,
+    experiment: str | None = None,
+    aliases: Mapping[str, str] | None = None,
+    readers: int = READERS,
+    prefix: str = "",
 ) -> DataFrame:
     """Rebuild raw tables, staging views and marts, and report rows and revenue of each.
 
-    `source` is a folder of extracts or a JDBC URL.
+    `source` is a folder of extracts, or a JDBC URL that `readers` connections share. `experiment`
+    and `aliases` default to those of the last refresh.
+    """
+    store = Warehouse(spark, warehouse, prefix)
+    refresh.refresh(store, source, experiment, aliases, readers)
+    return reconciliation.control_totals(store)
+
+
+@job
+def warehouse_reopen(
+    spark: SparkSession, source: str | None = None, warehouse: str | None = None, prefix: str = ""
+) -> DataFrame:
+    """Name all relations of an existing warehouse for SQL, and reconcile its layers by month.
+
+    A missing or unfinished warehouse is an error. `source` only fills the trial warehouse that is
+    opened when none is named.
+    """
+    store = Warehouse(spark, warehouse, prefix)
+    if not warehouse:
+        refresh.refresh(Warehouse(spark, store.root, f"{store.prefix}earlier_"), source)
+    refresh.reopen(store)
+    return reconciliation.monthly_totals(store)
+
+
+@job
+def warehouse_incremental_update(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    cutoffs: Sequence[Moment] = ("2024-07-03", "2024-07-06"),
+    prefix: str = "",
+) -> DataFrame:
+    """Bring every layer up to date from the change logs, and total each load's sales by channel.
+
+    The logs are delivered in loads that are split at arrival `cutoffs`. Load 0 is the warehouse as
+    it was found; only if it has never been refreshed are the full extracts read.
+    """
+    tables, store = Extracts(spark, source), Warehouse(spark, warehouse, prefix)
+    if not refresh.was_refreshed(store) or refresh.REFRESH in store.progress.unfinished():
+        refresh.refresh(store, source)
+    else:
+        upkeep.finish_delivery(store)
+        refresh.reopen(store)
+    logs = {table: tables.as_delivered(log) for table, log in CHANGE_LOGS.items()}
+    totals = [materialize_table(reconciliation.channel_totals(store))]
+    for period in loads.arrival_periods(cutoffs).values():
+        upkeep.apply_delivery(store, {table: log.where(period) for table, log in logs.items()})
+        totals.append(materialize_table(reconciliation.channel_totals(store)))
+    return stack(rows.select(F.lit(n).alias("load_no"), "*") for n, rows in enumerate(totals))
+
+
+@job
+def warehouse_migration(
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    table: str = ORDERS.name,
+    renamed: Mapping[str, str] | None = None,
+    retyped: Mapping[str, Sequence[str]] | None = None,
+    added: Mapping[str, str] | None = None,
+    prefix: str = "",
+) -> DataFrame:
+    """Absorb a table's renamed, retyped and added source columns in staging, and keep the marts.
+
+    `renamed` maps old names to new ones, `retyped` old names to the new type and the SQL for the
+    old value, and `added` new names to types. Later refreshes expect the new layout.
+    """
+    store, declared = Warehouse(spark, warehouse, prefix), operational_table(table)
+    layout = Layout(renamed or {}, retyped or {}, added or {})
+    [extract] = refresh.read_source(store, source, [layout.delivered(declared)]).values()
+    refresh.migrate(store, declared, layout, extract)
+    return reconciliation.control_totals(store)
+
+
+@job
+def erase_users(spark: SparkSession, source: str, warehouse: str, prefix: str = "") -> DataFrame:
+    """Erase users' profiles and experiment records from every layer, and keep their orders.
+
+    `source` is a Parquet table with the `user_id` of each request.
     """
-    store = Warehouse(spark, warehouse)
-    refresh.refresh(store, source, experiment, aliases)
-    return refresh.control_totals(store)
+    return upkeep.erase_and_report(Warehouse(spark, warehouse, prefix), spark.read.parquet(source))
 
 
 @job
-def raw_full_load(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def raw_full_load(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    readers: int = READERS,
+    prefix: str = "",
+) -> DataFrame:
     """Land the seven operational tables, and count the rows loaded and those set aside."""
-    store = Warehouse(spark, warehouse)
-    refresh.load_raw_layer(store, source)
+    store = Warehouse(spark, warehouse, prefix)
+    refresh.load_raw_layer(store, source, readers)
     return raw.load_outcomes(store, OPERATIONAL_TABLES)
 
 
@@ -89,10 +180,11 @@ def dim_users(
     source: str,
     warehouse: str | None = None,
     aliases: Mapping[str, str] = CITY_ALIASES,
+    prefix: str = "",
 ) -> DataFrame:
     """Rebuild the user dimension, with misspelled cities repaired."""
     users = Extracts(spark, source)[USERS]
-    return marts.write_dim_users(Warehouse(spark, warehouse), users, aliases)
+    return marts.write_dim_users(Warehouse(spark, warehouse, prefix), users, aliases)
 
 
 @job
@@ -105,7 +197,7 @@ def dim_users_history(
     """Rebuild the user dimension with one dated version for each change of city or channel."""
     tables = Extracts(spark, source)
     history = user_history(tables[USERS], tables[USER_CHANGES], aliases)
-    return Warehouse(spark, warehouse).replace(MARTS, "dim_users_history", history)
+    return Warehouse(spark, warehouse).replace(MARTS, marts.USER_HISTORY, history)
 
 
 @job
@@ -115,9 +207,10 @@ def fct_order_items(
     warehouse: str | None = None,
     experiment: str = MAIN_EXPERIMENT,
     aliases: Mapping[str, str] = CITY_ALIASES,
+    prefix: str = "",
 ) -> DataFrame:
     """Rebuild the wide order-line fact, stored by month."""
-    tables, store = Extracts(spark, source), Warehouse(spark, warehouse)
+    tables, store = Extracts(spark, source), Warehouse(spark, warehouse, prefix)
     marts.write_fact(store, marts.build_fact(tables.operational(), experiment, aliases))
     return marts.read_fact(store).drop(marts.MONTH)
 
@@ -133,10 +226,12 @@ def fact_range_scan(
     """Read the completed lines of a time range from the fact's months that overlap it.
 
     If the warehouse has no fact, the lines of `source` are first stored by month, without lookups.
+    A fact that is not finished is an error.
     """
     tables, store = Extracts(spark, source), Warehouse(spark, warehouse)
-    lines = marts.read_fact(store)
-    if lines.isEmpty():
+    if marts.has_fact(store):
+        lines = marts.read_fact(store)
+    else:
         lines = marts.write_order_lines(store, tables[ORDERS], tables[ITEMS])
     sold = marts.within(lines, start, end).where(is_completed())
     return sold.select(
@@ -153,13 +248,14 @@ def fact_backfill(
     aliases: Mapping[str, str] = CITY_ALIASES,
     runs: int = 2,
     months_per_step: int = MONTHS_PER_STEP,
+    prefix: str = "",
 ) -> DataFrame:
     """Fill the fact's history, oldest month first, without ever redoing a finished month.
 
     The months are shared among `runs` runs. Each stops after its part and the next finds out from
     the stored record where to go on, as it would after a failure.
     """
-    tables, store = Extracts(spark, source), Warehouse(spark, warehouse)
+    tables, store = Extracts(spark, source), Warehouse(spark, warehouse, prefix)
     backfill = FactBackfill(store, tables.operational(), experiment, aliases, months_per_step)
     for run_no in range(1, runs + 1):
         backfill.run(run_no, until=len(backfill.months) * run_no // runs)
@@ -173,19 +269,22 @@ def fact_incremental_refresh(
     warehouse: str | None = None,
     experiment: str = MAIN_EXPERIMENT,
     aliases: Mapping[str, str] = CITY_ALIASES,
+    prefix: str = "",
 ) -> DataFrame:
     """Update the stored fact from the order and line logs, then from the user log.
 
-    The first run builds the fact from the extracts; later runs expect the same extracts and longer
-    logs. Rebuild the fact once new extracts arrive.
+    A warehouse that was refreshed keeps its fact, experiment and aliases, and its changes are
+    validated like its extracts. In any other, the first run builds the fact from the extracts as
+    they are, and later runs expect the same extracts. Rebuild the fact once new extracts arrive.
     """
-    tables, store = Extracts(spark, source), Warehouse(spark, warehouse)
-    fact = IncrementalFact(store, tables.operational(), experiment, aliases)
-    for logs in ({ORDERS: ORDER_CHANGES, ITEMS: ITEM_CHANGES}, {USERS: USER_CHANGES}):
-        changes = {table: tables[log] for table, log in logs.items()}
-        # Logs only grow, so their sizes tell a new load from one that was applied.
-        name = ", ".join(f"{rows.count()} of {table.name}" for table, rows in changes.items())
-        fact.apply(name, changes)
+    tables, store = Extracts(spark, source), Warehouse(spark, warehouse, prefix)
+    for changed in ((ORDERS, ITEMS), (USERS,)):
+        if refresh.was_refreshed(store):
+            upkeep.apply_delivery(store, {t: tables.as_delivered(CHANGE_LOGS[t]) for t in changed})
+        else:
+            changes = {table: tables[CHANGE_LOGS[table]] for table in changed}
+            fact = IncrementalFact(store, tables.operational(), Blueprint(experiment, aliases))
+            fact.apply(loads.name_by_content(changes), changes)
     return marts.read_fact(store).select(
         "item_id",
         "order_id",
@@ -229,12 +328,19 @@ def orders_apply_changes(
 @job
 def custom_model_run(
     spark: SparkSession,
-    source: str,
+    source: str | None = None,
     warehouse: str | None = None,
     models: str | Path = sql_models.EXAMPLE_MODELS,
+    prefix: str = "",
 ) -> DataFrame:
-    """Land the raw layer, apply a folder of SQL models to it, and count the rows of each model."""
-    store = Warehouse(spark, warehouse)
-    refresh.load_raw_layer(store, source)
+    """Apply a folder of SQL models on top of all three layers, and count the rows above raw.
+
+    The warehouse is first refreshed from `source`; without one, it is opened as it is.
+    """
+    store = Warehouse(spark, warehouse, prefix)
+    if source:
+        refresh.refresh(store, source)
+    else:
+        refresh.reopen(store)
     sql_models.apply_models(store, models)
     return sql_models.modelled_relations(store)

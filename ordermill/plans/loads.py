@@ -24,27 +24,37 @@ def tracked_table(spark: SparkSession, path: str, table: Table) -> VersionedTabl
 
 def seed(stored: VersionedTable, extract: DataFrame) -> None:
     """Start a tracked table from an extract, unless it has been started."""
-    stored.replace(extract.withColumn("last_change_id", F.lit(None)), version=0)
+    stored.snapshot(extract.withColumn("last_change_id", F.lit(None)), version=0)
 
 
-def loads_by_arrival(changes: DataFrame, cutoffs: Sequence[Moment]) -> dict[str, DataFrame]:
-    """Split a log into named loads at ascending `received_at` cutoffs.
-
-    A log only grows, so a name that holds the period and its row count changes exactly when the
-    load has rows that were not there before.
-    """
+def arrival_periods(cutoffs: Sequence[Moment]) -> dict[str, Column]:
+    """For each period between ascending `cutoffs`, whether a change was received in it."""
     periods = {}
     for start, end in pairwise([None, *cutoffs, None]):
         since = F.col("received_at") >= wall_clock(start) if start else F.lit(True)
         until = F.col("received_at") < wall_clock(end) if end else F.lit(True)
         periods[f"{start or 'start'} to {end or 'end'}"] = since & until
-    sizes = changes.select([F.count_if(period) for period in periods.values()]).first()
+    return periods
+
+
+def loads_by_arrival(changes: DataFrame, cutoffs: Sequence[Moment]) -> dict[str, DataFrame]:
+    """Split a log at ascending `received_at` cutoffs into loads, named by period and content."""
+    periods = arrival_periods(cutoffs)
+    contents = changes.select([_content(period) for period in periods.values()]).first()
     return {
-        f"{name}, {size} rows": changes.where(period)
-        for (name, period), size in zip(periods.items(), sizes)
+        f"{name}, {content}": changes.where(period)
+        for (name, period), content in zip(periods.items(), contents)
     }
 
 
+def name_by_content(changes: Mapping[Table, DataFrame]) -> str:
+    """A name that two loads share only if they hold the same changes of the same tables."""
+    return ", ".join(
+        f"{table.name} {rows.select(_content(F.lit(True))).first()[0]}"
+        for table, rows in changes.items()
+    )
+
+
 def apply_loads(stored: VersionedTable, loads: Mapping[str, DataFrame]) -> list[str]:
     """Upsert the loads that are not yet recorded as applied, in order; returns their names.
 
@@ -58,3 +68,9 @@ def apply_loads(stored: VersionedTable, loads: Mapping[str, DataFrame]) -> list[
         applied.record(name)
         logger.info("Applied the load '%s' to %s", name, stored.path)
     return pending
+
+
+def _content(is_included: Column) -> Column:
+    """The number of the included rows and a sum of their hashes, which no order of rows affects."""
+    hashes = F.when(is_included, F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))
+    return F.concat_ws("_", F.count(hashes), F.sum(hashes))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.cities import CITY_ALIASES
 from ordermill.functions.times import Moment, month_key, wall_clock
 from ordermill.operators.joins import lookup
-from ordermill.plans.experiment_logs import (
-    MAIN_EXPERIMENT,
-    first_assignments,
-    first_exposures,
-    is_exposed,
-)
+from ordermill.plans.experiment_logs import MAIN_EXPERIMENT, first_records, is_exposed
 from ordermill.plans.staging import stg_order_items, stg_orders, stg_users
 from ordermill.sources.schemas import (
     ASSIGNMENTS,
@@ -62,10 +58,14 @@ FACT = Table(
         "is_exp_exposed": "int",
     },
 )
+USER_HISTORY = "dim_users_history"
 MONTH = "order_month"
 STORED_FACT_SCHEMA = f"{FACT.schema}, {MONTH} int"
 _STORAGE_ORDER = (MONTH, "status", "order_timestamp", "user_id", "order_id", "item_id")
 
+# The kinds of work during which the fact is not whole.
+BUILD, BACKFILL, LOAD = "build of the fact", "backfill of the fact", "load into the fact"
+
 # A month such as 202403, or None for the lines whose order has no timestamp.
 Month = int | None
 
@@ -83,18 +83,28 @@ def build_fact(
 
     Everything known about a user is gathered first and joined once, to orders rather than lines.
     """
-    assignments = first_assignments(tables[ASSIGNMENTS], experiment).drop("experiment_name")
-    exposures = first_exposures(tables[EXPOSURES], experiment).drop("experiment_name")
-    profiles = (
-        stg_users(tables[USERS], aliases)
-        .join(assignments, "user_id", "full")
-        .join(exposures, "user_id", "full")
-    )
-    orders = lookup(stg_orders(tables[ORDERS]), profiles, "user_id")
+    orders = lookup(stg_orders(tables[ORDERS]), user_profiles(tables, experiment, aliases), "user_id")
+    return as_fact(described_lines(tables, orders))
+
+
+def user_profiles(
+    tables: Mapping[Table, DataFrame], experiment: str, aliases: Mapping[str, str]
+) -> DataFrame:
+    """One row for each user who has an account, an assignment or an exposure."""
+    records = first_records(tables[ASSIGNMENTS], tables[EXPOSURES], experiment)
+    return stg_users(tables[USERS], aliases).join(records.drop("experiment_name"), "user_id", "full")
+
+
+def described_lines(tables: Mapping[Table, DataFrame], orders: DataFrame) -> DataFrame:
+    """The lines of the staged `orders`, with their product's name and restaurant's category."""
     categories = tables[RESTAURANTS].select("restaurant_id", "category")
     names = tables[PRODUCTS].select("product_id", "name")
     lines = lookup(stg_order_items(tables[ITEMS]), names, "product_id")
-    joined = lookup(lines, lookup(orders, categories, "restaurant_id"), "order_id", "inner")
+    return lookup(lines, lookup(orders, categories, "restaurant_id"), "order_id", "inner")
+
+
+def as_fact(joined: DataFrame) -> DataFrame:
+    """The fact's columns of `described_lines` that have their `user_profiles`."""
     fact_names = {
         "name": "product_name",
         "category": "restaurant_category",
@@ -117,7 +127,33 @@ def write_dim_users(
 
 def write_fact(warehouse: Warehouse, fact: DataFrame) -> None:
     """Replace the whole fact table; months that `fact` lacks disappear."""
-    warehouse.replace(MARTS, FACT.name, in_storage_order(fact), partition_by=MONTH)
+    lines = in_storage_order(fact)
+    with changing_fact(warehouse, BUILD):
+        warehouse.replace_partitions(MARTS, FACT.name, lines, MONTH)
+        warehouse.progress.end(BACKFILL, LOAD)
+
+
+@contextmanager
+def changing_fact(warehouse: Warehouse, work: str) -> Iterator[None]:
+    """Withdraw the fact from its readers while `work` goes on, and for good if that fails."""
+    withdraw_fact(warehouse, work)
+    yield
+    publish_fact(warehouse, work)
+
+
+def withdraw_fact(warehouse: Warehouse, work: str) -> None:
+    warehouse.unregister(MARTS, FACT.name)
+    warehouse.progress.begin(work)
+
+
+def publish_fact(warehouse: Warehouse, *finished: str) -> None:
+    warehouse.progress.end(*finished)
+    if warehouse.progress.unfinished().isdisjoint((BUILD, BACKFILL, LOAD)):
+        _register_fact(warehouse)
+
+
+def register(warehouse: Warehouse) -> None:
+    warehouse.register(MARTS, DIM_USERS.name, DIM_USERS.schema)
     _register_fact(warehouse)
 
 
@@ -125,7 +161,7 @@ def write_order_lines(warehouse: Warehouse, orders: DataFrame, items: DataFrame)
     """Store the fact's lines without its lookups, laid out like the fact, and read them back."""
     lines = lookup(stg_order_items(items), stg_orders(orders), "order_id", "inner")
     lines = lines.select([name for name in FACT.columns if name in lines.columns])
-    return warehouse.replace(MARTS, "order_lines", in_storage_order(lines), partition_by=MONTH)
+    return warehouse.replace_partitions(MARTS, "order_lines", in_storage_order(lines), MONTH)
 
 
 def replace_months(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -134,21 +170,31 @@ def replace_months(warehouse: Warehouse, lines: DataFrame) -> None:
     sorted_files.write.option("partitionOverwriteMode", "dynamic").parquet(
         warehouse.path(MARTS, FACT.name), mode="overwrite", partitionBy=MONTH
     )
-    _register_fact(warehouse)
 
 
 def clear_month(warehouse: Warehouse, month: Month) -> None:
     """Remove a month from the fact by overwriting its partition with no files at all."""
     folder = f"{FACT.name}/{MONTH}={'__HIVE_DEFAULT_PARTITION__' if month is None else month}"
-    warehouse.replace(MARTS, folder, no_rows(warehouse.spark, STORED_FACT_SCHEMA), MONTH)
-    _register_fact(warehouse)
+    warehouse.replace_partitions(MARTS, folder, no_rows(warehouse.spark, STORED_FACT_SCHEMA), MONTH)
+
+
+def has_fact(warehouse: Warehouse) -> bool:
+    """Whether a whole fact is stored. One that is unfinished raises `UnfinishedError`."""
+    warehouse.require_finished(BUILD, BACKFILL, LOAD)
+    return warehouse.exists(MARTS, FACT.name)
+
+
+def stored_lines(warehouse: Warehouse) -> DataFrame:
+    """Whatever the fact holds at present, for the jobs that are to complete it."""
+    return warehouse.read_or_empty(MARTS, FACT.name, STORED_FACT_SCHEMA)
 
 
 def read_fact(
     warehouse: Warehouse, start: Moment | None = None, end: Moment | None = None
 ) -> DataFrame:
-    """The stored fact, or its part `within` a range of time."""
-    return within(warehouse.read_or_empty(MARTS, FACT.name, STORED_FACT_SCHEMA), start, end)
+    """The stored fact, or its part `within` a range of time. An unfinished fact is refused."""
+    warehouse.require_finished(BUILD, BACKFILL, LOAD)
+    return within(stored_lines(warehouse), start, end)
 
 
 def within(lines: DataFrame, start: Moment | None, end: Moment | None) -> DataFrame:
@@ -195,9 +241,10 @@ def months_of(rows: DataFrame) -> set[Month]:
 def in_storage_order(lines: DataFrame) -> DataFrame:
     """The lines with their month, sorted so that files can be skipped by status and time.
 
-    Ranges spread a large month over many tasks, and `item_id` does the same for a large order.
+    Adaptive execution spreads a large month over tasks by its real size. Cutting ranges instead
+    would need a sample, for which the joins behind `lines` would run twice.
     """
-    spread = with_month(lines).repartitionByRange(*_STORAGE_ORDER)
+    spread = with_month(lines).hint("rebalance", MONTH)
     return spread.sortWithinPartitions(*_STORAGE_ORDER)
 
 

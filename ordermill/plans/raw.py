@@ -9,12 +9,14 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
 from ordermill.functions.columns import not_null
 from ordermill.operators.changes import latest_by_key
 from ordermill.operators.concurrent import map_concurrently
 from ordermill.operators.joins import stack
-from ordermill.sources.schemas import Table
+from ordermill.sources.logged import LoggedTable
+from ordermill.sources.schemas import ID, MONEY, Table
 from ordermill.sources.warehouse import QUARANTINE, RAW, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -23,25 +25,52 @@ REPLACED, SKIPPED = "replaced", "skipped"
 LOADED, REPEATED_KEY = "loaded", "repeated_key"
 REASON = "rejected_for"
 
+_EXACT = "decimal(38,18)"
+
+
+def require_columns(extract: DataFrame, table: Table) -> None:
+    missing = [name for name in table.columns if name not in extract.columns]
+    if missing:
+        raise ValueError(f"The extract of {table.name} lacks {', '.join(missing)}")
+
 
 def validate(extract: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     """Split an extract into the rows that fit the declared schema and the rejected ones.
 
     Columns are matched by name. A row is rejected for its first column that is null although
-    required, or that does not convert to its type. Both parts keep the values as delivered.
+    required, or that does not convert to its type without loss. Both parts keep the values as
+    delivered.
     """
-    missing = [name for name in table.columns if name not in extract.columns]
-    if missing:
-        raise ValueError(f"The extract of {table.name} lacks {', '.join(missing)}")
-    faults = {
-        name: value.isNull() & not_null(name) if name in table.optional else value.isNull()
-        for name, value in _typed(table).items()
-    }
+    require_columns(extract, table)
+    faults = {}
+    for name, value in _typed(table).items():
+        faults[name] = value.isNull() & not_null(name) if name in table.optional else value.isNull()
+        if _may_be_rounded(extract.schema[name].dataType, table.columns[name]):
+            exact = F.col(name).cast("string").try_cast(_EXACT)
+            faults[name] |= ~exact.eqNullSafe(value.cast(_EXACT))
     is_faulty = reduce(or_, faults.values())
     reason = F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
     return extract.where(~is_faulty), extract.where(is_faulty).withColumn(REASON, reason)
 
 
+def validate_changes(changes: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """The valid changes of `table` in its types, and the rejected ones as delivered."""
+    log = Table(table.name, {"change_id": ID, **table.columns}, table.optional)
+    accepted, rejected = validate(changes, log)
+    return conform(accepted, log), rejected
+
+
+def quarantine_changes(warehouse: Warehouse, table: Table, rejected: DataFrame) -> None:
+    """Keep each rejected change once, whole and as JSON, because deliveries differ in layout."""
+    rows = rejected.select(
+        F.col(table.key).try_cast(ID).alias(table.key),
+        F.to_json(F.struct(rejected.drop(REASON).columns)).alias("change"),
+        REASON,
+    )
+    kept = warehouse.read_or_empty(QUARANTINE, log_name(table), rows.schema)
+    warehouse.append(QUARANTINE, log_name(table), rows.subtract(kept))
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Valid rows with exactly the declared columns and types."""
     return rows.select([value.alias(name) for name, value in _typed(table).items()])
@@ -52,8 +81,10 @@ def land_tables(warehouse: Warehouse, extracts: Mapping[Table, DataFrame]) -> di
 
     Every extract is checked for its columns before any table is touched. An empty extract is far
     more often a failed export than an emptied table, so it is skipped: stored rows stay, and a
-    missing table is created empty. Afterwards SQL knows the tables as `raw.<table>`.
+    missing table is created empty. A load that fails leaves the stored rows too. Afterwards SQL
+    knows the tables as `raw.<table>`.
     """
+    warehouse.claim_names(RAW)
     validated = {table: validate(extract, table) for table, extract in extracts.items()}
 
     def land(table: Table) -> str:
@@ -67,16 +98,40 @@ def land_tables(warehouse: Warehouse, extracts: Mapping[Table, DataFrame]) -> di
             rejected = rejected.unionByName(surplus)
         warehouse.replace(QUARANTINE, table.name, rejected)
         warehouse.replace(RAW, table.name, conform(accepted, table))
+        stored_table(warehouse, table).forget_changes()
         return SKIPPED if is_empty else REPLACED
 
     actions = map_concurrently(warehouse.spark, land, validated)
     for table in validated:
-        warehouse.register(RAW, table.name, table.schema)
+        register(warehouse, table)
     return dict(zip(validated, actions))
 
 
+def log_name(table: Table) -> str:
+    return f"{table.name}_changes"
+
+
+def stored_table(warehouse: Warehouse, table: Table) -> LoggedTable:
+    loaded = warehouse.read(RAW, table.name, table.schema)
+    return LoggedTable(table, loaded, warehouse, RAW, log_name(table))
+
+
 def read_raw(warehouse: Warehouse, table: Table) -> DataFrame:
-    return warehouse.read(RAW, table.name, table.schema)
+    """The rows of the last full load, with all changes that were delivered since."""
+    return stored_table(warehouse, table).current()
+
+
+def register(warehouse: Warehouse, table: Table) -> None:
+    """Make `raw.<table>` stand for the current rows: a table, or a view once there are changes."""
+    if not stored_table(warehouse, table).has_changes():
+        warehouse.register(RAW, table.name, table.schema)
+        return
+    loaded, log = (warehouse.files_in_sql(RAW, name) for name in (table.name, log_name(table)))
+    columns = ", ".join(table.columns)
+    newest = f"SELECT max_by(struct({columns}), change_id) newest FROM {log} GROUP BY {table.key}"
+    unchanged = f"SELECT {columns} FROM {loaded} ANTI JOIN {log} USING ({table.key})"
+    query = f"SELECT newest.* FROM ({newest}) UNION ALL {unchanged}"
+    warehouse.register_view(RAW, table.name, query)
 
 
 def load_outcomes(warehouse: Warehouse, tables: tuple[Table, ...]) -> DataFrame:
@@ -120,6 +175,11 @@ def _one_per_key(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     return kept, rows.exceptAll(kept).withColumn(REASON, F.lit(REPEATED_KEY))
 
 
+def _may_be_rounded(delivered: DataType, declared: str) -> bool:
+    is_converted = delivered.simpleString() != declared
+    return declared in (ID, "int", MONEY) and is_converted and not isinstance(delivered, IntegralType)
+
+
 def _typed(table: Table) -> dict[str, Column]:
     return {name: F.expr(f"try_cast({name} AS {kind})") for name, kind in table.columns.items()}
 

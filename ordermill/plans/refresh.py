@@ -1,78 +1,127 @@
-"""The full rebuild of the warehouse."""
+"""The full rebuild of the warehouse, and opening what an earlier one left."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from ordermill.functions.cities import CITY_ALIASES
-from ordermill.functions.columns import sum_or_zero
-from ordermill.operators.joins import stack
-from ordermill.plans.experiment_logs import MAIN_EXPERIMENT
-from ordermill.plans.marts import DIM_USERS, FACT, build_fact, write_dim_users, write_fact
-from ordermill.plans.raw import land_tables, read_raw
+
+from ordermill.plans import marts, raw
+from ordermill.plans.blueprint import Blueprint
 from ordermill.plans.staging import create_warehouse_views
 from ordermill.sources.extracts import Extracts
-from ordermill.sources.jdbc import Database
-from ordermill.sources.schemas import ITEMS, OPERATIONAL_TABLES, ORDERS, USERS
+from ordermill.sources.jdbc import READERS, Database
+from ordermill.sources.layouts import Layout
+from ordermill.sources.schemas import OPERATIONAL_TABLES, USERS, Table
 from ordermill.sources.warehouse import MARTS, RAW, STAGING, Warehouse
 
-_RELATIONS = {
-    RAW: [table.name for table in OPERATIONAL_TABLES],
-    STAGING: ["stg_users", "stg_orders", "stg_order_items"],
-    MARTS: [DIM_USERS.name, FACT.name],
-}
-_REVENUE = {
-    ORDERS.name: "total",
-    ITEMS.name: "quantity * price",
-    "stg_orders": "order_revenue",
-    "stg_order_items": "item_revenue",
-    FACT.name: "item_revenue",
-}
-
-
-def load_raw_layer(warehouse: Warehouse, source: str) -> None:
-    """Land all operational tables from `source`, a folder of extracts or a JDBC URL."""
-    spark = warehouse.spark
+REFRESH, DELIVERY, ERASURE = "refresh", "delivery of changes", "erasure of users"
+MIGRATION = "migration"
+
+
+def read_source(
+    warehouse: Warehouse,
+    source: str,
+    tables: list[Table],
+    readers: int = READERS,
+) -> dict[Table, DataFrame]:
+    """`tables` as delivered by `source`, a folder of extracts or a JDBC URL."""
     if str(source).startswith("jdbc:"):
-        extracts = Database.from_environment(spark, source).copy_to(warehouse, *OPERATIONAL_TABLES)
+        database = Database.from_environment(warehouse.spark, source, readers)
+        extracts = database.copy_to(warehouse, *tables)
     else:
-        extracts = Extracts(spark, source)
-    land_tables(warehouse, {table: extracts.as_delivered(table) for table in OPERATIONAL_TABLES})
+        extracts = Extracts(warehouse.spark, source)
+    return {table: extracts.as_delivered(table) for table in tables}
+
+
+def load_raw_layer(warehouse: Warehouse, source: str, readers: int = READERS) -> None:
+    """Land all operational tables from `source`, in the layouts that the warehouse knows."""
+    tables = list(map(Blueprint.of(warehouse).delivered, OPERATIONAL_TABLES))
+    raw.land_tables(warehouse, read_source(warehouse, source, tables, readers))
 
 
 def refresh(
     warehouse: Warehouse,
     source: str,
-    experiment: str = MAIN_EXPERIMENT,
-    aliases: Mapping[str, str] = CITY_ALIASES,
+    experiment: str | None = None,
+    aliases: Mapping[str, str] | None = None,
+    readers: int = READERS,
 ) -> None:
     """Rebuild raw tables, staging views and marts, in that order.
 
-    The first step that fails ends the run with its error. Every step replaces its output, so
-    running again completes the warehouse, wherever the last run stopped.
+    `experiment` and `aliases` default to those of the last refresh. The first step that fails ends
+    the run with its error. Every step replaces its output, so running again completes the
+    warehouse, wherever the last run stopped.
+    """
+    blueprint = Blueprint.of(warehouse).revised(experiment=experiment, aliases=aliases)
+    warehouse.claim_names(RAW, STAGING, MARTS)
+    tables = list(map(blueprint.delivered, OPERATIONAL_TABLES))
+    _rebuild(warehouse, blueprint, read_source(warehouse, source, tables, readers), REFRESH)
+    warehouse.progress.end(DELIVERY, ERASURE, MIGRATION)
+
+
+def migrate(warehouse: Warehouse, table: Table, layout: Layout, extract: DataFrame) -> None:
+    """Move a refreshed warehouse to a release of the source in which `table` has a new `layout`.
+
+    The raw table takes the `extract` in its new names and types. Its staging view keeps the old
+    columns and gains the added ones, so the marts are rebuilt as they were. An extract that lacks
+    a column of the layout, or has no row that fits it, is refused before anything changes.
     """
-    load_raw_layer(warehouse, source)
-    create_warehouse_views(warehouse, aliases)
-    landed = {table: read_raw(warehouse, table) for table in OPERATIONAL_TABLES}
-    write_dim_users(warehouse, landed[USERS], aliases)
-    write_fact(warehouse, build_fact(landed, experiment, aliases))
-
-
-def control_totals(warehouse: Warehouse) -> DataFrame:
-    """Rows and revenue of each relation, read by its SQL name, to reconcile layer with layer."""
-    return stack(
-        _totals(warehouse, layer, name) for layer, names in _RELATIONS.items() for name in names
-    )
-
-
-def _totals(warehouse: Warehouse, layer: str, name: str) -> DataFrame:
-    revenue = [sum_or_zero(F.expr(_REVENUE[name])).alias("revenue")] if name in _REVENUE else []
-    return warehouse.spark.table(warehouse.sql_name(layer, name)).select(
-        F.lit(name).alias("relation_name"),
-        F.lit(layer).alias("layer"),
-        F.count("*").alias("row_count"),
-        *revenue,
-    )
+    blueprint = blueprint_of_refreshed(warehouse, resuming=MIGRATION)
+    blueprint = blueprint.revised(layouts={**blueprint.layouts, table.name: layout})
+    delivered = blueprint.delivered(table)
+    fitting, _ = raw.validate(extract, delivered)
+    if fitting.isEmpty() and not (extract.isEmpty() and warehouse.read(RAW, table.name).isEmpty()):
+        raise ValueError(f"No row of the extract of {table.name} fits the new layout")
+    _rebuild(warehouse, blueprint, {delivered: extract}, MIGRATION)
+
+
+def reopen(warehouse: Warehouse) -> None:
+    """Give all relations of a refreshed warehouse their SQL names, without touching a row."""
+    blueprint = blueprint_of_refreshed(warehouse)
+    warehouse.require_finished()
+    register_layers(warehouse, blueprint)
+
+
+def was_refreshed(warehouse: Warehouse) -> bool:
+    return warehouse.progress.was_begun(REFRESH)
+
+
+def blueprint_of_refreshed(warehouse: Warehouse, resuming: str | None = None) -> Blueprint:
+    """The blueprint of a warehouse whose last refresh is complete; any other is an error."""
+    if not was_refreshed(warehouse):
+        raise FileNotFoundError(f"No warehouse has been refreshed at {warehouse.root}")
+    warehouse.require_finished(*{REFRESH, MIGRATION} - {resuming})
+    warehouse.claim_names(RAW, STAGING, MARTS)
+    return Blueprint.of(warehouse)
+
+
+def register_layers(warehouse: Warehouse, blueprint: Blueprint) -> None:
+    for table in OPERATIONAL_TABLES:
+        raw.register(warehouse, blueprint.delivered(table))
+    create_warehouse_views(warehouse, blueprint)
+    marts.register(warehouse)
+
+
+def read_declared(warehouse: Warehouse, blueprint: Blueprint, table: Table) -> DataFrame:
+    """The current raw rows of `table` in its declared columns, whatever their layout."""
+    rows = raw.read_raw(warehouse, blueprint.delivered(table))
+    return rows.selectExpr(blueprint.restored(table))
+
+
+def _rebuild(
+    warehouse: Warehouse, blueprint: Blueprint, extracts: Mapping[Table, DataFrame], work: str
+) -> None:
+    for table, extract in extracts.items():
+        raw.require_columns(extract, table)
+    with warehouse.progress.during(work):
+        blueprint.save(warehouse)
+        raw.land_tables(warehouse, extracts)
+        for table in map(blueprint.delivered, OPERATIONAL_TABLES):
+            if all(table.name != landed.name for landed in extracts):
+                raw.register(warehouse, table)
+        create_warehouse_views(warehouse, blueprint)
+        tables = {table: read_declared(warehouse, blueprint, table) for table in OPERATIONAL_TABLES}
+        marts.write_dim_users(warehouse, tables[USERS], blueprint.aliases)
+        fact = marts.build_fact(tables, blueprint.experiment, blueprint.aliases)
+        marts.write_fact(warehouse, fact)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import suppress
 from pathlib import Path
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +32,13 @@ def apply_models(warehouse: Warehouse, folder: str | Path) -> list[str]:
     """Run the folder's `.sql` files in name order; returns their names.
 
     A file holds any number of Spark SQL statements. `${raw}`, `${staging}` and `${marts}` stand
-    for the warehouse's databases, and `${root}` for its location.
+    for the warehouse's databases, and `${root}` for its location. A file with a query that stores
+    nothing is refused, because Spark would fetch all of its rows into this process.
     """
     files = sorted(path for path in Path(folder).iterdir() if path.suffix == ".sql")
     values = {"root": warehouse.root}
     for layer in (RAW, STAGING, MARTS):
-        warehouse.create_database(layer)
+        warehouse.claim_names(layer)
         values[layer] = warehouse.database(layer)
     for file in files:
         statements = file.read_text(encoding="utf-8-sig")
@@ -68,8 +72,23 @@ def modelled_relations(warehouse: Warehouse) -> DataFrame:
 
 def _run_script(spark: SparkSession, statements: str) -> None:
     """Run the text as one SQL script, so that Spark itself tells the statements apart."""
+    parser, script = spark._jsparkSession.sessionState().sqlParser(), f"BEGIN {statements}\nEND"
     try:
-        spark.sql(f"BEGIN {statements}\nEND")
+        parsed = parser.parsePlan(script)
     except ParseException:
         # A script wants a semicolon after its last statement too; a file need not have one.
-        spark.sql(f"BEGIN {statements}\n; END")
+        script = f"BEGIN {statements}\n; END"
+        parsed = parser.parsePlan(script)
+    for statement in _statements(parsed):
+        with suppress(ParseException):
+            parser.parseQuery(statement)
+            raise ValueError(f"this query stores nothing: {statement}")
+    spark.sql(script)
+
+
+def _statements(script: JavaObject) -> Iterator[str]:
+    if script.nodeName() == "SingleStatement":
+        yield script.getText()
+    else:
+        for place in range(script.children().size()):
+            yield from _statements(script.children().apply(place))

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from ordermill.functions.cities import CITY_ALIASES, clean_city_sql
+from ordermill.plans.blueprint import Blueprint
 from ordermill.sources.schemas import ITEMS, ORDERS, USERS, Table
 from ordermill.sources.warehouse import RAW, STAGING, Warehouse
 
@@ -61,14 +62,14 @@ def register_session_views(
         tables[table].selectExpr(columns).createOrReplaceTempView(name)
 
 
-def create_warehouse_views(warehouse: Warehouse, aliases: Mapping[str, str] = CITY_ALIASES) -> None:
-    """Define or redefine the views `staging.stg_*` over the warehouse's raw tables."""
-    warehouse.create_database(STAGING)
-    for name, (table, columns) in _views(aliases).items():
-        warehouse.spark.sql(
-            f"CREATE OR REPLACE VIEW {warehouse.sql_name(STAGING, name)} AS "
-            f"SELECT {', '.join(columns)} FROM {warehouse.sql_name(RAW, table.name)}"
-        )
+def create_warehouse_views(warehouse: Warehouse, blueprint: Blueprint) -> None:
+    """Define or redefine the views `staging.stg_*` over the raw tables, whatever their layout."""
+    for name, (table, columns) in _views(blueprint.aliases).items():
+        added = list(blueprint.layout(table).added)
+        declared = ", ".join(blueprint.restored(table) + added)
+        raw_rows = f"SELECT {declared} FROM {warehouse.sql_name(RAW, table.name)}"
+        query = f"SELECT {', '.join(columns + added)} FROM ({raw_rows})"
+        warehouse.register_view(STAGING, name, query)
 
 
 def _views(aliases: Mapping[str, str]) -> dict[str, tuple[Table, list[str]]]:

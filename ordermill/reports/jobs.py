@@ -20,14 +20,15 @@ def fact_report(
     report: str = "treatment_effect",
     start: Moment | None = None,
     end: Moment | None = None,
+    prefix: str = "",
 ) -> DataFrame:
     """Run one of the seven standard reports on the stored fact, or on a time range of it.
 
-    A warehouse that has no fact yet gets one from `source` first.
+    A warehouse that has no fact yet gets one from `source` first. An unfinished one is an error.
     """
     if report not in FACT_REPORTS:
         raise ValueError(f"The reports are {', '.join(FACT_REPORTS)}")
-    store = Warehouse(spark, warehouse)
-    if marts.read_fact(store).isEmpty():
+    store = Warehouse(spark, warehouse, prefix)
+    if not marts.has_fact(store):
         marts.write_fact(store, marts.build_fact(Extracts(spark, source).operational()))
     return FACT_REPORTS[report](marts.read_fact(store, start, end))

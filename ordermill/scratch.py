@@ -64,7 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
+def materialize_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder.
 
     A checkpoint keeps the size that Spark estimated for its plan, and the estimate compounds
@@ -73,5 +73,5 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

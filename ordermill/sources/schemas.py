@@ -92,6 +92,7 @@ def _change_log(name: str, table: Table) -> Table:
 ORDER_CHANGES = _change_log("order_changes", ORDERS)
 ITEM_CHANGES = _change_log("order_item_changes", ITEMS)
 USER_CHANGES = _change_log("user_changes", USERS)
+CHANGE_LOGS = {ORDERS: ORDER_CHANGES, ITEMS: ITEM_CHANGES, USERS: USER_CHANGES}
 
 ORDER_EXPORT = Table("order_export", {"line_id": ID, "payload": "string"})
 

@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 from ordermill.files import Ledger
 from ordermill.functions.columns import not_null
 from ordermill.operators.changes import latest_by_key
-from ordermill.operators.joins import lookup
+from ordermill.operators.keys import KeySet
 from ordermill.sources.warehouse import no_rows
 
-BROADCAST_KEYS = 2_000_000
+# A table is rewritten once the changes since its snapshot amount to this share of it.
+REWRITE_SHARE = 0.25
 
-_KINDS = _CHANGES, _SNAPSHOT = "changes", "snapshot"
+_KINDS = _CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
 
 
 class VersionedTable:
@@ -24,9 +25,11 @@ class VersionedTable:
 
     A folder counts once it is in the ledger, so a write that stops midway leaves the previous
     table readable. Writing a recorded version again does nothing, and `before` reads the table
-    as that version found it; together they make a replayed load or micro-batch harmless. Every
-    `snapshot_every` versions the changes are folded into a new snapshot. Versions are numbered
-    without gaps, upserted keys are never null, and a table has one writer at a time.
+    as that version found it; together they make a replayed load or micro-batch harmless. Versions
+    are numbered without gaps, upserted keys are never null, and a table has one writer at a time.
+
+    Every `compact_every` versions, the newest folders of changes are merged, and as many merged
+    folders are merged in turn. The snapshot is rewritten only when the changes have grown large.
     """
 
     def __init__(
@@ -35,14 +38,14 @@ class VersionedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        snapshot_every: int = 32,
+        compact_every: int = 32,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self._changes_schema = f"{schema}, _version bigint, _removed boolean"
-        self._snapshot_every = snapshot_every
+        self._compact_every = compact_every
         self._ledger = Ledger(spark, f"{path}/_versions")
         self._names: list[str] = []
 
@@ -64,18 +67,15 @@ class VersionedTable:
     def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that agree with some row of `wanted` in its columns, the first an integer id.
 
-        Files outside the range of the wanted values are skipped, and up to `BROADCAST_KEYS` wanted
-        rows filter the scan in place, so that a small batch does not shuffle a large table.
+        Snapshots are sorted by key, so a small batch reads only the parts that hold its keys.
         """
         if not any(self._folders(before)):
             return no_rows(self.spark, self.schema)
-        ends = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in wanted.columns]
-        count, *ranges = wanted.agg(F.count("*"), *ends).first()
-        rows = self.read(before)
-        for (name, kind), (low, high) in zip(wanted.dtypes, ranges):
-            rows = rows.where(F.col(name).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
-        wanted = F.broadcast(wanted) if count <= BROADCAST_KEYS else wanted.distinct()
-        return lookup(rows, wanted, wanted.columns, "left_semi")
+        return KeySet(wanted).select(self.read(before))
+
+    def snapshot(self, rows: DataFrame, version: int) -> None:
+        """`replace` for a table that is too large to be read whole by every batch."""
+        self.replace(self._by_key(rows), version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         self._store(rows.select(self._typed_columns()), version, _SNAPSHOT)
@@ -88,9 +88,8 @@ class VersionedTable:
             (F.lit(False) if removed is None else removed).alias("_removed"),
         )
         folder = self._store(marked, version, _CHANGES)
-        if len(self._folders(version + 1)[1]) >= self._snapshot_every:
-            by_key = self.read(version + 1).repartitionByRange(*self.keys)
-            self.replace(by_key.sortWithinPartitions(*self.keys), version)
+        if version and version % self._compact_every == 0:
+            self._compact(version)
         return self._present(self._load([folder], self._changes_schema))
 
     def merge_changes(self, changes: DataFrame, version: int) -> DataFrame:
@@ -104,8 +103,32 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither readers nor a replay of the last version need any more."""
-        snapshot, _ = self._folders(self.next_version - 1)
-        return [f"{self.path}/{name}" for name in self._recorded() if name < (snapshot or "")]
+        last = self.next_version - 1
+        snapshot, changes = self._folders(last)
+        older = (name for name in self._recorded() if _version_of(name) < last)
+        return [f"{self.path}/{name}" for name in older if name not in (snapshot, *changes)]
+
+    def _compact(self, version: int) -> None:
+        snapshot, changes = self._folders(version + 1)
+        if changes[-1:] != [_folder(version, _CHANGES)]:
+            return
+        stored = self._load([snapshot], self.schema).count() if snapshot else 0
+        if self._load(changes, self._changes_schema).count() >= REWRITE_SHARE * stored:
+            self.snapshot(self.read(version + 1), version)
+        else:
+            recent = [name for name in changes if self._is_merged_by(version, name)]
+            newest = latest_by_key(self._load(recent, self._changes_schema), self.keys, ["_version"])
+            self._store(self._by_key(newest), version, _MERGED)
+
+    def _is_merged_by(self, version: int, folder: str) -> bool:
+        """A merge spans the highest power of `compact_every` that divides its version."""
+        span = self._compact_every
+        while span > 1 and version % (span * self._compact_every) == 0:
+            span *= self._compact_every
+        return _version_of(folder) > version - span
+
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
 
     def _recorded(self) -> list[str]:
         """All recorded folders in order. The ledger is listed once, and then only probed."""
@@ -128,8 +151,10 @@ class VersionedTable:
                 break
             if name.endswith(_SNAPSHOT):
                 snapshot, changes = name, []
-            else:
-                changes.append(name)
+                continue
+            if name.endswith(_MERGED):
+                changes = [old for old in changes if not self._is_merged_by(_version_of(name), old)]
+            changes.append(name)
         return snapshot, changes
 
     def _store(self, rows: DataFrame, version: int, kind: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ MARTS = "marts"
 MODELS = "models"
 LIVE = "live"
 
+_CURRENT = "edition=current"
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -28,6 +31,10 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).where(F.lit(False)).select(nulls)
 
 
+class UnfinishedError(RuntimeError):
+    """Work on the warehouse was stopped, or is still going on, so its tables cannot be trusted."""
+
+
 class Warehouse:
     """Tables are replaced one by one; nothing else under `root` is ever touched.
 
@@ -38,37 +45,64 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None, prefix: str = ""):
         self.spark = spark
-        self.root = files.qualified(spark, root) if root else new_folder(spark)
+        self.root = files.qualified(spark, root or new_folder(spark))
         self.prefix = prefix if root else f"trial_{uuid.uuid4().hex[:12]}_"
+        self.progress = files.Progress(spark, f"{self.root}/_progress")
+
+    def require_finished(self, *kinds: str) -> None:
+        """Refuse a warehouse with unfinished work of these `kinds`, or by default of any."""
+        unfinished = sorted(work for work in self.progress.unfinished() if work in kinds or not kinds)
+        if unfinished:
+            raise UnfinishedError(f"{self.root} has an unfinished {unfinished[0]}; run it again")
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
     def exists(self, layer: str, name: str) -> bool:
-        return files.exists(self.spark, self.path(layer, name))
+        """Whether a write of the table has ever succeeded."""
+        path = self.path(layer, name)
+        return files.exists(self.spark, f"{path}/_SUCCESS") or bool(files.any_file(self.spark, path))
 
     def read(self, layer: str, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(layer, name))
+        return reader.parquet(self._location(layer, name))
 
     def read_or_empty(self, layer: str, name: str, schema: StructType | str) -> DataFrame:
         if self.exists(layer, name):
             return self.read(layer, name, schema)
         return no_rows(self.spark, schema)
 
-    def replace(
-        self, layer: str, name: str, rows: DataFrame, partition_by: str | None = None
-    ) -> DataFrame:
-        """Replace a whole table, vanished partitions included, and read it back."""
+    def replace(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table and read it back. If `rows` cannot be computed, the old ones stay.
+
+        The table is a single partition, which Spark writes aside and switches when it commits.
+        """
+        path = self.path(layer, name)
+        old_file = files.any_file(self.spark, f"{path}/{_CURRENT}")
+        column, value = _CURRENT.split("=")
+        rows.withColumn(column, F.lit(value)).write.option(
+            "partitionOverwriteMode", "dynamic"
+        ).parquet(path, mode="overwrite", partitionBy=column)
+        if files.any_file(self.spark, f"{path}/{_CURRENT}") == old_file:
+            # Spark switches only a partition that it got rows for.
+            no_rows(self.spark, rows.schema).write.parquet(f"{path}/{_CURRENT}", mode="overwrite")
+        return self.read(layer, name, rows.schema)
+
+    def replace_partitions(self, layer: str, name: str, rows: DataFrame, column: str) -> DataFrame:
+        """Replace a table that is partitioned by `column`, vanished partitions included.
+
+        That cannot be done in one switch, so the caller records when the table is whole again.
+        """
         rows.write.option("partitionOverwriteMode", "static").parquet(
-            self.path(layer, name), mode="overwrite", partitionBy=partition_by
+            self.path(layer, name), mode="overwrite", partitionBy=column
         )
         return self.read(layer, name, rows.schema)
 
     def append(
         self, layer: str, name: str, rows: DataFrame, partition_by: str | None = None
     ) -> None:
-        rows.write.parquet(self.path(layer, name), mode="append", partitionBy=partition_by)
+        path = self.path(layer, name if partition_by else f"{name}/{_CURRENT}")
+        rows.write.parquet(path, mode="append", partitionBy=partition_by)
 
     def database(self, layer: str) -> str:
         return self.prefix + layer
@@ -76,23 +110,50 @@ class Warehouse:
     def sql_name(self, layer: str, name: str) -> str:
         return f"{self.database(layer)}.{name}"
 
-    def create_database(self, layer: str) -> None:
-        location = sql_text(f"{self.root}/{layer}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION {location}")
+    def table(self, layer: str, name: str) -> DataFrame:
+        return self.spark.table(self.sql_name(layer, name))
+
+    def claim_names(self, *layers: str) -> None:
+        """Create the databases of `layers`. One that lies under another root is refused."""
+        for layer in layers:
+            database, location = self.database(layer), f"{self.root}/{layer}"
+            if not self.spark.catalog.databaseExists(database):
+                self.spark.sql(
+                    f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(location)}"
+                )
+            taken_by = unquote(self.spark.catalog.getDatabase(database).locationUri)
+            if files.qualified(self.spark, taken_by) != location:
+                raise ValueError(f"The name {database} belongs to {taken_by}; choose a prefix")
 
     def register(self, layer: str, name: str, schema: str, partition_by: str | None = None) -> None:
         """Make a stored table queryable in SQL as `<layer>.<name>`, as it is stored now."""
-        catalog, table = self.spark.catalog, self.sql_name(layer, name)
-        self.create_database(layer)
-        if catalog.tableExists(table):
-            # Dropping an external table forgets its name and keeps its files.
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} already exists and is not a table of this warehouse")
-            self.spark.sql(f"DROP TABLE {table}")
+        self.unregister(layer, name)
+        table, location = self.sql_name(layer, name), sql_text(self._location(layer, name))
         layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        location = sql_text(self.path(layer, name))
         self.spark.sql(
             f"CREATE TABLE {table} ({schema}) USING parquet {layout} LOCATION {location}"
         )
         if partition_by:
-            catalog.recoverPartitions(table)
+            self.spark.catalog.recoverPartitions(table)
+
+    def register_view(self, layer: str, name: str, query: str) -> None:
+        self.unregister(layer, name)
+        self.spark.sql(f"CREATE VIEW {self.sql_name(layer, name)} AS {query}")
+
+    def unregister(self, layer: str, name: str) -> None:
+        """Forget the name of a view or external table; its files stay."""
+        catalog, relation = self.spark.catalog, self.sql_name(layer, name)
+        self.claim_names(layer)
+        if catalog.tableExists(relation):
+            kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(catalog.getTable(relation).tableType)
+            if not kind:
+                raise ValueError(f"{relation} already exists and is not a table of this warehouse")
+            self.spark.sql(f"DROP {kind} {relation}")
+
+    def files_in_sql(self, layer: str, name: str) -> str:
+        """A stored table as SQL can read it without a name."""
+        return f"parquet.`{self._location(layer, name).replace('`', '``')}`"
+
+    def _location(self, layer: str, name: str) -> str:
+        current = self.path(layer, f"{name}/{_CURRENT}")
+        return current if files.exists(self.spark, current) else self.path(layer, name)

@@ -107,7 +107,7 @@ class TreatmentEffect(LiveTable):
 class ExposureVisits(LiveTable):
     """Views grouped into visits: a pause of over `gap_minutes` starts a new one.
 
-    A batch's views are merged with their users' stored visits, so a late view can lengthen a visit
+    A batch's views are merged with the stored visits near them, so a late view can lengthen a visit
     or join two. Visits that become part of an earlier one are removed.
     """
 
@@ -132,7 +132,7 @@ class ExposureVisits(LiveTable):
             F.count("*").alias("view_count"),
             F.lit(True).alias("is_new"),
         )
-        stored = self._visits.matching(_viewers(views), before=version)
+        stored = self._near(self._visits.matching(_viewers(views), before=version), bursts)
         parts = self._merge(stack([bursts, stored.withColumn("is_new", F.lit(False))]))
         opens, is_new = F.col("opens_visit"), F.col("is_new")
         rewritten = parts.where(F.col("has_news") & (opens | ~is_new))
@@ -141,6 +141,23 @@ class ExposureVisits(LiveTable):
     def read(self) -> DataFrame:
         return self._visits.read()
 
+    def _near(self, visits: DataFrame, bursts: DataFrame) -> DataFrame:
+        """The `visits` within the gap of one of their user's `bursts`; no other can change."""
+        gap = seconds(60 * self._gap_minutes)
+        reach = bursts.select(
+            *PARTICIPANT,
+            (F.col("visit_start") - gap).alias("since"),
+            (F.col("visit_end") + gap).alias("until"),
+        )
+        # The batch's whole period reaches the scan; the join then asks for each burst's own.
+        period = reach.selectExpr("string(min(since))", "string(max(until))").first()
+        since, until = (F.lit(moment).cast("timestamp_ntz") for moment in period)
+        start, end = F.col("visit_start"), F.col("visit_end")
+        same_user = [visits[name] == reach[name] for name in PARTICIPANT]
+        is_near = [end >= F.col("since"), start <= F.col("until")]
+        in_period = visits.where((end >= since) & (start <= until))
+        return in_period.join(reach, same_user + is_near, "left_semi")
+
     def _merge(self, parts: DataFrame) -> DataFrame:
         """Mark the part that opens each visit, and give all of its parts the visit's totals."""
         # At equal starts the stored part comes first, so a key is either rewritten or removed.

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from ordermill.operators.changes import apply_changes
 from ordermill.plans import incremental, jobs, loads, marts
 from ordermill.plans.backfill import FactBackfill
+from ordermill.reports.jobs import fact_report
 from ordermill.sources.extracts import Extracts
 from ordermill.sources.schemas import (
     ITEM_CHANGES,
@@ -19,7 +23,7 @@ from ordermill.sources.schemas import (
     USER_CHANGES,
     USERS,
 )
-from ordermill.sources.warehouse import MARTS
+from ordermill.sources.warehouse import MARTS, UnfinishedError
 from ordermill.sql_definitions import definition
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import change, deliver, order, write_extracts
@@ -55,7 +59,7 @@ def tables(spark, tmp_path) -> Extracts:
 
 def files_by_month(warehouse) -> dict[str, set[str]]:
     files = defaultdict(set)
-    for file in marts.read_fact(warehouse).inputFiles():
+    for file in marts.stored_lines(warehouse).inputFiles():
         files[re.search("order_month=([^/]+)", file)[1]].add(file)
     return files
 
@@ -65,6 +69,13 @@ def assert_equals_full_rebuild(warehouse, sources) -> None:
     assert_same_rows(stored.drop(marts.MONTH).collect(), marts.build_fact(sources).collect())
 
 
+def assert_fact_is_refused(warehouse, tables: Extracts) -> None:
+    for reader in (jobs.fact_range_scan, fact_report):
+        with pytest.raises(UnfinishedError):
+            reader(warehouse.spark, tables.folder, warehouse.root)
+    assert not warehouse.spark.catalog.tableExists(warehouse.sql_name(MARTS, marts.FACT.name))
+
+
 def with_changes(tables: Extracts, changes) -> dict:
     sources = tables.operational()
     for table, log in changes.items():
@@ -75,6 +86,7 @@ def with_changes(tables: Extracts, changes) -> dict:
 def test_a_backfill_keeps_finished_months_and_replaces_a_half_written_one(warehouse, tables):
     sources = tables.operational()
     FactBackfill(warehouse, sources, months_per_step=1).run(until=2)
+    assert_fact_is_refused(warehouse, tables)
     finished = files_by_month(warehouse)
     march = marts.with_month(marts.build_fact(sources)).where(marts.in_months([202403]))
     marts.replace_months(warehouse, march.union(march))
@@ -115,6 +127,7 @@ def test_a_load_that_stops_while_replacing_a_month_is_completed_by_the_next(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(marts, "replace_months", lose_february_and_stop)
         incremental.IncrementalFact(warehouse, tables.operational()).apply("orders", orders)
+    assert_fact_is_refused(warehouse, tables)
     incremental.IncrementalFact(warehouse, tables.operational()).apply("users", users)
     assert_equals_full_rebuild(warehouse, with_changes(tables, {**orders, **users}))
 
@@ -139,3 +152,45 @@ def test_a_restart_applies_only_the_loads_that_are_new(spark, tables, tmp_path):
 def test_the_split_into_loads_does_not_matter(spark, awkward, cutoffs):
     result = jobs.orders_apply_changes(spark, awkward, cutoffs=cutoffs)
     assert_matches_sql(result, awkward, definition("orders_apply_changes"))
+
+
+def test_later_steps_of_a_backfill_do_not_read_the_lines_again(warehouse, tables):
+    backfill = FactBackfill(warehouse, tables.operational(), months_per_step=2)
+    backfill.run(until=1)
+    for file in Path(tables.path(ITEMS)).iterdir():
+        file.write_text("made unreadable for the test")
+    backfill.run()
+    assert marts.read_fact(warehouse).count() == 5
+
+
+def test_a_load_reads_only_the_keys_of_other_months(warehouse, tables):
+    fact = incremental.IncrementalFact(warehouse, tables.operational())
+    fact.build()
+    for file in (Path(urlparse(file).path) for file in files_by_month(warehouse)["202403"]):
+        # The column of statuses is made unreadable for the test.
+        status = pq.read_metadata(file).row_group(0).column(list(marts.FACT.columns).index("status"))
+        with file.open("r+b") as stream:
+            stream.seek(status.dictionary_page_offset or status.data_page_offset)
+            stream.write(b"\xff" * status.total_compressed_size)
+        file.with_name(f".{file.name}.crc").unlink()
+    assert fact.apply("refund", {ORDERS: tables[ORDER_CHANGES].where("change_id = 1")}) == {202401}
+
+
+@pytest.mark.parametrize("name", ["orders_apply_changes", "fact_incremental_refresh"])
+def test_deliveries_of_equal_size_are_both_applied_and_a_replay_is_not(
+    spark, warehouse, tmp_path, name
+):
+    extracts = {ORDERS: [order(1), order(2)], ITEMS: [(1, 1, 1, 1, 10), (2, 2, 1, 1, 10)]}
+    options = {"prefix": warehouse.prefix} if name.startswith("fact") else {}
+
+    def run(folder: str, key: int, status: str) -> dict[int, str]:
+        changes = {ORDER_CHANGES: [change(key, order(key, status=status))]}
+        source = write_extracts(tmp_path / folder, {**extracts, **changes})
+        result = getattr(jobs, name)(spark, source, warehouse.root, **options)
+        return dict(result.select("order_id", "status").collect())
+
+    assert run("monday", 1, "refunded") == {1: "refunded", 2: "completed"}
+    assert run("tuesday", 2, "cancelled") == {1: "refunded", 2: "cancelled"}
+    files = set((tmp_path / "warehouse").rglob("*"))
+    assert run("monday again", 1, "refunded") == {1: "refunded", 2: "cancelled"}
+    assert set((tmp_path / "warehouse").rglob("*")) == files

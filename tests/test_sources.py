@@ -10,9 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill import scratch
+from ordermill.files import Ledger
+from ordermill.operators import keys as key_sets
+from ordermill.plans import jobs as plan_jobs
 from ordermill.plans.raw import load_outcomes
 from ordermill.plans.refresh import load_raw_layer
-from ordermill.sources import jobs, versioned
+from ordermill.sources import jobs
 from ordermill.sources.jdbc import Database
 from ordermill.sources.schemas import OPERATIONAL_TABLES, ORDERS
 from ordermill.sources.versioned import VersionedTable
@@ -79,6 +82,44 @@ def test_readers_share_the_rows_evenly_despite_gaps_in_the_keys(spark, database,
     assert max(map(tasks.count, set(tasks))) <= 1.4 * len(keys) / readers
 
 
+def test_mysql_is_asked_for_a_cursor_unless_the_caller_decides(spark):
+    def cursor_fetch(url: str, **properties: str) -> str | None:
+        return Database(spark, url, properties).connection_properties.get("useCursorFetch")
+
+    assert cursor_fetch("jdbc:mysql://db.example/shop") == "true"
+    assert cursor_fetch("jdbc:mysql://db.example/shop", useCursorFetch="false") == "false"
+    assert cursor_fetch("jdbc:derby:shop") is None
+
+
+def test_a_refresh_uses_the_readers_that_it_is_given(spark, monkeypatch):
+    def report_readers(database, *_):
+        raise InterruptedError(database.readers)
+
+    monkeypatch.setattr(Database, "copy_to", report_readers)
+    with pytest.raises(InterruptedError, match="37"):
+        plan_jobs.warehouse_refresh(spark, "jdbc:derby:shop", readers=37)
+
+
+def test_pulls_land_each_update_once_even_after_a_stop(spark, database, warehouse, monkeypatch):
+    def pull() -> list[tuple]:
+        log = jobs.database_pull(spark, database.url, warehouse.root)
+        return sorted(log.select("pull_no", "order_id").collect())
+
+    def update(key: int, time: str) -> None:
+        database.execute(f"UPDATE food_orders SET updated_at = '{time}' WHERE order_id = {key}")
+
+    database.execute("ALTER TABLE food_orders ADD COLUMN updated_at TIMESTAMP")
+    database.execute("INSERT INTO food_orders (order_id) VALUES 1, 2")
+    assert pull() == [(1, 1), (1, 2)]
+    update(1, "2024-04-26 00:30:00")
+    with monkeypatch.context() as patch:
+        patch.setattr(Ledger, "record", lambda *_: None)
+        assert pull() == [(1, 1), (1, 2)]
+    assert pull() == [(1, 1), (1, 2), (2, 1)]
+    update(2, "2024-04-26 00:30:00.000001")
+    assert pull() == pull() == [(1, 1), (1, 2), (2, 1), (3, 2)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -92,7 +133,7 @@ def test_working_tables_lie_in_the_folder_that_the_session_names(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path), "key bigint, value int", ["key"], snapshot_every=3)
+    return VersionedTable(spark, str(tmp_path), "key bigint, value int", ["key"], compact_every=3)
 
 
 def rows_of(spark, keys: range, value):
@@ -119,7 +160,7 @@ def test_upserts_and_removals_survive_snapshots(spark, table):
 
 @pytest.mark.parametrize("most_keys", [0, 100])
 def test_rows_are_matched_with_or_without_a_broadcast(spark, table, monkeypatch, most_keys):
-    monkeypatch.setattr(versioned, "BROADCAST_KEYS", most_keys)
+    monkeypatch.setattr(key_sets, "BROADCAST_KEYS", most_keys)
     table.replace(rows_of(spark, range(9), 0), version=0)
     table.upsert(rows_of(spark, range(4, 9), 1), version=1)
     wanted = spark.range(2, 20, 5).toDF("key")
@@ -136,3 +177,26 @@ def test_a_failed_write_leaves_the_table_as_it_was_and_a_replay_adds_nothing(spa
         stored = table.upsert(rows_of(spark, range(1), value), version=1)
         assert dict(stored.collect()) == {0: 1}
     assert dict(table.read().collect()) == {0: 1, 1: 0}
+
+
+def test_the_lowest_and_highest_key_are_found_without_reading_those_between(
+    spark, table, settings
+):
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        table.snapshot(rows_of(spark, range(80_000), 0), version=0)
+        found = table.matching(spark.range(0, 80_000, 79_999).toDF("key"))
+        assert sorted(found.collect()) == [(0, 0), (79_999, 0)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 30_000
+
+
+def test_tiny_batches_are_merged_and_never_rewrite_the_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "key bigint, value int", ["key"], compact_every=2)
+    table.snapshot(rows_of(spark, range(100), 0), version=0)
+    for version in range(1, 8):
+        rows = rows_of(spark, range(version, version + 2), version)
+        table.upsert(rows, version, removed=F.col("key") == 1)
+    changed = {**{key: key for key in range(2, 8)}, 8: 7}
+    assert dict(table.read().collect()) == {**dict.fromkeys([0, *range(9, 100)], 0), **changed}
+    in_use = {Path(file).parent.name.lstrip("0") for file in table.read().inputFiles()}
+    assert in_use == {"-snapshot", "4-merged", "6-merged", "7-changes"}

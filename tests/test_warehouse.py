@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import amounts_as_double
-from ordermill.plans import marts, raw, refresh
+from ordermill.plans import marts, raw, reconciliation, refresh
 from ordermill.plans.jobs import custom_model_run
 from ordermill.plans.sql_models import EXAMPLE_MODELS, ModelError, apply_models, modelled_relations
 from ordermill.reports.standard import FACT_REPORTS
 from ordermill.sources.extracts import Extracts
-from ordermill.sources.schemas import ORDERS, PRODUCTS, USERS
+from ordermill.sources.schemas import ITEMS, ORDERS, PRODUCTS, USERS
 from ordermill.sources.warehouse import MARTS, QUARANTINE, RAW, Warehouse, no_rows
 from ordermill.sql_definitions import definition
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
@@ -66,6 +67,25 @@ def test_only_an_empty_extract_leaves_the_stored_rows(spark, warehouse):
         assert warehouse.read(RAW, PRODUCTS.name).count() == stored
 
 
+def test_a_failed_load_leaves_the_stored_rows(spark, warehouse):
+    raw.land_tables(warehouse, {PRODUCTS: delivered_products(spark, ("Fries", "4", 1, 1))})
+    lost = raw.read_raw(warehouse, PRODUCTS).withColumn("name", F.raise_error("name").cast("string"))
+    with pytest.raises(Exception, match="Fries"):
+        warehouse.replace(RAW, PRODUCTS.name, lost)
+    assert raw.land_tables(warehouse, {PRODUCTS: delivered_products(spark)}) == {PRODUCTS: "skipped"}
+    assert warehouse.table(RAW, PRODUCTS.name).collect() == [(1, 1, "Fries", 4)]
+
+
+def test_a_value_that_its_type_would_change_is_rejected(spark):
+    rows = [(1, "1", 1, 2.0, 12.35), (2, "1", 1, 1.7, 1.0), (3, "1", 1, 1.0, 12.345)]
+    rows += [(4, "1", 1, 1.0, float("nan")), (5, "1.5", 1, 1.0, 1.0), (6, "1", 1, 3e9, 1.0)]
+    schema = "item_id int, order_id string, product_id long, quantity double, price float"
+    accepted, rejected = raw.validate(spark.createDataFrame(rows, schema), ITEMS)
+    assert raw.conform(accepted, ITEMS).collect() == [(1, 1, 1, 2, Decimal("12.35"))]
+    reasons = dict(rejected.select("item_id", raw.REASON).collect())
+    assert reasons == {2: "quantity", 3: "price", 4: "price", 5: "order_id", 6: "quantity"}
+
+
 def test_a_missing_column_fails_the_load_before_anything_is_written(spark, warehouse, awkward):
     tables = Extracts(spark, awkward)
     with pytest.raises(ValueError, match="food_orders lacks total"):
@@ -78,15 +98,15 @@ def test_a_second_refresh_completes_one_that_stopped(spark, warehouse, small, aw
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "write_fact", stop)
+        patch.setattr(marts, "write_fact", stop)
         refresh.refresh(warehouse, small)
     refresh.refresh(warehouse, awkward)
-    totals = amounts_as_double(refresh.control_totals(warehouse))
+    totals = amounts_as_double(reconciliation.control_totals(warehouse))
     assert_matches_sql(totals, awkward, definition("warehouse_refresh"))
 
 
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
-    warehouse.create_database(RAW)
+    warehouse.claim_names(RAW)
     spark.range(3).write.saveAsTable(warehouse.sql_name(RAW, "theirs"))
     with pytest.raises(ValueError, match="already exists"):
         warehouse.register(RAW, "theirs", "id bigint")
@@ -176,3 +196,13 @@ def test_models_run_in_name_order_up_to_the_first_error(spark, warehouse, tmp_pa
         modelled_relations(warehouse).collect(),
         [("staging", "a", "view", 1), ("staging", "b", "view", 1), ("marts", "copy", "table", 1)],
     )
+
+
+@pytest.mark.parametrize(
+    "query", ["SELECT 1", "WITH a AS (SELECT 1) FROM a", "IF true THEN VALUES (1); END IF"]
+)
+def test_a_model_with_a_bare_query_is_refused_before_it_runs(spark, warehouse, tmp_path, query):
+    (tmp_path / "1.sql").write_text(f"CREATE VIEW ${{marts}}.first AS SELECT 1 AS one; {query};")
+    with pytest.raises(ModelError, match="stores nothing"):
+        apply_models(warehouse, tmp_path)
+    assert not spark.catalog.tableExists(warehouse.sql_name(MARTS, "first"))
