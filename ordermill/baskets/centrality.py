@@ -12,7 +12,7 @@ from ordermill.baskets.contents import join_within_baskets
 from ordermill.functions.columns import or_zero
 from ordermill.operators.joins import lookup, stack
 from ordermill.operators.ordered import OrderedGroups, row_number
-from ordermill.scratch import materialize_table
+from ordermill.scratch import discard, materialize_table
 
 # Products are numbered without gaps, and a set of them is kept as 64-bit masks: a number's high
 # bits pick the word, its low six the bit.
@@ -36,17 +36,19 @@ def product_centrality(
     )
     products = OrderedGroups.of(totals, [], ["product_id"]).scan(number=row_number()).rows
     products = materialize_table(products)
-    members = materialize_table(lookup(members, products.drop("orders", "link_weight"), "product_id"))
+    numbered = lookup(members, products.select("product_id", "number", "salts"), "product_id")
+    members = materialize_table(numbered)
     even_share = 1 / max(products.count(), 1)
-    scores = products.withColumn("score", F.lit(even_share))
+    scores = materialize_table(products.withColumn("score", F.lit(even_share)))
     score = (1 - damping) * even_share + damping * F.col("received")
     with (
         _laid_out(members, "product_id", F.col("salts")) as by_product,
         _laid_out(members, "basket_id", _salts(F.col("size"))) as by_basket,
     ):
         for _ in range(iterations):
-            scores = _pass_on(scores, by_product, by_basket).withColumn("score", score)
-            scores = materialize_table(scores)
+            passed_on = _pass_on(scores, by_product, by_basket).withColumn("score", score)
+            earlier, scores = scores, materialize_table(passed_on)
+            discard(earlier)
     return _neighbour_counts(members).join(scores.select("product_id", "score"), "product_id")
 
 

@@ -49,7 +49,8 @@ def similar_buyers(
         measured = _measure(_contenders(pairs, tastes, level), bought)
         found = found.union(materialize_table(measured.where(f"similarity >= {min_similarity}D")))
     best = F.max(F.struct("similarity", "neighbour_id")).alias("best")
-    return found.groupBy("user_id").agg(best).select("user_id", "best.neighbour_id", "best.similarity")
+    per_user = found.groupBy("user_id").agg(best)
+    return per_user.select("user_id", "best.neighbour_id", "best.similarity")
 
 
 def _signatures(bought: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def _candidates(seeking: DataFrame, tastes: DataFrame, level: float) -> DataFram
         return rows.withColumn("start", starts).select("user_id", bucket)
 
     crowds = banded(tastes).groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    seekers, others = (lookup(banded(rows), crowds, "bucket", "inner") for rows in (seeking, tastes))
+    seekers = lookup(banded(seeking), crowds, "bucket", "inner")
+    others = lookup(banded(tastes), crowds, "bucket", "inner")
     others = others.withColumnRenamed("user_id", "neighbour_id")
     pairs = join_within_baskets(seekers, others, ["bucket", "size"], "neighbour_id")
     return pairs.where("user_id != neighbour_id").select("user_id", "neighbour_id").distinct()

@@ -79,7 +79,8 @@ def revenue_classes(lines: DataFrame) -> DataFrame:
 
 def order_breadth(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The number of different products in each completed order, counted before the join."""
-    breadth = items.groupBy("order_id").agg(F.count_distinct("product_id").alias("distinct_products"))
+    products = F.count_distinct("product_id").alias("distinct_products")
+    breadth = items.groupBy("order_id").agg(products)
     return breadth.join(completed(orders), "order_id", "left_semi")
 
 

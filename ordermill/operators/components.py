@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
-from ordermill.scratch import materialize_table
+from ordermill.scratch import discard, materialize_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = materialize_table(links.where(F.col("high") > F.col("low")).distinct())
     while not _only_stars(links):
-        links = materialize_table(_relink_lower(_relink_higher(links)))
+        earlier, links = links, materialize_table(_relink_lower(_relink_higher(links)))
+        discard(earlier)
     members = links.union(links.select("low", "low").distinct())
     return members.toDF("node", "component")
 

@@ -83,7 +83,8 @@ class FactBackfill:
 
     @cached_property
     def _lines(self) -> DataFrame:
-        missing = self._tables[ORDERS].where(marts.placed_in(set(self.months) - set(self.finished())))
+        months = set(self.months) - set(self.finished())
+        missing = self._tables[ORDERS].where(marts.placed_in(months))
         lines = marts.with_month(marts.described_lines(self._tables, stg_orders(missing)))
         return materialize_table(lines, partition_by=MONTH)
 

@@ -15,7 +15,7 @@ from ordermill.operators.keys import KeySet
 from ordermill.plans import marts, raw
 from ordermill.plans.blueprint import Blueprint
 from ordermill.plans.marts import FACT, MONTH, Month
-from ordermill.scratch import materialize_table
+from ordermill.scratch import discard, materialize_table
 from ordermill.sources.logged import LoggedTable
 from ordermill.sources.schemas import (
     ASSIGNMENTS,
@@ -91,6 +91,7 @@ class IncrementalFact:
             if months:
                 self._rewrite(months, orders.reject(stored), rebuilt)
             self._applied.record(name if name not in self._applied else f"{name}, load {load_no}")
+        discard(touched, rebuilt)
         logger.info("Load '%s' rewrote %d months", name, len(months))
         return months
 

@@ -83,7 +83,8 @@ def build_fact(
 
     Everything known about a user is gathered first and joined once, to orders rather than lines.
     """
-    orders = lookup(stg_orders(tables[ORDERS]), user_profiles(tables, experiment, aliases), "user_id")
+    profiles = user_profiles(tables, experiment, aliases)
+    orders = lookup(stg_orders(tables[ORDERS]), profiles, "user_id")
     return as_fact(described_lines(tables, orders))
 
 
@@ -92,7 +93,8 @@ def user_profiles(
 ) -> DataFrame:
     """One row for each user who has an account, an assignment or an exposure."""
     records = first_records(tables[ASSIGNMENTS], tables[EXPOSURES], experiment)
-    return stg_users(tables[USERS], aliases).join(records.drop("experiment_name"), "user_id", "full")
+    users = stg_users(tables[USERS], aliases)
+    return users.join(records.drop("experiment_name"), "user_id", "full")
 
 
 def described_lines(tables: Mapping[Table, DataFrame], orders: DataFrame) -> DataFrame:

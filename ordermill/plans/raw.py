@@ -177,7 +177,8 @@ def _one_per_key(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
 
 def _may_be_rounded(delivered: DataType, declared: str) -> bool:
     is_converted = delivered.simpleString() != declared
-    return declared in (ID, "int", MONEY) and is_converted and not isinstance(delivered, IntegralType)
+    is_whole = isinstance(delivered, IntegralType)
+    return declared in (ID, "int", MONEY) and is_converted and not is_whole
 
 
 def _typed(table: Table) -> dict[str, Column]:

@@ -56,7 +56,11 @@ def monthly_totals(warehouse: Warehouse) -> DataFrame:
         ),
         (
             fact,
-            {"fact_lines": F.col("lines"), "fact_revenue": F.col("revenue"), "fact_orders": F.lit(1)},
+            {
+                "fact_lines": F.col("lines"),
+                "fact_revenue": F.col("revenue"),
+                "fact_orders": F.lit(1),
+            },
         ),
         (
             having_key(buyers, warehouse.table(MARTS, DIM_USERS.name), "user_id"),

@@ -12,7 +12,9 @@ WITH loads(load_no, cutoff) AS (
     FROM loads JOIN (
         FROM ${landed_orders} UNION ALL BY NAME FROM order_changes WHERE COLUMNS(*) IS NOT NULL
     ) ON coalesce(received_at < cutoff, true)
-    QUALIFY row_number() OVER (PARTITION BY load_no, order_id ORDER BY change_id DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY load_no, order_id ORDER BY change_id DESC NULLS LAST
+    ) = 1
 ), lines AS (
     FROM loads JOIN (
         FROM ${landed_lines} UNION ALL BY NAME FROM order_item_changes WHERE COLUMNS(*) IS NOT NULL

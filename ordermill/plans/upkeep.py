@@ -42,7 +42,8 @@ def apply_delivery(warehouse: Warehouse, delivery: Mapping[Table, DataFrame]) ->
     """
     blueprint = refresh.blueprint_of_refreshed(warehouse)
     fact, name = RefreshedFact(warehouse, blueprint), name_by_content(delivery)
-    if fact.has_applied(name) and refresh.DELIVERY not in warehouse.progress.unfinished():
+    is_resumed = refresh.DELIVERY in warehouse.progress.unfinished()
+    if fact.has_applied(name) and not is_resumed:
         return
     checked = {
         table: raw.validate_changes(changes, blueprint.delivered(table))
@@ -52,8 +53,9 @@ def apply_delivery(warehouse: Warehouse, delivery: Mapping[Table, DataFrame]) ->
         for table, (_, rejected) in checked.items():
             raw.quarantine_changes(warehouse, table, rejected)
         fact.apply(name, {table: accepted for table, (accepted, _) in checked.items()})
-        users = refresh.read_declared(warehouse, blueprint, USERS)
-        marts.write_dim_users(warehouse, users, blueprint.aliases)
+        if is_resumed or (USERS in delivery and not delivery[USERS].isEmpty()):
+            users = refresh.read_declared(warehouse, blueprint, USERS)
+            marts.write_dim_users(warehouse, users, blueprint.aliases)
         for table in CHANGE_LOGS:
             raw.register(warehouse, blueprint.delivered(table))
 

@@ -8,6 +8,7 @@ import tempfile
 import threading
 import uuid
 from contextlib import suppress
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ SETTING = "spark.checkpoint.dir"
 
 _choosing = threading.Lock()
 _own_folders = []
+_folders_of_tables = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,4 +76,13 @@ def materialize_table(rows: DataFrame, partition_by: str | None = None) -> DataF
     spark = rows.sparkSession
     path = new_folder(spark)
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folders_of_tables[table] = locate(spark, path)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of results of `materialize_table` that nothing will read again."""
+    for table in tables:
+        file_system, folder = _folders_of_tables.pop(table)
+        file_system.delete(folder, True)

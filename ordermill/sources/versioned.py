@@ -117,7 +117,8 @@ class VersionedTable:
             self.snapshot(self.read(version + 1), version)
         else:
             recent = [name for name in changes if self._is_merged_by(version, name)]
-            newest = latest_by_key(self._load(recent, self._changes_schema), self.keys, ["_version"])
+            changed = self._load(recent, self._changes_schema)
+            newest = latest_by_key(changed, self.keys, ["_version"])
             self._store(self._by_key(newest), version, _MERGED)
 
     def _is_merged_by(self, version: int, folder: str) -> bool:

@@ -51,7 +51,7 @@ class Warehouse:
 
     def require_finished(self, *kinds: str) -> None:
         """Refuse a warehouse with unfinished work of these `kinds`, or by default of any."""
-        unfinished = sorted(work for work in self.progress.unfinished() if work in kinds or not kinds)
+        unfinished = [work for work in self.progress.unfinished() if work in kinds or not kinds]
         if unfinished:
             raise UnfinishedError(f"{self.root} has an unfinished {unfinished[0]}; run it again")
 
@@ -61,7 +61,8 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         """Whether a write of the table has ever succeeded."""
         path = self.path(layer, name)
-        return files.exists(self.spark, f"{path}/_SUCCESS") or bool(files.any_file(self.spark, path))
+        has_rows = files.any_file(self.spark, path) is not None
+        return has_rows or files.exists(self.spark, f"{path}/_SUCCESS")
 
     def read(self, layer: str, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

@@ -9,17 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from ordermill.sources import schemas
 from ordermill.sql_definitions import expand
 
-ALL_TABLES = (
-    *schemas.OPERATIONAL_TABLES,
-    schemas.ORDER_CHANGES,
-    schemas.ITEM_CHANGES,
-    schemas.USER_CHANGES,
-    schemas.ORDER_EXPORT,
-)
-
 
 def run_sql(source: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement, which may include `${definitions}`."""

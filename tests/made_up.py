@@ -13,12 +13,15 @@ import pyarrow.parquet as pq
 
 from ordermill.sources.schemas import (
     ASSIGNMENTS,
+    CHANGE_LOGS,
     EXPOSURES,
     ID,
     ITEM_CHANGES,
     ITEMS,
     MONEY,
+    OPERATIONAL_TABLES,
     ORDER_CHANGES,
+    ORDER_EXPORT,
     ORDERS,
     PRODUCTS,
     RESTAURANTS,
@@ -27,7 +30,6 @@ from ordermill.sources.schemas import (
     USERS,
     Table,
 )
-from tests.comparison import ALL_TABLES
 
 Rows = Sequence[tuple]
 
@@ -43,7 +45,7 @@ _FROM_TEXT = {MONEY: Decimal, TIME: datetime.fromisoformat}
 
 def write_extracts(folder: Path, tables: Mapping[Table, Rows]) -> str:
     """Write a whole folder of extracts; tables that are not given are empty."""
-    for table in ALL_TABLES:
+    for table in (*OPERATIONAL_TABLES, *CHANGE_LOGS.values(), ORDER_EXPORT):
         deliver(folder, table, tables.get(table, []))
     return str(folder)
 

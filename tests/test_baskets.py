@@ -60,7 +60,8 @@ def test_centrality_of_large_baskets_with_sparse_ids(spark, tmp_path):
     ids = [n * 2**48 for n in range(-3_000, 3_000)]
     source = write_extracts(tmp_path, tables_with_baskets([ids[:4_000], ids[2_000:]]))
     rows = sorted(jobs.product_centrality(spark, source, iterations=2).collect())
-    assert [row.neighbour_count for row in rows] == [3_999] * 2_000 + [5_999] * 2_000 + [3_999] * 2_000
+    in_one, in_both = [3_999] * 2_000, [5_999] * 2_000
+    assert [row.neighbour_count for row in rows] == in_one + in_both + in_one
     assert sum(row.score for row in rows) == pytest.approx(1)
 
 

@@ -168,7 +168,8 @@ def test_a_load_reads_only_the_keys_of_other_months(warehouse, tables):
     fact.build()
     for file in (Path(urlparse(file).path) for file in files_by_month(warehouse)["202403"]):
         # The column of statuses is made unreadable for the test.
-        status = pq.read_metadata(file).row_group(0).column(list(marts.FACT.columns).index("status"))
+        columns = pq.read_metadata(file).row_group(0)
+        status = columns.column(list(marts.FACT.columns).index("status"))
         with file.open("r+b") as stream:
             stream.seek(status.dictionary_page_offset or status.data_page_offset)
             stream.write(b"\xff" * status.total_compressed_size)

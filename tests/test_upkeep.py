@@ -96,7 +96,7 @@ def test_reopening_names_all_layers_and_writes_nothing(spark, refreshed, tmp_pat
         "FROM ${staging}.stg_orders JOIN ${marts}.dim_users USING (user_id)"
     )
     jobs.custom_model_run(spark, None, refreshed.root, tmp_path, refreshed.prefix)
-    assert sorted(refreshed.table(MARTS, "cities").collect()) == [(1, "Secret City"), (2, "Unknown")]
+    assert dict(refreshed.table(MARTS, "cities").collect()) == {1: "Secret City", 2: "Unknown"}
     assert control_totals(refreshed).count() == 12
     assert_marts_equal_a_rebuild(refreshed)
     assert data_files(refreshed) == files
@@ -148,7 +148,7 @@ def test_a_stopped_delivery_is_completed_and_a_replay_changes_nothing(
     refresh.reopen(refreshed)
     assert data_files(refreshed) == files
     assert_marts_equal_a_rebuild(refreshed)
-    lines = marts.read_fact(refreshed).select("item_id", "order_id", "quantity", "acquisition_channel")
+    lines = marts.read_fact(refreshed)["item_id", "order_id", "quantity", "acquisition_channel"]
     assert sorted(lines.collect()) == [(1, 2, 3, "flyer"), (2, 2, 1, "flyer")]
 
 
