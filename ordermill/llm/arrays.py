@@ -67,7 +67,7 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def column_sums(
     columns: np.ndarray, offsets: np.ndarray, amounts: np.ndarray, size: int
 ) -> np.ndarray:
-    """For each of `size` columns, the total of each kind of `amounts` over the rows that list it."""
+    """For each of `size` columns, each kind of `amounts` summed over the rows that list it."""
     columns, sizes = columns.astype(np.intp), np.diff(offsets)
     sums = [np.bincount(columns, np.repeat(amount, sizes), size) for amount in amounts]
     return np.array(sums, float)
@@ -76,7 +76,7 @@ def column_sums(
 def row_sets(
     values: np.ndarray, offsets: np.ndarray, repeats: int = 1
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The values of each row in ascending order, each at most `repeats` times, and their offsets."""
+    """Each row's values in ascending order, each at most `repeats` times, and their offsets."""
     values = values.copy()
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         values[start:end].sort()

@@ -44,8 +44,10 @@ class ChatTemplate:
     train_on_close: bool = False
 
     def __post_init__(self) -> None:
-        for marker in self._reserved[1:]:
-            overlaps = any(marker.startswith(marker[n:]) for n in range(1, len(marker)))
+        markers = self._reserved[1:]
+        endings = tuple(marker[n:] for marker in markers for n in range(1, len(marker)))
+        for marker in markers:
+            overlaps = marker.startswith(endings) or sum(marker in other for other in markers) > 1
             if overlaps or not re.fullmatch(r"[^\\0-3][^\\]*", marker):
                 raise ValueError(f"The marker {marker!r} could be confused with escaped content.")
 

@@ -41,14 +41,15 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         .groupBy("digest", "bytes", "label")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    draw = F.pmod(F.xxhash64("digest", "label"), F.lit(1 << 40)).cast("double") * F.col("count")
-    ranked = distinct.join(distinct.groupBy("label").count(), "label").orderBy(draw, "digest")
-    first = ranked.take(max_rows)
+    # A random place among the texts of a label. Those far down are dropped before the sort.
+    place = F.pmod(F.xxhash64("digest", "label"), F.lit(1 << 50)) / (1 << 50) * F.col("count")
+    counted = distinct.join(distinct.groupBy("label").count(), "label")
+    first = counted.where(place < 2 * max_rows).orderBy(place, "digest").take(max_rows)
     totals = accumulate(row.bytes for row in first)
     chosen = [row for row, total in zip(first, totals) if total <= max_bytes]
-    keys = ((row.doc_id, row.digest, place) for place, row in enumerate(chosen))
-    wanted = small_table(docs.sparkSession, keys, ["doc_id", "digest", "place"])
-    fetched = texts.join(F.broadcast(wanted), ["doc_id", "digest"]).select("place", "text")
-    table = fetched.distinct().toArrow().sort_by("place")
+    keys = ((row.doc_id, row.digest, number) for number, row in enumerate(chosen))
+    wanted = small_table(docs.sparkSession, keys, ["doc_id", "digest", "number"])
+    fetched = texts.join(F.broadcast(wanted), ["doc_id", "digest"]).select("number", "text")
+    table = fetched.distinct().toArrow().sort_by("number")
     batches = [batch["text"] for batch in by_bytes(table.to_batches())]
     return Sample(batches, [row.label for row in chosen])

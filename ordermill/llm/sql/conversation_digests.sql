@@ -8,7 +8,8 @@ WITH turns AS (
         coalesce(lag(role) OVER in_order || '>', '') || role AS step,
         length(
             replace(replace(replace(replace(
-                role || chr(10) || text, '\', '\0'), '### ', '\1'), ':<turn>', '\2'), '</turn>', '\3')
+                role || chr(10) || text,
+                '\', '\0'), '### ', '\1'), ':<turn>', '\2'), '</turn>', '\3')
         ) - 1 + length('### :<turn></turn>') AS chars
     FROM turns
     WINDOW in_order AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text)

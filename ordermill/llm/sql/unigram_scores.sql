@@ -2,7 +2,9 @@ WITH tokens AS (
     SELECT
         doc_id,
         unnest(list_append(regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(
+                coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+            ),
             '[^\x20\x09-\x0D]+'
         ), ' end')) AS word
     FROM documents

@@ -31,7 +31,7 @@ _CACHE_SLOTS = 1 << 22
 _CACHE_IDS = 1 << 23
 
 # Every kind of boundary, for finding out whether a tokenizer may be fed in fragments.
-_PROBE = "It's 12,5.0  km;\n\n x\xa0  y 　 z!\r\n\tÉté, é a/b:c 漢字。 <|endoftext|> ok.. "
+_PROBE = "It's 12,5.0  km;\n\n x\xa0  y \u3000 z!\r\n\tÉté, e\u0301 a/b:c 漢字。 <|endoftext|> ok.. "
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
 _SEPARATOR = _SPACE | np.isin(np.arange(256), list(b",.;:/!?"))
@@ -134,7 +134,8 @@ def _encode(tokenizer: Tokenizer, fragments: pa.Array) -> tuple[np.ndarray, np.n
     ids, sizes = [], []
     for call in arrays.balanced_slices(pc.binary_length(fragments).to_numpy(), _CALL_BYTES):
         texts = fragments[call].to_numpy(zero_copy_only=False).tolist()
-        encoded = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        encoded = [encoding.ids for encoding in encodings]
         ids.append(np.fromiter(chain.from_iterable(encoded), ID_TYPE))
         sizes += map(len, encoded)
     return np.concatenate([np.empty(0, ID_TYPE), *ids]), arrays.offsets_of(sizes)

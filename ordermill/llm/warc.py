@@ -8,7 +8,7 @@ removes the chunked framing. Records in one piece are never shuffled.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
@@ -42,7 +42,8 @@ def write_archives(
 
     Of pages with the same payload of `min_revisit_bytes` or more, the one with the lowest id is a
     response and the others revisit it. A block over `segment_bytes` is segmented, and a file holds
-    at most `file_bytes` of blocks. Spark commits the files, so a retried task leaves no trace.
+    at most `file_bytes` of blocks. Spark's text writer commits the files, so a retried task leaves
+    no trace; it names them `part-*.txt`, although their content is that of `.warc.gz` files.
 
     Null html is an empty payload, and a null url is `about:blank`. A null id ranks last. Repeated
     rows are each stored, no rows give no records, and further columns are ignored.
@@ -112,7 +113,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def index_pages(records: DataFrame) -> DataFrame:
     """The size and SHA-256 of each page's payload, measured on the response that holds it.
 
-    `refers_to` is the page that a revisit repeats. If its response is missing, the figures are null.
+    `refers_to` is the page that a revisit repeats. Without its response, the figures are null.
     """
     pages = materialize_table(
         records.where(F.col("record_type").isin("response", "revisit")).select(
@@ -171,9 +172,9 @@ def _chunked(payload: Column) -> Column:
 def _record(date: str, segment_bytes: int) -> Column:
     place, total, record_id = F.col("place"), F.col("total"), F.col("record_id")
     is_first, is_last = place == 0, (place + 1) * segment_bytes >= total
-    kind = F.when(F.col("original").isNotNull(), "revisit").when(is_first, "response")
-    fields: Mapping[str, Column] = {
-        "WARC-Type": kind.otherwise("continuation"),
+    kind = F.when(~is_first, "continuation").when(F.col("original").isNotNull(), "revisit")
+    fields = {
+        "WARC-Type": kind.otherwise("response"),
         "WARC-Record-ID": F.when(is_first, record_id).otherwise(_record_id(record_id, place)),
         "WARC-Date": F.lit(date),
         "WARC-Target-URI": F.replace("url", F.lit(" "), F.lit("%20")),
@@ -231,8 +232,9 @@ def _reassemble(segments: DataFrame) -> DataFrame:
         _field("WARC-Segment-Number").try_cast("int").alias("number"),
     ).agg(F.min(F.struct("header", "block")).alias("record"), F.count("*").alias("copies"))
     distinct = distinct.select("origin", "number", "copies", "record.*")
+    part = F.struct("number", "copies", "header", "block")
     records = distinct.groupBy("origin").agg(
-        F.array_sort(F.collect_list(F.struct("number", "copies", "header", "block"))).alias("parts"),
+        F.array_sort(F.collect_list(part)).alias("parts"),
         F.max(_field("WARC-Segment-Total-Length").try_cast("long")).alias("declared"),
         F.sum(F.length("block")).alias("found"),
     )
@@ -244,9 +246,10 @@ def _reassemble(segments: DataFrame) -> DataFrame:
         END AS problem""",
         "explode(sequence(1, parts[0].copies))",
     )
+    joined = "binary(array_join(CAST(parts.block AS array<string>), ''))"
     return checked.selectExpr(
         "parts[0].header AS header",
-        "if(problem IS NULL, binary(array_join(CAST(parts.block AS array<string>), '')), NULL) block",
+        f"if(problem IS NULL, {joined}, NULL) AS block",
         "size(parts) AS segments",
         "problem",
     )

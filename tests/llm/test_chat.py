@@ -44,7 +44,7 @@ def test_another_template_has_its_own_markers_order_and_mask(spark):
     assert (found.first_violation, found.complete) == (None, True)
 
 
-@pytest.mark.parametrize("marker", ["", "##", "a\\b", "0>"])
+@pytest.mark.parametrize("marker", ["", "##", "a\\b", "0>", " end", "turn"])
 def test_markers_that_content_could_fake_are_refused(marker):
     with pytest.raises(ValueError, match="could be confused"):
         ChatTemplate(turn_close=marker)
@@ -60,7 +60,8 @@ def test_the_state_machine_finds_the_first_turn_out_of_order(spark):
 
 
 def test_any_roles_and_texts_are_read_back(spark):
-    draw, parts = random.Random(0), ["\\", "0", "1", "3", "#", "### ", ":<turn>", "</turn>", "</tu", "\n"]
+    draw = random.Random(0)
+    parts = ["\\", "0", "1", "3", "#", "### ", ":<turn>", "</turn>", "</tu", "\n"]
     contents = ["".join(draw.choices(parts, k=n % 7)) for n in range(600)]
     contents += [*AWKWARD_TEXTS, "long </turn>" * 300_000]
     turns = list(zip(contents, reversed(contents)))

@@ -52,7 +52,7 @@ def test_a_long_text_is_judged_as_a_whole(identifier, documents):
 
 
 def test_texts_without_letters_are_undetermined(identifier, documents):
-    texts = [None, "", " \n", "12 ?!", "́ \U0001f600"]
+    texts = [None, "", " \n", "12 ?!", "\u0301 \U0001f600"]
     assert set(predictions(identifier, documents, texts)) == {("und", 0.0, True)}
     assert predictions(identifier, documents, []) == []
 

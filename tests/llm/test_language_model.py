@@ -22,7 +22,8 @@ def bracketed(seed: int, matching: bool = True) -> str:
     """A made-up language in which a word settles the word after next."""
     draw = random.Random(seed)
     kinds = draw.choices(range(4), k=60)
-    return " ".join(f"open{n} any{draw.randrange(9)} close{(n + (not matching)) % 4}" for n in kinds)
+    shift = 0 if matching else 1
+    return " ".join(f"open{n} any{draw.randrange(9)} close{(n + shift) % 4}" for n in kinds)
 
 
 TRAINING = [*map(bracketed, range(200)), prose(400, 1), prose(100, 1), *AWKWARD_TEXTS]
@@ -46,7 +47,8 @@ def test_counts_and_base_scores_of_odd_long_and_repeated_rows(model, documents):
         base = math.fsum(math.log10((n + 1) / total) for n in uses)
         return len(uses), np.count_nonzero(uses), counts.total(), base
 
-    rows = [*enumerate([*AWKWARD_TEXTS, prose(450_000, 1), "OPEN1 unseen"]), (4, "one"), (None, "x")]
+    texts = [*AWKWARD_TEXTS, prose(450_000, 1), "OPEN1 unseen"]
+    rows = [*enumerate(texts), (4, "one"), (None, "x")]
     found = model.score(documents(rows)).collect()
     assert_same_rows([row[:5] for row in found], [(key, *expected(text)) for key, text in rows])
     assert all(-math.inf < row.score < 0 for row in found)
@@ -77,7 +79,8 @@ def test_without_training_steps_the_model_is_the_unigram_model(documents):
 
 def test_a_model_of_no_documents_knows_only_the_unseen_word(documents):
     empty = fit_language_model(documents([]), **SMALL_MODEL)
-    assert empty.score(documents([(1, "a b")])).collect() == [(1, 3, 0, 0, 0, pytest.approx(0, abs=1e-5))]
+    [row] = empty.score(documents([(1, "a b")])).collect()
+    assert row == (1, 3, 0, 0, 0, pytest.approx(0, abs=1e-5))
     assert empty.score(documents([])).collect() == []
 
 

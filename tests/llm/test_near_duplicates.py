@@ -41,7 +41,9 @@ def test_sketches_merge_to_that_of_the_union():
     assert (setsketch.merge(*sketches(range(3), range(2, 9))) == sketches(range(9))).all()
 
 
-@pytest.mark.parametrize(("size", "shift", "other_size"), [(90, 10, 90), (8, 0, 10), (3000, 900, 2500)])
+@pytest.mark.parametrize(
+    ("size", "shift", "other_size"), [(90, 10, 90), (8, 0, 10), (3000, 900, 2500)]
+)
 def test_the_joint_estimate_is_close_and_seldom_rules_out_the_truth(size, shift, other_size):
     starts = range(0, 3_000_000, 10_000)
     first = sketches(*(range(n, n + size) for n in starts))
@@ -68,7 +70,8 @@ def test_a_large_loose_group_in_many_tiles_matches_brute_force(documents, many_t
 def test_odd_long_and_repeated_rows_and_a_tie_with_the_threshold(documents):
     long, short = words(450_000, seed=2), words(14, seed=3)
     texts = [long, edited(long, 3, 1), short, short[:12], short[3:]]
-    rows = list(enumerate([*map(" ".join, texts), *AWKWARD_TEXTS * 2, "two\nwords", "ONE", "ünïcode"]))
+    respelled = ["two\nwords", "ONE", "ünïcode"]
+    rows = list(enumerate([*map(" ".join, texts), *AWKWARD_TEXTS * 2, *respelled]))
     rows += rows[2:7]
     groups = near_duplicate_groups(documents(rows)).collect()
     assert_same_rows(groups, brute_force(rows, 5, 80))

@@ -67,7 +67,8 @@ def test_sequences_hold_the_tokens_of_odd_long_and_repeated_rows(documents, many
     assert_same_rows([piece[:5] for piece in pieces], expected_pieces(rows, 32))
     count_valid_sequences(pieces, 32)
     sequences = {row.sequence_id: row.ids for row in assemble(packed).collect()}
-    assert all(sequences[piece.sequence_id].startswith(piece.ids, 4 * piece.offset) for piece in pieces)
+    for piece in pieces:
+        assert sequences[piece.sequence_id].startswith(piece.ids, 4 * piece.offset)
 
 
 def test_further_columns_are_carried_along(spark):

@@ -17,7 +17,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.made_up import AWKWARD_TEXTS, prose
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-PARTS = [*"aZ9 \n\t\r\x0b\x1c.,;:/!?'<|>é́\xa0\x85 　᠎漢Σ\x00", "'s", "'ll", "  "]
+PARTS = [*"aZ9 \n\t\r\x0b\x1c.,;:/!?'<|>é\u0301\xa0\x85 \u3000\u180e漢Σ\x00", "'s", "'ll", "  "]
 TRICKY_TEXT = st.lists(st.sampled_from([*PARTS, "<|endoftext|>"])).map("".join) | st.text()
 
 

@@ -71,7 +71,7 @@ def test_nothing_is_toxic_without_toxic_examples(spark, documents, examples):
 def test_the_sample_is_bounded_balanced_and_free_of_copies(spark, documents):
     docs = documents([*((n, f"text {n:04}") for n in range(1000)), *[(0, "text 0000")] * 50])
     labels = table(spark, [(n, int(n < 50)) for n in range(1000)], "doc_id long, label int")
-    by_rows, by_bytes = training_sample(docs, labels, 60, 9999), training_sample(docs, labels, 60, 90)
+    by_rows, by_bytes = (training_sample(docs, labels, 60, size) for size in (9999, 90))
     assert len(by_rows.batches[0].unique()) == 60 and 20 <= sum(by_rows.labels) <= 40
     assert by_bytes.batches[0].to_pylist() == by_rows.batches[0][:10].to_pylist()
 

@@ -32,7 +32,9 @@ def in_three_segments(name: str, total: int = len(MESSAGE)) -> list[bytes]:
     return [
         record(MESSAGE[:20], *first, "WARC-Segment-Number: 1"),
         record(MESSAGE[20:64], *later, "WARC-Segment-Number: 2"),
-        record(MESSAGE[64:], *later, "WARC-Segment-Number: 3", f"WARC-Segment-Total-Length: {total}"),
+        record(
+            MESSAGE[64:], *later, "WARC-Segment-Number: 3", f"WARC-Segment-Total-Length: {total}"
+        ),
     ]
 
 
@@ -60,7 +62,8 @@ def test_segments_are_gathered_from_all_files_and_checked(spark, tmp_path):
     good, gap, cut, headless = map(in_three_segments, ["good", "gap", "cut", "headless"])
     short = in_three_segments("short", len(MESSAGE) + 1)
     info = record(b"notes", "WARC-Type: warcinfo", "WARC-Record-ID: info")
-    (tmp_path / "a.warc").write_bytes(b"".join([good[2], info, good[1], *gap[::2], *short, b"junk"]))
+    plain = [good[2], info, good[1], *gap[::2], *short, b"junk"]
+    (tmp_path / "a.warc").write_bytes(b"".join(plain))
     members = map(gzip.compress, [good[1], *cut[:2], good[0], *headless[1:]])
     (tmp_path / "b.warc.gz").write_bytes(b"".join(members))
     assert_same_rows(
@@ -94,7 +97,7 @@ def test_odd_long_and_repeated_pages_survive_the_round_trip(spark, tmp_path):
     assert_same_rows(
         index_pages(read_archives(spark, folder)).collect(),
         [(key, *measures(html), "response", None, None) for key, html in responses]
-        + [(key, *measures(html), "revisit", first, None) for key, (html, first) in revisits.items()],
+        + [(key, *measures(html), "revisit", to, None) for key, (html, to) in revisits.items()],
     )
 
 
