@@ -69,7 +69,7 @@ def test_only_an_empty_extract_leaves_the_stored_rows(spark, warehouse):
 
 def test_a_failed_load_leaves_the_stored_rows(spark, warehouse):
     raw.land_tables(warehouse, {PRODUCTS: delivered_products(spark, ("Fries", "4", 1, 1))})
-    lost = raw.read_raw(warehouse, PRODUCTS).select(F.raise_error("name").cast("string"))
+    lost = raw.read_raw(warehouse, PRODUCTS).select(F.expr("string(raise_error(name))"))
     with pytest.raises(Exception, match="Fries"):
         warehouse.replace(RAW, PRODUCTS.name, lost)
     raw.land_tables(warehouse, {PRODUCTS: delivered_products(spark)})
