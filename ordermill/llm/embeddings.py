@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from ordermill.llm import arrays
 from ordermill.llm.tasks import Batches, map_batches
-from ordermill.llm.tiles import Tiles, deal_into_tiles, map_tiles, name_components
+from ordermill.llm.tiles import Tiles, deal_into_tiles, map_tiles
+from ordermill.operators.components import connected_components
 from ordermill.operators.joins import lookup
 from ordermill.scratch import materialize_table
 
@@ -58,10 +59,10 @@ def similar_vector_groups(
         .withColumn("node", F.monotonically_increasing_id())
     )
     cells = _fill_cells(points, min_cosine, cell_rows, max_pivots)
-    tiled = deal_into_tiles(cells, F.lit(1), 2 * cell_rows)
-    joined = map_tiles(tiled, partial(_join, min_cosine), "node long, root long, links long")
+    join = partial(_join, min_cosine)
+    joined = map_tiles(deal_into_tiles(cells), join, "node long, root long, links long")
     joined = materialize_table(joined)
-    named = name_components(points, joined.select("node", "root"))
+    named = _name_components(points, joined.select("node", "root"))
     named = lookup(named, joined.groupBy("node").agg(F.sum("links").alias("links")), "node")
     component = F.coalesce("component_id", "vec_id")
     return lookup(rows, named, ["key", "label", "embedding"]).select(
@@ -99,7 +100,21 @@ def _fill_cells(points: DataFrame, min_cosine: float, cell_rows: int, max_pivots
     schema = f"{narrow.schema.toDDL()}, cell long, probes boolean"
     members = map_batches(lookup(narrow, scopes, "scope", "inner"), assign, schema)
     members = members.withColumn("group", F.xxhash64("scope", "cell")).drop("scope", "cell")
-    return materialize_table(members)
+    members = materialize_table(members)
+    blocks = members.groupBy("group").agg(
+        F.ceil(F.count_if("probes") / (2 * cell_rows)).alias("probing"),
+        F.ceil(F.count_if(~F.col("probes")) / (2 * cell_rows)).alias("resting"),
+    )
+    return lookup(members, blocks.where("probing > 0"), "group", "inner")
+
+
+def _name_components(points: DataFrame, links: DataFrame) -> DataFrame:
+    """`points` with `component_id`: the lowest `first_id` that each `node` reaches."""
+    components = connected_components(links)
+    members = lookup(components, points.select("node", "first_id"), "node")
+    names = members.groupBy("component").agg(F.min("first_id").alias("name"))
+    named = lookup(points, lookup(components, names, "component").drop("component"), "node")
+    return named.withColumn("component_id", F.coalesce("name", "first_id"))
 
 
 def _cells_in_reach(
@@ -121,7 +136,9 @@ def _choose_pivots(points: DataFrame, count: int) -> np.ndarray:
     """Farthest-first from a small sample, so that a dense cluster gets one pivot, not many."""
     if not count:
         return np.zeros((1, 1))
-    sample = points.orderBy("key").limit(_CANDIDATES_PER_PIVOT * count).select("embedding")
+    size = _CANDIDATES_PER_PIVOT * count
+    thinned = points.where(F.col("key") % (points.count() // (8 * size) + 1) == 0)
+    sample = thinned.union(points.limit(1)).orderBy("key").limit(size).select("embedding")
     candidates = _directions(sample.toArrow()["embedding"].combine_chunks())
     chosen, nearest = [], np.full(len(candidates), np.inf)
     for _ in range(count):

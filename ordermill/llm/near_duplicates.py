@@ -2,12 +2,12 @@
 
 1. Each text is reduced to a SetSketch, and equal sets become one node.
 2. Nodes that agree on a band of registers share a bucket.
-3. Each node is compared with the most central node of its buckets. That joins most of a large
-   group of copies at the cost of one comparison per copy.
+3. Each node is compared with the most central node of its fullest bucket. That joins most of a
+   large group of copies at the cost of one comparison per copy.
 4. Within each bucket, nodes that are still apart are compared, in tiles of bounded size.
 
 A comparison first estimates the similarity from the two sketches. Only if the threshold remains
-plausible are the full sets fetched, and only they make a link.
+plausible are the full sets compared, and only they make a link.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm import arrays, setsketch
 from ordermill.llm.tasks import Batches, map_texts, or_empty
-from ordermill.llm.tiles import Tiles, deal_into_tiles, map_tiles, name_components
+from ordermill.llm.tiles import Tiles, deal_into_tiles, map_tiles
 from ordermill.llm.words import hashes, spaced_words
 from ordermill.operators.components import connected_components
 from ordermill.operators.joins import lookup
@@ -48,8 +48,8 @@ def near_duplicate_groups(
     links lead to, and that row is `kept`. No link is false. A link right at the threshold is
     overlooked with a probability of about `miss`, and a stronger one far less often.
 
-    A text that is null or has no word is linked with nothing and kept. Every row is judged by its
-    own text, so repeated rows get equal results; a null id names a group only if no other does.
+    A text that is null or has no word is linked with nothing and kept. Repeated rows get equal
+    results, and a row with a null id is linked only with rows that have the very same set.
     Columns other than `doc_id` and `text` are ignored.
     """
     matcher = _Matcher(shingle_words, threshold, miss)
@@ -59,21 +59,12 @@ def near_duplicate_groups(
     rows = texts.withColumn("summary", summary).select("doc_id", "row_key", "summary.*")
     rows = materialize_table(rows)
     nodes = _distinct_sets(rows)
-    buckets = _shared_buckets(nodes, matcher.band_size)
-    contents = _contents(texts, nodes, buckets, matcher)
-
-    def links_among(members: DataFrame) -> DataFrame:
-        weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_BLOCK // block_rows))
-        tiled = deal_into_tiles(materialize_table(members), weight, _SHINGLES_PER_BLOCK)
-        sketched = lookup(tiled, contents.select("node", "registers"), "node", "inner")
-        plausible = map_tiles(sketched, matcher.screen, sketched.schema.toDDL())
-        in_full = lookup(plausible, contents.select("node", "shingles"), "node", "inner")
-        return materialize_table(map_tiles(in_full, matcher.verify, "node long, other long"))
-
-    links = links_among(_around_leaders(buckets, contents))
-    links = links.union(links_among(_still_apart(buckets, connected_components(links))))
-    named = name_components(nodes, links).select("digest", "check", "component_id")
-    component = F.coalesce("component_id", "doc_id")
+    contents = _contents(texts, nodes, matcher)
+    led = _join_leaders(contents, matcher)
+    links = _other_links(led, contents, matcher, block_rows).union(led["first_id", "component"])
+    components = connected_components(links).toDF("first_id", "component")
+    named = lookup(nodes.select("digest", "check", "first_id"), components, "first_id")
+    component = F.coalesce("component", "first_id", "doc_id")
     return lookup(rows, named, ["digest", "check"]).select(
         "doc_id",
         "n_shingles",
@@ -100,65 +91,75 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
-    sets = rows.where("n_shingles > 0").groupBy("digest", "check", "n_shingles", "registers")
+    sets = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    sets = sets.groupBy("digest", "check", "n_shingles", "registers")
     nodes = sets.agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"))
     return materialize_table(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _shared_buckets(nodes: DataFrame, band_size: int) -> DataFrame:
-    """`(node, band, bucket, crowd)` for each band in which a node is not alone."""
+    """The `buckets` in which a node is not alone, the fullest of them, and its `centrality`."""
     width = band_size * setsketch.REGISTER_TYPE.itemsize
     band = F.explode(F.lit(list(range(setsketch.REGISTERS // band_size))))
     banded = nodes.withColumn("band", band).selectExpr(
-        "node",
-        "n_shingles",
-        "band",
-        f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket",
+        "node", "band", f"xxhash64(band, substring(registers, band * {width} + 1, {width})) bucket"
     )
     crowds = banded.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return materialize_table(lookup(banded, crowds, "bucket", "inner"))
+    return (
+        lookup(banded, crowds, "bucket", "inner")
+        .groupBy("node")
+        .agg(
+            F.collect_list(F.struct("band", "bucket")).alias("buckets"),
+            F.max_by("bucket", F.struct("crowd", "bucket")).alias("fullest"),
+            F.sum("crowd").alias("centrality"),
+        )
+    )
 
 
-def _contents(
-    texts: DataFrame, nodes: DataFrame, buckets: DataFrame, matcher: _Matcher
-) -> DataFrame:
-    """The sketch, the full set and the centrality of each node that shares a bucket."""
-    centrality = buckets.groupBy("node").agg(F.sum("crowd").alias("centrality"))
-    wanted = nodes.select("node", "row_key", "n_shingles", "registers").join(centrality, "node")
+def _contents(texts: DataFrame, nodes: DataFrame, matcher: _Matcher) -> DataFrame:
+    """The nodes that share a bucket, with their full sets as `shingles`."""
+    wanted = nodes.drop("digest", "check").join(_shared_buckets(nodes, matcher.band_size), "node")
     found = lookup(texts.drop("doc_id"), wanted, "row_key", "inner").distinct()
     shingles = map_texts("text", matcher.full_sets, "binary")
     return materialize_table(found.withColumn("shingles", shingles).drop("text", "row_key"))
 
 
-def _around_leaders(buckets: DataFrame, contents: DataFrame) -> DataFrame:
-    """A group for each leader, in which it probes the nodes that know of no more central one."""
-    standing = contents.select("node", F.struct("centrality", "node", "n_shingles").alias("leader"))
-    best = F.max("leader").alias("leader")
-    leaders = lookup(buckets, standing, "node").groupBy("bucket").agg(best)
-    followers = lookup(buckets, leaders, "bucket").groupBy("node", "n_shingles").agg(best)
-    both = "inline(array(struct(node, n_shingles), struct(leader.node, leader.n_shingles)))"
-    members = followers.where("node != leader.node").selectExpr("leader.node AS `group`", both)
-    return members.distinct().selectExpr(
-        "*", "0 AS band", "node AS component", "node = `group` AS probes"
+def _join_leaders(contents: DataFrame, matcher: _Matcher) -> DataFrame:
+    """Each node with a provisional `component`: its leader's id if they link, else its own."""
+    leaders = (
+        contents.select("node", "centrality", F.explode("buckets.bucket").alias("fullest"))
+        .groupBy("fullest")
+        .agg(F.max_by("node", F.struct("centrality", "node")).alias("leader"))
     )
-
-
-def _still_apart(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """A group for each bucket with several components, in which all but the largest probe."""
-    members = lookup(buckets, components, "node")
-    members = members.withColumn("component", F.coalesce("component", "node"))
-    parts = members.groupBy("bucket", "component").count().groupBy("bucket")
-    mixed = parts.agg(
-        F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("parts")
-    )
-    return lookup(members, mixed.where("parts > 1"), "bucket", "inner").selectExpr(
-        "bucket AS `group`",
-        "node",
-        "n_shingles",
-        "band",
-        "component",
-        "component != largest.component AS probes",
+    whole = F.struct("first_id", "n_shingles", "registers", "shingles")
+    pairs = lookup(contents.select("node", "fullest"), leaders, "fullest")
+    pairs = lookup(pairs, contents.select("node", "buckets", whole.alias("own")), "node")
+    pairs = lookup(pairs, contents.select("node", whole).toDF("leader", "other"), "leader")
+    is_link = F.arrow_udf(matcher.are_linked, "boolean")("own", "other")
+    component = F.when(is_link, F.col("other.first_id")).otherwise(F.col("own.first_id"))
+    kept = "node", "buckets", "own.first_id", "own.n_shingles"
+    return materialize_table(pairs.select(*kept, component.alias("component")))
+
+
+def _other_links(
+    led: DataFrame, contents: DataFrame, matcher: _Matcher, block_rows: int
+) -> DataFrame:
+    """The links between the components of each bucket, in which all but the largest probe."""
+    members = led.select("node", "n_shingles", "component", F.inline("buckets"))
+    members = members.withColumnRenamed("bucket", "group")
+    share = F.greatest("n_shingles", F.lit(_SHINGLES_PER_BLOCK // block_rows))
+    parts = members.groupBy("group", "component").agg(F.sum(share).alias("weight")).groupBy("group")
+    groups = parts.agg(
+        F.max_by("component", F.struct("weight", "component")).alias("largest"),
+        F.ceil((F.sum("weight") - F.max("weight")) / _SHINGLES_PER_BLOCK).alias("probing"),
+        F.ceil(F.max("weight") / _SHINGLES_PER_BLOCK).alias("resting"),
     )
+    mixed = lookup(members, groups.where("probing > 0"), "group", "inner")
+    tiled = deal_into_tiles(mixed.withColumn("probes", F.expr("component != largest")))
+    sketched = lookup(tiled.drop("largest"), contents.select("node", "registers"), "node", "inner")
+    plausible = map_tiles(sketched, matcher.screen, sketched.schema.toDDL())
+    in_full = lookup(plausible, contents.select("node", "shingles"), "node", "inner")
+    return map_tiles(in_full, matcher.verify, "component long, other long")
 
 
 @dataclass(frozen=True)
@@ -190,6 +191,17 @@ class _Matcher:
     def full_sets(self, texts: pa.Array) -> pa.Array:
         return arrays.to_binary(*self._shingles(texts))
 
+    def are_linked(self, first: pa.Array, second: pa.Array) -> pa.Array:
+        """For two columns of structs with a size, sketch and set each."""
+        sizes = [side.field("n_shingles").to_numpy() for side in (first, second)]
+        sketches = (_registers(side.field("registers")) for side in (first, second))
+        is_plausible = setsketch.Comparison(*sketches, *sizes).may_reach(self.threshold, self.miss)
+        sets, shared = (first.field("shingles"), second.field("shingles")), np.zeros_like(sizes[0])
+        for row in np.flatnonzero(is_plausible):
+            both = (np.frombuffer(side[row].as_buffer(), np.uint64) for side in sets)
+            shared[row] = np.count_nonzero(_is_in(*both))
+        return pa.array(self._reaches(shared, sum(sizes)))
+
     def screen(self, tiles: Tiles) -> Batches:
         """The rows that have a plausible partner in their tile."""
         is_needed = np.zeros(len(tiles.rows), bool)
@@ -200,19 +212,19 @@ class _Matcher:
     def verify(self, tiles: Tiles) -> Batches:
         """Confirmed links, just enough of them to span what is connected within each tile."""
         shingles, offsets = arrays.from_binary(tiles.rows["shingles"], np.uint64)
-        nodes, tile = tiles.rows["node"].to_numpy(), arrays.owners(tiles.offsets)
-        component = tiles.rows["component"].to_numpy().copy()
+        component, tile = tiles.rows["component"].to_numpy().copy(), arrays.owners(tiles.offsets)
         links = []
         for first, second in self._plausible_pairs(tiles):
             rows, starts = np.unique(first, return_index=True)
             for row, partners in zip(rows, np.split(second, starts[1:])):
                 partners = partners[component[partners] != component[row]]
                 partners = partners[self._are_similar(shingles, offsets, row, partners)]
-                joined, chosen = np.unique(component[partners], return_index=True)
-                links += [(nodes[row], other) for other in nodes[partners[chosen]]]
+                joined = np.unique(component[partners])
+                links += [(component[row], other) for other in joined]
                 in_tile = component[tiles.offsets[tile[row]] : tiles.offsets[tile[row] + 1]]
                 in_tile[np.isin(in_tile, joined)] = component[row]
-        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "other"])
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        yield pa.record_batch({"component": ends[:, 0], "other": ends[:, 1]})
 
     def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingles as 64-bit hashes, in ascending order."""
@@ -231,8 +243,7 @@ class _Matcher:
 
     def _plausible_pairs(self, tiles: Tiles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs from different components that share no earlier band and may be similar enough."""
-        registers, _ = arrays.from_binary(tiles.rows["registers"], setsketch.REGISTER_TYPE)
-        registers = registers.reshape(-1, setsketch.REGISTERS)
+        registers = _registers(tiles.rows["registers"])
         sizes, band, component = (
             tiles.rows[name].to_numpy() for name in ("n_shingles", "band", "component")
         )
@@ -262,7 +273,17 @@ class _Matcher:
     ) -> np.ndarray:
         own = shingles[offsets[row] : offsets[row + 1]]
         theirs, bounds = arrays.take_rows(shingles, offsets, partners)
-        is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-        shared = arrays.row_sums(is_shared.astype(np.int64), bounds)
+        shared = arrays.row_sums(_is_in(own, theirs).astype(np.int64), bounds)
+        return self._reaches(shared, len(own) + np.diff(bounds))
+
+    def _reaches(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         least = Fraction(self.threshold).limit_denominator(1_000_000)
-        return shared * least.denominator >= (len(own) + np.diff(bounds) - shared) * least.numerator
+        return shared * least.denominator >= (both_sizes - shared) * least.numerator
+
+
+def _registers(column: pa.Array) -> np.ndarray:
+    return arrays.from_binary(column, setsketch.REGISTER_TYPE)[0].reshape(-1, setsketch.REGISTERS)
+
+
+def _is_in(sorted_set: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return sorted_set.take(np.searchsorted(sorted_set, values), mode="clip") == values

@@ -12,13 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ordermill.llm import arrays
 from ordermill.llm.tasks import Batches, map_batches
-from ordermill.operators.components import connected_components
-from ordermill.operators.joins import lookup
 
 _TILE = ("group", "left", "right")
 PLACE = (*_TILE, "is_right")
@@ -33,26 +30,18 @@ class Tiles(NamedTuple):
     partners: np.ndarray
 
 
-def deal_into_tiles(members: DataFrame, weight: Column, block_weight: int) -> DataFrame:
+def deal_into_tiles(members: DataFrame) -> DataFrame:
     """Each of `(group, node, probes, ...)` once per tile that it belongs to, with its `PLACE`.
 
-    The whole-numbered `weight` of a block's members adds up to about `block_weight`.
+    The columns `probing` and `resting` say how many blocks its group needs for either kind.
     """
-
-    def blocks_for(kind: Column) -> Column:
-        return F.ceil(F.sum(F.when(kind, weight).otherwise(0)) / block_weight).cast("int")
-
-    probes = F.col("probes")
-    blocks = members.groupBy("group").agg(
-        blocks_for(probes).alias("probing"), blocks_for(~probes).alias("resting")
-    )
-    dealt = lookup(members, blocks.where("probing > 0"), "group", "inner").selectExpr(
+    dealt = members.selectExpr(
         "*",
         "if(probes, 0, probing) + pmod(hash(node), if(probes, probing, resting)) AS block",
         "explode(sequence(0, probing + if(probes, resting, 0) - 1)) AS other",
     )
     return dealt.selectExpr(
-        *(f"`{name}`" for name in members.columns if name != "probes"),
+        "* EXCEPT (probes, probing, resting, block, other)",
         "least(block, other) AS left",
         "greatest(block, other) AS right",
         "block > other AS is_right",
@@ -69,15 +58,6 @@ def map_tiles(tiled: DataFrame, function: Callable[[Tiles], Batches], schema: st
     return map_batches(tiled.repartition(*_TILE).sortWithinPartitions(*PLACE), on_batches, schema)
 
 
-def name_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """`nodes` with `component_id`: the lowest `first_id` that each `node` reaches over `links`."""
-    components = connected_components(links)
-    members = lookup(components, nodes.select("node", "first_id"), "node")
-    names = members.groupBy("component").agg(F.min("first_id").alias("name"))
-    named = lookup(nodes, lookup(components, names, "component").drop("component"), "node")
-    return named.withColumn("component_id", F.coalesce("name", "first_id")).drop("name")
-
-
 def _whole_tiles(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
