@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
@@ -24,12 +25,8 @@ class KeySet:
     def __init__(self, wanted: DataFrame):
         self.columns = key, *others = wanted.columns
         ends = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in others]
-        self.size, low, high, *bounds = wanted.agg(
-            F.count("*"), F.min(key), F.max(key), *ends
-        ).first()
-        self._in_range = F.expr(_in_any(key, _ranges(wanted, key, low, high)))
-        for (name, kind), ends in zip(wanted.dtypes[1:], bounds):
-            self._in_range &= F.col(name).between(*(F.lit(end).cast(kind) for end in ends))
+        summary = wanted.agg(F.count("*"), F.min(key), F.max(key), *ends).first()
+        self.size, self._low, self._high, *self._other_ends = summary
         self._wanted = wanted
 
     def select(self, rows: DataFrame) -> DataFrame:
@@ -46,6 +43,14 @@ class KeySet:
             return rows.withColumn(flag, F.lit(None).cast("boolean"))
         return self._join(rows, self._wanted.distinct().withColumn(flag, F.lit(True)), "left")
 
+    @cached_property
+    def _in_range(self) -> Column:
+        key = self.columns[0]
+        in_range = F.expr(_in_any(key, _ranges(self._wanted, key, self._low, self._high)))
+        for (name, kind), ends in zip(self._wanted.dtypes[1:], self._other_ends):
+            in_range &= F.col(name).between(*(F.lit(end).cast(kind) for end in ends))
+        return in_range
+
     def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         keys = F.broadcast(keys) if self.size <= BROADCAST_KEYS else keys.distinct()
         return lookup(rows, keys, self.columns, how)
@@ -60,7 +65,9 @@ def _ranges(wanted: DataFrame, key: str, low: int | None, high: int | None) -> l
     cells = sorted(row[1:] for row in extents.collect())
     by_gap = sorted(range(1, len(cells)), key=lambda n: cells[n - 1][1] - cells[n][0])
     cuts = sorted({0, *by_gap[: _MOST_RANGES - 1], len(cells)})
-    return [(cells[start][0], cells[end - 1][1]) for start, end in pairwise(cuts)]
+    ranges = [(cells[start][0], cells[end - 1][1]) for start, end in pairwise(cuts)]
+    skips_little = sum(last - first for first, last in ranges) > 0.9 * (high - low)
+    return [(low, high)] if skips_little else ranges
 
 
 def _in_any(key: str, ranges: list[tuple]) -> str:

@@ -150,7 +150,8 @@ def withdraw_fact(warehouse: Warehouse, work: str) -> None:
 
 def publish_fact(warehouse: Warehouse, *finished: str) -> None:
     warehouse.progress.end(*finished)
-    if warehouse.progress.unfinished().isdisjoint((BUILD, BACKFILL, LOAD)):
+    is_whole = warehouse.progress.unfinished().isdisjoint((BUILD, BACKFILL, LOAD))
+    if is_whole and warehouse.exists(MARTS, FACT.name):
         _register_fact(warehouse)
 
 
