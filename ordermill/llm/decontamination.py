@@ -2,7 +2,7 @@
 
 Windows of about an item's size slide over each document. Those whose SimHash lies within a radius
 of a window of the item are candidates, and exact weighted shingles decide. The corpus streams past
-a broadcast index, so only the candidate passages are ever shuffled.
+a broadcast index and is verified on the spot, so only the matches are ever shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.simhash import WIDTHS, window_fingerprints, with_block_keys, word_hashes
 from ordermill.llm.tasks import or_empty
-from ordermill.operators.joins import lacking_key, lookup, stack
+from ordermill.operators.joins import lookup, stack
+from ordermill.operators.keys import KeySet
 from ordermill.scratch import materialize_table
 
 _LONGEST_STRIDE = 3
@@ -44,11 +45,20 @@ def find_items(
     listed = benchmark.select("item_id", word_hashes(or_empty("text")).alias("words"))
     listed = listed.where("size(words) > 0").withColumn("item", F.xxhash64("words"))
     items = listed.select("item", "words").distinct()
-    passages = _candidate_passages(docs, items, radius, windows_per_pass)
-    compared = lookup(passages, _weighted_shingles(items, shingle_words), "item", "inner")
-    similarity = _similarity(_shingles("passage", shingle_words), F.col("weights"))
-    matches = compared.select("doc_id", "item", "start", similarity.alias("similarity"))
-    matches = matches.where(F.col("similarity") >= min_similarity)
+    indexed, probes = _windows(docs, items)
+    weighted = _weighted_shingles(items, shingle_words)
+    passes = indexed.count() // windows_per_pass + 1
+
+    def search(number: int) -> DataFrame:
+        in_block = F.pmod("item", F.lit(passes)) == number
+        passages = _candidate_passages(probes, indexed.where(in_block), radius)
+        shingled = passages.withColumn("shingles", _shingles("passage", shingle_words))
+        compared = shingled.join(F.broadcast(weighted.where(in_block)), "item")
+        similarity = _similarity(F.col("shingles"), F.col("weights")).alias("similarity")
+        measured = compared.select("doc_id", "item", "start", similarity)
+        return materialize_table(measured.where(F.col("similarity") >= min_similarity))
+
+    matches = stack(map(search, range(passes)))
     return (
         lookup(matches, listed.select("item", "item_id").distinct(), "item", "inner")
         .groupBy("doc_id", "item_id")
@@ -76,13 +86,11 @@ def drop_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_items` found nothing."""
     key = F.xxhash64("doc_id").alias("key")
     rows = docs.select(key, F.struct("*").alias("row"))
-    return lacking_key(rows, materialize_table(found.select(key)), "key").select("row.*")
+    return KeySet(materialize_table(found.select(key))).reject(rows).select("row.*")
 
 
-def _candidate_passages(
-    docs: DataFrame, items: DataFrame, radius: int, windows_per_pass: int
-) -> DataFrame:
-    """`(doc_id, item, start, passage)`: the words that line up with an item at a close window."""
+def _windows(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The windows of the items, and those of the documents with their keys in the index."""
     sized = items.withColumn("size", F.least(F.size("words"), F.lit(WIDTHS[-1] + _LONGEST_STRIDE)))
     sizes = [row["size"] for row in sized.select("size").distinct().collect()] or [1]
     stride = max(1, min(_LONGEST_STRIDE, min(sizes) // 4))
@@ -90,25 +98,22 @@ def _candidate_passages(
     widths = {size: max(width for width in WIDTHS if width + stride <= size + 1) for size in sizes}
     indexed = materialize_table(_item_windows(items, widths))
     texts = docs.select(F.col("doc_id").alias("id"), word_hashes(or_empty("text")).alias("words"))
-    probes = with_block_keys(window_fingerprints(texts, set(widths.values()), stride))
+    return indexed, with_block_keys(window_fingerprints(texts, set(widths.values()), stride))
 
-    def search(windows: DataFrame) -> DataFrame:
-        index = with_block_keys(windows, radius).selectExpr(
-            "key", "item", "length", "offset", "fingerprint AS wanted"
-        )
-        close = probes.join(F.broadcast(index), "key")
-        close = close.where(F.expr("bit_count(fingerprint ^ wanted)") <= radius)
-        passages = close.selectExpr(
-            "id AS doc_id",
-            "item",
-            "greatest(start - offset, 0) AS start",
-            "slice(words, greatest(start - offset, 0) + 1, length) AS passage",
-        )
-        return materialize_table(passages.distinct())
 
-    passes = indexed.count() // windows_per_pass + 1
-    turn = F.pmod(F.xxhash64("item", "offset"), F.lit(passes))
-    return stack(search(indexed.where(turn == number)) for number in range(passes))
+def _candidate_passages(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
+    """`(doc_id, item, start, passage)`: the words that line up with an item at a close window."""
+    index = with_block_keys(indexed, radius).selectExpr(
+        "key", "item", "length", "offset", "fingerprint AS wanted"
+    )
+    close = probes.join(F.broadcast(index), "key")
+    # As a generator's output, the passage is cut out once, and the rest of the text left behind.
+    return close.where(F.expr("bit_count(fingerprint ^ wanted)") <= radius).selectExpr(
+        "id AS doc_id",
+        "item",
+        "greatest(start - offset, 0) AS start",
+        "explode(array(slice(words, greatest(start - offset, 0) + 1, length))) AS passage",
+    )
 
 
 def _item_windows(items: DataFrame, widths: Mapping[int, int]) -> DataFrame:
