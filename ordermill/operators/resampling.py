@@ -32,7 +32,7 @@ def with_replacement(
 def without_replacement(
     random: np.random.Generator, units: ArrayLike, others: ArrayLike, draws: np.ndarray
 ) -> np.ndarray:
-    """Exact hypergeometric counts for any number of units, in a few rounds.
+    """Exact hypergeometric counts for any number of units, in a few steps.
 
     Every unit is picked with the same chance. If that yields too few, they are taken and the rest
     is drawn from the others; if too many, the draw is repeated among them.

@@ -55,14 +55,7 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before version `before` was written."""
-        snapshot, changes = self._folders(before)
-        rows = self._load([snapshot], self.schema) if snapshot else no_rows(self.spark, self.schema)
-        if not changes:
-            return rows
-        changed = self._load(changes, self._changes_schema)
-        newest = latest_by_key(changed, self.keys, ["_version"]) if len(changes) > 1 else changed
-        unchanged = rows.join(changed, self.keys, "left_anti")
-        return self._present(newest).unionByName(unchanged)
+        return self._merged(*self._parts(before))
 
     def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that agree with some row of `wanted` in its columns, the first an integer id.
@@ -71,7 +64,11 @@ class VersionedTable:
         """
         if not any(self._folders(before)):
             return no_rows(self.spark, self.schema)
-        return KeySet(wanted).select(self.read(before))
+        keys, (rows, changed) = KeySet(wanted), self._parts(before)
+        if not set(wanted.columns) <= set(self.keys):
+            # A change may have moved a row into or out of the wanted values.
+            return keys.select(self._merged(keys.select(rows), changed))
+        return self._merged(keys.select(rows), changed and keys.select(changed))
 
     def snapshot(self, rows: DataFrame, version: int) -> None:
         """`replace` for a table that is too large to be read whole by every batch."""
@@ -108,6 +105,18 @@ class VersionedTable:
         older = (name for name in self._recorded() if _version_of(name) < last)
         return [f"{self.path}/{name}" for name in older if name not in (snapshot, *changes)]
 
+    def _parts(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the last snapshot, and those of all changes since, if there are any."""
+        snapshot, changes = self._folders(before)
+        rows = self._load([snapshot], self.schema) if snapshot else no_rows(self.spark, self.schema)
+        return rows, self._load(changes, self._changes_schema) if changes else None
+
+    def _merged(self, rows: DataFrame, changed: DataFrame | None) -> DataFrame:
+        if changed is None:
+            return rows
+        newest = latest_by_key(changed, self.keys, ["_version"])
+        return self._present(newest).unionByName(rows.join(changed, self.keys, "left_anti"))
+
     def _compact(self, version: int) -> None:
         snapshot, changes = self._folders(version + 1)
         if changes[-1:] != [_folder(version, _CHANGES)]:
