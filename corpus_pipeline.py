@@ -36,7 +36,7 @@ def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Keep the rows whose text is clearly in one of the languages that `lang` names.
 
     Text that is null, has no letter or ties between two languages goes. A row's own `lang` may be
-    null; if every row's is, there is nothing to judge by and all stay.
+    null; if every row's is, there is nothing to go by and all stay.
     """
     model = fit_languages(docs)
     return docs.where(~model.predict("text")["ambiguous"]) if model.languages else docs
