@@ -29,7 +29,7 @@ _NUMBERS_AT_ONCE = 1 << 22
 
 
 def similar_vector_groups(
-    vectors: DataFrame, min_cosine: float, cell_rows: int = 512, max_pivots: int = 1024
+    vectors: DataFrame, min_cosine: float, cell_rows: int = 2048, max_pivots: int = 1024
 ) -> DataFrame:
     """`(vec_id, n_links, component_id, kept)` for each row of `(vec_id, embedding, label)`.
 
@@ -49,7 +49,7 @@ def similar_vector_groups(
         & F.forall(embedding, lambda x: F.abs(x) < float("inf"))
         & F.exists(embedding, lambda x: x != 0)
     )
-    rows = vectors.select("vec_id", "label", embedding.cast("array<double>"))
+    rows = vectors.select("vec_id", "label", embedding)
     rows = rows.withColumn("key", F.when(is_usable, F.xxhash64("label", embedding)))
     points = materialize_table(
         rows.where("key IS NOT NULL")
@@ -102,8 +102,8 @@ def _fill_cells(points: DataFrame, min_cosine: float, cell_rows: int, max_pivots
     members = members.withColumn("group", F.xxhash64("scope", "cell")).drop("scope", "cell")
     members = materialize_table(members)
     blocks = members.groupBy("group").agg(
-        F.ceil(F.count_if("probes") / (2 * cell_rows)).alias("probing"),
-        F.ceil(F.count_if(~F.col("probes")) / (2 * cell_rows)).alias("resting"),
+        F.ceil(F.count_if("probes") / cell_rows).alias("probing"),
+        F.ceil(F.count_if(~F.col("probes")) / cell_rows).alias("resting"),
     )
     return lookup(members, blocks.where("probing > 0"), "group", "inner")
 
@@ -151,29 +151,38 @@ def _join(min_cosine: float, tiles: Tiles) -> Batches:
     """For each linked point of a tile, its number of links there and a point that it reaches."""
     for start, end in pairwise(tiles.offsets):
         rows, first_partner = tiles.rows[start:end], tiles.first_partner[start:end] - start
-        first, second = _close_pairs(_matrix(rows["embedding"]), first_partner, min_cosine)
-        ends, others = np.append(first, second), np.append(second, first)
-        links = np.bincount(ends, rows["copies"].to_numpy()[others], len(rows)).astype(np.int64)
-        roots = rows["node"].take(_lowest_reachable(ends, others, len(rows)))
+        left, right, is_close = _close(_matrix(rows["embedding"]), first_partner, min_cosine)
+        copies, links = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
+        links[left] += is_close @ copies[right]
+        links[right] += copies[left] @ is_close
+        roots = rows["node"].take(_lowest_reachable(left, right, is_close, len(rows)))
         found = pa.record_batch({"node": rows["node"], "root": roots, "links": links})
         yield found.filter(links > 0)
 
 
-def _close_pairs(
+def _close(
     matrix: np.ndarray, first_partner: np.ndarray, min_cosine: float
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows on either side of a tile that have a link, and which of them are linked."""
     left = np.flatnonzero(first_partner < len(matrix))
     right = np.arange(first_partner[0], len(matrix))
     norms = np.linalg.norm(matrix, axis=1)
-    cosines = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right])
-    first, second = np.nonzero((cosines >= min_cosine) & (right >= first_partner[left, None]))
-    return left[first], right[second]
-
-
-def _lowest_reachable(ends: np.ndarray, others: np.ndarray, size: int) -> np.ndarray:
-    lowest = np.arange(size)
-    while (lowest[ends] != lowest[others]).any():
-        np.minimum.at(lowest, ends, lowest[others])
+    cosines = matrix[left] @ matrix[right].T
+    cosines /= np.outer(norms[left], norms[right])
+    is_close = (cosines >= min_cosine) & (right >= first_partner[left, None])
+    in_left, in_right = is_close.any(axis=1), is_close.any(axis=0)
+    return left[in_left], right[in_right], is_close[in_left][:, in_right]
+
+
+def _lowest_reachable(
+    left: np.ndarray, right: np.ndarray, is_close: np.ndarray, size: int
+) -> np.ndarray:
+    lowest, before = np.arange(size, dtype=np.int32), None
+    while not np.array_equal(lowest, before):
+        before = lowest.copy()
+        for own, other, linked in ((left, right, is_close), (right, left, is_close.T)):
+            offered = np.where(linked, lowest[other], size).min(axis=1, initial=size)
+            np.minimum.at(lowest, lowest[own], offered)
         lowest = lowest[lowest]
     return lowest
 
