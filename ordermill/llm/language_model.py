@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import arrays
-from ordermill.llm.maxent import OUTCOMES, WIDTH, Events, MaxEnt, assign_outcomes
+from ordermill.llm.maxent import OUTCOMES, UNLISTED, WIDTH, Events, MaxEnt, assign_outcomes
 from ordermill.llm.tasks import Batches, by_bytes, map_batches, map_texts, or_empty
 from ordermill.llm.words import hashes, spaced_words
 from ordermill.operators.joins import lookup
@@ -151,7 +151,7 @@ def fit_language_model(
     ranked_words: int = 1 << 17,
     broadcast_words: int = 1 << 20,
 ) -> LanguageModel:
-    """Learn from every `text` of `docs` once, spread over `steps` rounds of mixing.
+    """Learn from every `text` of `docs` once, mixing the tasks' weights `steps` times.
 
     Each feature has `buckets` rows of weights. At most `broadcast_words` words are sent to the
     tasks, and the first `ranked_words` of them are clustered and told apart as history. Null text
@@ -170,7 +170,7 @@ def fit_language_model(
     slots = docs.sparkSession.sparkContext.defaultParallelism
     contexts = _sum_over_tasks(texts, slots, partial(_count_contexts, lexicon))
     contexts = contexts.reshape(-1, _ANCHORS)[: lexicon.ranked]
-    outcomes = np.append(assign_outcomes(contexts), OUTCOMES - 1)
+    outcomes = np.append(assign_outcomes(contexts), UNLISTED)
     mass = np.bincount(outcomes[lexicon.ranks], lexicon.counts + 1, OUTCOMES)
     mass[-1] = tokens + distinct + 1 - mass[:-1].sum()
 

@@ -17,13 +17,15 @@ from ordermill.llm import arrays
 
 WIDTH = 16
 OUTCOMES = WIDTH * WIDTH
+# The only outcome of the last class: the words that are too rare to be clustered.
+UNLISTED = OUTCOMES - 1
 
 # How far back the words of a feature lie: a bigram, a trigram and a skip bigram.
 _WORD_FEATURES = ((1,), (1, 2), (2,))
 _CLASS_FEATURE = (1, 2, 3)
 FEATURES = len(_WORD_FEATURES) + 1
 
-_BATCH_TOKENS = 4096
+_BATCH = 4096
 _RATE, _CAUTION = 2.0, 16.0
 _CLUSTERING_PASSES = 15
 
@@ -35,6 +37,13 @@ class Events(NamedTuple):
     outcomes: np.ndarray
 
 
+class _Decisions(NamedTuple):
+    events: np.ndarray
+    rows: np.ndarray
+    softmaxes: np.ndarray
+    choices: np.ndarray
+
+
 @dataclass
 class MaxEnt:
     """`priors` has the logits of the classes, then those of each class's slots."""
@@ -69,49 +78,61 @@ class MaxEnt:
 
     def log_probabilities(self, events: Events) -> np.ndarray:
         """The natural logarithm of the probability of each event's outcome."""
-        logs = np.empty(len(events.outcomes))
-        for start in range(0, len(logs), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            _, chosen, chances = self._decide(events.rows[:, batch], events.outcomes[batch])
-            logs[batch] = np.log(chances.take(chosen), dtype=float).reshape(2, -1).sum(axis=0)
-        return logs
+        decisions = _decisions(events)
+        chances = np.empty(len(decisions.events), "f4")
+        for start in range(0, len(chances), _BATCH):
+            batch = slice(start, start + _BATCH)
+            odds, totals = self._odds(decisions.rows[:, batch], decisions.softmaxes[batch])
+            chances[batch] = odds[np.arange(len(odds)), decisions.choices[batch]] / totals
+        return np.bincount(decisions.events, np.log(chances, dtype=float))
 
     def learn(self, events: Events) -> None:
         """One pass of gradient descent, in which a row's steps shrink as it is visited."""
-        steps = -(-len(events.outcomes) // _BATCH_TOKENS)
+        decisions = _decisions(events)
+        steps = -(-len(decisions.events) // _BATCH)
+        visits = np.bincount(decisions.rows.ravel(), minlength=len(self.visits))
+        rates = _RATE / (_CAUTION + np.sqrt(self.visits + visits / 2) + visits / steps)
+        rates = rates.astype(np.complex64)
+        self.visits += visits
         # Two weights are updated as one complex number, which halves the scattered additions.
-        pairs, in_row = self.weights.reshape(-1).view(np.complex64), np.arange(WIDTH // 2)
+        columns = self.weights.view(np.complex64).T
         for step in range(steps):
             batch = slice(step, None, steps)
-            rows, chosen, slopes = self._decide(events.rows[:, batch], events.outcomes[batch])
-            slopes.reshape(-1)[chosen] -= 1
+            rows = decisions.rows[:, batch].astype(np.intp)
+            pulls, totals = self._odds(rows, decisions.softmaxes[batch])
+            pulls /= -totals[:, None]
+            pulls[np.arange(len(pulls)), decisions.choices[batch]] += 1
+            pulls = np.ascontiguousarray(pulls.view(np.complex64).T)
             for feature in rows:
-                before = self.visits.take(feature)
-                np.add.at(self.visits, feature, 1.0)
-                rates = _RATE / (_CAUTION + np.sqrt(before) + self.visits.take(feature) - before)
-                moves = (slopes * -rates.astype("f4")[:, None]).view(np.complex64)
-                np.add.at(pairs, (feature[:, None] * len(in_row) + in_row).ravel(), moves.ravel())
-
-    def _decide(
-        self, rows: np.ndarray, outcomes: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows, the flat index of the right choice and the softmax, for classes, then slots."""
-        classes, slots = np.divmod(outcomes, WIDTH)
-        softmax = np.append(np.zeros_like(classes), classes + 1)
-        rows = np.tile(rows, 2) + softmax
-        odds = self.priors.take(softmax, axis=0)
+                for column, moves in zip(columns, pulls * rates.take(feature)):
+                    np.add.at(column, feature, moves)
+
+    def _odds(self, rows: np.ndarray, softmaxes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The odds of each decision's choices, and their sum."""
+        odds = self.priors.take(softmaxes, axis=0)
         for feature in rows:
             odds += self.weights.take(feature, axis=0)
-        np.exp(odds.clip(-40, 40, out=odds), out=odds)
-        odds /= (odds @ np.ones(WIDTH, "f4"))[:, None]
-        return rows, np.arange(len(odds)) * WIDTH + np.append(classes, slots), odds
+        np.exp(odds, out=odds)
+        return odds, odds @ np.ones(WIDTH, "f4")
+
+
+def _decisions(events: Events) -> _Decisions:
+    """The choice of each event's class, and of its slot unless the class has only one."""
+    classes, slots = np.divmod(events.outcomes.astype(np.int16), WIDTH)
+    slotted = np.flatnonzero(events.outcomes != UNLISTED)
+    softmaxes = classes[slotted] + 1
+    return _Decisions(
+        events=np.append(np.arange(len(classes)), slotted),
+        rows=np.hstack([events.rows, events.rows.take(slotted, axis=1) + softmaxes]),
+        softmaxes=np.append(np.zeros_like(classes), softmaxes),
+        choices=np.append(classes, slots[slotted]),
+    )
 
 
 def assign_outcomes(contexts: np.ndarray) -> np.ndarray:
     """An outcome for each word, from its counts of contexts; the most frequent word comes first.
 
-    Words are clustered by the likelihood of their contexts. The last class is left empty, for the
-    words that are too rare to be listed.
+    Words are clustered by the likelihood of their contexts. The last class is left to `UNLISTED`.
     """
     if not len(contexts):
         return np.zeros(0, int)
