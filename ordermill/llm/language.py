@@ -8,6 +8,7 @@ Pujol and Radeva, 2010): a bit counts for a language as far as it was right abou
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from ordermill.llm import arrays
-from ordermill.llm.sampling import training_sample
+from ordermill.llm.sampling import Sample, fit_on_sample
 from ordermill.llm.tasks import map_texts
 from ordermill.llm.words import letter_words
 
@@ -124,7 +125,11 @@ def fit_languages(
     which languages have equal shares as far as they have texts. Rows with a null `lang` or
     `doc_id` teach nothing, and other columns are ignored.
     """
-    sample = training_sample(docs, docs.selectExpr("doc_id", "lang label"), max_rows, max_bytes)
+    fit = partial(_fit, buckets, max_bits, min_lead)
+    return fit_on_sample(docs, docs.selectExpr("doc_id", "lang label"), max_rows, max_bytes, fit)
+
+
+def _fit(buckets: int, max_bits: int, min_lead: float, sample: Sample) -> LanguageIdentifier:
     languages, labels = np.unique(np.array(sample.labels, object), return_inverse=True)
     code = codewords(len(languages), max_bits)
     weights, right = np.zeros((code.shape[1], buckets), "f4"), np.ones(code.shape)

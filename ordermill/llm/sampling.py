@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import pickle
+import zlib
+from collections.abc import Callable
+from functools import partial
 from itertools import accumulate
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.tasks import by_bytes, or_empty, small_table
+from ordermill.llm.tasks import Batches, by_bytes, map_batches, or_empty, small_table
 from ordermill.scratch import materialize_table
 
+Model = TypeVar("Model")
+
 
 class Sample(NamedTuple):
     """Texts in batches of bounded size, and the label of each text."""
@@ -25,8 +31,16 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Sample:
-    """At most `max_rows` whole texts of at most `max_bytes` in all, from `(doc_id, label)`.
+def fit_on_sample(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int,
+    max_bytes: int,
+    fit: Callable[[Sample], Model],
+) -> Model:
+    """What `fit` makes of at most `max_rows` whole texts of `max_bytes`, with `(doc_id, label)`.
+
+    It runs as a task, so that only the fitted model comes back to this process.
 
     Null labels and ids are skipped. Copies of a text with one label count once, so that a large
     group of copies cannot crowd out the rest, and labels get equal shares as far as they have
@@ -47,9 +61,17 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     first = counted.where(place < 2 * max_rows).orderBy(place, "digest").take(max_rows)
     totals = accumulate(row.bytes for row in first)
     chosen = [row for row, total in zip(first, totals) if total <= max_bytes]
+    if not chosen:
+        return fit(Sample([], []))
     keys = ((row.doc_id, row.digest, number) for number, row in enumerate(chosen))
     wanted = small_table(docs.sparkSession, keys, ["doc_id", "digest", "number"])
     fetched = texts.join(F.broadcast(wanted), ["doc_id", "digest"]).select("number", "text")
-    table = fetched.distinct().toArrow().sort_by("number")
-    batches = [batch["text"] for batch in by_bytes(table.to_batches())]
-    return Sample(batches, [row.label for row in chosen])
+    in_order = fetched.distinct().repartition(1).sortWithinPartitions("number")
+    task = partial(_fit_in_task, fit, [row.label for row in chosen])
+    [fitted] = map_batches(in_order, task, "model binary").collect()
+    return pickle.loads(zlib.decompress(fitted.model))
+
+
+def _fit_in_task(fit: Callable[[Sample], Model], labels: list, batches: Batches) -> Batches:
+    model = fit(Sample([batch["text"] for batch in by_bytes(batches)], labels))
+    yield pa.record_batch({"model": [zlib.compress(pickle.dumps(model), 1)]})

@@ -53,16 +53,9 @@ class Vocabulary:
         """Read a JSON file of the `tokenizers` library.
 
         A relative `file` lies in `folder`, by default `$TOKENIZER_DIR`. A tokenizer whose tokens
-        span the boundaries at which texts are cut is refused.
+        span the boundaries at which texts are cut is refused at its first use.
         """
-        path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), file)
-        vocabulary = cls(path.read_bytes())
-        tokenizer, probe = _tokenizer(vocabulary), pa.array([_PROBE])
-        cut = _fragments(probe)
-        in_fragments, _ = _encode(tokenizer, cut.vocabulary.take(cut.codes))
-        if not np.array_equal(in_fragments, _encode(tokenizer, probe)[0]):
-            raise ValueError(f"{path} has tokens that reach across words.")
-        return vocabulary
+        return cls(Path(folder or os.environ.get("TOKENIZER_DIR", ""), file).read_bytes())
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
@@ -127,6 +120,11 @@ def _tokenizer(vocabulary: Vocabulary) -> Tokenizer:
     tokenizer = Tokenizer.from_buffer(vocabulary.definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    probe = pa.array([_PROBE])
+    cut = _fragments(probe)
+    in_fragments, _ = _encode(tokenizer, cut.vocabulary.take(cut.codes))
+    if not np.array_equal(in_fragments, _encode(tokenizer, probe)[0]):
+        raise ValueError("The tokenizer has tokens that reach across words.")
     return tokenizer
 
 

@@ -9,6 +9,7 @@ because two terms that merely share a long text have little to do with each othe
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from ordermill.llm import arrays
-from ordermill.llm.sampling import training_sample
+from ordermill.llm.sampling import Sample, fit_on_sample
 from ordermill.llm.tasks import map_texts
 from ordermill.llm.words import hashes, letter_words
 
@@ -75,7 +76,11 @@ def fit_toxicity(
     classes in equal shares as far as there are texts. Rows with a null id or label teach nothing,
     and other columns are ignored. Without toxic examples every text scores below one half.
     """
-    sample = training_sample(docs, labels.selectExpr("doc_id", "toxic label"), max_rows, max_bytes)
+    labels = labels.selectExpr("doc_id", "toxic AS label")
+    return fit_on_sample(docs, labels, max_rows, max_bytes, partial(_fit, buckets, rank))
+
+
+def _fit(buckets: int, rank: int, sample: Sample) -> ToxicityModel:
     model = ToxicityModel(-1.0, np.zeros(buckets, "f4"), np.zeros((rank, buckets), "f4"))
     if sample.labels:
         terms, offsets = arrays.concatenate_rows([_terms(b, buckets) for b in sample.batches])

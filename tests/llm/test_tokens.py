@@ -64,7 +64,7 @@ def test_a_tokenizer_that_cannot_be_fed_in_fragments_is_refused(tmp_path):
     definition["pre_tokenizer"]["add_prefix_space"] = True
     (tmp_path / "prefixed.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="across words"):
-        Vocabulary.load("prefixed.json", str(tmp_path))
+        Vocabulary.load("prefixed.json", str(tmp_path)).count(pa.array(["text"]))
 
 
 def test_counts_of_odd_long_and_repeated_rows(documents):

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from copy import copy
 
 import numpy as np
 import pytest
 
 from ordermill.llm import jobs
-from ordermill.llm.sampling import training_sample
+from ordermill.llm.sampling import fit_on_sample
 from ordermill.llm.toxicity import ToxicityModel, fit_toxicity
 from tests.llm.made_up import AWKWARD_TEXTS, table, words
 
@@ -71,7 +72,7 @@ def test_nothing_is_toxic_without_toxic_examples(spark, documents, examples):
 def test_the_sample_is_bounded_balanced_and_free_of_copies(spark, documents):
     docs = documents([*((n, f"text {n:04}") for n in range(1000)), *[(0, "text 0000")] * 50])
     labels = table(spark, [(n, int(n < 50)) for n in range(1000)], "doc_id long, label int")
-    by_rows, by_bytes = (training_sample(docs, labels, 60, size) for size in (9999, 90))
+    by_rows, by_bytes = (fit_on_sample(docs, labels, 60, size, copy) for size in (9999, 90))
     assert len(by_rows.batches[0].unique()) == 60 and 20 <= sum(by_rows.labels) <= 40
     assert by_bytes.batches[0].to_pylist() == by_rows.batches[0][:10].to_pylist()
 
