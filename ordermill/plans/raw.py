@@ -14,9 +14,9 @@ from pyspark.sql.types import DataType, IntegralType
 from ordermill.functions.columns import not_null
 from ordermill.operators.changes import latest_by_key
 from ordermill.operators.concurrent import map_concurrently
-from ordermill.operators.joins import stack
+from ordermill.operators.joins import lacking_key, stack
 from ordermill.sources.logged import LoggedTable
-from ordermill.sources.schemas import ID, MONEY, Table
+from ordermill.sources.schemas import ID, MONEY, PERSONAL_TABLES, Table
 from ordermill.sources.warehouse import QUARANTINE, RAW, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -24,6 +24,7 @@ logger = logging.getLogger(__name__)
 REPLACED, SKIPPED = "replaced", "skipped"
 LOADED, REPEATED_KEY = "loaded", "repeated_key"
 REASON = "rejected_for"
+ERASED_USERS = "erased_users"
 
 _EXACT = "decimal(38,18)"
 
@@ -71,6 +72,16 @@ def quarantine_changes(warehouse: Warehouse, table: Table, rejected: DataFrame)
     warehouse.append(QUARANTINE, log_name(table), rows.subtract(kept))
 
 
+def without_erased_users(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Delivered `rows` of `table`, less those that would bring back the details of erased users."""
+    is_personal = table.name in (personal.name for personal in PERSONAL_TABLES)
+    if not (is_personal and warehouse.exists(RAW, ERASED_USERS)):
+        return rows
+    erased = warehouse.read(RAW, ERASED_USERS).toDF("_erased")
+    keyed = rows.withColumn("_erased", F.col("user_id").try_cast(ID))
+    return lacking_key(keyed, erased, "_erased").drop("_erased")
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Valid rows with exactly the declared columns and types."""
     return rows.select([value.alias(name) for name, value in _typed(table).items()])
@@ -92,7 +103,7 @@ def land_tables(warehouse: Warehouse, extracts: Mapping[Table, DataFrame]) -> di
         if is_empty and warehouse.exists(RAW, table.name):
             logger.warning("The extract of %s is empty; its stored rows are kept", table.name)
             return SKIPPED
-        accepted, rejected = validated[table]
+        accepted, rejected = (without_erased_users(warehouse, table, r) for r in validated[table])
         if repeats_keys:
             accepted, surplus = _one_per_key(accepted, table)
             rejected = rejected.unionByName(surplus)

@@ -19,18 +19,9 @@ from ordermill.plans import marts, raw, refresh
 from ordermill.plans.incremental import RefreshedFact
 from ordermill.plans.loads import name_by_content
 from ordermill.scratch import materialize_table
-from ordermill.sources.schemas import (
-    ASSIGNMENTS,
-    CHANGE_LOGS,
-    EXPOSURES,
-    OPERATIONAL_TABLES,
-    USERS,
-    Table,
-)
+from ordermill.sources.schemas import CHANGE_LOGS, OPERATIONAL_TABLES, PERSONAL_TABLES, USERS, Table
 from ordermill.sources.warehouse import EXTRACTS, MARTS, QUARANTINE, RAW, Warehouse
 
-PERSONAL_TABLES = (USERS, ASSIGNMENTS, EXPOSURES)
-
 _PERSONAL_MARTS = (marts.DIM_USERS.name, marts.USER_HISTORY)
 _PROFILE = ("user_city", "acquisition_channel", "exp_variant", "assigned_at", "exposed_at")
 
@@ -46,7 +37,9 @@ def apply_delivery(warehouse: Warehouse, delivery: Mapping[Table, DataFrame]) ->
     if fact.has_applied(name) and not is_resumed:
         return
     checked = {
-        table: raw.validate_changes(changes, blueprint.delivered(table))
+        table: raw.validate_changes(
+            raw.without_erased_users(warehouse, table, changes), blueprint.delivered(table)
+        )
         for table, changes in delivery.items()
     }
     with warehouse.progress.during(refresh.DELIVERY):
@@ -71,10 +64,11 @@ def erase_users(warehouse: Warehouse, requests: DataFrame) -> None:
 
     They go from the copied extracts, the raw tables and their logs, the quarantine and the user
     dimension with its history. Orders and lines stay, and their fact rows lose the user's details.
-    Tables and months without such rows are not rewritten. Live tables are not covered.
+    Tables and months without such rows are not rewritten. The ids are kept, so that no later load
+    brings the details back. Live tables are not covered.
     """
     blueprint = refresh.blueprint_of_refreshed(warehouse)
-    users = materialize_table(requests.select("user_id").dropna().distinct())
+    users = materialize_table(requests.select(F.col("user_id").cast("bigint")).dropna().distinct())
     erased = KeySet(users.toDF("_erased"))
 
     def erase_from(place: tuple[str, str]) -> None:
@@ -93,6 +87,9 @@ def erase_users(warehouse: Warehouse, requests: DataFrame) -> None:
         places += [(layer, name) for layer in (RAW, QUARANTINE) for name in names]
         places.append((EXTRACTS, f"{table.name}.parquet"))
     with warehouse.progress.during(refresh.ERASURE):
+        new = users.subtract(warehouse.read_or_empty(RAW, raw.ERASED_USERS, users.schema))
+        if not new.isEmpty():
+            warehouse.append(RAW, raw.ERASED_USERS, new)
         map_concurrently(warehouse.spark, erase_from, [p for p in places if warehouse.exists(*p)])
         RefreshedFact(warehouse, blueprint).apply(f"erasure {uuid.uuid4().hex}", {}, users)
     refresh.register_layers(warehouse, blueprint)

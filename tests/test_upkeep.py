@@ -160,6 +160,7 @@ def test_erasure_leaves_no_copy_of_a_users_details(spark, refreshed, delivery, m
         patch.setattr(marts, "replace_months", stop)
         upkeep.erase_users(refreshed, requests)
     upkeep.erase_users(refreshed, requests)
+    upkeep.apply_delivery(refreshed, delivery({USERS: moves * 2}))
     files = data_files(refreshed)
     assert not any("secret" in str(pq.read_table(file).to_pylist()).lower() for file in files)
     assert files_by_month(refreshed)["202402"] == february
