@@ -27,6 +27,7 @@ from ordermill.llm.tiles import Tiles, deal_into_tiles, map_tiles
 from ordermill.llm.words import hashes, spaced_words
 from ordermill.operators.components import connected_components
 from ordermill.operators.joins import lookup
+from ordermill.operators.keys import KeySet
 from ordermill.scratch import materialize_table
 
 _SHINGLES_PER_BLOCK = 1_000_000
@@ -79,13 +80,13 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     An id stays if any of its rows is kept; of several rows with that id, one stays.
     """
     key = F.xxhash64("doc_id").alias("key")
-    verdicts = groups.groupBy(key).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    doubtful = materialize_table(verdicts.where("NOT kept OR rows > 1").drop("rows"))
+    by_id = groups.groupBy(key).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    doubtful = materialize_table(by_id.where("NOT kept OR rows > 1").drop("rows"))
     rows = docs.select(key, F.struct("*").alias("row"))
-    staying = lookup(rows, doubtful, "key", "left_anti")
-    repeated = doubtful.where("kept")
-    if not repeated.isEmpty():
-        copies = lookup(rows, repeated, "key", "left_semi").groupBy("key")
+    staying = KeySet(doubtful.select("key")).reject(rows)
+    repeated = KeySet(doubtful.where("kept").select("key"))
+    if repeated.size:
+        copies = repeated.select(rows).groupBy("key")
         staying = staying.union(copies.agg(F.min_by("row", F.xxhash64("row.text"))))
     return staying.select("row.*")
 
@@ -117,28 +118,31 @@ def _shared_buckets(nodes: DataFrame, band_size: int) -> DataFrame:
 
 
 def _contents(texts: DataFrame, nodes: DataFrame, matcher: _Matcher) -> DataFrame:
-    """The nodes that share a bucket, with their full sets as `shingles`."""
+    """The nodes that share a bucket, each with its `leader` and its full set as `shingles`."""
     wanted = nodes.drop("digest", "check").join(_shared_buckets(nodes, matcher.band_size), "node")
-    found = lookup(texts.drop("doc_id"), wanted, "row_key", "inner").distinct()
+    wanted = materialize_table(wanted)
+    leaders = (
+        wanted.select("node", "centrality", F.explode("buckets.bucket").alias("fullest"))
+        .groupBy("fullest")
+        .agg(F.max_by("node", F.struct("centrality", "node")).alias("leader"))
+    )
+    their_texts = KeySet(wanted.select("row_key")).select(texts.drop("doc_id"))
+    found = their_texts.dropDuplicates(["row_key"])
+    found = found.join(lookup(wanted, leaders, "fullest"), "row_key")
     shingles = map_texts("text", matcher.full_sets, "binary")
     return materialize_table(found.withColumn("shingles", shingles).drop("text", "row_key"))
 
 
 def _join_leaders(contents: DataFrame, matcher: _Matcher) -> DataFrame:
     """Each node with a provisional `component`: its leader's id if they link, else its own."""
-    leaders = (
-        contents.select("node", "centrality", F.explode("buckets.bucket").alias("fullest"))
-        .groupBy("fullest")
-        .agg(F.max_by("node", F.struct("centrality", "node")).alias("leader"))
-    )
     whole = F.struct("first_id", "n_shingles", "registers", "shingles")
-    pairs = lookup(contents.select("node", "fullest"), leaders, "fullest")
-    pairs = lookup(pairs, contents.select("node", "buckets", whole.alias("own")), "node")
-    pairs = lookup(pairs, contents.select("node", whole).toDF("leader", "other"), "leader")
-    is_link = F.arrow_udf(matcher.are_linked, "boolean")("own", "other")
-    component = F.when(is_link, F.col("other.first_id")).otherwise(F.col("own.first_id"))
-    kept = "node", "buckets", "own.first_id", "own.n_shingles"
-    return materialize_table(pairs.select(*kept, component.alias("component")))
+    leaders = contents.select("node", whole).toDF("leader", "other")
+    followers = lookup(contents.where("node != leader"), leaders, "leader")
+    is_link = F.arrow_udf(matcher.are_linked, "boolean")(whole, "other")
+    component = F.when(is_link, F.col("other.first_id")).otherwise(F.col("first_id"))
+    kept = "node", "buckets", "first_id", "n_shingles"
+    leading = contents.where("node = leader").select(*kept, "first_id")
+    return materialize_table(followers.select(*kept, component.alias("component")).union(leading))
 
 
 def _other_links(
