@@ -134,7 +134,7 @@ def _fit(buckets: int, max_bits: int, min_lead: float, sample: Sample) -> Langua
     code = codewords(len(languages), max_bits)
     weights, right = np.zeros((code.shape[1], buckets), "f4"), np.ones(code.shape)
     if code.size:
-        texts = pa.concat_arrays(sample.batches)
+        texts = pa.concat_arrays(list(sample.batches))
         slices = arrays.balanced_slices(pc.binary_length(texts).to_numpy(), _BYTES_PER_STEP)
         batches = [(_Grams.of(texts[rows], buckets), labels[rows]) for rows in slices]
         _descend(weights, [(grams, code[labels].T) for grams, labels in batches])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pickle
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 from itertools import accumulate
 from typing import NamedTuple, TypeVar
@@ -20,9 +20,9 @@ Model = TypeVar("Model")
 
 
 class Sample(NamedTuple):
-    """Texts in batches of bounded size, and the label of each text."""
+    """Texts in batches of bounded size, to be read once, and the label of each text."""
 
-    batches: list[pa.Array]
+    batches: Iterable[pa.Array]
     labels: list
 
 
@@ -73,5 +73,5 @@ def fit_on_sample(
 
 
 def _fit_in_task(fit: Callable[[Sample], Model], labels: list, batches: Batches) -> Batches:
-    model = fit(Sample([batch["text"] for batch in by_bytes(batches)], labels))
+    model = fit(Sample((batch["text"] for batch in by_bytes(batches)), labels))
     yield pa.record_batch({"model": [zlib.compress(pickle.dumps(model), 1)]})

@@ -60,6 +60,8 @@ def by_bytes(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches
     for batch in batches:
         for rows in balanced_slices(pc.binary_length(batch[column]).to_numpy(), BATCH_BYTES):
             yield batch[rows]
+    # Workers outlive their tasks, and Arrow would keep what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:

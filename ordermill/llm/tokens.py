@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -27,7 +27,7 @@ from ordermill.llm.words import Words, hashes
 ID_TYPE = np.dtype("<u4")
 
 _CALL_BYTES = 16 << 10
-_CACHE_SLOTS = 1 << 22
+_CACHE_SLOTS = 1 << 21
 _CACHE_IDS = 1 << 23
 
 # Every kind of boundary, for finding out whether a tokenizer may be fed in fragments.
@@ -60,15 +60,24 @@ class Vocabulary:
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
         cut = _fragments(texts)
-        _, _, sizes = _cache(self).look_up(cut.vocabulary)
+        _, _, sizes = self._cache.look_up(cut.vocabulary)
         return pa.array(arrays.row_sums(sizes[cut.codes], cut.offsets))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and the offsets at which each text's begin."""
         cut = _fragments(texts)
-        pool, starts, sizes = _cache(self).look_up(cut.vocabulary)
+        pool, starts, sizes = self._cache.look_up(cut.vocabulary)
         sizes = sizes[cut.codes]
-        return pool[arrays.ranges(starts[cut.codes], sizes)], arrays.offsets_of(sizes)[cut.offsets]
+        ids = pool[arrays.ranges(starts[cut.codes], sizes)].astype(ID_TYPE)
+        return ids, arrays.offsets_of(sizes)[cut.offsets]
+
+    @cached_property
+    def _cache(self) -> _FragmentCache:
+        """As part of a broadcast value, it lasts as long as a worker's tasks go on using that."""
+        return _FragmentCache(_tokenizer(self))
+
+    def __getstate__(self) -> dict:
+        return {"definition": self.definition}
 
 
 def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
@@ -140,12 +149,13 @@ def _encode(tokenizer: Tokenizer, fragments: pa.Array) -> tuple[np.ndarray, np.n
 
 
 class _FragmentCache:
-    """The ids of recent fragments by their 64-bit hash, in about 100 MB."""
+    """The ids of recent fragments by their 64-bit hash, in about 50 MB."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._slots = np.zeros(_CACHE_SLOTS, [("key", "u8"), ("start", "i4"), ("size", "i4")])
-        self._pool, self._used = np.empty(_CACHE_IDS, ID_TYPE), 0
+        narrowest = np.min_scalar_type(max(tokenizer.get_vocab().values()))
+        self._pool, self._used = np.empty(_CACHE_IDS, narrowest), 0
 
     def look_up(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids that is valid until the next call, and each fragment's start and size."""
@@ -164,8 +174,3 @@ class _FragmentCache:
         found["start"][new], found["size"][new] = start + offsets[:-1], np.diff(offsets)
         self._slots[slots[new]] = found[new]
         return self._pool, found["start"].astype(np.int64), found["size"].astype(np.int64)
-
-
-@lru_cache(maxsize=1)
-def _cache(vocabulary: Vocabulary) -> _FragmentCache:
-    return _FragmentCache(_tokenizer(vocabulary))

@@ -8,6 +8,7 @@ because two terms that merely share a long text have little to do with each othe
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -83,15 +84,24 @@ def fit_toxicity(
 def _fit(buckets: int, rank: int, sample: Sample) -> ToxicityModel:
     model = ToxicityModel(-1.0, np.zeros(buckets, "f4"), np.zeros((rank, buckets), "f4"))
     if sample.labels:
-        terms, offsets = arrays.concatenate_rows([_terms(b, buckets) for b in sample.batches])
-        seen = np.bincount(terms, minlength=buckets) > 0
-        numbers = (np.cumsum(seen) - 1).astype(np.int32)
-        fitted = _descend(numbers[terms], offsets, np.equal(sample.labels, 1), seen.sum(), rank)
+        seen, terms, offsets = _numbered_terms(sample.batches, buckets)
+        fitted = _descend(terms, offsets, np.equal(sample.labels, 1), seen.sum(), rank)
         model.bias = fitted.bias
         model.weights[seen], model.factors[:, seen] = fitted.weights, fitted.factors
     return model
 
 
+def _numbered_terms(batches: Iterable[pa.Array], buckets: int) -> tuple[np.ndarray, ...]:
+    """Which buckets occur, each text's terms by their number among those, and their offsets."""
+    parts, seen = [_terms(texts, buckets) for texts in batches], np.zeros(buckets, bool)
+    for terms, _ in parts:
+        seen[terms] = True
+    numbers = np.cumsum(seen, dtype=np.int32) - 1
+    for terms, _ in parts:
+        terms[:] = numbers[terms]
+    return seen, *arrays.concatenate_rows(parts)
+
+
 def _terms(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of each text's words and stems."""
     words = letter_words(texts)
@@ -146,7 +156,9 @@ def _descend(
 
 def _leaning(terms: np.ndarray, offsets: np.ndarray, is_toxic: np.ndarray, size: int) -> np.ndarray:
     """How unevenly each term is used by the two classes, as the size of a smoothed log ratio."""
-    uses = arrays.column_sums(terms, offsets, np.array([is_toxic, ~is_toxic]), size)
+    uses = np.zeros((2, size))
+    for start, end, toxic in zip(offsets, offsets[1:], is_toxic):
+        np.add.at(uses[0 if toxic else 1], terms[start:end], 1.0)
     shares = (uses.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
     toxic, harmless = np.log(uses / shares + _SMOOTHING)
     return np.abs(toxic - harmless)

@@ -52,7 +52,6 @@ def test_fragments_give_the_ids_of_the_whole_text(file):
 def test_a_full_cache_starts_over(monkeypatch):
     monkeypatch.setattr(tokens, "_CACHE_SLOTS", 16)
     monkeypatch.setattr(tokens, "_CACHE_IDS", 50)
-    monkeypatch.setattr(tokens, "_cache", cache(tokens._cache.__wrapped__))
     vocabulary = Vocabulary.load(BYTES)
     for count in (5, 9, 5, 200, 9, 200):
         text = prose(count, seed=1)

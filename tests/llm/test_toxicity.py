@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import random
-from copy import copy
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ordermill.llm import jobs
@@ -72,9 +72,14 @@ def test_nothing_is_toxic_without_toxic_examples(spark, documents, examples):
 def test_the_sample_is_bounded_balanced_and_free_of_copies(spark, documents):
     docs = documents([*((n, f"text {n:04}") for n in range(1000)), *[(0, "text 0000")] * 50])
     labels = table(spark, [(n, int(n < 50)) for n in range(1000)], "doc_id long, label int")
-    by_rows, by_bytes = (fit_on_sample(docs, labels, 60, size, copy) for size in (9999, 90))
-    assert len(by_rows.batches[0].unique()) == 60 and 20 <= sum(by_rows.labels) <= 40
-    assert by_bytes.batches[0].to_pylist() == by_rows.batches[0][:10].to_pylist()
+
+    def listed(sample) -> list[tuple[str, int]]:
+        return list(zip(pa.concat_arrays(list(sample.batches)).to_pylist(), sample.labels))
+
+    by_rows, by_bytes = (fit_on_sample(docs, labels, 60, size, listed) for size in (9999, 90))
+    assert len(dict(by_rows)) == 60 and 20 <= sum(dict(by_rows).values()) <= 40
+    assert all(label == (text < "text 0050") for text, label in by_rows)
+    assert by_bytes == by_rows[:10]
 
 
 def test_held_out_sample_documents_are_classified_well(spark, large):
