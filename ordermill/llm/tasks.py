@@ -20,6 +20,9 @@ from ordermill.scratch import new_folder
 
 BATCH_BYTES = 2 << 20
 
+# A little under two batches, because Spark ends a transfer only after the row that fills it.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_900_000
+
 Batches = Iterator[pa.RecordBatch]
 
 _shipping = threading.Lock()
@@ -42,6 +45,15 @@ def ship_package(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
+def _bound_transfers(spark: SparkSession) -> None:
+    """Have rows sent to Python `TRANSFER_BYTES` at a time, unless the session names a size.
+
+    An executor builds each transfer outside its heap, and by default lets it grow to 64 MB.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence[int]], names: Sequence[str]
 ) -> DataFrame:
@@ -67,6 +79,7 @@ def by_bytes(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`rows.mapInArrow` for a `function` that needs this package."""
     ship_package(rows.sparkSession)
+    _bound_transfers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -78,6 +91,7 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], retu
     """
     spark = SparkSession.active()
     ship_package(spark)
+    _bound_transfers(spark)
     shared = spark.sparkContext.broadcast(function)
 
     def on_texts(texts: pa.Array) -> pa.Array:
