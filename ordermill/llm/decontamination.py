@@ -1,61 +1,61 @@
 """Finding benchmark items inside training documents, with built-in Spark functions only.
 
-Windows of about an item's size slide over each document. Those whose SimHash lies within a radius
-of a window of the item are candidates, and exact weighted shingles decide. The corpus streams past
-a broadcast index and is verified on the spot, so only the matches are ever shuffled.
+A passage can only be similar enough to an item if it holds one of the item's heaviest shingles, its
+anchors (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Every passage around an anchor is a
+candidate, and exact weighted shingles decide. The corpus streams past a broadcast index and is
+verified on the spot, so only the matches are ever shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.simhash import WIDTHS, window_fingerprints, with_block_keys, word_hashes
+from ordermill.llm.simhash import word_hashes
 from ordermill.llm.tasks import or_empty
 from ordermill.operators.joins import lookup, stack
 from ordermill.operators.keys import KeySet
 from ordermill.scratch import materialize_table
 
-_LONGEST_STRIDE = 3
+# Loosens the bounds on shared weight, so that rounding never rules out a match.
+_SLACK = 1e-9
 
 
 def find_items(
     docs: DataFrame,
     benchmark: DataFrame,
     min_similarity: float = 0.5,
-    radius: int = 7,
     shingle_words: int = 3,
     windows_per_pass: int = 20_000,
 ) -> DataFrame:
     """`(doc_id, item_id, start, similarity)`: each document's best passage for each item in it.
 
-    Words are runs of letters and digits in any case, and `start` counts them from 0. An item that
-    a document repeats word for word is always found; an edited one, if any of its windows stays
-    within `radius` of 64 bits. Similarity is the weighted Jaccard index of the shingles of item
-    and passage. A shingle of the item weighs one over the number of different items that have it,
-    so that a shared template proves little, and any other shingle weighs one.
+    Words are runs of letters and digits in any case, and `start` counts them from 0. A passage is
+    as long as the item, and none that reaches `min_similarity` is missed. Similarity is the
+    weighted Jaccard index of the shingles of item and passage. A shingle of the item weighs one
+    over the number of different items that have it, so that a shared template proves little, and
+    any other shingle weighs one.
 
-    The benchmark is broadcast in blocks of about `windows_per_pass` windows, each of which costs
+    The benchmark is broadcast in blocks of about `windows_per_pass` shingles, each of which costs
     one scan of `docs`. Texts that are null or have no word match nothing. Rows with the same id,
     null included, are one document or item; of equally good passages the first is reported. Columns
     other than the ids and `text` are ignored.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1.")
     listed = benchmark.select("item_id", word_hashes(or_empty("text")).alias("words"))
     listed = listed.where("size(words) > 0").withColumn("item", F.xxhash64("words"))
     items = listed.select("item", "words").distinct()
-    indexed, probes = _windows(docs, items)
-    weighted = _weighted_shingles(items, shingle_words)
-    passes = indexed.count() // windows_per_pass + 1
+    indexed = materialize_table(_index(items, shingle_words, min_similarity))
+    sizes = dict(indexed.groupBy("width").agg(F.sum(F.size("weights"))).collect())
+    probes = _probes(docs, sorted(sizes) or [shingle_words])
+    passes = sum(sizes.values()) // windows_per_pass + 1
 
     def search(number: int) -> DataFrame:
-        in_block = F.pmod("item", F.lit(passes)) == number
-        passages = _candidate_passages(probes, indexed.where(in_block), radius)
-        shingled = passages.withColumn("shingles", _shingles("passage", shingle_words))
-        compared = shingled.join(F.broadcast(weighted.where(in_block)), "item")
-        similarity = _similarity(F.col("shingles"), F.col("weights")).alias("similarity")
-        measured = compared.select("doc_id", "item", "start", similarity)
+        block = indexed.where(F.pmod("item", F.lit(passes)) == number)
+        passages = _candidate_passages(_surroundings(probes, block))
+        similarity = _once(_similarity(F.col("passage"), F.col("weights"))).alias("similarity")
+        measured = passages.select("doc_id", "item", "start", similarity)
         return materialize_table(measured.where(F.col("similarity") >= min_similarity))
 
     matches = stack(map(search, range(passes)))
@@ -89,61 +89,93 @@ def drop_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
     return KeySet(materialize_table(found.select(key))).reject(rows).select("row.*")
 
 
-def _windows(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The windows of the items, and those of the documents with their keys in the index."""
-    sized = items.withColumn("size", F.least(F.size("words"), F.lit(WIDTHS[-1] + _LONGEST_STRIDE)))
-    sizes = [row["size"] for row in sized.select("size").distinct().collect()] or [1]
-    stride = max(1, min(_LONGEST_STRIDE, min(sizes) // 4))
-    # An item holds `stride` windows or more, so a document's windows cannot step over all of them.
-    widths = {size: max(width for width in WIDTHS if width + stride <= size + 1) for size in sizes}
-    indexed = materialize_table(_item_windows(items, widths))
-    texts = docs.select(F.col("doc_id").alias("id"), word_hashes(or_empty("text")).alias("words"))
-    return indexed, with_block_keys(window_fingerprints(texts, set(widths.values()), stride))
-
+def _index(items: DataFrame, shingle_words: int, min_similarity: float) -> DataFrame:
+    """`(item, width, reach, weights, needed, anchors)` for each item.
 
-def _candidate_passages(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
-    """`(doc_id, item, start, passage)`: the words that line up with an item at a close window."""
-    index = with_block_keys(indexed, radius).selectExpr(
-        "key", "item", "length", "offset", "fingerprint AS wanted"
-    )
-    close = probes.join(F.broadcast(index), "key")
-    # As a generator's output, the passage is cut out once, and the rest of the text left behind.
-    return close.where(F.expr("bit_count(fingerprint ^ wanted)") <= radius).selectExpr(
-        "id AS doc_id",
+    Its shingles have `width` words, and a passage has up to `reach` of them. A match shares at
+    least the weight `needed`, which is more than the shingles other than the anchors add up to.
+    """
+    sized = items.withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
+    shingles = sized.select(
         "item",
-        "greatest(start - offset, 0) AS start",
-        "explode(array(slice(words, greatest(start - offset, 0) + 1, length))) AS passage",
+        "width",
+        (F.size("words") - F.col("width") + 1).alias("reach"),
+        F.posexplode(F.array_distinct(_shingles("words"))).alias("place", "shingle"),
+    )
+    weights = shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+    of_item = Window.partitionBy("item")
+    weighted = lookup(shingles, weights, "shingle").select(
+        "*",
+        (F.sum("weight").over(of_item) * min_similarity * (1 - _SLACK)).alias("needed"),
+        F.sum("weight").over(of_item.orderBy("weight", F.desc("place"))).alias("so_far"),
+    )
+    # In the item's own order, the weights of a verbatim quote add up to exactly the same total.
+    in_order = F.array_sort(F.collect_list(F.struct("place", "shingle", "weight")))
+    return weighted.groupBy("item", "width", "reach", "needed").agg(
+        F.map_from_arrays(in_order["shingle"], in_order["weight"]).alias("weights"),
+        F.collect_list(F.expr("if(so_far >= needed, shingle, NULL)")).alias("anchors"),
     )
 
 
-def _item_windows(items: DataFrame, widths: Mapping[int, int]) -> DataFrame:
-    """Every window of each item, at the width for its size; the largest size stands for more."""
-    by_size = F.map_from_arrays(F.lit(list(widths)), F.lit(list(widths.values())))
-    own_width = by_size[F.least(F.size("words"), F.lit(max(widths)))]
-    windows = window_fingerprints(items.withColumnRenamed("item", "id"), set(widths.values()), 1)
-    return windows.where(F.col("width") == own_width).selectExpr(
-        "id AS item", "size(words) AS length", "start AS offset", "width", "fingerprint"
+def _probes(docs: DataFrame, widths: list[int]) -> DataFrame:
+    """`(doc_id, words, place, shingle)` for the shingles of each of `widths` at every word."""
+    texts = docs.select("doc_id", word_hashes(or_empty("text")).alias("words"))
+    sized = texts.withColumn("run", F.explode(F.lit(widths)))
+    places = sized.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words"))))
+    return places.where("place + run <= size(words)").selectExpr(
+        "doc_id", "words", "place", "xxhash64(slice(words, place + 1, run)) AS shingle"
     )
 
 
-def _shingles(words: str, size: int) -> Column:
-    """The distinct runs of `size` words, hashed; fewer words are one shingle."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, size))))
+def _surroundings(probes: DataFrame, indexed: DataFrame) -> DataFrame:
+    """Each anchor in a document, with its item's columns and the `shingles` within reach of it.
 
+    They begin at the word `origin`, and `lead` of them come before the anchor.
+    """
+    anchors = indexed.select("item", "width", "reach", F.explode("anchors").alias("shingle"))
+    hits = probes.join(F.broadcast(anchors), "shingle")
+    hits = hits.withColumn("lead", F.expr("least(place, reach - 1)"))
+    near = _once(F.expr("slice(words, place - lead + 1, lead + reach + width - 1)")).alias("near")
+    cut = hits.select("doc_id", "item", "lead", F.expr("place - lead AS origin"), near)
+    return cut.join(F.broadcast(indexed), "item").withColumn("shingles", _once(_shingles("near")))
+
+
+def _candidate_passages(around: DataFrame) -> DataFrame:
+    """`(doc_id, item, weights, start, passage)`: each passage once, from its first anchor."""
+    shingles, weights, lead = F.col("shingles"), F.col("weights"), F.col("lead")
+    shared = F.array_intersect(shingles, F.map_keys(weights))
+    enough = _total(F.transform(shared, lambda shingle: weights[shingle])) >= F.col("needed")
+    earlier_anchors = F.filter(
+        F.sequence(F.lit(0), lead),
+        lambda at: (at < lead) & F.array_contains("anchors", shingles[at]),
+    )
+    starts = F.sequence(F.coalesce(F.array_max(earlier_anchors) + 1, F.lit(0)), lead)
+    begun = around.where(enough).withColumn("skip", F.explode(starts))
+    return begun.selectExpr(
+        "doc_id",
+        "item",
+        "weights",
+        "origin + skip AS start",
+        "array_distinct(slice(shingles, skip + 1, reach)) AS passage",
+    )
 
-def _weighted_shingles(items: DataFrame, size: int) -> DataFrame:
-    shingles = items.select("item", F.explode(_shingles("words", size)).alias("shingle"))
-    weights = shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
-    entries = F.array_sort(F.collect_list(F.struct("shingle", "weight")))
-    weighted = lookup(shingles, weights, "shingle")
-    return weighted.groupBy("item").agg(F.map_from_entries(entries).alias("weights"))
 
+def _shingles(words: str) -> Column:
+    """Every run of `width` words, hashed."""
+    starts = F.sequence(F.lit(1), F.size(words) - F.col("width") + 1)
+    return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, F.col("width"))))
 
-def _similarity(shingles: Column, weights: Column) -> Column:
-    def total(amounts: Column) -> Column:
-        return F.aggregate(amounts, F.lit(0.0), lambda so_far, amount: so_far + amount)
 
+def _similarity(passage: Column, weights: Column) -> Column:
     own = F.map_keys(weights)
-    shared = total(F.transform(F.array_intersect(own, shingles), lambda shingle: weights[shingle]))
-    return shared / (total(F.map_values(weights)) + F.size(F.array_except(shingles, own)))
+    shared = _total(F.transform(F.array_intersect(own, passage), lambda shingle: weights[shingle]))
+    return shared / (_total(F.map_values(weights)) + F.size(F.array_except(passage, own)))
+
+
+def _total(amounts: Column) -> Column:
+    return F.aggregate(amounts, F.lit(0.0), lambda so_far, amount: so_far + amount)
+
+
+def _once(value: Column) -> Column:
+    """`value` as a generator's output, which Spark neither recomputes nor moves into a join."""
+    return F.explode(F.array(value))

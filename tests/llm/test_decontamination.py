@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -73,6 +74,53 @@ def test_edited_items_are_found_and_a_shared_template_is_not(spark, documents):
     assert len(found) >= 29
 
 
+def best_passages(texts: dict, items: dict, least: float) -> dict[tuple[int, int], float]:
+    """The similarity of each text and item that reach `least`, by trying every passage."""
+
+    def shingles(run):
+        return set(zip(run, run[1:], run[2:]))
+
+    uses, best = Counter(each for item in items.values() for each in shingles(item)), {}
+    for item_id, item in items.items():
+        own = shingles(item)
+        total = sum(1 / uses[each] for each in own)
+        for doc_id, text in texts.items():
+            if own & shingles(text):
+                passages = (shingles(text[n : n + len(item)]) for n in range(len(text)))
+                best[doc_id, item_id] = max(
+                    sum(1 / uses[each] for each in own & passage) / (total + len(passage - own))
+                    for passage in passages
+                )
+    return {pair: similarity for pair, similarity in best.items() if similarity >= least}
+
+
+def test_edited_and_partial_quotes_are_found_as_by_trying_every_passage(spark, documents):
+    # The items and their damaged quotes are made up for the test.
+    draw, texts = random.Random(0), {}
+    items = {n: words(draw.randint(15, 25), n) for n in range(40)}
+    items |= {n: words(draw.randint(40, 59), n) for n in range(40, 52)}
+    items |= {n: words(12, 500) + words(12, n) for n in range(52, 60)}
+    for n, item in items.items():
+        cut, part = draw.randrange(3, len(item) - 3), len(item) * 3 // 4
+        for quote in (
+            edited(item, 1, n),
+            edited(item, 2, n),
+            item[:cut] + item[cut + 1 :],
+            item[:cut] + words(1 + n % 9, 600 + n) + item[cut:],
+            item[:cut] + item[:part],
+            item[:part],
+            item[-part:],
+        ):
+            key = len(texts)
+            texts[key] = words(key % 5 * 7, 1000 + key) + quote + words(key % 3 * 9, 2000 + key)
+    docs = documents((key, " ".join(text)) for key, text in texts.items())
+    benchmark = table(spark, ((key, " ".join(item)) for key, item in items.items()), ITEMS)
+    found = {row[:2]: row.similarity for row in find_items(docs, benchmark).collect()}
+    expected = best_passages(texts, items, 0.5)
+    assert len(found) == len(expected) > 350
+    assert found == pytest.approx(expected)
+
+
 def test_odd_and_repeated_rows_on_both_sides(spark, documents):
     items = [(1, None), (2, "?!"), (3, "two words"), (3, "two words"), (None, "Two words.")]
     rows = [*enumerate(AWKWARD_TEXTS), (5, AWKWARD_TEXTS[5]), (None, "just two words")]
