@@ -30,12 +30,15 @@ def find_items(
 ) -> DataFrame:
     """`(doc_id, item_id, start, similarity)`: each document's best passage for each item in it.
 
-    Words are runs of letters and digits in any case, and `start` counts them from 0. A passage is
-    as long as the item, and none that reaches `min_similarity` is missed. Similarity is the
-    weighted Jaccard index of the shingles of item and passage. A shingle of the item weighs one
+    Words are runs of letters and digits in any case, and `start` counts them from 0. Similarity is
+    the weighted Jaccard index of the shingles of item and passage. A shingle of the item weighs one
     over the number of different items that have it, so that a shared template proves little, and
     any other shingle weighs one.
 
+    A passage begins and ends with shingles of the item, so a partial quote scores its share of the
+    item whatever surrounds it. It has up to `1 / min_similarity` times as many shingles as the
+    item, since more different ones cannot match. No passage that is similar enough is missed.
+
     The benchmark is broadcast in blocks of about `windows_per_pass` shingles, each of which costs
     one scan of `docs`. Texts that are null or have no word match nothing. Rows with the same id,
     null included, are one document or item; of equally good passages the first is reported. Columns
@@ -95,18 +98,19 @@ def _index(items: DataFrame, shingle_words: int, min_similarity: float) -> DataF
     Its shingles have `width` words, and a passage has up to `reach` of them. A match shares at
     least the weight `needed`, which is more than the shingles other than the anchors add up to.
     """
+    least = min_similarity * (1 - _SLACK)
     sized = items.withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
     shingles = sized.select(
         "item",
         "width",
-        (F.size("words") - F.col("width") + 1).alias("reach"),
+        (F.expr("size(words) - width + 1") / least).cast("int").alias("reach"),
         F.posexplode(F.array_distinct(_shingles("words"))).alias("place", "shingle"),
     )
     weights = shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     of_item = Window.partitionBy("item")
     weighted = lookup(shingles, weights, "shingle").select(
         "*",
-        (F.sum("weight").over(of_item) * min_similarity * (1 - _SLACK)).alias("needed"),
+        (F.sum("weight").over(of_item) * least).alias("needed"),
         F.sum("weight").over(of_item.orderBy("weight", F.desc("place"))).alias("so_far"),
     )
     # In the item's own order, the weights of a verbatim quote add up to exactly the same total.
@@ -141,7 +145,10 @@ def _surroundings(probes: DataFrame, indexed: DataFrame) -> DataFrame:
 
 
 def _candidate_passages(around: DataFrame) -> DataFrame:
-    """`(doc_id, item, weights, start, passage)`: each passage once, from its first anchor."""
+    """`(doc_id, item, weights, start, passage)`: the longest passage from each possible start.
+
+    Its distinct shingles come in the order of the text. Only its first anchor brings it up.
+    """
     shingles, weights, lead = F.col("shingles"), F.col("weights"), F.col("lead")
     shared = F.array_intersect(shingles, F.map_keys(weights))
     enough = _total(F.transform(shared, lambda shingle: weights[shingle])) >= F.col("needed")
@@ -150,6 +157,7 @@ def _candidate_passages(around: DataFrame) -> DataFrame:
         lambda at: (at < lead) & F.array_contains("anchors", shingles[at]),
     )
     starts = F.sequence(F.coalesce(F.array_max(earlier_anchors) + 1, F.lit(0)), lead)
+    starts = F.filter(starts, lambda at: F.map_contains_key(weights, shingles[at]))
     begun = around.where(enough).withColumn("skip", F.explode(starts))
     return begun.selectExpr(
         "doc_id",
@@ -167,9 +175,19 @@ def _shingles(words: str) -> Column:
 
 
 def _similarity(passage: Column, weights: Column) -> Column:
-    own = F.map_keys(weights)
-    shared = _total(F.transform(F.array_intersect(own, passage), lambda shingle: weights[shingle]))
-    return shared / (_total(F.map_values(weights)) + F.size(F.array_except(passage, own)))
+    """The similarity of `passage` up to where it is best ended."""
+
+    def extend(so_far: Column, weight: Column) -> Column:
+        shared = so_far["shared"] + F.coalesce(weight, F.lit(0.0))
+        either = so_far["either"] + weight.isNull().cast("double")
+        return tally(shared, either, F.greatest(so_far["best"], shared / either))
+
+    def tally(shared: Column, either: Column, best: Column) -> Column:
+        return F.struct(shared.alias("shared"), either.alias("either"), best.alias("best"))
+
+    amounts = F.transform(passage, lambda shingle: weights[shingle])
+    empty = tally(F.lit(0.0), _total(F.map_values(weights)), F.lit(0.0))
+    return F.aggregate(amounts, empty, extend, lambda so_far: so_far["best"])
 
 
 def _total(amounts: Column) -> Column:

@@ -86,7 +86,8 @@ def best_passages(texts: dict, items: dict, least: float) -> dict[tuple[int, int
         total = sum(1 / uses[each] for each in own)
         for doc_id, text in texts.items():
             if own & shingles(text):
-                passages = (shingles(text[n : n + len(item)]) for n in range(len(text)))
+                sizes = range(3, int((len(item) - 2) / least) + 3)
+                passages = (shingles(text[n : n + k]) for n in range(len(text)) for k in sizes)
                 best[doc_id, item_id] = max(
                     sum(1 / uses[each] for each in own & passage) / (total + len(passage - own))
                     for passage in passages
@@ -121,6 +122,14 @@ def test_edited_and_partial_quotes_are_found_as_by_trying_every_passage(spark, d
     assert found == pytest.approx(expected)
 
 
+def test_half_an_item_is_found_whatever_text_surrounds_it(spark, documents):
+    item = words(60, 1)
+    quotes = [item[:39], item[:31], item[15:46], item[-31:], item[:30]]
+    rows = [(n, " ".join(words(70, 2) + quote + words(70, 3))) for n, quote in enumerate(quotes)]
+    found = find_items(documents(rows), table(spark, [(7, " ".join(item))], ITEMS))
+    assert_same_rows(found.collect(), [(0, 7, 70, 37 / 58), *((n, 7, 70, 0.5) for n in (1, 2, 3))])
+
+
 def test_odd_and_repeated_rows_on_both_sides(spark, documents):
     items = [(1, None), (2, "?!"), (3, "two words"), (3, "two words"), (None, "Two words.")]
     rows = [*enumerate(AWKWARD_TEXTS), (5, AWKWARD_TEXTS[5]), (None, "just two words")]
