@@ -1,9 +1,9 @@
 """Training a maximum-entropy language model on a whole corpus, and scoring texts with it.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token. The
-probability of a token is that of its class and slot given the history (see `maxent`), times its
-add-one share among the words of that slot. The count of every word stays in a table. Only the
-frequent words are broadcast, and the others are looked up by a join.
+probability of a token is that of its outcome given the history (see `maxent`). Every ranked word
+has its own; the rarer ones split one outcome by their add-one counts. The count of every word stays
+in a table. Only the frequent words are broadcast, and the others are looked up by a join.
 
 Training mixes parameters iteratively (McDonald, Hall and Mann, 2010). Each step broadcasts the
 weights, lets tasks descend on their share of new documents, and averages what they changed.
@@ -154,8 +154,9 @@ def fit_language_model(
     """Learn from every `text` of `docs` once, mixing the tasks' weights `steps` times.
 
     Each feature has `buckets` rows of weights. At most `broadcast_words` words are sent to the
-    tasks, and the first `ranked_words` of them are clustered and told apart as history. Null text
-    counts as empty, a repeated row counts each time, and no rows give the model that knows no word.
+    tasks, and the first `ranked_words` of them are clustered and told apart, as history and as the
+    next word. Null text counts as empty, a repeated row counts each time, and no rows give the
+    model that knows no word.
     """
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     counted = map_batches(texts.select("text"), _count_words, "word long, count long")
@@ -170,11 +171,12 @@ def fit_language_model(
     slots = docs.sparkSession.sparkContext.defaultParallelism
     contexts = _sum_over_tasks(texts, slots, partial(_count_contexts, lexicon))
     contexts = contexts.reshape(-1, _ANCHORS)[: lexicon.ranked]
-    outcomes = np.append(assign_outcomes(contexts), UNLISTED)
-    mass = np.bincount(outcomes[lexicon.ranks], lexicon.counts + 1, OUTCOMES)
-    mass[-1] = tokens + distinct + 1 - mass[:-1].sum()
+    outcomes, parents = assign_outcomes(contexts, np.sort(lexicon.counts)[::-1])
+    outcomes = np.append(outcomes, np.int32(UNLISTED))
+    mass = np.bincount(outcomes[lexicon.ranks], lexicon.counts + 1, len(parents) * WIDTH)
+    mass[UNLISTED] += tokens + distinct + 1 - mass.sum()
 
-    predictor = _Predictor(lexicon, outcomes, mass, MaxEnt.untrained(mass, buckets))
+    predictor = _Predictor(lexicon, outcomes, mass, MaxEnt.untrained(parents, mass, buckets))
     for step in range(steps):
         workers = min(tokens // (steps * _TOKENS_PER_WORKER) + 1, 2 * slots)
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step)

@@ -1,14 +1,16 @@
 """A hashed maximum-entropy model of the next word, with a class-factored softmax.
 
-One softmax picks the word's class and a second its slot in that class (Goodman, 2001). Each of a
-class's most frequent words has a slot, and the others share the last. A feature of the history
-is hashed to one row of weights for each softmax (Mikolov et al., 2011), so scoring a token touches
-eight short rows, however large the vocabulary is.
+One softmax picks the word's class and a second a slot in that class (Goodman, 2001). A slot holds
+one word or a further group of slots with its own softmax, so each class is a Huffman tree with an
+outcome for every word. A feature of the history is hashed to one row of weights for each softmax
+(Mikolov et al., 2011), so scoring a token touches four short rows for each level on its path.
 """
 
 from __future__ import annotations
 
+import heapq
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,7 @@ import numpy as np
 from ordermill.llm import arrays
 
 WIDTH = 16
+# The slots of the classes, which are the first groups. Those of further groups follow them.
 OUTCOMES = WIDTH * WIDTH
 # The only outcome of the last class: the words that are too rare to be clustered.
 UNLISTED = OUTCOMES - 1
@@ -31,7 +34,7 @@ _CLUSTERING_PASSES = 15
 
 
 class Events(NamedTuple):
-    """For each token, the row of each feature, and its outcome `class * WIDTH + slot`."""
+    """For each token, the row of each feature, and its outcome `group * WIDTH + slot`."""
 
     rows: np.ndarray
     outcomes: np.ndarray
@@ -46,39 +49,53 @@ class _Decisions(NamedTuple):
 
 @dataclass
 class MaxEnt:
-    """`priors` has the logits of the classes, then those of each class's slots."""
+    """`priors` has the logits of the classes, then those of each group's slots.
 
+    `parents` has the outcome that leads to each group; the classes are the slots of group -1.
+    """
+
+    parents: np.ndarray
     priors: np.ndarray
     weights: np.ndarray
     visits: np.ndarray
 
     @classmethod
-    def untrained(cls, mass: np.ndarray, buckets: int) -> MaxEnt:
+    def untrained(cls, parents: np.ndarray, mass: np.ndarray, buckets: int) -> MaxEnt:
         """The model that gives each outcome its share of `mass`, whatever the history."""
-        by_class = np.maximum(mass, 1e-9).reshape(WIDTH, WIDTH)
-        priors = np.vstack([by_class.sum(axis=1), by_class])
+        by_group = np.maximum(mass, 1e-9).reshape(-1, WIDTH)
+        for group in range(WIDTH, len(parents)):
+            by_group.flat[parents[group]] = by_group[group].sum()
+        priors = np.vstack([by_group[:WIDTH].sum(axis=1), by_group])
         priors = np.log(priors / priors.sum(axis=1, keepdims=True)).astype("f4")
         rows = FEATURES * buckets
-        return cls(priors, np.zeros((rows, WIDTH), "f4"), np.zeros(rows))
+        return cls(parents, priors, np.zeros((rows, WIDTH), "f4"), np.zeros(rows))
+
+    @cached_property
+    def _classes(self) -> np.ndarray:
+        """The class that each group lies in."""
+        groups = np.arange(len(self.parents))
+        while groups.max() >= WIDTH:
+            groups = np.where(groups < WIDTH, groups, self.parents[groups] // WIDTH)
+        return groups.astype(np.int8)
 
     def events(self, words: np.ndarray, outcomes: np.ndarray, offsets: np.ndarray) -> Events:
         """The events of texts that are given as the number and the outcome of each word."""
         place = arrays.ranges(np.zeros(len(offsets) - 1, int), np.diff(offsets))
         features = [(words, lags) for lags in _WORD_FEATURES]
-        features.append((outcomes // WIDTH, _CLASS_FEATURE))
+        features.append((self._classes[outcomes // WIDTH], _CLASS_FEATURE))
         buckets, rows = len(self.weights) // FEATURES, []
         for number, (symbols, lags) in enumerate(features):
             key = np.zeros(len(words), np.uint64)
             for lag in lags:
                 key += np.where(place >= lag, np.roll(symbols, lag) + 1, 0).astype(np.uint64)
                 key *= arrays.GOLDEN
-            # The rows after a feature's own serve the softmaxes of the classes.
+            # The rows after a feature's own serve the softmaxes of the groups.
             rows.append(((key >> 32) * (buckets - WIDTH) >> 32).astype(np.int32) + number * buckets)
         return Events(np.array(rows), outcomes)
 
     def log_probabilities(self, events: Events) -> np.ndarray:
         """The natural logarithm of the probability of each event's outcome."""
-        decisions = _decisions(events)
+        decisions = self._decisions(events)
         chances = np.empty(len(decisions.events), "f4")
         for start in range(0, len(chances), _BATCH):
             batch = slice(start, start + _BATCH)
@@ -88,7 +105,7 @@ class MaxEnt:
 
     def learn(self, events: Events) -> None:
         """One pass of gradient descent, in which a row's steps shrink as it is visited."""
-        decisions = _decisions(events)
+        decisions = self._decisions(events)
         steps = -(-len(decisions.events) // _BATCH)
         visits = np.bincount(decisions.rows.ravel(), minlength=len(self.visits))
         rates = _RATE / (_CAUTION + np.sqrt(self.visits + visits / 2) + visits / steps)
@@ -115,25 +132,50 @@ class MaxEnt:
         np.exp(odds, out=odds)
         return odds, odds @ np.ones(WIDTH, "f4")
 
-
-def _decisions(events: Events) -> _Decisions:
-    """The choice of each event's class, and of its slot unless the class has only one."""
-    classes, slots = np.divmod(events.outcomes.astype(np.int16), WIDTH)
-    slotted = np.flatnonzero(events.outcomes != UNLISTED)
-    softmaxes = classes[slotted] + 1
-    return _Decisions(
-        events=np.append(np.arange(len(classes)), slotted),
-        rows=np.hstack([events.rows, events.rows.take(slotted, axis=1) + softmaxes]),
-        softmaxes=np.append(np.zeros_like(classes), softmaxes),
-        choices=np.append(classes, slots[slotted]),
-    )
-
-
-def assign_outcomes(contexts: np.ndarray) -> np.ndarray:
-    """An outcome for each word, from its counts of contexts; the most frequent word comes first.
-
-    Words are clustered by the likelihood of their contexts. The last class is left to `UNLISTED`.
+    def _decisions(self, events: Events) -> _Decisions:
+        """The choices on the path to each event's outcome. `UNLISTED` takes only its class."""
+        places = np.arange(len(events.outcomes), dtype=np.int32)
+        outcomes = np.where(events.outcomes == UNLISTED, self.parents[WIDTH - 1], events.outcomes)
+        levels = [(places, outcomes)]
+        while len(below := np.flatnonzero(outcomes >= 0)):
+            places, outcomes = places[below], self.parents[outcomes[below] // WIDTH]
+            levels.append((places, outcomes))
+        places, outcomes = map(np.concatenate, zip(*levels))
+        softmaxes = outcomes // WIDTH + 1
+        rows = events.rows.take(places, axis=1)
+        rows += softmaxes
+        rows %= len(self.weights)
+        return _Decisions(places, rows, softmaxes, (outcomes % WIDTH).astype(np.int8))
+
+
+def assign_outcomes(contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An outcome of its own for each word, and the outcome that leads to each group.
+
+    The most frequent word comes first. Below the classes, a group comes before the one it lies in.
     """
+    classes = _cluster(contexts)
+    # The outcomes of the words, followed by those of the groups.
+    outcomes = [0] * len(classes) + list(range(-WIDTH, 0))
+
+    def fill(group: int, members: list[tuple[int, int]]) -> None:
+        for slot, (_, member) in enumerate(members):
+            outcomes[member] = group * WIDTH + slot
+
+    for number in range(WIDTH - 1):
+        words = np.flatnonzero(classes == number)
+        heap = sorted(zip(counts[words].tolist(), words.tolist()))
+        while len(heap) > WIDTH:
+            # Only the group of the rarest words has empty slots.
+            rarest = [heapq.heappop(heap) for _ in range((len(heap) - 2) % (WIDTH - 1) + 2)]
+            fill(len(outcomes) - len(classes), rarest)
+            heapq.heappush(heap, (sum(count for count, _ in rarest), len(outcomes)))
+            outcomes.append(0)
+        fill(number, heap)
+    return tuple(np.split(np.array(outcomes, np.int32), [len(classes)]))
+
+
+def _cluster(contexts: np.ndarray) -> np.ndarray:
+    """A class for each word, by the likelihood of its contexts. The last is left to `UNLISTED`."""
     if not len(contexts):
         return np.zeros(0, int)
     totals = contexts[np.geomspace(1, len(contexts), WIDTH - 1).astype(int) - 1]
@@ -142,5 +184,4 @@ def assign_outcomes(contexts: np.ndarray) -> np.ndarray:
         classes = (contexts @ np.log(profiles).T).argmax(axis=1)
         is_member = classes == np.arange(WIDTH - 1)[:, None]
         totals = is_member.astype(contexts.dtype) @ contexts
-    ranks = is_member.cumsum(axis=1)[classes, np.arange(len(classes))] - 1
-    return classes * WIDTH + np.minimum(ranks, WIDTH - 1)
+    return classes

@@ -71,6 +71,31 @@ def test_skip_features_learn_what_the_word_before_cannot_tell(model, documents):
     assert right.score > wrong.score + 20 and right.score > right.base_score + 60
 
 
+@pytest.fixture(scope="module")
+def paired(documents):
+    """A model of a made-up language in which each of 600 words settles the next."""
+    pairs = [f"ask{n} reply{n}" for n in range(600)]
+    texts = [" ".join(random.Random(seed).sample(pairs, len(pairs))) for seed in range(40)]
+    return fit_language_model(documents(enumerate(texts)))
+
+
+def test_the_history_chooses_among_hundreds_of_equally_frequent_words(paired, documents):
+    asked = range(0, 600, 60)
+    rows = [(ask * 600 + n, f"ask{ask} reply{n}") for ask in asked for n in range(600)]
+    scores = [row.score for row in sorted(paired.score(documents(rows)).collect())]
+    assert np.reshape(scores, (-1, 600)).argmax(axis=1).tolist() == list(asked)
+
+
+def test_every_ranked_word_has_its_own_outcome_and_their_chances_add_up_to_one(paired):
+    predictor, outcomes = paired.predictor, paired.predictor.outcomes
+    assert len(set(outcomes)) == paired.distinct + 1
+    history = predictor.events(np.arange(20), np.array([0, 20]))
+    for place in (0, 1, 19):
+        every_word = Events(history.rows[:, [place] * len(outcomes)], outcomes)
+        chances = np.exp(predictor.maxent.log_probabilities(every_word))
+        assert chances.sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_without_training_steps_the_model_is_the_unigram_model(documents):
     docs = documents(enumerate(TRAINING[-12:]))
     for row in fit_language_model(docs, steps=0, **SMALL_MODEL).score(docs).collect():
