@@ -1,10 +1,12 @@
 """Buyers with nearly the same taste, which is the set of products that they have bought.
 
-Every taste, however large, gets a MinHash signature, and tastes that agree on a band of it are
-candidates (Leskovec, Rajaraman and Ullman, "Mining of Massive Datasets", chapter 3). No bucket is
-cut short: a crowded one is spread over tasks. To keep crowds small, equal tastes count once, and
-the search starts with long bands, which only close tastes share. Just the buyers who found no
-close neighbour go on to shorter ones.
+Equal tastes count once. Those of up to `LISTED` products are searched exactly (see `tails`).
+
+Longer ones are never gathered in one place. They and all tastes long enough to resemble them get a
+MinHash signature, and those that agree on a band of it are candidates (Leskovec, Rajaraman and
+Ullman, "Mining of Massive Datasets", chapter 3). That would not do for short tastes, whose bands a
+few best sellers can fill. No bucket is cut short: a crowded one is spread over tasks. The search
+starts with long bands, and just the buyers who found no close neighbour go on to shorter ones.
 """
 
 from __future__ import annotations
@@ -13,11 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.baskets.contents import join_within_baskets
+from ordermill.baskets.tails import nearest_neighbours
 from ordermill.functions.columns import not_null
 from ordermill.operators.joins import lacking_key, lookup
 from ordermill.scratch import materialize_table
 
 HASHES = 96
+LISTED = 256
+
+_TASTE = ["low", "high", "products"]
 
 # The chance that a pair shares a band, if it is just as similar as the search asks.
 _RECALL = 0.98
@@ -36,37 +42,59 @@ def similar_buyers(
     """
     bought = lines.where(not_null("user_id", "product_id")).select("user_id", "product_id")
     bought = materialize_table(bought.distinct())
-    buyers = materialize_table(_signatures(bought).where(F.col("products") >= min_products))
+    buyers = materialize_table(_fingerprints(bought).where(F.col("products") >= min_products))
     tastes = materialize_table(
-        buyers.groupBy("taste", "products", "signature").agg(
+        buyers.groupBy(_TASTE).agg(
             F.min("user_id").alias("user_id"), F.max("user_id").alias("last_user")
         )
     )
-    found = _twins(buyers, tastes)
+
+    def bought_by(chosen: DataFrame) -> DataFrame:
+        users = materialize_table(chosen.select("user_id"))
+        return materialize_table(lookup(bought, users, "user_id", "left_semi"))
+
+    short = bought_by(tastes.where(F.col("products") <= LISTED))
+    nearest = materialize_table(nearest_neighbours(short, min_similarity))
+    found = _twins(buyers, tastes).union(nearest)
+    if not tastes.where(F.col("products") > LISTED).isEmpty():
+        long = bought_by(tastes.where(F.col("products") >= LISTED * min_similarity))
+        found = _with_banded_search(found, long, min_similarity)
+    best = F.max(F.struct("similarity", "neighbour_id")).alias("best")
+    per_user = found.groupBy("user_id").agg(best)
+    return per_user.select("user_id", "best.neighbour_id", "best.similarity")
+
+
+def _with_banded_search(found: DataFrame, bought: DataFrame, min_similarity: float) -> DataFrame:
+    """The neighbours `found` so far, and those that signatures turn up among these buyers."""
+    tastes = materialize_table(_signatures(bought))
     for level in sorted({max(_CLOSE, min_similarity), min_similarity}, reverse=True):
         content = found.where(F.col("similarity") >= _CLOSE - _GOOD_ENOUGH)
         pairs = _candidates(lacking_key(tastes, content, "user_id"), tastes, level)
         measured = _measure(_contenders(pairs, tastes, level), bought)
         found = found.union(materialize_table(measured.where(f"similarity >= {min_similarity}D")))
-    best = F.max(F.struct("similarity", "neighbour_id")).alias("best")
-    per_user = found.groupBy("user_id").agg(best)
-    return per_user.select("user_id", "best.neighbour_id", "best.similarity")
+    return found
+
+
+def _fingerprints(bought: DataFrame) -> DataFrame:
+    """Each buyer's number of `products`, and both halves of a 128-bit hash of their taste."""
+    low, high = (F.bit_xor(F.xxhash64(F.lit(salt), "product_id")) for salt in (1, 2))
+    return bought.groupBy("user_id").agg(
+        F.count("*").alias("products"), low.alias("low"), high.alias("high")
+    )
 
 
 def _signatures(bought: DataFrame) -> DataFrame:
-    """Each buyer's number of `products`, a hash of their `taste`, and its `signature`."""
+    """Each buyer's number of `products` and the `signature` of their taste."""
     least = ", ".join(f"min(hash({seed}, product_id))" for seed in range(HASHES))
     return bought.groupBy("user_id").agg(
-        F.count("*").alias("products"),
-        F.bit_xor(F.xxhash64("product_id")).alias("taste"),
-        F.expr(f"array({least})").alias("signature"),
+        F.count("*").alias("products"), F.expr(f"array({least})").alias("signature")
     )
 
 
 def _twins(buyers: DataFrame, tastes: DataFrame) -> DataFrame:
     """A neighbour of similarity 1 for each buyer whose taste is not theirs alone."""
     shared = tastes.where("user_id < last_user").withColumnRenamed("user_id", "first_user")
-    return lookup(buyers, shared, ["taste", "products", "signature"], "inner").selectExpr(
+    return lookup(buyers, shared, _TASTE, "inner").selectExpr(
         "user_id", "if(user_id = first_user, last_user, first_user) neighbour_id", "1D similarity"
     )
 
