@@ -30,6 +30,12 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark finds `table` so small that a `lookup` in it leaves the rows where they are."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The `rows` whose integer `key` occurs in `others`; it may be hot on both sides."""
     return lookup(rows, others.select(key).distinct(), key, "left_semi")

@@ -82,10 +82,9 @@ class IncrementalFact:
             touched = materialize_table(self._touched(stored, load_no, interrupted, other_users))
             orders = KeySet(touched.select("order_id"))
             rebuilt = materialize_table(self._current_lines(orders))
-            outdated = orders.select(
-                stored.where(marts.in_months(marts.months_of(touched.where("is_stored"))))
-            )
-            months = interrupted | marts.months_of(_in_only_one(outdated, rebuilt))
+            nearby = stored.where(marts.in_months(marts.months_of(touched.where("is_stored"))))
+            outdated = orders.select(_hashed(nearby))
+            months = interrupted | _differing_months(outdated, _hashed(rebuilt))
             for month in months:
                 begun.record(json.dumps(month))
             if months:
@@ -170,6 +169,15 @@ class RefreshedFact(IncrementalFact):
         return raw.stored_table(self._warehouse, self._blueprint.delivered(table))
 
 
-def _in_only_one(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The rows that the two sides, each without repeats, do not have in common."""
-    return left.unionByName(right).groupBy(left.columns).count().where("count = 1")
+def _hashed(lines: DataFrame) -> DataFrame:
+    """Each line's order, month and `hash`. A hash skips nulls, so their places go into it too."""
+    values = [F.col(name).cast(kind) for name, kind in FACT.columns.items()]
+    hashed = F.xxhash64(*values, *map(F.isnull, values))
+    return lines.select("order_id", MONTH, hashed.alias("hash"))
+
+
+def _differing_months(old: DataFrame, new: DataFrame) -> set[Month]:
+    """The months in which the `_hashed` lines differ in their number or in the sum of hashes."""
+    content = F.struct(F.count("*"), F.sum(F.col("hash").cast("decimal(38,0)")))
+    before, after = (dict(lines.groupBy(MONTH).agg(content).collect()) for lines in (old, new))
+    return {month for month in before | after if before.get(month) != after.get(month)}

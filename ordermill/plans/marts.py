@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.cities import CITY_ALIASES
 from ordermill.functions.times import Moment, month_key, wall_clock
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import is_broadcast, lookup
 from ordermill.plans.experiment_logs import MAIN_EXPERIMENT, first_records, is_exposed
-from ordermill.plans.staging import stg_order_items, stg_orders, stg_users
+from ordermill.plans.staging import ITEM_REVENUE, stg_order_items, stg_orders, stg_users
 from ordermill.sources.schemas import (
     ASSIGNMENTS,
     EXPOSURES,
@@ -82,10 +82,24 @@ def build_fact(
     `item_revenue`, or take it once per order.
 
     Everything known about a user is gathered first and joined once, to orders rather than lines.
+    What can be added without a shuffle is added last, so that it travels through none.
     """
-    profiles = user_profiles(tables, experiment, aliases)
-    orders = lookup(stg_orders(tables[ORDERS]), profiles, "user_id")
-    return as_fact(described_lines(tables, orders))
+    in_place = {}
+
+    def described(rows: DataFrame, table: Table, column: str) -> DataFrame:
+        texts = tables[table].select(table.key, column)
+        if not is_broadcast(texts):
+            return lookup(rows, texts, table.key)
+        in_place[table.key] = texts
+        return rows
+
+    lines = described(tables[ITEMS].select(*ITEMS.columns), PRODUCTS, "name")
+    orders = described(stg_orders(tables[ORDERS]), RESTAURANTS, "category")
+    orders = lookup(orders, user_profiles(tables, experiment, aliases), "user_id")
+    lines = lookup(lines, orders, "order_id", "inner")
+    for key, texts in in_place.items():
+        lines = lookup(lines, texts, key)
+    return as_fact(lines.selectExpr("*", ITEM_REVENUE))
 
 
 def user_profiles(
@@ -106,7 +120,7 @@ def described_lines(tables: Mapping[Table, DataFrame], orders: DataFrame) -> Dat
 
 
 def as_fact(joined: DataFrame) -> DataFrame:
-    """The fact's columns of `described_lines` that have their `user_profiles`."""
+    """The fact's columns of lines that are joined to their order and all lookups."""
     fact_names = {
         "name": "product_name",
         "category": "restaurant_category",
@@ -244,11 +258,10 @@ def months_of(rows: DataFrame) -> set[Month]:
 def in_storage_order(lines: DataFrame) -> DataFrame:
     """The lines with their month, sorted so that files can be skipped by status and time.
 
-    Adaptive execution spreads a large month over tasks by its real size. Cutting ranges instead
-    would need a sample, for which the joins behind `lines` would run twice.
+    Each task sorts the lines that it has and writes one file for each of their months. Gathering
+    the months first would make fewer files, but shuffle more bytes than all the joins together.
     """
-    spread = with_month(lines).hint("rebalance", MONTH)
-    return spread.sortWithinPartitions(*_STORAGE_ORDER)
+    return with_month(lines).sortWithinPartitions(*_STORAGE_ORDER)
 
 
 def _register_fact(warehouse: Warehouse) -> None:

@@ -14,8 +14,10 @@ from ordermill.plans.blueprint import Blueprint
 from ordermill.sources.schemas import ITEMS, ORDERS, USERS, Table
 from ordermill.sources.warehouse import RAW, STAGING, Warehouse
 
+ITEM_REVENUE = "quantity * price AS item_revenue"
+
 _ORDER_COLUMNS = ["total AS order_revenue" if name == "total" else name for name in ORDERS.columns]
-_ITEM_COLUMNS = [*ITEMS.columns, "quantity * price AS item_revenue"]
+_ITEM_COLUMNS = [*ITEMS.columns, ITEM_REVENUE]
 
 # Lines are summed per order and orders per user first, so that no join meets a hot key.
 CITY_STATUS_TOTALS = """

@@ -6,7 +6,11 @@ import random
 
 from ordermill.baskets import jobs as baskets
 from ordermill.baskets import tails
-from tests.made_up import tables_with_baskets, write_extracts
+from ordermill.plans import incremental, marts
+from ordermill.sources.extracts import Extracts
+from ordermill.sources.schemas import ITEMS, ORDER_CHANGES, ORDERS
+from tests import plans
+from tests.made_up import order, tables_with_baskets, write_extracts
 from tests.test_baskets import exact_similarities, share_found
 
 
@@ -18,3 +22,16 @@ def test_a_crowd_around_best_sellers_is_searched_exactly(spark, tmp_path, monkey
     source = write_extracts(tmp_path, tables_with_baskets(tastes + tastes[:50]))
     rows = baskets.similar_buyers(spark, source).collect()
     assert share_found(rows, exact_similarities(source), within=0) == 1
+
+
+def test_a_load_finds_a_moved_null_and_shuffles_no_fact_row(warehouse, tmp_path, monkeypatch):
+    key, _, _, placed_at, _, total, _, size = order(1)
+    old, new = ((key, 1, 1, placed_at, a, total, b, size) for a, b in (("x", None), (None, "x")))
+    change = (1, "2024-07-02", "2024-07-02", *new)
+    rows = {ORDERS: [old], ITEMS: [(1, 1, 1, 1, 10)], ORDER_CHANGES: [change]}
+    tables = Extracts(warehouse.spark, write_extracts(tmp_path / "extracts", rows))
+    written = plans.note_writes(monkeypatch)
+    fact = incremental.IncrementalFact(warehouse, tables.operational())
+    fact.apply("swap", {ORDERS: tables[ORDER_CHANGES]})
+    assert marts.read_fact(warehouse).select("status", "platform").collect() == [(None, "x")]
+    assert not plans.shuffled_columns(*written) & {"item_revenue", "name", "product_name"}
