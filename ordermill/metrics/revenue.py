@@ -14,6 +14,7 @@ from ordermill.functions.times import month_key
 from ordermill.metrics.sales import completed, summarise_orders, with_category
 from ordermill.operators.changes import apply_changes
 from ordermill.operators.joins import having_key, lookup, stack
+from ordermill.operators.partitions import spread
 from ordermill.scratch import materialize_table
 
 # The bit that each dimension of the cube sets in `rollup_mask` when it is rolled up.
@@ -72,18 +73,21 @@ def revenue_cube(summary: DataFrame, restaurants: DataFrame, users: DataFrame) -
     first summed per month, category and platform and brought together once; each task then counts
     its own users, and such counts add up. A user has one channel, so they add up over channels too.
     """
-    user_cells = (
+    masks = range(0, 16, 2)
+    sums = materialize_table(
         with_category(completed(summary), restaurants)
         .withColumn("order_month", month_key("order_timestamp"))
         .groupBy("user_id", "order_month", "restaurant_category", "platform")
         .agg(F.count("*").alias("completed_orders"), F.sum("item_revenue").alias("total_revenue"))
-        .repartition("user_id")
+    )
+    user_cells = (
+        spread(sums, ["user_id"], sums.count() * len(masks))
         .join(users.select("user_id", "acquisition_channel"), "user_id", "left")
         .withColumn("rollup_mask", F.lit(0))
     )
     cell = ["rollup_mask", *CUBE_BITS]
     orders, revenue = (F.sum(name).alias(name) for name in ("completed_orders", "total_revenue"))
-    per_user = _roll_up(user_cells, range(0, 16, 2)).groupBy("user_id", *cell).agg(orders, revenue)
+    per_user = _roll_up(user_cells, masks).groupBy("user_id", *cell).agg(orders, revenue)
     per_channel = per_user.groupBy(cell).agg(orders, F.count("user_id").alias("buyers"), revenue)
     buyers = F.sum("buyers").alias("buyers")
     return _roll_up(per_channel, range(2)).groupBy(cell).agg(orders, buyers, revenue)

@@ -6,10 +6,14 @@ import random
 
 from ordermill.baskets import jobs as baskets
 from ordermill.baskets import tails
+from ordermill.metrics import jobs as metrics
+from ordermill.operators import partitions
 from ordermill.plans import incremental, marts
 from ordermill.sources.extracts import Extracts
 from ordermill.sources.schemas import ITEMS, ORDER_CHANGES, ORDERS
+from ordermill.sql_definitions import definition
 from tests import plans
+from tests.comparison import assert_matches_sql
 from tests.made_up import order, tables_with_baskets, write_extracts
 from tests.test_baskets import exact_similarities, share_found
 
@@ -35,3 +39,10 @@ def test_a_load_finds_a_moved_null_and_shuffles_no_fact_row(warehouse, tmp_path,
     fact.apply("swap", {ORDERS: tables[ORDER_CHANGES]})
     assert marts.read_fact(warehouse).select("status", "platform").collect() == [(None, "x")]
     assert not plans.shuffled_columns(*written) & {"item_revenue", "name", "product_name"}
+
+
+def test_the_cube_is_rolled_up_in_tasks_of_bounded_size(spark, awkward, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 40)
+    written = plans.note_writes(monkeypatch)
+    assert_matches_sql(metrics.revenue_cube(spark, awkward), awkward, definition("revenue_cube"))
+    assert plans.most_tasks(*written) >= 20
