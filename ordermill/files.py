@@ -10,6 +10,9 @@ from urllib.parse import quote, unquote
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Parquet files are much smaller with this codec than with Snappy, the default.
+COMPRESSION = "zstd"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""

@@ -31,6 +31,12 @@ def sum_or_zero(value: ColumnOrName) -> Column:
     return or_zero(F.sum(value))
 
 
+def bit_of(number: ColumnOrName) -> Column:
+    """A 64-bit mask with one bit set, which the low six bits of `number` pick."""
+    place = as_column(number).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
 def sql_text(text: str) -> str:
     """`text` as a Spark SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

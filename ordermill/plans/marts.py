@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.files import COMPRESSION
 from ordermill.functions.cities import CITY_ALIASES
 from ordermill.functions.times import Moment, month_key, wall_clock
 from ordermill.operators.joins import is_broadcast, lookup
@@ -185,7 +186,7 @@ def replace_months(warehouse: Warehouse, lines: DataFrame) -> None:
     """Replace the fact's months that `lines` has rows for; the files of all others stay."""
     sorted_files = lines.sortWithinPartitions(*_STORAGE_ORDER)
     sorted_files.write.option("partitionOverwriteMode", "dynamic").parquet(
-        warehouse.path(MARTS, FACT.name), mode="overwrite", partitionBy=MONTH
+        warehouse.path(MARTS, FACT.name), "overwrite", partitionBy=MONTH, compression=COMPRESSION
     )
 
 

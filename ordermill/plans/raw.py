@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
-from ordermill.functions.columns import not_null
+from ordermill.functions.columns import bit_of, not_null
 from ordermill.operators.changes import latest_by_key
 from ordermill.operators.concurrent import map_concurrently
 from ordermill.operators.joins import lacking_key, stack
@@ -171,12 +171,14 @@ def load_report(warehouse: Warehouse, actions: Mapping[Table, str]) -> DataFrame
 def _inspect(extract: DataFrame, table: Table) -> tuple[bool, bool]:
     """Whether the extract is empty, and whether it repeats a key.
 
-    This reads and shuffles the key alone, and mostly spares a shuffle of the whole rows.
+    This reads the key alone, and mostly spares a shuffle of the whole rows. Up to 64 neighbouring
+    keys travel as one bit mask, which has fewer bits than keys if one repeats.
     """
     key = _typed(table)[table.key]
-    copies = extract.groupBy(key).agg(F.count(key).alias("copies"))
-    most_copies = copies.agg(F.max("copies")).first()[0]
-    return most_copies is None, (most_copies or 0) > 1
+    surplus = F.count(key) - F.bit_count(F.bit_or(bit_of(key)))
+    words = extract.groupBy(F.shiftright(key, 6)).agg(surplus.alias("surplus"))
+    word_count, most_surplus = words.agg(F.count("*"), F.max("surplus")).first()
+    return not word_count, bool(most_surplus)
 
 
 def _one_per_key(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:

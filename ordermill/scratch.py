@@ -13,7 +13,7 @@ from weakref import WeakKeyDictionary
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.files import locate, qualified
+from ordermill.files import COMPRESSION, locate, qualified
 
 SETTING = "spark.checkpoint.dir"
 
@@ -75,7 +75,7 @@ def materialize_table(rows: DataFrame, partition_by: str | None = None) -> DataF
     """
     spark = rows.sparkSession
     path = new_folder(spark)
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression=COMPRESSION)
     table = spark.read.schema(rows.schema).parquet(path)
     _folders_of_tables[table] = locate(spark, path)
     return table

@@ -83,7 +83,7 @@ class Warehouse:
         column, value = _CURRENT.split("=")
         rows.withColumn(column, F.lit(value)).write.option(
             "partitionOverwriteMode", "dynamic"
-        ).parquet(path, mode="overwrite", partitionBy=column)
+        ).parquet(path, mode="overwrite", partitionBy=column, compression=files.COMPRESSION)
         if files.any_file(self.spark, f"{path}/{_CURRENT}") == old_file:
             # Spark switches only a partition that it got rows for.
             no_rows(self.spark, rows.schema).write.parquet(f"{path}/{_CURRENT}", mode="overwrite")
@@ -95,7 +95,7 @@ class Warehouse:
         That cannot be done in one switch, so the caller records when the table is whole again.
         """
         rows.write.option("partitionOverwriteMode", "static").parquet(
-            self.path(layer, name), mode="overwrite", partitionBy=column
+            self.path(layer, name), "overwrite", partitionBy=column, compression=files.COMPRESSION
         )
         return self.read(layer, name, rows.schema)
 
@@ -103,7 +103,7 @@ class Warehouse:
         self, layer: str, name: str, rows: DataFrame, partition_by: str | None = None
     ) -> None:
         path = self.path(layer, name if partition_by else f"{name}/{_CURRENT}")
-        rows.write.parquet(path, mode="append", partitionBy=partition_by)
+        rows.write.parquet(path, "append", partitionBy=partition_by, compression=files.COMPRESSION)
 
     def database(self, layer: str) -> str:
         return self.prefix + layer

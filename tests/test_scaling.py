@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import random
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from ordermill.baskets import jobs as baskets
 from ordermill.baskets import tails
 from ordermill.metrics import jobs as metrics
 from ordermill.operators import partitions
 from ordermill.plans import incremental, marts
+from ordermill.plans.raw import land_tables
 from ordermill.sources.extracts import Extracts
 from ordermill.sources.schemas import ITEMS, ORDER_CHANGES, ORDERS
+from ordermill.sources.warehouse import RAW
 from ordermill.sql_definitions import definition
 from tests import plans
 from tests.comparison import assert_matches_sql
@@ -46,3 +53,14 @@ def test_the_cube_is_rolled_up_in_tasks_of_bounded_size(spark, awkward, monkeypa
     written = plans.note_writes(monkeypatch)
     assert_matches_sql(metrics.revenue_cube(spark, awkward), awkward, definition("revenue_cube"))
     assert plans.most_tasks(*written) >= 20
+
+
+@pytest.mark.parametrize("repeated", [[], [-1], [63], [2**63 - 1]])
+def test_raw_tables_are_stored_compactly_with_each_key_once(warehouse, tmp_path, repeated):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
+    source = write_extracts(tmp_path / "extracts", {ORDERS: [*map(order, ids + repeated)]})
+    land_tables(warehouse, {ORDERS: Extracts(warehouse.spark, source)[ORDERS]})
+    stored = warehouse.read(RAW, ORDERS.name)
+    assert stored.agg(F.sort_array(F.collect_list("order_id"))).first()[0] == ids
+    for file in stored.inputFiles():
+        assert pq.read_metadata(urlparse(file).path).row_group(0).column(0).compression == "ZSTD"
