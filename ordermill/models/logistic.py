@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import ColumnOrName, as_column, or_zero
-from ordermill.scratch import materialize
+from ordermill.operators.partitions import spread
+from ordermill.scratch import discard, materialize, materialize_table
 
 Features = Mapping[str, Column]
 
@@ -49,11 +50,12 @@ def fit_logit(
     Rows with equal features are merged first. Without any rows, the model gives even odds.
     """
     values = [value.cast("double").alias(name) for name, value in features.items()]
-    cells = rows.groupBy(values).agg(
-        F.avg(label.cast("int")).alias("label"), F.count("*").alias("weight")
-    )
+    examples = materialize_table(rows.select(*values, label.cast("int").alias("label")))
+    alike = spread(examples, list(features), examples.count()).groupBy(*features)
+    cells = alike.agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     cells = materialize(assembler.transform(cells).select("features", "label", "weight"))
+    discard(examples)
     rows_fitted = cells.agg(F.sum("weight")).first()[0]
     if not rows_fitted:
         return Logit(0.0, dict.fromkeys(features, 0.0), 0)

@@ -12,6 +12,7 @@ from ordermill.functions.orders import is_completed, is_failed
 from ordermill.metrics.sales import with_category, with_channel
 from ordermill.models.logistic import Features, Logit, excess_rate, fit_logit, tally
 from ordermill.operators.joins import lookup, stack
+from ordermill.operators.partitions import spread
 from ordermill.scratch import materialize_table
 from ordermill.sources.warehouse import MODELS, Warehouse
 
@@ -68,7 +69,8 @@ class FailureModel:
             for left_out in range(_FOLDS + 1)
         ]
         rates = (
-            orders.withColumns(level_columns)
+            spread(orders, orders.columns, orders.count())
+            .withColumns(level_columns)
             .unpivot(["failed", "fold"], list(FACTORS), "factor", "level")
             .groupBy("factor", "level")
             .agg(F.array(tallies).alias("failures"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.baskets import jobs as baskets
 from ordermill.baskets import tails
 from ordermill.metrics import jobs as metrics
+from ordermill.models.logistic import fit_logit
 from ordermill.operators import partitions
 from ordermill.plans import incremental, marts
 from ordermill.plans.raw import land_tables
@@ -64,3 +65,18 @@ def test_raw_tables_are_stored_compactly_with_each_key_once(warehouse, tmp_path,
     assert stored.agg(F.sort_array(F.collect_list("order_id"))).first()[0] == ids
     for file in stored.inputFiles():
         assert pq.read_metadata(urlparse(file).path).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_examples_of_a_fit_are_merged_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 20)
+    tasks, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def noting(rows):
+        tasks.append(plans.most_tasks(plans.explained(rows)))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", noting)
+    logit = fit_logit(spark.range(400), {"x": F.expr("id div 4")}, F.expr("id % 4 = 0"))
+    assert (tasks, logit.rows_fitted) == ([max(20, spark.sparkContext.defaultParallelism)], 400)
+    assert logit.intercept == pytest.approx(-1.0986, abs=1e-3)
