@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import lookup
+from ordermill.functions.columns import bit_of
+from ordermill.operators.joins import lookup, stack
+from ordermill.scratch import materialize_table
 
 BROADCAST_KEYS = 2_000_000
 
 _CELLS, _MOST_RANGES = 4096, 64
+_FILTER_WORDS, _BITS_PER_KEY = 2**20, 3
 
 
 class KeySet:
     """The rows of `wanted`, whose first column is an integer id. It is read more than once.
 
     Their ranges reach the scan, which skips the files and pages between them. Up to
-    `BROADCAST_KEYS` rows filter a table in place, and more are joined by a shuffle.
+    `BROADCAST_KEYS` rows filter a table in place. Of more, a Bloom filter of bounded size is
+    broadcast, and only the rows that it cannot rule out are shuffled for an exact join.
     """
 
     def __init__(self, wanted: DataFrame):
@@ -52,8 +56,28 @@ class KeySet:
         return in_range
 
     def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        keys = F.broadcast(keys) if self.size <= BROADCAST_KEYS else keys.distinct()
-        return lookup(rows, keys, self.columns, how)
+        if self.size <= BROADCAST_KEYS:
+            return lookup(rows, F.broadcast(keys), self.columns, how)
+        word, bits = _filter_bits(self.columns[0])
+        probed = rows.join(F.broadcast(self._filter), word == F.col("_word"), "left")
+        may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        candidates, others = (probed.where(c).select(rows.columns) for c in (may_match, ~may_match))
+        joined = lookup(candidates, keys.distinct(), self.columns, how)
+        return joined if how == "left_semi" else stack([joined, others])
+
+    @cached_property
+    def _filter(self) -> DataFrame:
+        word, bits = _filter_bits(self.columns[0])
+        # Keys are shuffled before they are hashed, since hashes do not compress.
+        words = self._wanted.repartition(word).groupBy(word.alias("_word"))
+        return materialize_table(words.agg(F.bit_or(bits).alias("_bits")))
+
+
+def _filter_bits(key: str) -> tuple[Column, Column]:
+    """The 64-bit word of a Bloom filter that stands for an id, and the bits that it sets there."""
+    hashed = F.xxhash64(F.col(key).cast("bigint"))
+    bits = (bit_of(F.shiftright(hashed, 32 + 6 * n)) for n in range(_BITS_PER_KEY))
+    return F.pmod(hashed, F.lit(_FILTER_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
 def _ranges(wanted: DataFrame, key: str, low: int | None, high: int | None) -> list[tuple]:

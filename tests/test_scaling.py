@@ -13,6 +13,7 @@ from ordermill.baskets import jobs as baskets
 from ordermill.baskets import tails
 from ordermill.metrics import jobs as metrics
 from ordermill.models.logistic import fit_logit
+from ordermill.operators import keys as key_sets
 from ordermill.operators import partitions
 from ordermill.plans import incremental, marts
 from ordermill.plans.raw import land_tables
@@ -80,3 +81,17 @@ def test_examples_of_a_fit_are_merged_in_tasks_of_bounded_size(spark, monkeypatc
     logit = fit_logit(spark.range(400), {"x": F.expr("id div 4")}, F.expr("id % 4 = 0"))
     assert (tasks, logit.rows_fitted) == ([max(20, spark.sparkContext.defaultParallelism)], 400)
     assert logit.intercept == pytest.approx(-1.0986, abs=1e-3)
+
+
+@pytest.mark.parametrize("words", [1, 1_024])
+def test_a_large_key_set_filters_before_its_shuffle_and_stays_exact(spark, monkeypatch, words):
+    monkeypatch.setattr(key_sets, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(key_sets, "_FILTER_WORDS", words)
+    wanted = list(range(-500, 500, 25))
+    keys = key_sets.KeySet(spark.createDataFrame([(k,) for k in [None, *wanted * 2]], "key int"))
+    rows = spark.range(-500, 501).selectExpr("nullif(id, 500) AS key")
+    assert sorted(row.key for row in keys.select(rows).collect()) == wanted
+    assert keys.reject(rows).count() == 1_001 - len(wanted)
+    marked = keys.mark(rows, "found").collect()
+    assert (len(marked), sorted(row.key for row in marked if row.found)) == (1_001, wanted)
+    assert "_bits" in plans.explained(keys.reject(rows))
