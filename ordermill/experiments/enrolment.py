@@ -73,10 +73,13 @@ def user_outcomes(
         "prior_orders": F.count_if(is_prior & is_completed()),
         "prior_cancellations": F.count_if(is_prior & has_status(CANCELLED)),
     }
-    # An inner join can be split on a hot user's side; the union brings back users without orders.
-    rows = lookup(orders, users, "user_id", "inner").unionByName(users, allowMissingColumns=True)
-    return rows.groupBy(*PARTICIPANT, "variant").agg(
-        *(or_zero(measure).alias(name) for name, measure in measures.items())
+    # Orders stream past a hash table of their users, so that no task holds them for a sort.
+    joined = lookup(orders, users.hint("shuffle_hash"), "user_id", "inner")
+    totals = joined.groupBy(PARTICIPANT).agg(*(m.alias(name) for name, m in measures.items()))
+    # An inner join can be split on a hot user's side, and a second one brings back the users
+    # without orders. As the small side of a union, they would all be merged into one task.
+    return users.join(totals, PARTICIPANT, "left").select(
+        *PARTICIPANT, "variant", *(or_zero(name).alias(name) for name in measures)
     )
 
 

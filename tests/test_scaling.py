@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.baskets import jobs as baskets
 from ordermill.baskets import tails
+from ordermill.experiments import jobs as experiments
 from ordermill.metrics import jobs as metrics
 from ordermill.models.logistic import fit_logit
 from ordermill.operators import keys as key_sets
@@ -95,3 +96,24 @@ def test_a_large_key_set_filters_before_its_shuffle_and_stays_exact(spark, monke
     marked = keys.mark(rows, "found").collect()
     assert (len(marked), sorted(row.key for row in marked if row.found)) == (1_001, wanted)
     assert "_bits" in plans.explained(keys.reject(rows))
+
+
+@pytest.fixture
+def lean_outcomes(monkeypatch, settings):
+    """Fails if users come in by a union, whose small side gets one task, or orders are sorted."""
+    noted, user_outcomes = [], experiments.enrolment.user_outcomes
+
+    def noting(*args):
+        with settings(plans.NO_BROADCASTS):
+            noted.append(plans.explained(user_outcomes(*args)))
+        return user_outcomes(*args)
+
+    monkeypatch.setattr(experiments.enrolment, "user_outcomes", noting)
+    yield
+    [plan] = noted
+    assert "Union" not in plan and "ShuffledHashJoin Inner" in plan
+
+
+def test_adjusted_spend_gathers_no_users_in_one_task(spark, awkward, lean_outcomes):
+    result = experiments.variance_reduced_effect(spark, awkward)
+    assert_matches_sql(result, awkward, definition("variance_reduced_effect"))
