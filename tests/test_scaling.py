@@ -117,3 +117,8 @@ def lean_outcomes(monkeypatch, settings):
 def test_adjusted_spend_gathers_no_users_in_one_task(spark, awkward, lean_outcomes):
     result = experiments.variance_reduced_effect(spark, awkward)
     assert_matches_sql(result, awkward, definition("variance_reduced_effect"))
+
+
+def test_covariate_balance_gathers_no_users_in_one_task(spark, awkward, lean_outcomes):
+    result = experiments.covariate_balance(spark, awkward)
+    assert_matches_sql(result, awkward, definition("covariate_balance"))
