@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from ordermill.files import Ledger
 from ordermill.functions.cities import CITY_ALIASES
 from ordermill.functions.columns import sum_or_zero
-from ordermill.operators.joins import having_key, lookup
+from ordermill.operators.joins import having_key
 from ordermill.plans import marts
 from ordermill.plans.experiment_logs import MAIN_EXPERIMENT
 from ordermill.plans.marts import FACT, MONTH, Month
-from ordermill.plans.staging import stg_orders
 from ordermill.scratch import materialize_table
 from ordermill.sources.schemas import ITEMS, ORDERS, Table
 from ordermill.sources.warehouse import MARTS, Warehouse
@@ -30,9 +29,9 @@ MONTHS_PER_STEP = 6
 class FactBackfill:
     """Writes the fact's months oldest first, and records each one once it is stored.
 
-    Lines carry no time. So those of the missing months are first joined to their orders and put
-    aside by month, once. A step then reads only its own months, and `months_per_step` just says how
-    much work a stop can lose. Until the last month is stored, the fact is refused to readers.
+    Lines carry no time. So those of the missing months are first joined up in full and put aside
+    by month, once. A step then copies its own months without a shuffle, and `months_per_step` just
+    says how much work a stop can lose. Readers are refused the fact until its last month is stored.
     """
 
     def __init__(
@@ -73,8 +72,7 @@ class FactBackfill:
             marts.withdraw_fact(self._warehouse, marts.BACKFILL)
         for start in range(0, len(missing), self._months_per_step):
             step = missing[start : start + self._months_per_step]
-            lines = lookup(self._lines.where(marts.in_months(step)), self._profiles, "user_id")
-            marts.replace_months(self._warehouse, marts.in_storage_order(marts.as_fact(lines)))
+            marts.replace_months(self._warehouse, self._lines.where(marts.in_months(step)))
             for month in step:
                 self._ledger.record(json.dumps([month, run_no]))
             logger.info("Run %d finished the months %s", run_no, step)
@@ -85,12 +83,8 @@ class FactBackfill:
     def _lines(self) -> DataFrame:
         months = set(self.months) - set(self.finished())
         missing = self._tables[ORDERS].where(marts.placed_in(months))
-        lines = marts.with_month(marts.described_lines(self._tables, stg_orders(missing)))
-        return materialize_table(lines, partition_by=MONTH)
-
-    @cached_property
-    def _profiles(self) -> DataFrame:
-        return materialize_table(marts.user_profiles(self._tables, self._experiment, self._aliases))
+        lines = marts.build_fact({**self._tables, ORDERS: missing}, self._experiment, self._aliases)
+        return materialize_table(marts.in_storage_order(lines), partition_by=MONTH)
 
     def report(self) -> DataFrame:
         """Per stored month, the run that wrote it and its lines, orders, users and revenue."""

@@ -112,14 +112,6 @@ def user_profiles(
     return users.join(records.drop("experiment_name"), "user_id", "full")
 
 
-def described_lines(tables: Mapping[Table, DataFrame], orders: DataFrame) -> DataFrame:
-    """The lines of the staged `orders`, with their product's name and restaurant's category."""
-    categories = tables[RESTAURANTS].select("restaurant_id", "category")
-    names = tables[PRODUCTS].select("product_id", "name")
-    lines = lookup(stg_order_items(tables[ITEMS]), names, "product_id")
-    return lookup(lines, lookup(orders, categories, "restaurant_id"), "order_id", "inner")
-
-
 def as_fact(joined: DataFrame) -> DataFrame:
     """The fact's columns of lines that are joined to their order and all lookups."""
     fact_names = {

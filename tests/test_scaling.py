@@ -17,6 +17,7 @@ from ordermill.models.logistic import fit_logit
 from ordermill.operators import keys as key_sets
 from ordermill.operators import partitions
 from ordermill.plans import incremental, marts
+from ordermill.plans.backfill import FactBackfill
 from ordermill.plans.raw import land_tables
 from ordermill.sources.extracts import Extracts
 from ordermill.sources.schemas import ITEMS, ORDER_CHANGES, ORDERS
@@ -122,3 +123,11 @@ def test_adjusted_spend_gathers_no_users_in_one_task(spark, awkward, lean_outcom
 def test_covariate_balance_gathers_no_users_in_one_task(spark, awkward, lean_outcomes):
     result = experiments.covariate_balance(spark, awkward)
     assert_matches_sql(result, awkward, definition("covariate_balance"))
+
+
+def test_later_steps_of_a_backfill_shuffle_nothing(warehouse, awkward, monkeypatch):
+    backfill = FactBackfill(warehouse, Extracts(warehouse.spark, awkward).operational())
+    backfill.run(until=1)
+    written = plans.note_writes(monkeypatch)
+    backfill.run()
+    assert written and not plans.shuffled_columns(*written)
