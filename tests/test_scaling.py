@@ -131,3 +131,8 @@ def test_later_steps_of_a_backfill_shuffle_nothing(warehouse, awkward, monkeypat
     written = plans.note_writes(monkeypatch)
     backfill.run()
     assert written and not plans.shuffled_columns(*written)
+
+
+def test_ranking_spend_gathers_no_users_in_one_task(spark, awkward, lean_outcomes):
+    result = experiments.spend_rank_test(spark, awkward)
+    assert_matches_sql(result, awkward, definition("spend_rank_test"))
