@@ -136,3 +136,8 @@ def test_later_steps_of_a_backfill_shuffle_nothing(warehouse, awkward, monkeypat
 def test_ranking_spend_gathers_no_users_in_one_task(spark, awkward, lean_outcomes):
     result = experiments.spend_rank_test(spark, awkward)
     assert_matches_sql(result, awkward, definition("spend_rank_test"))
+
+
+def test_intent_to_treat_gathers_no_users_in_one_task(spark, awkward, lean_outcomes):
+    result = experiments.intent_to_treat_test(spark, awkward)
+    assert_matches_sql(result, awkward, definition("intent_to_treat_test"))
