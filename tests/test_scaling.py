@@ -17,6 +17,7 @@ from ordermill.models.logistic import fit_logit
 from ordermill.operators import keys as key_sets
 from ordermill.operators import partitions
 from ordermill.plans import incremental, marts
+from ordermill.plans import jobs as warehouse_jobs
 from ordermill.plans.backfill import FactBackfill
 from ordermill.plans.raw import land_tables
 from ordermill.sources.extracts import Extracts
@@ -141,3 +142,23 @@ def test_ranking_spend_gathers_no_users_in_one_task(spark, awkward, lean_outcome
 def test_intent_to_treat_gathers_no_users_in_one_task(spark, awkward, lean_outcomes):
     result = experiments.intent_to_treat_test(spark, awkward)
     assert_matches_sql(result, awkward, definition("intent_to_treat_test"))
+
+
+@pytest.fixture
+def lean_fact(monkeypatch):
+    """Fails if finished fact rows are shuffled on their way into the table."""
+    noted, in_storage_order = [], marts.in_storage_order
+
+    def noting(lines):
+        noted.append(plans.explained(in_storage_order(lines)))
+        return in_storage_order(lines)
+
+    monkeypatch.setattr(marts, "in_storage_order", noting)
+    yield
+    shuffled = plans.shuffled_columns(*noted)
+    assert "user_id" in shuffled and not shuffled & {"item_revenue", "product_name"}
+
+
+def test_a_model_run_shuffles_no_fact_row(spark, awkward, lean_fact):
+    counts = warehouse_jobs.custom_model_run(spark, awkward).select("relation_name", "row_count")
+    assert dict(counts.collect())[marts.FACT.name] > 0
