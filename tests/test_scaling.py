@@ -162,3 +162,8 @@ def lean_fact(monkeypatch):
 def test_a_model_run_shuffles_no_fact_row(spark, awkward, lean_fact):
     counts = warehouse_jobs.custom_model_run(spark, awkward).select("relation_name", "row_count")
     assert dict(counts.collect())[marts.FACT.name] > 0
+
+
+def test_permutations_gather_no_users_in_one_task(spark, awkward, lean_outcomes):
+    rows = experiments.permutation_spend_test(spark, awkward).collect()
+    assert all(0 < row.p_value <= 1 for row in rows)
