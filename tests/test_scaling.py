@@ -167,3 +167,8 @@ def test_a_model_run_shuffles_no_fact_row(spark, awkward, lean_fact):
 def test_permutations_gather_no_users_in_one_task(spark, awkward, lean_outcomes):
     rows = experiments.permutation_spend_test(spark, awkward).collect()
     assert all(0 < row.p_value <= 1 for row in rows)
+
+
+def test_a_warehouse_to_reopen_is_built_without_shuffling_fact_rows(spark, awkward, lean_fact):
+    result = warehouse_jobs.warehouse_reopen(spark, awkward)
+    assert_matches_sql(result, awkward, definition("warehouse_reopen"))
