@@ -1,4 +1,4 @@
-"""PageRank on the network of products that are bought together, without listing its links."""
+"""PageRank on the network of products that are bought together."""
 
 from __future__ import annotations
 
@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.baskets.contents import join_within_baskets
-from ordermill.functions.columns import or_zero
+from ordermill.functions.columns import or_zero, sum_or_zero
 from ordermill.operators.joins import lookup, stack
 from ordermill.operators.ordered import OrderedGroups, row_number
+from ordermill.operators.partitions import spread
 from ordermill.scratch import discard, materialize_table
 
 # Products are numbered without gaps, and a set of them is kept as 64-bit masks: a number's high
 # bits pick the word, its low six the bit.
 _WORD_BITS = 6
 _ROWS_PER_SALT = 256
+# The largest basket whose links are listed.
+_LINKED = 8
 
 
 def product_centrality(
@@ -27,10 +30,12 @@ def product_centrality(
 
     A basket of n products stands for n * (n - 1) links, but passing scores along them takes only
     2n steps: every product pays its share into the basket, and takes out what the others paid.
+    Small baskets repeat each other's links, so theirs are merged and paid into one pot per product.
     """
     members = baskets.where(F.col("size") > 1)
+    is_large = F.col("size") > _LINKED
     totals = members.groupBy("product_id").agg(
-        F.sum("copies").alias("orders"),
+        sum_or_zero(F.when(is_large, F.col("copies"))).alias("orders"),
         F.sum(F.col("copies") * (F.col("size") - 1)).alias("link_weight"),
         _salts(F.count("*")).alias("salts"),
     )
@@ -41,9 +46,13 @@ def product_centrality(
     even_share = 1 / max(products.count(), 1)
     scores = materialize_table(products.withColumn("score", F.lit(even_share)))
     score = (1 - damping) * even_share + damping * F.col("received")
+    # A product's own pot has its id and the size 1, which no basket among the members has.
+    own_pots = products.selectExpr("product_id AS basket_id", "product_id", "1L AS size")
+    payers = stack([members.where(is_large), _links(members.where(~is_large))])
+    takers = stack([members.where(is_large), own_pots])
     with (
-        _laid_out(members, "product_id", F.col("salts")) as by_product,
-        _laid_out(members, "basket_id", _salts(F.col("size"))) as by_basket,
+        _laid_out(payers, ["product_id"], F.col("salts")) as by_product,
+        _laid_out(takers, ["basket_id", "size"], _salts(F.col("size"))) as by_basket,
     ):
         for _ in range(iterations):
             passed_on = _pass_on(scores, by_product, by_basket).withColumn("score", score)
@@ -52,19 +61,28 @@ def product_centrality(
     return _neighbour_counts(members).join(scores.select("product_id", "score"), "product_id")
 
 
+def _links(members: DataFrame) -> DataFrame:
+    """For each product and the pot of each neighbour, the `copies` of the baskets they share."""
+    baskets = spread(members, ["basket_id"], members.count()).groupBy("basket_id", "copies")
+    held = baskets.agg(F.collect_list(F.struct("product_id", "salts")).alias("held"))
+    pairs = held.withColumn("basket_id", F.explode("held.product_id")).select("*", F.inline("held"))
+    links = pairs.where("product_id != basket_id").groupBy("basket_id", "product_id", "salts")
+    return links.agg(F.sum("copies").alias("copies"), F.lit(1).alias("size"))
+
+
 def _salts(rows: Column) -> Column:
     return F.ceil(rows / _ROWS_PER_SALT)
 
 
 @contextmanager
-def _laid_out(members: DataFrame, key: str, salts: Column) -> Iterator[DataFrame]:
-    """`members` shuffled once by `key` and `salt`, so that joins on those move only the other side.
+def _laid_out(members: DataFrame, keys: list[str], salts: Column) -> Iterator[DataFrame]:
+    """`members` shuffled once by `keys` and `salt`, so that such joins move only the other side.
 
     They are cached with their lineage, from which Spark restores what a lost executor held.
     """
     salt = F.pmod(F.xxhash64("basket_id", "product_id"), salts).alias("salt")
     salted = members.select("basket_id", "product_id", "size", "copies", salt)
-    rows = salted.repartition(key, "salt").sortWithinPartitions(key, "salt").persist()
+    rows = salted.repartition(*keys, "salt").sortWithinPartitions(*keys, "salt").persist()
     try:
         rows.count()
         yield rows
@@ -81,8 +99,8 @@ def _pass_on(scores: DataFrame, by_product: DataFrame, by_basket: DataFrame) ->
     shares = scores.withColumn("share", F.expr("score / link_weight"))
     payments = by_product.join(for_each_salt(shares, F.col("salts")), ["product_id", "salt"])
     pots = payments.groupBy("basket_id", "size").agg(F.expr("sum(share * copies) AS amount"))
-    takings = by_basket.drop("size").join(
-        for_each_salt(pots, _salts(F.col("size"))), ["basket_id", "salt"]
+    takings = by_basket.join(
+        for_each_salt(pots, _salts(F.col("size"))), ["basket_id", "size", "salt"]
     )
     own_payments = shares.withColumn("amount", F.expr("-share * orders"))
     unchanged = [F.max(name).alias(name) for name in ("orders", "link_weight", "salts")]

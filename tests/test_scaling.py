@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.baskets import centrality
 from ordermill.baskets import jobs as baskets
 from ordermill.baskets import tails
 from ordermill.experiments import jobs as experiments
@@ -172,3 +173,18 @@ def test_permutations_gather_no_users_in_one_task(spark, awkward, lean_outcomes)
 def test_a_warehouse_to_reopen_is_built_without_shuffling_fact_rows(spark, awkward, lean_fact):
     result = warehouse_jobs.warehouse_reopen(spark, awkward)
     assert_matches_sql(result, awkward, definition("warehouse_reopen"))
+
+
+def test_small_baskets_pass_scores_along_merged_links(spark, tmp_path, monkeypatch):
+    sizes, pass_on, chance = [], centrality._pass_on, random.Random(0)
+
+    def noting(scores, payers, takers):
+        sizes.append((payers.count(), takers.count()))
+        return pass_on(scores, payers, takers)
+
+    monkeypatch.setattr(centrality, "_pass_on", noting)
+    contents = [range(20), *(chance.sample(range(8), 4) for _ in range(200))]
+    source = write_extracts(tmp_path, tables_with_baskets(contents))
+    result = baskets.product_centrality(spark, source)
+    assert_matches_sql(result, source, definition("product_centrality"))
+    assert set(sizes) == {(20 + 8 * 7, 20 + 20)}
