@@ -21,6 +21,8 @@ from ordermill.plans import incremental, marts
 from ordermill.plans import jobs as warehouse_jobs
 from ordermill.plans.backfill import FactBackfill
 from ordermill.plans.raw import land_tables
+from ordermill.plans.refresh import refresh
+from ordermill.plans.upkeep import erase_users
 from ordermill.sources.extracts import Extracts
 from ordermill.sources.schemas import ITEMS, ORDER_CHANGES, ORDERS
 from ordermill.sources.warehouse import RAW
@@ -188,3 +190,10 @@ def test_small_baskets_pass_scores_along_merged_links(spark, tmp_path, monkeypat
     result = baskets.product_centrality(spark, source)
     assert_matches_sql(result, source, definition("product_centrality"))
     assert set(sizes) == {(20 + 8 * 7, 20 + 20)}
+
+
+def test_an_erasure_shuffles_no_fact_row(warehouse, awkward, lean_fact):
+    refresh(warehouse, awkward)
+    erase_users(warehouse, warehouse.spark.range(1, 30).toDF("user_id"))
+    lines = marts.read_fact(warehouse).where("user_id BETWEEN 1 AND 29")
+    assert lines.select("user_city", "exp_variant").distinct().collect() == [(None, None)]
