@@ -9,6 +9,8 @@ from ordermill.functions.columns import flag, not_null
 from ordermill.functions.money import rounded_ratio
 from ordermill.functions.orders import CANCELLED, has_status, is_completed
 from ordermill.metrics.sales import completed
+from ordermill.operators.joins import stack
+from ordermill.operators.partitions import spread
 from ordermill.plans.loads import seed, tracked_table
 from ordermill.sources.schemas import ORDERS
 from ordermill.sources.warehouse import Warehouse
@@ -79,7 +81,9 @@ class RestaurantDemand(LiveTable):
         )
         touched = orders.select("restaurant_id", "window_start")
         earlier = self._windows.matching(touched, before=version)
-        windows = self._windows.upsert(summed(self._windows, earlier, orders), version)
+        # Most windows hold one order, so summing before the shuffle would only fill memory.
+        parts = spread(stack([earlier, orders]), self._KEYS, orders.count())
+        windows = self._windows.upsert(summed(self._windows, parts), version)
         self._rushes.upsert(windows.where(F.col("order_count") >= self._min_orders), version)
 
     def read(self) -> DataFrame:

@@ -27,6 +27,7 @@ from ordermill.sources.extracts import Extracts
 from ordermill.sources.schemas import ITEMS, ORDER_CHANGES, ORDERS
 from ordermill.sources.warehouse import RAW
 from ordermill.sql_definitions import definition
+from ordermill.streaming import jobs as streaming
 from tests import plans
 from tests.comparison import assert_matches_sql
 from tests.made_up import order, tables_with_baskets, write_extracts
@@ -197,3 +198,11 @@ def test_an_erasure_shuffles_no_fact_row(warehouse, awkward, lean_fact):
     erase_users(warehouse, warehouse.spark.range(1, 30).toDF("user_id"))
     lines = marts.read_fact(warehouse).where("user_id BETWEEN 1 AND 29")
     assert lines.select("user_city", "exp_variant").distinct().collect() == [(None, None)]
+
+
+def test_demand_is_summed_in_tasks_of_bounded_size(spark, awkward, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    written = plans.note_writes(monkeypatch)
+    result = streaming.stream_restaurant_demand(spark, awkward)
+    assert_matches_sql(result, awkward, definition("stream_restaurant_demand"))
+    assert plans.most_tasks(*written) >= 20
