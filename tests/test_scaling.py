@@ -23,6 +23,7 @@ from ordermill.plans.backfill import FactBackfill
 from ordermill.plans.raw import land_tables
 from ordermill.plans.refresh import refresh
 from ordermill.plans.upkeep import erase_users
+from ordermill.reports.jobs import fact_report
 from ordermill.sources.extracts import Extracts
 from ordermill.sources.schemas import ITEMS, ORDER_CHANGES, ORDERS
 from ordermill.sources.warehouse import RAW
@@ -206,3 +207,7 @@ def test_demand_is_summed_in_tasks_of_bounded_size(spark, awkward, monkeypatch):
     result = streaming.stream_restaurant_demand(spark, awkward)
     assert_matches_sql(result, awkward, definition("stream_restaurant_demand"))
     assert plans.most_tasks(*written) >= 20
+
+
+def test_a_first_report_shuffles_no_fact_row_into_the_table(spark, awkward, lean_fact):
+    assert_matches_sql(fact_report(spark, awkward), awkward, definition("fact_report"))
