@@ -43,15 +43,22 @@ def nearest_neighbours(bought: DataFrame, min_similarity: float) -> DataFrame:
     )
     kinds = materialize_table(kinds.withColumns(named))
     within_kind = kinds.where("first_user < last_user").selectExpr(
-        *_KIND, "first_user", "last_user", "size(tail) / (2 * products - size(tail)) AS similarity"
+        *_KIND, "last_user", "size(tail) / (2 * products - size(tail)) AS similarity"
     )
-    matches = _best_in_blocks(_blocks(kinds)).unionByName(within_kind, allowMissingColumns=True)
-    best_match = F.max(F.struct("similarity", "last_user", "first_user")).alias("best")
-    per_kind = matches.where(F.col("similarity") >= min_similarity).groupBy(_KIND).agg(best_match)
-    found = lookup(tails.withColumns(named), per_kind, _KIND, "inner").selectExpr(
-        "user_id",
-        "if(user_id = best.last_user, best.first_user, best.last_user) AS neighbour_id",
-        "best.similarity",
+    is_similar = F.col("similarity") >= min_similarity
+    other_kind = (
+        _best_in_blocks(_blocks(kinds))
+        .where(is_similar)
+        .groupBy(_KIND)
+        .agg(F.max(F.struct("similarity", "last_user")).alias("best"))
+        .select(*_KIND, "best.*")
+    )
+    matches = within_kind.where(is_similar).unionByName(other_kind)
+    both_ways = "stack(2, user_id, last_user, last_user, user_id) AS (user_id, neighbour_id)"
+    found = (
+        lookup(tails.withColumns(named), matches, _KIND, "inner")
+        .where("user_id != last_user")
+        .selectExpr(both_ways, "similarity")
     )
     best = F.max(F.struct("similarity", "neighbour_id")).alias("best")
     per_user = found.groupBy("user_id").agg(best)

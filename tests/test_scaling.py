@@ -211,3 +211,10 @@ def test_demand_is_summed_in_tasks_of_bounded_size(spark, awkward, monkeypatch):
 
 def test_a_first_report_shuffles_no_fact_row_into_the_table(spark, awkward, lean_fact):
     assert_matches_sql(fact_report(spark, awkward), awkward, definition("fact_report"))
+
+
+def test_the_highest_id_wins_among_equally_close_neighbours(spark, tmp_path):
+    tastes = [[*range(5), 100 + user] for user in range(4)]
+    source = write_extracts(tmp_path, tables_with_baskets(tastes))
+    rows = baskets.similar_buyers(spark, source).select("user_id", "neighbour_id").collect()
+    assert dict(rows) == {0: 3, 1: 3, 2: 3, 3: 2}
