@@ -48,7 +48,8 @@ def product_centrality(
     score = (1 - damping) * even_share + damping * F.col("received")
     # A product's own pot has its id and the size 1, which no basket among the members has.
     own_pots = products.selectExpr("product_id AS basket_id", "product_id", "1L AS size")
-    payers = stack([members.where(is_large), _links(members.where(~is_large))])
+    links = materialize_table(_links(members.where(~is_large)))
+    payers = stack([members.where(is_large), links])
     takers = stack([members.where(is_large), own_pots])
     with (
         _laid_out(payers, ["product_id"], F.col("salts")) as by_product,
