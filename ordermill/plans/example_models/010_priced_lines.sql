@@ -1,15 +1,19 @@
 -- What each completed order holds of each product, with its day and the amount charged.
--- Lines are summed before the join, so that it meets a huge order once per product.
+-- Lines are summed where the join has put them, so that they are shuffled only once.
+-- Few lines merge, so the sums take much memory; the hint keeps Spark from coalescing their tasks.
 CREATE OR REPLACE VIEW ${staging}.priced_lines AS
 SELECT order_id,
        line.product_id,
-       CAST(purchase.order_timestamp AS DATE) AS order_date,
-       line.quantity,
-       line.charged
+       purchase.order_date,
+       sum(line.quantity) AS quantity,
+       sum(line.item_revenue) AS charged
 FROM (
-    SELECT order_id, product_id, sum(quantity) AS quantity, sum(item_revenue) AS charged
+    SELECT /*+ REPARTITION(64, order_id) */ order_id, product_id, quantity, item_revenue
     FROM ${staging}.stg_order_items
-    GROUP BY order_id, product_id
 ) AS line
-JOIN ${staging}.stg_orders AS purchase USING (order_id)
-WHERE purchase.status = 'completed';
+JOIN (
+    SELECT order_id, CAST(order_timestamp AS DATE) AS order_date
+    FROM ${staging}.stg_orders
+    WHERE status = 'completed'
+) AS purchase USING (order_id)
+GROUP BY order_id, line.product_id, purchase.order_date;

@@ -26,7 +26,7 @@ from ordermill.plans.upkeep import erase_users
 from ordermill.reports.jobs import fact_report
 from ordermill.sources.extracts import Extracts
 from ordermill.sources.schemas import ITEMS, ORDER_CHANGES, ORDERS
-from ordermill.sources.warehouse import RAW
+from ordermill.sources.warehouse import RAW, STAGING
 from ordermill.sql_definitions import definition
 from ordermill.streaming import jobs as streaming
 from tests import plans
@@ -218,3 +218,11 @@ def test_the_highest_id_wins_among_equally_close_neighbours(spark, tmp_path):
     source = write_extracts(tmp_path, tables_with_baskets(tastes))
     rows = baskets.similar_buyers(spark, source).select("user_id", "neighbour_id").collect()
     assert dict(rows) == {0: 3, 1: 3, 2: 3, 3: 2}
+
+
+def test_the_example_view_shuffles_each_table_once(spark, warehouse, awkward, settings):
+    warehouse_jobs.custom_model_run(spark, awkward, warehouse.root, prefix=warehouse.prefix)
+    with settings(plans.NO_BROADCASTS):
+        plan = plans.explained(warehouse.table(STAGING, "priced_lines"))
+    assert plan.count(") Exchange") == 2
+    assert plans.most_tasks(plan) >= 64
