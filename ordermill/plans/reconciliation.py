@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.columns import sum_or_zero
 from ordermill.functions.orders import is_completed
 from ordermill.operators.joins import having_key, lookup, stack
+from ordermill.operators.partitions import spread
 from ordermill.plans.blueprint import Blueprint
 from ordermill.plans.marts import DIM_USERS, FACT, MONTH, with_month
 from ordermill.sources.schemas import ITEMS, OPERATIONAL_TABLES, ORDERS, operational_table
@@ -44,24 +45,21 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 def monthly_totals(warehouse: Warehouse) -> DataFrame:
     """Orders, lines and revenue of each month in each layer; lines without an order have none."""
     orders = with_month(_relation(warehouse, RAW, ORDERS.name))
-    staged = _per_order(warehouse.table(STAGING, "stg_order_items"))
-    fact = _per_order(warehouse.table(MARTS, FACT.name), MONTH, "user_id")
+    lines, fact = warehouse.table(STAGING, "stg_order_items"), warehouse.table(MARTS, FACT.name)
+    line_count = lines.count()
+    staged = _per_order(spread(lines, ["order_id"], line_count))
+    fact_orders = spread(fact.select(MONTH, "order_id"), ["order_id"], line_count).distinct()
     buyers = fact.select(MONTH, "user_id").distinct()
     return _side_by_side(
         MONTH,
         (orders, {"raw_orders": F.lit(1), "raw_revenue": F.col("total")}),
         (
-            lookup(staged, orders, "order_id"),
+            # Both sides have one row per order, so the join can reuse the shuffle of the sums.
+            staged.join(orders, "order_id", "left"),
             {"staged_lines": F.col("lines"), "staged_revenue": F.col("revenue")},
         ),
-        (
-            fact,
-            {
-                "fact_lines": F.col("lines"),
-                "fact_revenue": F.col("revenue"),
-                "fact_orders": F.lit(1),
-            },
-        ),
+        (fact, {"fact_lines": F.lit(1), "fact_revenue": F.col("item_revenue")}),
+        (fact_orders, {"fact_orders": F.lit(1)}),
         (
             having_key(buyers, warehouse.table(MARTS, DIM_USERS.name), "user_id"),
             {"known_users": F.lit(1)},
@@ -94,9 +92,9 @@ def _relation(warehouse: Warehouse, layer: str, name: str) -> DataFrame:
     return rows.selectExpr(Blueprint.of(warehouse).restored(operational_table(name)))
 
 
-def _per_order(lines: DataFrame, *of_order: str) -> DataFrame:
+def _per_order(lines: DataFrame) -> DataFrame:
     totals = F.count("*").alias("lines"), F.sum("item_revenue").alias("revenue")
-    return lines.groupBy("order_id", *of_order).agg(*totals)
+    return lines.groupBy("order_id").agg(*totals)
 
 
 def _side_by_side(key: str, *parts: tuple[DataFrame, dict[str, Column]]) -> DataFrame:

@@ -226,3 +226,15 @@ def test_the_example_view_shuffles_each_table_once(spark, warehouse, awkward, se
         plan = plans.explained(warehouse.table(STAGING, "priced_lines"))
     assert plan.count(") Exchange") == 2
     assert plans.most_tasks(plan) >= 64
+
+
+def test_layers_are_reconciled_without_shuffling_sums_of_orders(
+    spark, awkward, settings, monkeypatch
+):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 40)
+    totals = warehouse_jobs.warehouse_reopen(spark, awkward)
+    with settings(plans.NO_BROADCASTS):
+        plan = plans.explained(totals)
+        assert_matches_sql(totals, awkward, definition("warehouse_reopen"))
+    assert not plans.shuffled_columns(plan) & {"lines", "revenue"}
+    assert plans.most_tasks(plan) >= 20
