@@ -41,10 +41,19 @@ def summarise_orders(orders: DataFrame, items: DataFrame, how: str = "inner") ->
     return orders.join(per_order, "order_id", how)
 
 
-def summarise_fact(fact: DataFrame) -> DataFrame:
-    """The fact rolled up to orders, with the amount charged taken once as `total`."""
+def summarise_fact(fact: DataFrame, *wanted: str) -> DataFrame:
+    """The fact rolled up to orders, with the amount charged taken once as `total`.
+
+    If columns of the fact are named as `wanted`, an order keeps only those and its id. The others
+    are shuffled as one 64-bit hash, which still tells apart different orders that share an id.
+    """
     of_order = [name for name in fact.columns if name not in _LINE_COLUMNS]
-    return fact.groupBy(of_order).agg(*_line_totals()).withColumnRenamed("order_revenue", "total")
+    keys = [name for name in of_order if not wanted or name in ("order_id", *wanted)]
+    if others := [name for name in of_order if name not in keys]:
+        # A hash skips nulls, so their places go into it too.
+        keys.append(F.xxhash64(*others, *map(F.isnull, others)).alias("_others"))
+    orders = fact.groupBy(keys).agg(*_line_totals()).drop("_others")
+    return orders.withColumnRenamed("order_revenue", "total")
 
 
 def with_category(rows: DataFrame, restaurants: DataFrame) -> DataFrame:

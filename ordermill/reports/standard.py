@@ -11,14 +11,18 @@ from ordermill.experiments.enrolment import enrolled
 from ordermill.metrics import buyers, products, revenue
 from ordermill.metrics.sales import completed, summarise_fact
 
+_OF_READOUT = ("user_id", "status", "order_revenue", "exp_variant", "is_exp_exposed")
+
 FACT_REPORTS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
-    "daily_revenue": lambda fact: revenue.daily_revenue(summarise_fact(fact)),
+    "daily_revenue": lambda fact: revenue.daily_revenue(
+        summarise_fact(fact, "status", "order_timestamp")
+    ),
     "top_products": lambda fact: products.top_products(completed(fact)),
-    "cross_sell_rate": lambda fact: products.cross_sell_rate(summarise_fact(fact)),
+    "cross_sell_rate": lambda fact: products.cross_sell_rate(summarise_fact(fact, "status")),
     "user_summary": lambda fact: buyers.user_summary(completed(fact)),
     "assignment_split": lambda fact: readout.assignment_split(enrolled(fact)),
     "exposure_rate": lambda fact: readout.exposure_rate(enrolled(fact)),
     "treatment_effect": lambda fact: readout.treatment_effect(
-        readout.user_metrics(summarise_fact(enrolled(fact)))
+        readout.user_metrics(summarise_fact(enrolled(fact), *_OF_READOUT))
     ),
 }

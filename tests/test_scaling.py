@@ -238,3 +238,16 @@ def test_layers_are_reconciled_without_shuffling_sums_of_orders(
         assert_matches_sql(totals, awkward, definition("warehouse_reopen"))
     assert not plans.shuffled_columns(plan) & {"lines", "revenue"}
     assert plans.most_tasks(plan) >= 20
+
+
+@pytest.mark.parametrize("report", ["daily_revenue", "cross_sell_rate", "treatment_effect"])
+def test_a_report_shuffles_no_column_that_it_does_not_use(spark, awkward, report):
+    shuffled = plans.shuffled_columns(plans.explained(fact_report(spark, awkward, report=report)))
+    assert "order_id" in shuffled and not shuffled & {"user_city", "platform", "assigned_at"}
+
+
+def test_a_report_keeps_apart_different_orders_with_one_id(spark, tmp_path):
+    key, _, _, *rest = order(1)
+    rows = {ORDERS: [(key, 1, None, *rest), (key, None, 1, *rest)], ITEMS: [(1, 1, 1, 1, 10)]}
+    days = fact_report(spark, write_extracts(tmp_path, rows), report="daily_revenue").collect()
+    assert [(day.completed_orders, day.total_revenue) for day in days] == [(2, 20)]
